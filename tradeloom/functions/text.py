@@ -1,5 +1,7 @@
 """Expressions over text, and quoting for generated SQL."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,8 +13,11 @@ def is_filled(column: str) -> Column:
 
 def name_key(name: Column | str) -> Column:
     """A name without ASCII case, spacing and punctuation. Accents and other scripts stay as they are."""
-    letters_and_digits = F.regexp_replace(name, r"[\p{ASCII}&&[^A-Za-z0-9]]+", "")
-    return F.translate(letters_and_digits, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    # `lower` is far faster than `translate`, but would also change letters beyond ASCII.
+    lowered = F.when(F.octet_length(name) == F.length(name), F.lower(name)).otherwise(
+        F.translate(name, string.ascii_uppercase, string.ascii_lowercase)
+    )
+    return F.regexp_replace(lowered, r"[\p{ASCII}&&[^a-z0-9]]+", "")
 
 
 def quoted(name: str) -> str:

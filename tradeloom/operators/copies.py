@@ -1,8 +1,14 @@
-"""Telling identical rows apart without sending all copies of a row to one task."""
+"""Telling identical rows apart without sending all copies of a row to one task.
+
+Rows are ordered by a hash of their values, and that order is cut into slices. A hash spreads different rows evenly,
+so a slice that is far fuller than the rest holds a heavily repeated row. Only such slices take the costlier way
+round: their copies are counted before the shuffle, and made anew, spread over the cluster, after it.
+"""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -10,10 +16,12 @@ from tradeloom.functions.draws import ROW_KEY
 from tradeloom.functions.text import quoted
 
 FINGERPRINT = "_fingerprint"
+SLICE = "_slice"
 COPIES = "_copies"
+COPY = "_copy"
 
-# The most repeats of one row that a single task produces in one go.
-RUN_LENGTH = 20_000
+# The most repeats of one row that a task makes in one go, and the excess from which a slice counts as hot.
+RUN_LENGTH = 10_000
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -28,22 +36,49 @@ def fingerprint(rows: DataFrame, columns: Sequence[str] | None = None) -> Column
     """A 64-bit hash of a row's values. Unlike a bare hash, it sees which column is null and the sign of a zero."""
     columns = sorted(columns or rows.columns)
     parts = [f"{name}, {name} IS NULL" for name in map(quoted, columns)]
-    signs = [f"pow({quoted(column)}, -1) < 0" for column in _doubles(rows, columns)]
+    signs = [f"{name} = 0 AND pow({name}, -1) < 0" for name in map(quoted, _doubles(rows, columns))]
     return F.expr(f"xxhash64({', '.join(parts + signs)})")
 
 
-def collapse_copies(rows: DataFrame) -> DataFrame:
-    """One row per distinct row, with its `FINGERPRINT` and number of `COPIES`, counted before the shuffle."""
+def _slice_bits(rows: DataFrame) -> int:
+    """Enough bits for a few dozen slices per shuffle partition, and never more than 65,536 slices."""
+    return min((16 * shuffle_partitions(rows)).bit_length(), 16)
+
+
+def with_hash_slice(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Add the `FINGERPRINT` of the columns and its leading bits, `SLICE`, which rise with it from 0."""
+    bits = _slice_bits(rows)
+    leading_bits = F.expr(f"int(shiftright({FINGERPRINT}, {64 - bits}) + {2 ** (bits - 1)})")
+    return rows.withColumn(FINGERPRINT, fingerprint(rows, columns)).withColumn(SLICE, leading_bits)
+
+
+def count_copies(rows: DataFrame) -> DataFrame:
+    """One row per distinct row, with its number of `COPIES`. Each task counts its own before the shuffle."""
     # Grouping turns -0.0 into 0.0, so doubles are grouped under another name and carried through as values.
     doubles = _doubles(rows, rows.columns)
-    stand_ins = {f"_grouped_{column}": F.col(column) for column in doubles}
-    keys = [FINGERPRINT, *stand_ins, *(column for column in rows.columns if column not in doubles)]
-    return (
-        rows.withColumns({FINGERPRINT: fingerprint(rows), **stand_ins})
-        .groupBy(keys)
-        .agg(F.count("*").alias(COPIES), *(F.min(column).alias(column) for column in doubles))
-        .select(*rows.columns, FINGERPRINT, COPIES)
-    )
+    keys = [F.col(column).alias(f"_grouped_{column}") if column in doubles else column for column in rows.columns]
+    values = [F.min(column).alias(column) for column in doubles]
+    return rows.groupBy(keys).agg(F.count("*").alias(COPIES), *values).select(*rows.columns, COPIES)
+
+
+class HashSlices(NamedTuple):
+    """The rows of the `ordinary` slices, `count_copies` of the `hot` slices if there are any, and all `sizes`."""
+
+    ordinary: DataFrame
+    hot: DataFrame | None
+    sizes: dict[int, int]
+
+
+def split_hot_slices(rows: DataFrame) -> HashSlices:
+    """Read the rows once to measure the slices of `with_hash_slice`, and set the hot ones apart."""
+    sliced = with_hash_slice(rows)
+    sizes = dict(sliced.groupBy(SLICE).count().collect())
+    usual = sum(sizes.values()) / 2 ** _slice_bits(rows)
+    hot = [number for number, size in sizes.items() if size > 4 * usual + RUN_LENGTH]
+    if not hot:
+        return HashSlices(sliced, None, sizes)
+    is_hot = F.col(SLICE).isin(hot)
+    return HashSlices(sliced.where(~is_hot), count_copies(sliced.where(is_hot)), sizes)
 
 
 def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:
@@ -62,12 +97,24 @@ def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:
     return short.union(long).withColumn(number, F.explode(run)).drop("_run_start")
 
 
+def key_of_copy() -> Column:
+    """The `ROW_KEY` of a row with a given `FINGERPRINT` and `COPY` number."""
+    return F.expr(f"xxhash64({FINGERPRINT}, bigint({COPY}))")
+
+
 def with_row_key(rows: DataFrame) -> DataFrame:
     """Add `ROW_KEY`, unless it is there: a key for random draws that differs even between identical rows.
 
-    It depends only on the rows' values, not on their order or partitioning.
+    It depends only on the rows' values, not on their order or partitioning. The rows are read twice.
     """
     if ROW_KEY in rows.columns:
         return rows
-    copies = repeat_rows(collapse_copies(rows), COPIES, "_copy")
-    return copies.withColumn(ROW_KEY, F.xxhash64(FINGERPRINT, "_copy")).drop(FINGERPRINT, COPIES, "_copy")
+    ordinary, hot, _ = split_hot_slices(rows)
+    # Different rows may share a fingerprint. Ordering by value numbers them alike in hot and ordinary slices.
+    same_hash = Window.partitionBy(FINGERPRINT).orderBy(sorted(rows.columns))
+    numbered = ordinary.withColumn(COPY, F.row_number().over(same_hash))
+    if hot is not None:
+        earlier = hot.withColumn("_earlier", F.sum(COPIES).over(same_hash) - F.col(COPIES))
+        copies = repeat_rows(earlier, COPIES, COPY).withColumn(COPY, F.expr(f"_earlier + {COPY}"))
+        numbered = numbered.union(copies.select(numbered.columns))
+    return numbered.withColumn(ROW_KEY, key_of_copy()).drop(FINGERPRINT, SLICE, COPY)

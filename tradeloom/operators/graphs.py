@@ -80,39 +80,53 @@ def follow_parents(nodes: DataFrame) -> DataFrame:
     )
 
 
+def _hand_sums_up(state: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """One pass of `sum_over_descendants`, which quadruples its reach.
+
+    With a reach of r links, a node holds the `group_` sums of the nodes fewer than r links below it, its `ancestor`
+    r links above it, and the `lowest` node on the way there. It is `reached` if it is such an ancestor itself.
+    """
+    sums = [f"group_{amount}" for amount in amounts]
+    climbed = state.selectExpr("node AS up0", "ancestor AS up1", "lowest AS low0", *amounts, *sums)
+    for hop in (1, 2, 3):
+        onward = state.selectExpr(f"node AS up{hop}", f"ancestor AS up{hop + 1}", f"lowest AS low{hop}")
+        climbed = skew_join(climbed, onward, f"up{hop}", "left")
+    own = {
+        "ancestor": "up4",
+        "lowest": "least(low0, low1, low2, low3)",
+        "still_falling": "up4 IS NOT NULL AND low3 < least(low0, low1, low2)",
+        **{amount: amount for amount in amounts},
+    }
+    return (
+        climbed.selectExpr("*", "posexplode(array(up0, up1, up2, up3, up4)) AS (hop, node)")
+        .where("node IS NOT NULL")
+        .groupBy("node")
+        .agg(
+            *(F.expr(f"max(if(hop = 0, {value}, NULL)) AS {name}") for name, value in own.items()),
+            # Sums on a loop keep growing from pass to pass. They may overflow, as they are not used.
+            *(F.expr(f"try_sum(if(hop < 4, {name}, 0)) AS {name}") for name in sums),
+            F.expr("bool_or(hop = 4) AS reached"),
+            F.expr("max(hop) = 3 AS just_left"),
+        )
+    )
+
+
 def sum_over_descendants(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
-    """For each `node`, sum whole-number `amounts` over itself and all nodes whose chain of `parent`s reaches it.
+    """Add `group_<amount>`: a bigint amount's sum over the `node` and all whose chain of `parent`s reaches it.
 
     Each node counts once, so the nodes on a loop all get the same sums.
     """
-    sums = [F.sum(amount).alias(amount) for amount in amounts]
-    # Sums on a loop keep growing until the passes end, and would overflow a bigint.
-    wide = [F.col(amount).cast("decimal(38,0)") for amount in amounts]
-    known = nodes.selectExpr("node AS parent", "node AS ancestor")
-    start = materialize(skew_join(nodes, known, "parent", "left").select("node", "ancestor", *wide), "nodes")
-
-    # After k passes, a node holds the sums of what lies fewer than 2^k links below it, and knows the ancestor
-    # 2^k links above. Once no node drops out of those that are reached, the rest are exactly the loops.
-    state, reached = start, None
+    sums = {f"group_{amount}": amount for amount in amounts}
+    state = nodes.selectExpr("*", "parent AS ancestor", "node AS lowest", *(f"{own} AS {name}" for name, own in sums.items()))
     while True:
-        handed_up = state.where("ancestor IS NOT NULL").selectExpr("ancestor AS node", *amounts, "true AS reached")
-        farther = skew_join(state, state.selectExpr("node AS ancestor", "ancestor AS farther"), "ancestor", "left")
-        state = materialize(
-            farther.drop("ancestor")
-            .unionByName(handed_up, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.max("farther").alias("ancestor"), (F.count("reached") > 0).alias("reached"), *sums),
-            "sums",
-        )
-        before, reached = reached, state.where("reached").count()
-        if reached in (0, before):
+        state = materialize(_hand_sums_up(state, amounts), "sums")
+        # Once a longer reach changes nothing, the reached nodes are the loops, and `lowest` tells those apart.
+        if state.where("just_left OR still_falling").isEmpty():
             break
-
-    totals = state.where("NOT reached").select("node", *amounts)
-    if reached:
-        on_loop = start.join(state.where("reached"), "node", "left_semi")
-        loops = connected_components(on_loop.selectExpr("node AS a", "ancestor AS b"))
-        branches = totals.join(start.select("node", "ancestor"), "node").selectExpr("ancestor AS node", *amounts)
-        per_loop = skew_join(on_loop.drop("ancestor").union(branches), loops, "node").groupBy("component").agg(*sums)
-        totals = totals.unionByName(skew_join(loops, per_loop, "component").drop("component"))
-    return totals.select("node", *(F.col(amount).cast("long") for amount in amounts))
+    loops = state.where("reached").selectExpr("node AS ancestor", "lowest")
+    per_loop = skew_join(state.drop("lowest"), loops, "ancestor").groupBy("lowest")
+    loop_sums = per_loop.agg(*(F.sum(own).alias(f"loop_{own}") for own in amounts))
+    # A parent that is not a node gathers sums too, and is recognised by having no `lowest`.
+    return skew_join(state.where("lowest IS NOT NULL"), loop_sums, "lowest", "left").selectExpr(
+        "node", *amounts, *(f"if(reached, loop_{own}, {name}) AS {name}" for name, own in sums.items())
+    )

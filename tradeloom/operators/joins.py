@@ -39,10 +39,11 @@ def flag_matches(rows: DataFrame, keys: DataFrame, on: str, flag: str) -> DataFr
     return skew_join(rows, marks, on, "left").withColumn(flag, F.isnotnull(flag))
 
 
-def null_where_key_in(rows: DataFrame, keys: DataFrame, on: str, columns: Sequence[str]) -> DataFrame:
-    """Set `columns` to null in every row whose key occurs in `keys`."""
-    blanked = {column: F.when(~F.col("_listed"), F.col(column)) for column in columns}
-    return flag_matches(rows, keys, on, "_listed").withColumns(blanked).drop("_listed")
+def null_where_key_in(rows: DataFrame, keys: DataFrame, on: str, columns: Sequence[str], also: str = "false") -> DataFrame:
+    """Set `columns` to null in the rows whose key is among the distinct `keys`, and `also` where a condition holds."""
+    listed = skew_join(rows, keys.select(on, F.lit(True).alias("_listed")), on, "left")
+    blanked = {column: F.expr(f"if(_listed OR {also}, NULL, {quoted(column)})") for column in columns}
+    return listed.withColumns(blanked).drop("_listed")
 
 
 def attach_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:

@@ -12,17 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.arrays import long_array
-from tradeloom.operators.copies import (
-    COPIES,
-    FINGERPRINT,
-    collapse_copies,
-    fingerprint,
-    repeat_rows,
-    shuffle_partitions,
-)
+from tradeloom.operators.copies import COPIES, COPY, FINGERPRINT, SLICE, repeat_rows, split_hot_slices, with_hash_slice
 from tradeloom.sources.scratch import materialize
 
-SLICE = "_slice"
 NUMBER = "_number"
 GROUP_SIZE = "_group_size"
 
@@ -44,23 +36,10 @@ def cut_into_slices(rows: DataFrame, order: Order) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()), "slices")
 
 
-def _hash_slice(rows: DataFrame, hashed: Column) -> Column:
-    """The leading bits of a hash. They cut the hash order into at most 65,536 slices of similar size."""
-    bits = min((16 * shuffle_partitions(rows)).bit_length(), 16)
-    return (F.shiftright(hashed, 64 - bits) + 2 ** (bits - 1)).cast("int")
-
-
-def _slice_starts(sliced: DataFrame, amounts: Mapping[str, Column]) -> tuple[dict[str, Column], dict[str, int]]:
-    """For each amount: its sum over the slices before a row's, and its sum over all rows."""
-    sums = sliced.groupBy(SLICE).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    by_slice = {row[SLICE]: row for row in sums.collect()}
-    slices = range(max(by_slice, default=0) + 1)
-    starts, totals = {}, {}
-    for name in amounts:
-        before = list(accumulate((by_slice[s][name] if s in by_slice else 0 for s in slices), initial=0))
-        starts[name] = F.get(long_array(before), SLICE)
-        totals[name] = before[-1]
-    return starts, totals
+def _slice_start(sums: Mapping[int, int]) -> Column:
+    """The total of the given sums per slice over the slices before the row's."""
+    in_order = (sums.get(number, 0) for number in range(max(sums, default=0)))
+    return F.get(long_array(accumulate(in_order, initial=0)), SLICE)
 
 
 def _sum_so_far(amount: Column, order: Order, group: Sequence[str] = ()) -> Column:
@@ -74,38 +53,42 @@ def running_totals(rows: DataFrame, order: Order, **amounts: Column) -> tuple[Da
     `position=lit(1)` numbers the rows. `order` must have no ties, and the amounts no nulls.
     """
     sliced = cut_into_slices(rows, order)
-    starts, totals = _slice_starts(sliced, amounts)
-    so_far = {name: starts[name] + _sum_so_far(amount, order) for name, amount in amounts.items()}
-    return sliced.withColumns(so_far).drop(SLICE), totals
+    per_slice = sliced.groupBy(SLICE).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items())).collect()
+    sums = {name: {row[SLICE]: row[name] for row in per_slice} for name in amounts}
+    so_far = {name: _slice_start(sums[name]) + _sum_so_far(amount, order) for name, amount in amounts.items()}
+    return sliced.withColumns(so_far).drop(SLICE), {name: sum(sums[name].values()) for name in amounts}
+
 
+def number_by_key(rows: DataFrame, key: Sequence[str], weight: str = "1") -> Numbered:
+    """Number rows that have a unique `key`, in an order that looks random but depends only on the keys.
 
-def number_by_key(rows: DataFrame, key: Sequence[str]) -> Numbered:
-    """Number rows that have a unique `key`, in an order that looks random but depends only on the keys."""
-    hashed = fingerprint(rows, key)
-    sliced = rows.withColumn(SLICE, _hash_slice(rows, hashed))
-    starts, totals = _slice_starts(sliced, {NUMBER: F.lit(1)})
-    number = starts[NUMBER] + _sum_so_far(F.lit(1), [hashed, *key])
-    return Numbered(sliced.withColumn(NUMBER, number).drop(SLICE), totals[NUMBER])
+    With a `weight` column, a row takes up that many numbers and `NUMBER` is the last of them.
+    """
+    sliced = with_hash_slice(rows, key)
+    sizes = dict(sliced.groupBy(SLICE).agg(F.sum(F.expr(weight))).collect())
+    number = _slice_start(sizes) + _sum_so_far(F.expr(weight), [FINGERPRINT, *key])
+    return Numbered(sliced.withColumn(NUMBER, number).drop(FINGERPRINT, SLICE), sum(sizes.values()))
 
 
 def number_rows(rows: DataFrame) -> Numbered:
     """Number any rows, identical ones included, in an order that depends only on their values."""
-    starts, totals = _slice_starts(rows.select(_hash_slice(rows, fingerprint(rows)).alias(SLICE)), {NUMBER: F.lit(1)})
-    distinct = collapse_copies(rows).withColumn(SLICE, _hash_slice(rows, F.col(FINGERPRINT)))
-    last = starts[NUMBER] + _sum_so_far(F.col(COPIES), [FINGERPRINT, *sorted(rows.columns)])
-    copies = repeat_rows(distinct.withColumn(NUMBER, last), COPIES, "_copy")
-    numbered = copies.withColumn(NUMBER, F.expr(f"{NUMBER} - {COPIES} + _copy"))
-    return Numbered(numbered.drop(FINGERPRINT, COPIES, SLICE, "_copy"), totals[NUMBER])
-
-
-def number_in_groups(rows: DataFrame, group: Sequence[str], key: Sequence[str], weight: str | None = None) -> DataFrame:
-    """Add `NUMBER`, from 1 within each group, and `GROUP_SIZE`. `key` must be unique within a group.
-
-    With a `weight` column, a row takes up that many numbers and `NUMBER` is the last of them.
-    """
-    amount = F.col(weight) if weight else F.lit(1)
-    hashed = fingerprint(rows, key)
-    sliced = rows.withColumns({"_group": F.struct(*group), SLICE: _hash_slice(rows, hashed)})
+    ordinary, hot, sizes = split_hot_slices(rows)
+    start, order = _slice_start(sizes), [FINGERPRINT, *sorted(rows.columns)]
+    numbered = ordinary.withColumn(NUMBER, start + _sum_so_far(F.lit(1), order))
+    if hot is not None:
+        earlier = hot.withColumn("_earlier", start + _sum_so_far(F.col(COPIES), order) - F.col(COPIES))
+        copies = repeat_rows(earlier, COPIES, COPY).withColumn(NUMBER, F.expr(f"_earlier + {COPY}"))
+        numbered = numbered.union(copies.select(numbered.columns))
+    return Numbered(numbered.drop(FINGERPRINT, SLICE), sum(sizes.values()))
+
+
+def number_in_groups(rows: DataFrame, group: Sequence[str], key: Sequence[str], weight: str = "1") -> DataFrame:
+    """Like `number_by_key` within each group: adds `NUMBER`, from 1 in every group, and `GROUP_SIZE`."""
+    if not group:
+        numbered, size = number_by_key(rows, key, weight)
+        return numbered.withColumn(GROUP_SIZE, F.lit(size).cast("long"))
+    amount = F.expr(weight)
+    sliced = with_hash_slice(rows, key).withColumn("_group", F.struct(*group))
     slices = Window.partitionBy("_group").orderBy(SLICE)
     starts = (
         sliced.groupBy("_group", SLICE)
@@ -117,9 +100,9 @@ def number_in_groups(rows: DataFrame, group: Sequence[str], key: Sequence[str],
             F.sum("_size").over(Window.partitionBy("_group")).alias(GROUP_SIZE),
         )
     )
-    within = sliced.withColumn(NUMBER, _sum_so_far(amount, [hashed, *key], ["_group"]))
+    within = sliced.withColumn(NUMBER, _sum_so_far(amount, [FINGERPRINT, *key], ["_group"]))
     numbered = within.join(starts, ["_group", SLICE]).withColumn(NUMBER, F.expr(f"_start + {NUMBER}"))
-    return numbered.drop("_group", SLICE, "_start")
+    return numbered.drop("_group", FINGERPRINT, SLICE, "_start")
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, limit: int) -> DataFrame:

@@ -12,8 +12,17 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.dates import every_day
 from tradeloom.functions.draws import ROW_KEY, Draws
-from tradeloom.operators.copies import repeat_rows, with_row_key
-from tradeloom.operators.joins import skew_join
+from tradeloom.operators.copies import (
+    COPIES,
+    COPY,
+    FINGERPRINT,
+    count_copies,
+    fingerprint,
+    key_of_copy,
+    repeat_rows,
+    with_row_key,
+)
+from tradeloom.operators.joins import attach_summary, skew_join
 from tradeloom.operators.ordering import GROUP_SIZE, NUMBER, Numbered, number_in_groups, top_per_group
 from tradeloom.settings import DaySpan
 from tradeloom.sources.scratch import materialize
@@ -55,8 +64,8 @@ def _lowest_tickets(rows: DataFrame, ticket: Column, fraction: float) -> Column
     return None
 
 
-def mark_exact_fraction(rows: DataFrame, fraction: float, draws: Draws, flag: str) -> DataFrame:
-    """Add `flag`, true for exactly `share_of(n, fraction)` uniformly chosen rows.
+def exact_fraction(rows: DataFrame, fraction: float, draws: Draws) -> Column:
+    """A condition that holds for exactly `share_of(n, fraction)` uniformly chosen rows.
 
     Every row draws a ticket and the lowest win. Histograms find the cut-off, so the rows are neither sorted nor
     shuffled, but their key columns are read a few times: pass a stored table.
@@ -64,14 +73,22 @@ def mark_exact_fraction(rows: DataFrame, fraction: float, draws: Draws, flag: st
     for attempt in range(3):
         chosen = _lowest_tickets(rows, draws.bits(f"ticket {attempt}"), fraction)
         if chosen is not None:
-            return rows.withColumn(flag, chosen)
+            return chosen
     raise ValueError("an exact sample needs draws with a unique key")
 
 
 def sample_exact_fraction(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """A uniform sample of exactly `fraction` of the rows, without replacement. Identical rows count separately."""
-    keyed = materialize(with_row_key(rows), "keyed")
-    return mark_exact_fraction(keyed, fraction, Draws(seed, "exact sample"), "_in").where("_in").drop("_in", ROW_KEY)
+    """A uniform sample of exactly `fraction` of the rows, without replacement. Identical rows count separately.
+
+    The sample is chosen among the rows' hashes, so only the rows with a chosen hash need to be told apart.
+    """
+    hashed = rows.withColumn(FINGERPRINT, fingerprint(rows))
+    counts = materialize(count_copies(hashed.select(FINGERPRINT)), "hashes")
+    keys = repeat_rows(counts, COPIES, COPY).withColumn(ROW_KEY, key_of_copy())
+    is_chosen = exact_fraction(keys, fraction, Draws(seed, "exact sample"))
+    chosen = materialize(keys.where(is_chosen).select(FINGERPRINT).distinct(), "chosen")
+    candidates = materialize(skew_join(hashed, chosen, FINGERPRINT, "left_semi").drop(FINGERPRINT), "candidates")
+    return with_row_key(candidates).where(is_chosen).drop(ROW_KEY)
 
 
 def sample_each_day(
@@ -141,11 +158,8 @@ class Frequencies:
     def draw(self, rows: DataFrame, bits: Column) -> DataFrame:
         """Add `columns`, drawn as often as they occur with the row's given values; null if those never occur."""
         sizes = self._cells.where("_first = 0 AND _cell = 0").select(*self.given, GROUP_SIZE)
-        drawn = (
-            skew_join(rows, sizes, self.given, "left", nulls_match=True)
-            .withColumn("_drawn", F.pmod(bits, GROUP_SIZE))
-            .withColumn("_cell", F.expr(f"_drawn div {_CELL_WIDTH}"))
-        )
+        sized = skew_join(rows, sizes, self.given, "left", nulls_match=True) if self.given else attach_summary(rows, sizes)
+        drawn = sized.withColumn("_drawn", F.pmod(bits, GROUP_SIZE)).withColumn("_cell", F.expr(f"_drawn div {_CELL_WIDTH}"))
         owns = F.expr(f"_first <= _drawn AND _drawn < {NUMBER}")
         found = skew_join(drawn, self._cells.drop(GROUP_SIZE), [*self.given, "_cell"], "left", owns, nulls_match=True)
         return found.drop("_drawn", "_cell", "_first", NUMBER, GROUP_SIZE)

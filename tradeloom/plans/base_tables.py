@@ -17,7 +17,7 @@ from tradeloom.quality.links import unknown_leis
 from tradeloom.schemas import ALLOCATIONS, BLOCK_CELLS, BLOCKS, MASTER
 from tradeloom.session import together
 from tradeloom.settings import Settings
-from tradeloom.sources.book import Book
+from tradeloom.sources.book import Source
 from tradeloom.sources.tsv import write_tsv
 from tradeloom.sources.warehouse import Change, Snapshot, Warehouse
 from tradeloom.trades.allocations import allocations_left_out, prepare_allocations
@@ -93,7 +93,7 @@ def store_allocations(change: Change, raw: DataFrame, blocks: DataFrame, setting
     return allocations
 
 
-def base_stages(source: Book | Warehouse, settings: Settings) -> Stages:
+def base_stages(source: Source, settings: Settings) -> Stages:
     entities, blocks, allocations = (source.read(table) for table in RAW_TABLES)
     return {
         "master": lambda change: store_master(change, entities, settings),
@@ -129,7 +129,7 @@ def base_counts(snapshot: Snapshot) -> DataFrame:
     return stacked.agg(*(F.max(column).alias(column) for column in stacked.columns))
 
 
-def run_base_tables(source: Book | Warehouse, warehouse: Warehouse, settings: Settings) -> DataFrame:
+def run_base_tables(source: Source, warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Build the base tables from the raw tables of `source`, or finish a stopped run, and return `base_counts`."""
     run_stages(warehouse, base_stages(source, settings), settings, *map(source.signature, RAW_TABLES))
     return base_counts(warehouse.snapshot())

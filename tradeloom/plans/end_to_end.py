@@ -11,8 +11,9 @@ from tradeloom.plans.stages import run_stages
 from tradeloom.risk.model import DUE_SOON_RISK, NOT_DUE_RISK, OVERDUE_RISK, PRODUCT_WEIGHTS
 from tradeloom.risk.views import RiskViews
 from tradeloom.settings import Settings
-from tradeloom.sources.book import Book
+from tradeloom.sources.book import Source
 from tradeloom.sources.catalog import qualified
+from tradeloom.sources.serials import serial_numbers
 from tradeloom.sources.warehouse import Change, Warehouse
 
 
@@ -25,7 +26,7 @@ def risk_grid(risk: DataFrame, future_allocations: DataFrame) -> DataFrame:
     product_risks = sorted({0.0, *PRODUCT_WEIGHTS.values()})
     due_date_risks = sorted({NOT_DUE_RISK, OVERDUE_RISK, *DUE_SOON_RISK.values()})
     every_cell = (
-        risk.sparkSession.range(0, 1, numPartitions=1)
+        serial_numbers(risk.sparkSession, 1)
         .select(F.explode(F.lit(product_risks)).alias("product_risk"))
         .withColumn("due_date_risk", F.explode(F.lit(due_date_risks)))
     )
@@ -41,7 +42,7 @@ def risk_grid(risk: DataFrame, future_allocations: DataFrame) -> DataFrame:
     )
 
 
-def run_end_to_end(source: Book | Warehouse, warehouse: Warehouse, settings: Settings, database: str = "default") -> DataFrame:
+def run_end_to_end(source: Source, warehouse: Warehouse, settings: Settings, database: str = "default") -> DataFrame:
     """Run the three jobs, or finish a stopped run from its last stored stage, and return the `risk_grid`."""
 
     def publish(change: Change) -> None:

@@ -14,7 +14,7 @@ from tradeloom.plans.stages import Stages, run_stages
 from tradeloom.schemas import BLOCKS, FUTURE_ALLOCATIONS
 from tradeloom.session import together
 from tradeloom.settings import Settings
-from tradeloom.sources.book import Book
+from tradeloom.sources.book import Source
 from tradeloom.sources.catalog import refresh_export
 from tradeloom.sources.tsv import write_tsv
 from tradeloom.sources.warehouse import Change, Snapshot, Warehouse
@@ -29,14 +29,14 @@ def _store(write: Callable[..., DataFrame], table: str, rows: DataFrame, origin:
     return write(table, rows.withColumn("origin", F.lit(origin)), [*FUTURE_TABLES[table].names, "origin"]).drop("origin")
 
 
-def store_shifted_blocks(change: Change, source: Book | Warehouse) -> DataFrame:
+def store_shifted_blocks(change: Change, source: Source) -> DataFrame:
     """Start `future_blocks` anew from the stored blocks."""
     stored = _store(change.replace, "future_blocks", shift_blocks(source.read("block_trades")), "shifted")
     change.report(shifted_blocks=stored.count())
     return stored
 
 
-def store_shifted_allocations(change: Change, source: Book | Warehouse, settings: Settings) -> DataFrame:
+def store_shifted_allocations(change: Change, source: Source, settings: Settings) -> DataFrame:
     """Start `future_allocations` anew from the stored allocations."""
     shifted = shift_allocations(source.read("trade_allocations"), source.read("block_trades"), settings.seed)
     stored = _store(change.replace, "future_allocations", shifted, "shifted")
@@ -44,13 +44,13 @@ def store_shifted_allocations(change: Change, source: Book | Warehouse, settings
     return stored
 
 
-def append_generated_blocks(change: Change, source: Book | Warehouse, settings: Settings) -> DataFrame:
+def append_generated_blocks(change: Change, source: Source, settings: Settings) -> DataFrame:
     """Add the horizon's generated blocks to `future_blocks`."""
     generated = synthetic_blocks(source.read("block_trades"), source.read("entity_master"), settings)
     return _store(change.append, "future_blocks", generated, "generated")
 
 
-def append_generated_trades(change: Change, source: Book | Warehouse, settings: Settings) -> DataFrame:
+def append_generated_trades(change: Change, source: Source, settings: Settings) -> DataFrame:
     """Add the generated blocks and, drawn from those as stored, their allocations. Returns the allocations."""
     blocks = append_generated_blocks(change, source, settings)
     generated = synthetic_allocations(blocks, source.read("entity_master"), settings)
@@ -65,7 +65,7 @@ def _export(snapshot: Snapshot, table: str) -> None:
     refresh_export(snapshot.spark, table)
 
 
-def future_stages(source: Book | Warehouse, settings: Settings) -> Stages:
+def future_stages(source: Source, settings: Settings) -> Stages:
     return {
         "shift history": lambda change: together(
             change.spark,
@@ -91,7 +91,7 @@ def future_counts(snapshot: Snapshot) -> DataFrame:
     return blocks.union(allocations).groupBy("trade_date").agg(*counts)
 
 
-def run_future_tables(source: Book | Warehouse, warehouse: Warehouse, settings: Settings) -> DataFrame:
+def run_future_tables(source: Source, warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Rebuild the future tables from the base tables of `source`, or finish a stopped run; return `future_counts`."""
     run_stages(warehouse, future_stages(source, settings), settings, *map(source.signature, BASE_TABLES))
     return future_counts(warehouse.snapshot())

@@ -4,23 +4,27 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tradeloom.operators.joins import attach_summary
+from tradeloom.operators.joins import attach_summary, skew_join
+from tradeloom.operators.ordering import running_totals
 from tradeloom.quality.constraints import labelled, text_profile
 from tradeloom.session import together
-from tradeloom.sources.extracts import read_csv_records, split_records
+from tradeloom.sources.book import TABLES
+from tradeloom.sources.extracts import POSITIONS_PER_FILE, PROVENANCE, read_csv_records, split_records
 from tradeloom.sources.scratch import materialize
 from tradeloom.sources.warehouse import Change, Warehouse
 
 
 def _store_extract(change: Change, name: str, path: str) -> DataFrame:
     extract = split_records(materialize(read_csv_records(change.spark, path), "records"))
+    columns = extract.rows.drop(*PROVENANCE).columns
     rows, rejected = together(
         change.spark,
-        lambda: change.replace(f"raw_{name}", extract.rows),
+        lambda: change.replace(f"raw_{name}", extract.rows, columns),
         lambda: change.replace(f"rejected_{name}", extract.rejected),
     )
-    return attach_summary(text_profile(rows), rejected.selectExpr("count(*) AS n_rejected"))
+    return attach_summary(text_profile(rows.select(columns)), rejected.selectExpr("count(*) AS n_rejected"))
 
 
 def run_loading(paths: Mapping[str, str], warehouse: Warehouse) -> DataFrame:
@@ -31,3 +35,24 @@ def run_loading(paths: Mapping[str, str], warehouse: Warehouse) -> DataFrame:
     with warehouse.change() as change:
         profiles = together(change.spark, *(partial(_store_extract, change, name, path) for name, path in paths.items()))
     return labelled("extract_name", dict(zip(paths, profiles)))
+
+
+class LoadedExtracts:
+    """The tables that `run_loading` stored, as the input of the other jobs.
+
+    Registry records get their `line_no` from the order of the file names, and their position within a file.
+    """
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self._warehouse = warehouse
+
+    def signature(self, table: str) -> str:
+        return self._warehouse.signature(table)
+
+    def read(self, table: str) -> DataFrame:
+        rows = self._warehouse.snapshot().read(table, audit=True)
+        if "line_no" in TABLES[table].names:
+            files, _ = running_totals(rows.select("source_file").distinct(), ["source_file"], file_no=F.lit(1))
+            line_no = F.expr(f"file_no * {POSITIONS_PER_FILE} + source_position")
+            rows = skew_join(rows, files, "source_file").withColumn("line_no", line_no)
+        return rows.select(TABLES[table].names)

@@ -14,14 +14,14 @@ from tradeloom.plans.base_tables import store_revision
 from tradeloom.schemas import ALLOCATIONS, BLOCK_CELLS, BLOCKS, ENTITY_CELLS, MASTER
 from tradeloom.session import together
 from tradeloom.settings import Settings
-from tradeloom.sources.book import Book
+from tradeloom.sources.book import Source
 from tradeloom.sources.warehouse import Change, Warehouse
 from tradeloom.synthetic.defects import drop_leis, withdraw_confirmations
 from tradeloom.trades.blocks import merge_amendments
 from tradeloom.trades.links import refresh_entry_times
 
 
-def apply_revision(warehouse: Warehouse, source: Book | Warehouse, settings: Settings) -> DataFrame:
+def apply_revision(warehouse: Warehouse, source: Source, settings: Settings) -> DataFrame:
     """Revise the master for the `raw_blocks` of `source`, unless that very extract was the last one applied.
 
     A second revision would drop another 5% of the LEIs, so the extract's signature is committed with the first.

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.text import literal, quoted
+from tradeloom.sources.serials import serial_numbers
 
 
 class ConstraintError(ValueError):
@@ -67,7 +68,7 @@ def text_profile(rows: DataFrame) -> DataFrame:
     values = rows.unpivot([], rows.columns, "column_name", "cell").groupBy("column_name", "cell").count()
     # A weightless entry per column keeps it in the report when the table is empty.
     names = F.explode(F.lit(rows.columns))
-    placeholders = rows.sparkSession.range(0, 1, numPartitions=1).select(names, F.lit(""), F.lit(0))
+    placeholders = serial_numbers(rows.sparkSession, 1).select(names, F.lit(""), F.lit(0))
     return (
         values.union(placeholders)
         .groupBy("column_name")

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom import schemas
+from tradeloom.functions.dates import months_around
 from tradeloom.operators.validation import cell_violations
 from tradeloom.quality import exports, links, rules, settlement
 from tradeloom.quality.constraints import column_fit, labelled, repeated_values, row_counts
+from tradeloom.settings import DEFAULTS, Settings
 from tradeloom.sources.book import TABLES, Book
 from tradeloom.sources.tsv import parse_lines
 
@@ -87,6 +89,11 @@ def day_of_month_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.defects_by_day_of_month(Book(spark, data_dir).allocations)
 
 
+def business_calendar_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The past twelve months day by day, marking business days without blocks (a lost load?) and weekend trades."""
+    return rules.trading_calendar(Book(spark, data_dir).blocks, months_around(settings.today, back=12))
+
+
 def duplicate_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocks that look booked twice: the same terms under different ids within ten minutes."""
     return rules.suspected_duplicates(Book(spark, data_dir).blocks)

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeloom.functions.dates import in_working_hours, settlement_time
+from tradeloom.functions.dates import every_day, in_working_hours, settlement_time
 from tradeloom.operators.joins import skew_join
+from tradeloom.settings import DaySpan
+from tradeloom.sources.serials import serial_numbers
 from tradeloom.trades.allocations import ALLOCATION_DAYS, CONFIRMATION_DAYS
 from tradeloom.trades.links import attach_block
 
@@ -51,6 +53,23 @@ def defects_by_day_of_month(allocations: DataFrame) -> DataFrame:
     )
 
 
+def trading_calendar(blocks: DataFrame, span: DaySpan) -> DataFrame:
+    """Every day of the span with its blocks. `finding` marks a 'silent_business_day' and 'weekend_trading'."""
+    traded = blocks.selectExpr("date(tradedatetime) AS trade_date", "1 AS blocks")
+    calendar = serial_numbers(blocks.sparkSession, 1).select(F.explode(every_day(span)), F.lit(0))
+    return (
+        traded.where(F.col("trade_date").between(span.first, span.last))
+        .union(calendar)
+        .groupBy("trade_date")
+        .agg(F.expr("weekday(trade_date) < 5 AS business_day"), F.sum("blocks").alias("n_blocks"))
+        .selectExpr(
+            "*",
+            """CASE WHEN business_day AND n_blocks = 0 THEN 'silent_business_day'
+                    WHEN NOT business_day AND n_blocks > 0 THEN 'weekend_trading' END AS finding""",
+        )
+    )
+
+
 def suspected_duplicates(blocks: DataFrame, within_seconds: int = 600) -> DataFrame:
     """Pairs of block ids booked with the same terms at most `within_seconds` apart, and their smallest gap.
 

@@ -42,13 +42,15 @@ def rank_counterparties(scoring: Scoring, master: DataFrame) -> DataFrame:
 def roll_up_ownership(scoring: Scoring, master: DataFrame) -> DataFrame:
     """For each LEI of the master: its own risk, and that of the group of all it owns, directly or not."""
     own = _totals_per_lei(scoring).withColumnRenamed("allocation_lei", "node")
-    entities = materialize(
+    entities = (
         owners(master)
         .join(own, "node", "left")
-        .selectExpr("node", "parent", "1L AS n_members", "nvl(n_rows, 0) AS group_rows", "nvl(points, 0) AS points"),
-        "entities",
+        .selectExpr("node", "parent", "1L AS members", "nvl(n_rows, 0) AS rows", "nvl(points, 0) AS points")
     )
-    groups = sum_over_descendants(entities, ["n_members", "group_rows", "points"])
-    return groups.join(entities.selectExpr("node", "points / 100D AS own_dk_risk"), "node").selectExpr(
-        "node AS lei", "n_members", "own_dk_risk", "group_rows", "points / 100D AS group_dk_risk"
+    return sum_over_descendants(materialize(entities, "entities"), ["members", "rows", "points"]).selectExpr(
+        "node AS lei",
+        "group_members AS n_members",
+        "points / 100D AS own_dk_risk",
+        "group_rows",
+        "group_points / 100D AS group_dk_risk",
     )

@@ -26,10 +26,12 @@ def publish_views(
     scoring_date: date | None,
     database: str = "default",
     model: RiskModel = STANDARD_MODEL,
+    population: bool = False,
 ) -> RiskViews:
     """Declare the views over two catalog tables, replacing older ones, and return their SQL names.
 
     The views store nothing and follow the tables. Without a `scoring_date` they score as of the day of each query.
+    The standard deviation is that of a sample, unless `population` is set.
     """
     views = RiskViews(*(qualified(name, database) for name in RiskViews()))
     today = f"DATE '{scoring_date}'" if scoring_date else "current_date()"
@@ -45,7 +47,7 @@ def publish_views(
         views.scores: f"SELECT *, {POINTS} / 100D AS dk_risk FROM {views.factors}",
         views.statistics: f"""
             SELECT min(dk_risk) AS min_dk_risk, max(dk_risk) AS max_dk_risk,
-                   avg(dk_risk) AS avg_dk_risk, stddev_samp(dk_risk) AS stddev_risk
+                   avg(dk_risk) AS avg_dk_risk, {"stddev_pop" if population else "stddev_samp"}(dk_risk) AS stddev_risk
             FROM {views.scores}""",
         views.rescaled: f"""
             WITH with_book AS (SELECT *, (SELECT struct(*) FROM {views.statistics}) AS book FROM {views.scores})

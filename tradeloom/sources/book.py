@@ -1,5 +1,7 @@
 """The input tables of one trading book."""
 
+from typing import Protocol
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom import schemas
@@ -18,6 +20,15 @@ TABLES = {
 }
 
 
+class Source(Protocol):
+    """Where a job reads its input: a `Book`, a `Warehouse`, or the extracts loaded into one."""
+
+    def read(self, table: str, /) -> DataFrame: ...
+
+    def signature(self, table: str, /) -> str:
+        """Text that changes when the table does."""
+
+
 class Book:
     """A folder that holds `<table>.parquet`, a file or a folder of files, for any of `TABLES`. It is only read."""
 
@@ -32,7 +43,6 @@ class Book:
         return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
 
     def signature(self, table: str) -> str:
-        """Text that changes when the table's files do."""
         return Folder(self.spark, self.path(table)).signature()
 
     def feed(self, table: str, batch_bytes: int = 64 * 2**30) -> DataFrame:

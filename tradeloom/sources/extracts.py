@@ -9,6 +9,9 @@ from tradeloom.functions.text import quoted
 from tradeloom.operators.joins import skew_join
 from tradeloom.sources.tsv import RECORDS_PER_FILE
 
+PROVENANCE = ("source_file", "source_position")
+POSITIONS_PER_FILE = 2**33
+
 _OPTIONS = {"header": True, "escape": '"', "multiLine": True, "columnNameOfCorruptRecord": "_misfit"}
 
 
@@ -22,19 +25,24 @@ class Extract(NamedTuple):
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the CSV files at `path`, which share a header, as text columns named by that header.
 
-    Cells keep their text exactly, and an empty cell is ''. `record_text` holds the whole record if its number of
-    fields differs from the header's, and is null otherwise. Spark counts fields only while it reads every column,
-    so store the result before splitting it with `split_records`.
+    Cells keep their text exactly, and an empty cell is ''. The `PROVENANCE` columns say where a record stood.
+    `record_text` holds the whole record if its number of fields differs from the header's, and is null otherwise.
+    Spark counts fields only while it reads every column, so store the result before `split_records`.
     """
     names = spark.read.options(**_OPTIONS).csv(path).columns
     schema = ", ".join(f"{quoted(name)} STRING" for name in [*names, "_misfit"])
-    records = spark.read.schema(schema).options(**_OPTIONS).csv(path)
-    return records.selectExpr(*(f"nvl({name}, '') AS {name}" for name in map(quoted, names)), "_misfit AS record_text")
+    # A file is never split, so the low bits of Spark's row id rise with the position in the file.
+    return spark.read.schema(schema).options(**_OPTIONS).csv(path).selectExpr(
+        *(f"nvl({name}, '') AS {name}" for name in map(quoted, names)),
+        "_metadata.file_path AS source_file",
+        f"monotonically_increasing_id() & {POSITIONS_PER_FILE - 1} AS source_position",
+        "_misfit AS record_text",
+    )
 
 
 def split_records(records: DataFrame) -> Extract:
     """Separate the stored result of `read_csv_records`."""
-    rejected = records.where("record_text IS NOT NULL").select(F.btrim("record_text", F.lit("\r\n")).alias("record_text"))
+    rejected = records.where("record_text IS NOT NULL").selectExpr(r"btrim(record_text, '\r\n') AS record_text", *PROVENANCE)
     return Extract(records.where("record_text IS NULL").drop("record_text"), rejected)
 
 

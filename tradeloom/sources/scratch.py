@@ -38,5 +38,6 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     decides whether to broadcast the table from its true size.
     """
     folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    # Dictionaries double the cost of writing, which a table that is read a few times does not earn back.
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

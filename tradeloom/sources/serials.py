@@ -7,5 +7,5 @@ ROWS_PER_TASK = 2_000_000
 
 def serial_numbers(spark: SparkSession, count: int) -> DataFrame:
     """`count` rows with an `id` from 0, in enough partitions to keep every core busy and every task short."""
-    partitions = max(spark.sparkContext.defaultParallelism, count // ROWS_PER_TASK)
+    partitions = max(min(count, spark.sparkContext.defaultParallelism), count // ROWS_PER_TASK, 1)
     return spark.range(0, count, numPartitions=partitions)

@@ -22,17 +22,20 @@ READER_OPTIONS = {"sep": "\t", "escape": '"', "nullValue": chr(0xFDD0) + chr(0xF
 _PARSERS = {INT: parsing.whole_number, DOUBLE: parsing.number, TIME: parsing.export_time}
 
 
-def _field_text(field: StructField) -> str:
-    value = quoted(field.name)
-    if field.dataType != TEXT:
-        return f"nvl(string({value}), '')"
-    special = " OR ".join(f"contains({value}, '{character}')" for character in (r"\t", '"', r"\r", r"\n"))
-    return f"""if({value} = '' OR {special}, '"' || replace({value}, '"', '""') || '"', nvl({value}, ''))"""
+def _needs_quotes(text: str) -> str:
+    return " OR ".join(f"contains({text}, '{character}')" for character in (r"\t", '"', r"\r", r"\n"))
 
 
 def record_text(schema: StructType) -> Column:
     """A row's record, without the closing line break."""
-    return F.expr(rf"concat_ws('\t', {', '.join(map(_field_text, schema))})")
+    fields = [f"string({quoted(name)})" for name in schema.names]
+    texts = [field for field, column in zip(fields, schema) if column.dataType == TEXT]
+    quote = f"""field -> if(field = '' OR {_needs_quotes("field")}, '"' || replace(field, '"', '""') || '"', field)"""
+    general = rf"array_join(transform(array({', '.join(fields)}), {quote}), '\t', '')"
+    # Few rows have a character to quote. The others are spared the search through every single field.
+    plain = (f"""if({field} = '', '""', nvl({field}, ''))""" if field in texts else f"nvl({field}, '')" for field in fields)
+    all_text = f"concat_ws({', '.join([literal(''), *texts])})"
+    return F.expr(rf"if({_needs_quotes(all_text)}, {general}, concat_ws('\t', {', '.join(plain)}))")
 
 
 def write_records(records: DataFrame, folder: str) -> None:

@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tradeloom.sources.book import TABLES, Book
 from tradeloom.sources.folders import Folder
@@ -94,7 +94,7 @@ class Change(Snapshot):
             self._check_appendable(name, rows.schema, columns, partition_by)
         part = f"{self.folder}/tables/{name}/part=p{uuid.uuid4().hex}"
         writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
-        writer.parquet(part)
+        writer.options(**_dictionary_options(rows.schema)).parquet(part)
         self._describe(name, rows.schema, columns, partition_by, [*kept, part])
         return self._scan(name, [part])
 
@@ -159,5 +159,11 @@ class Warehouse:
         return version, json.loads(self._commits.read_text(_commit_name(version)))
 
 
+def _dictionary_options(schema: StructType) -> dict[str, bool]:
+    """Spare Parquet the costly attempt to build a dictionary for times, numbers and ids, which rarely repeat."""
+    varied = [field.name for field in schema if field.dataType != StringType() or field.name.endswith("id")]
+    return {f"parquet.enable.dictionary#{name}": False for name in varied}
+
+
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tradeloom.operators.copies import collapse_copies
+from tradeloom.operators.copies import count_copies
 from tradeloom.operators.joins import skew_join
 from tradeloom.operators.validation import invalid_rows
 from tradeloom.risk.scoring import SCORE_COLUMNS, Scoring, rescale, score_counts, score_statistics
@@ -39,7 +39,7 @@ def drop_redeliveries(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter
     """
 
     def apply(change: Change, batch: DataFrame) -> None:
-        new = collapse_copies(batch).select(batch.columns)
+        new = count_copies(batch).select(batch.columns)
         if "distinct_allocations" in change.tables:
             seen = near_months_of(change.read("distinct_allocations"), batch)
             new = skew_join(new, seen, batch.columns, "left_anti", nulls_match=True)

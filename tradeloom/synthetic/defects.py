@@ -7,13 +7,13 @@ from tradeloom.functions.dates import passes_monthly_ramp
 from tradeloom.functions.draws import ROW_KEY, Draws
 from tradeloom.operators.copies import with_row_key
 from tradeloom.operators.joins import null_where_key_in
-from tradeloom.operators.sampling import mark_exact_fraction
+from tradeloom.operators.sampling import exact_fraction
 from tradeloom.sources.scratch import materialize
 
 
 def drop_leis(master: DataFrame, seed: int, fraction: float = 0.05) -> DataFrame:
     """Remove the LEI from exactly `fraction` of the master's rows, recording `original_lei` and `lei_dropped`."""
-    marked = mark_exact_fraction(master, fraction, Draws(seed, "drop LEI", "uid"), "lei_dropped")
+    marked = master.withColumn("lei_dropped", exact_fraction(master, fraction, Draws(seed, "drop LEI", "uid")))
     return marked.withColumns({"original_lei": F.col("lei"), "lei": F.expr("if(lei_dropped, NULL, lei)")})
 
 
@@ -21,16 +21,19 @@ def withdraw_confirmations(allocations: DataFrame, seed: int, fraction: float =
     """Sample exactly `fraction` of the rows, and remove the confirmation from every row with a sampled id.
 
     A null id equals none, so such a row keeps its confirmation. `sampled`, `old_number` and `old_date` record
-    what was done to each row.
+    what was done to each row. Rows that have a `ROW_KEY` already should come from a stored table.
     """
-    keyed = materialize(with_row_key(allocations), "keyed")
-    marked = mark_exact_fraction(keyed, fraction, Draws(seed, "withdraw confirmation"), "sampled").drop(ROW_KEY)
+    keyed = allocations if ROW_KEY in allocations.columns else materialize(with_row_key(allocations), "keyed")
+    marked = keyed.withColumn("sampled", exact_fraction(keyed, fraction, Draws(seed, "withdraw confirmation")))
+    # A sampled row knows its fate. Only the few ids with both sampled and other rows have to be looked up.
+    mixed = marked.groupBy("allocation_id").agg(F.expr("min(sampled) <> max(sampled) AS mixed")).where("mixed")
     return null_where_key_in(
         marked.selectExpr("*", "settlement_confirm_number AS old_number", "settlement_confirm_date AS old_date"),
-        marked.where("sampled"),
+        materialize(mixed, "mixed"),
         "allocation_id",
         ["settlement_confirm_number", "settlement_confirm_date"],
-    )
+        also="sampled AND allocation_id IS NOT NULL",
+    ).drop(ROW_KEY)
 
 
 def mask_counterparties(allocations: DataFrame, seed: int, trade_time: str = "block_time") -> DataFrame:

@@ -10,7 +10,7 @@ from tradeloom.sources.book import Book
 from tradeloom.synthetic.defects import mask_counterparties
 from tradeloom.synthetic.domains import Domains, domain_values, redraw_categories
 from tradeloom.synthetic.generation import daily_pools, numbered_funds
-from tradeloom.trades.links import attach_block
+from tradeloom.trades.links import attach_block_time
 
 
 def distinct_domains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def mask_by_day_of_month(spark: SparkSession, data_dir: str, settings: Settings
     """Allocations whose counterparty is made unknown at a rate that falls over the month of the trade."""
     book = Book(spark, data_dir)
     allocations = book.allocations.select("allocation_id", "block_trade_id", "gmei_entered")
-    masked = mask_counterparties(attach_block(allocations, book.blocks, ["tradedatetime AS block_time"]), settings.seed)
+    masked = mask_counterparties(attach_block_time(allocations, book.blocks), settings.seed)
     return masked.selectExpr(
         "allocation_id", "block_trade_id", "day(block_time) AS day_of_month", "old_entered", "gmei_entered", "kept"
     )

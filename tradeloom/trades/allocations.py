@@ -11,7 +11,7 @@ from tradeloom.operators.ordering import NUMBER, number_by_key
 from tradeloom.operators.validation import invalid_rows, parse_cells, set_aside, valid_rows
 from tradeloom.schemas import ALLOCATION_CELLS, ALLOCATIONS
 from tradeloom.sources.scratch import materialize
-from tradeloom.trades.links import attach_block, enrich_with_master
+from tradeloom.trades.links import attach_block_time, enrich_with_master
 
 # The fewest and most days from a trade to its allocation and to its confirmation, and the highest confirmation number.
 ALLOCATION_DAYS = (1, 30)
@@ -75,7 +75,7 @@ def prepare_allocations(raw: DataFrame, blocks: DataFrame, master: DataFrame, se
     `raw_lei`, `block_time` and `trade_date` record what each row was made from.
     """
     draws = Draws(seed, "allocation")
-    pairs = with_row_key(attach_block(conform_allocations(raw), blocks, ["tradedatetime AS block_time"]))
+    pairs = materialize(conform_allocations(attach_block_time(raw, blocks)), "pairs")
     dated = pairs.withColumns(
         {
             **lifecycle_times(draws, ALLOCATION_DAYS),

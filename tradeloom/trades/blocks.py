@@ -9,12 +9,13 @@ from tradeloom.operators.copies import fingerprint, with_row_key
 from tradeloom.operators.joins import flag_matches, skew_join
 from tradeloom.operators.validation import parse_cells, valid_rows
 from tradeloom.schemas import BLOCK_CELLS, BLOCKS
+from tradeloom.sources.scratch import materialize
 from tradeloom.trades.links import enrich_with_master, refresh_entry_times
 
 
 def conform_blocks(raw: DataFrame, seed: int) -> DataFrame:
     """The valid raw blocks with parsed numbers. The extract has only a `trade_date`, so the time of day is drawn."""
-    typed = parse_cells(with_row_key(valid_rows(raw, BLOCK_CELLS)), BLOCK_CELLS)
+    typed = parse_cells(valid_rows(with_row_key(raw), BLOCK_CELLS), BLOCK_CELLS)
     completed = {
         "tradedatetime": random_working_time(Draws(seed, "block"), "traded", F.col("trade_date")),
         "transaction_location": F.lit(""),
@@ -39,12 +40,12 @@ def merge_amendments(blocks: DataFrame, raw: DataFrame, seed: int, master: DataF
     The extract's distinct valid rows replace all stored rows with their ids. Their entry times come from `master`,
     and stay null without one. Merging the same extract twice gives the same table.
     """
-    restated = valid_rows(raw, BLOCK_CELLS).where("block_trade_id <> ''")
-    incoming = conform_blocks(restated.distinct().withColumn(ROW_KEY, fingerprint(raw)), seed)
+    restated = raw.where("block_trade_id <> ''").distinct().withColumn(ROW_KEY, fingerprint(raw))
+    incoming = materialize(conform_blocks(restated, seed), "incoming")
+    kept = skew_join(blocks, incoming.select("block_trade_id").distinct(), "block_trade_id", "left_anti")
     if master is not None:
         incoming = enrich_with_master(incoming, master, "block_lei")
     added = flag_matches(incoming, blocks, "block_trade_id", "_stored").selectExpr(
         "if(_stored, 'replaced', 'inserted') AS action", *BLOCKS.names
     )
-    kept = skew_join(blocks, restated.select("block_trade_id").distinct(), "block_trade_id", "left_anti")
     return kept.selectExpr("'kept' AS action", *BLOCKS.names).union(added)

@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.functions.draws import ROW_KEY
 from tradeloom.functions.text import is_filled
+from tradeloom.operators.copies import with_row_key
 from tradeloom.operators.joins import skew_join
+from tradeloom.session import together
 
 
 def entry_times(master: DataFrame, lei: str, entered: str) -> DataFrame:
@@ -44,6 +47,14 @@ def attach_block(allocations: DataFrame, blocks: DataFrame, columns: Sequence[st
     return skew_join(allocations, blocks.selectExpr("block_trade_id", *columns), "block_trade_id", how)
 
 
+def attach_block_time(allocations: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Pair allocations with their blocks' `block_time`, and give every pair a `ROW_KEY` of its own to draw with."""
+    times = blocks.selectExpr("block_trade_id", "tradedatetime AS block_time").where("block_trade_id IS NOT NULL")
+    keyed, keyed_times = together(blocks.sparkSession, lambda: with_row_key(allocations), lambda: with_row_key(times))
+    pairs = attach_block(keyed, keyed_times, ["block_time", f"{ROW_KEY} AS _block_key"])
+    return pairs.withColumn(ROW_KEY, F.xxhash64(ROW_KEY, "_block_key")).drop("_block_key")
+
+
 def attach_counted_blocks(allocations: DataFrame, blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Like `attach_block`, for reports that only sum the pairs up: one row stands for `n_pairs` equal pairs.
 

@@ -8,9 +8,10 @@ from tradeloom.functions.draws import ROW_KEY, Draws
 from tradeloom.operators.copies import with_row_key
 from tradeloom.schemas import FUTURE_ALLOCATIONS
 from tradeloom.settings import Settings
+from tradeloom.sources.scratch import materialize
 from tradeloom.synthetic.defects import withdraw_confirmations
 from tradeloom.trades.allocations import lifecycle_times
-from tradeloom.trades.links import attach_block
+from tradeloom.trades.links import attach_block_time
 
 # How far history is moved, and the fewest and most days from a moved trade to its allocation.
 SHIFT_MONTHS = 11
@@ -33,7 +34,7 @@ def shift_allocations(allocations: DataFrame, blocks: DataFrame, seed: int, mont
     """
     times = lifecycle_times(Draws(seed, "shifted allocation"), SHIFTED_ALLOCATION_DAYS)
     undated = fix_negative_prices(allocations.select(FUTURE_ALLOCATIONS.names).drop(*times))
-    pairs = with_row_key(attach_block(undated, shift_blocks(blocks, months), ["tradedatetime AS block_time"]))
+    pairs = materialize(attach_block_time(undated, shift_blocks(blocks, months)), "pairs")
     return withdraw_confirmations(pairs.withColumns(times), seed).select(*FUTURE_ALLOCATIONS.names, "block_time", "sampled")
 
 
