@@ -17,6 +17,9 @@ from tradeloom.sources.scratch import materialize
 # Effects are shrunk towards zero as if each value had this many more rows that show no effect.
 PRIOR_ROWS = 20
 
+# This share of a numeric target is clipped at either end, so that a few wild values do not drag the effects along.
+OUTLIER_SHARE = 0.01
+
 # A full Newton step can overshoot where nearly all of a value's rows agree, so steps in log-odds stop here.
 _LONGEST_LOGIT_STEP = 3
 
@@ -50,22 +53,21 @@ class AdditiveModel:
 def fit_additive_model(rows: DataFrame, features: Sequence[str], target: str, logistic: bool) -> AdditiveModel:
     """Fit the features one after another, each by a Newton step on what those before it leave unexplained.
 
-    The rows are read once, to sum them up per combination of feature values.
+    `target` is a boolean if `logistic`, and else a whole number such as a count of days. The rows are read once,
+    to count them per combination of values.
     """
-    cells = rows.groupBy(*features).agg(F.count("*").alias("_rows"), F.sum(F.col(target).cast("long")).alias("_total"))
-    cells = materialize(cells, "cells")
-    count, total = (value or 0 for value in cells.agg(F.sum("_rows"), F.sum("_total")).first())
-
+    cells = materialize(rows.groupBy(*features, F.col(target).cast("long").alias("_target")).count(), "cells")
     predicted = _prediction(logistic)
     if logistic:
-        share = (total + 1) / (count + 2)
+        share = cells.selectExpr("(nvl(sum(count * _target), 0) + 1) / (nvl(sum(count), 0) + 2)").first()[0]
         intercept = math.log(share / (1 - share))
-        curvature = f"sum(_rows * {predicted} * (1 - {predicted})) + {PRIOR_ROWS * share * (1 - share)}D"
-        newton = f"sum(_total - _rows * {predicted}) / ({curvature})"
+        curvature = f"sum(count * {predicted} * (1 - {predicted})) + {PRIOR_ROWS * share * (1 - share)}D"
+        newton = f"sum(count * (_target - {predicted})) / ({curvature})"
         step = f"greatest(-{_LONGEST_LOGIT_STEP}, least({_LONGEST_LOGIT_STEP}, {newton}))"
     else:
-        intercept = total / max(count, 1)
-        step = f"sum(_total - _rows * {predicted}) / (sum(_rows) + {PRIOR_ROWS})"
+        quantiles = F.percentile("_target", [OUTLIER_SHARE, 0.5, 1 - OUTLIER_SHARE], F.col("count"))
+        low, intercept, high = cells.agg(quantiles).first()[0] or (0.0, 0.0, 0.0)
+        step = f"sum(count * (greatest({low}D, least({high}D, _target)) - {predicted})) / (sum(count) + {PRIOR_ROWS})"
 
     cells = cells.withColumn("_score", F.lit(intercept))
     effects = []
