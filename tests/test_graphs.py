@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from tests.support import assert_same_rows, frame, tuples
 from tradeloom.operators import graphs
 
@@ -42,13 +44,17 @@ def test_every_descendant_is_summed_once(spark):
     assert_same_rows(graphs.sum_over_descendants(nodes, ["x"]), expected)
 
 
-def test_components_match_a_plain_search(spark):
+@pytest.mark.parametrize("edges_in_memory", [7, 10_000])
+def test_components_match_a_plain_search(spark, configure, monkeypatch, edges_in_memory):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    monkeypatch.setattr(graphs, "EDGES_IN_MEMORY", edges_in_memory)
     edges = [
         *((node, node + 1) for node in range(300)),
         *((400, node) for node in range(401, 700)),
         *((RNG.randrange(700, 1000), RNG.randrange(700, 1000)) for _ in range(200)),
         *[(1000, 1000), (1001, 1002), (1002, 1001)],
     ]
+    RNG.shuffle(edges)
     expected = []
     for edge in edges:
         touched = [component for component in expected if component & set(edge)]

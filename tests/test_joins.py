@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, executed_plan, frame
-from tradeloom.operators.joins import attach_summary, flag_matches, null_where_key_in, skew_join
+from tradeloom.operators.joins import attach_summary, flag_matches, null_where_key_in, salted_join, skew_join
 
 
 @pytest.fixture
@@ -49,3 +49,18 @@ def test_a_hot_key_is_split_where_a_plain_join_leaves_it_whole(spark, splits_sma
 
     assert "skew=true" in plan(skew_join(facts, lookup, "key", how))
     assert "skew=true" not in plan(facts.join(lookup, "key", how))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_hot_keys_and_changes_no_result(spark, like_a_cluster, how):
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
+    facts = spark.range(0, 150_000, numPartitions=24).selectExpr(key, "id")
+    lookup = spark.range(150_000).selectExpr("id div 2 AS key", "id AS partner")
+
+    def digest(joined):
+        return joined.agg(F.count("*"), F.bit_xor(F.xxhash64(*joined.columns))).first()
+
+    salted = salted_join(facts, lookup, "key", how)
+    assert digest(salted) == digest(facts.join(lookup, "key", how))
+    tasks = salted.select("key", F.spark_partition_id()).distinct().groupBy("key").count().where("nvl(key, 0) = 0")
+    assert min(count for _, count in tasks.collect()) >= 4

@@ -13,7 +13,7 @@ from tradeloom.functions.dates import (
     wall_clock,
 )
 from tradeloom.functions.draws import Draws
-from tradeloom.operators.joins import skew_join
+from tradeloom.operators.joins import salted_join, skew_join
 from tradeloom.operators.validation import invalid_rows, set_aside, valid_rows
 from tradeloom.schemas import ENTITY_CELLS, MASTER, REGISTRY_FIELDS
 from tradeloom.settings import Settings
@@ -47,7 +47,7 @@ def records_left_out(raw: DataFrame) -> DataFrame:
     valid = valid_rows(raw, ENTITY_CELLS)
     last_lines = valid.groupBy("ns1_lei").agg(F.max("line_no").alias("_last"), F.count("*").alias("_records"))
     repeats = last_lines.where("_records > 1").drop("_records")
-    superseded = skew_join(valid, repeats, "ns1_lei", where=F.expr("line_no < _last"))
+    superseded = salted_join(valid, repeats, "ns1_lei", where=F.expr("line_no < _last"), keys_from=raw)
     detail = F.expr("'ns1_lei: repeated on line ' || string(_last)")
     return invalid_rows(raw, ENTITY_CELLS).union(set_aside(superseded, "superseded", detail).drop("_last"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.models.additive import fit_additive_model
-from tradeloom.operators.joins import skew_join
+from tradeloom.operators.joins import salted_join
 
 # Broad features come first, so that a fund's effect is only what they do not explain.
 FEATURES = ("settlement_depository", "execution_type", "base_product", "unknown_fund", "allocation_lei")
@@ -16,7 +16,7 @@ def _with_features(allocations: DataFrame, blocks: DataFrame, how: str) -> DataF
     """Describe each allocation by its fund and by the earliest block with its id."""
     first = F.min(F.struct("tradedatetime", "execution_type", "base_product")).alias("first")
     first_blocks = blocks.groupBy("block_trade_id").agg(first).select("block_trade_id", "first.*")
-    described = skew_join(allocations, first_blocks, "block_trade_id", how)
+    described = salted_join(allocations, first_blocks, "block_trade_id", how)
     return described.withColumn("unknown_fund", F.isnull("gmei_entered"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import DoubleType
 
 from tradeloom.functions.draws import ROW_KEY
 from tradeloom.functions.text import quoted
+from tradeloom.session import shuffle_partitions
 
 FINGERPRINT = "_fingerprint"
 SLICE = "_slice"
@@ -24,10 +25,6 @@ COPY = "_copy"
 RUN_LENGTH = 10_000
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _doubles(rows: DataFrame, columns: Sequence[str]) -> list[str]:
     return [column for column in columns if isinstance(rows.schema[column].dataType, DoubleType)]
 
@@ -42,7 +39,7 @@ def fingerprint(rows: DataFrame, columns: Sequence[str] | None = None) -> Column
 
 def _slice_bits(rows: DataFrame) -> int:
     """Enough bits for a few dozen slices per shuffle partition, and never more than 65,536 slices."""
-    return min((16 * shuffle_partitions(rows)).bit_length(), 16)
+    return min((16 * shuffle_partitions(rows.sparkSession)).bit_length(), 16)
 
 
 def with_hash_slice(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -91,7 +88,7 @@ def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:
     long = (
         rows.where(f"{count} > {RUN_LENGTH}")
         .selectExpr("*", f"explode(sequence(1L, {count}, {RUN_LENGTH})) AS _run_start")
-        .repartition(shuffle_partitions(rows), "_run_start", times)
+        .repartition(shuffle_partitions(rows.sparkSession), "_run_start", times)
     )
     run = F.expr(f"sequence(_run_start, least(_run_start + {RUN_LENGTH - 1}, {count}))")
     return short.union(long).withColumn(number, F.explode(run)).drop("_run_start")

@@ -3,14 +3,19 @@
 No step lists all pairs of a component or all ancestors of a node, and each pass ends in a stored table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.operators.joins import skew_join
 from tradeloom.sources.scratch import materialize
 
+# The most edges that a task searches at a time.
+EDGES_IN_MEMORY = 1_000_000
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each edge (`a`, `b`) as two rows of `node` and `neighbour`."""
@@ -28,20 +33,53 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return found.withColumn(column, F.coalesce("_new_label", column)).drop("_new_label")
 
 
+def _local_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each `node`, the node of lowest random `rank` that it reaches within one task's edges, as its `label`."""
+    limit = EDGES_IN_MEMORY
+
+    # Both functions are nested so that they travel to the executors whole, without this package being installed.
+    def leaders(table: pa.Table) -> pa.RecordBatch:
+        ends = pa.concat_arrays([*table["a"].chunks, *table["b"].chunks]).dictionary_encode()
+        ranks = np.empty(len(ends.dictionary), np.int64)
+        ranks[ends.indices.to_numpy()] = np.concatenate([table["rank_a"].to_numpy(), table["rank_b"].to_numpy()])
+        by_rank = np.argsort(ranks)
+        links = np.argsort(by_rank)[ends.indices.to_numpy()].reshape(2, -1)
+        root = np.arange(len(ranks))
+        while (links[0] != links[1]).any():
+            np.minimum.at(root, links.max(axis=0), links.min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+            links = root[links]
+        nodes = ends.dictionary.take(by_rank)
+        return pa.record_batch({"node": nodes, "label": nodes.take(root), "rank": ranks[by_rank][root]})
+
+    def in_bounded_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held, size = [*held, batch], size + batch.num_rows
+            if size >= limit:
+                yield leaders(pa.Table.from_batches(held))
+                held, size = [], 0
+        if size:
+            yield leaders(pa.Table.from_batches(held))
+
+    node = edges.schema["a"].dataType.simpleString()
+    ranked = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS rank_a", f"xxhash64({seed}, b) AS rank_b")
+    return ranked.mapInArrow(in_bounded_groups, f"node {node}, label {node}, rank bigint")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """One row per `node` of the edges (`a`, `b`), with a `component` label: some node of its component.
 
     Each pass merges every node into a nearby one of low random rank, and continues on the smaller graph between
-    the merged nodes (randomised contraction: Bögeholz, Brand and Todor, ICDE 2020).
+    the merged nodes (randomised contraction: Bögeholz, Brand and Todor, ICDE 2020). A task looks as far as its own
+    edges lead, not just to the next neighbour, which saves most of the passes.
     """
     passes = []
     while not passes or not edges.isEmpty():
-        candidates = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, label)")
-        rank = F.xxhash64(F.lit(len(passes)), "label")
-        nearest = materialize(candidates.groupBy("node").agg(F.min_by("label", rank).alias("label")), "nearest")
-        labels = materialize(_relabel(_relabel(nearest, "label", nearest), "label", nearest), "labels")
-        edges = materialize(simple_edges(_relabel(_relabel(edges, "a", labels), "b", labels)), "edges")
-        passes.append(labels)
+        nearest = _local_leaders(edges, len(passes)).groupBy("node").agg(F.min_by("label", "rank").alias("label"))
+        passes.append(materialize(nearest, "labels"))
+        edges = materialize(simple_edges(_relabel(_relabel(edges, "a", passes[-1]), "b", passes[-1])), "edges")
     components = passes.pop()
     while passes:
         components = _relabel(passes.pop(), "label", components)

@@ -1,11 +1,19 @@
 """Joins that stay parallel when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.text import quoted
+from tradeloom.session import shuffle_partitions
+
+# Hot keys are looked for in this share of the rows. A key seen less often than this is too small to matter,
+# and any hot key beyond the most that get a salt is left to adaptive execution.
+SAMPLED_SHARE = 0.002
+FEWEST_SIGHTINGS = 20
+MOST_SALTED_KEYS = 200
 
 
 def skew_join(
@@ -33,6 +41,48 @@ def skew_join(
     return joined.drop(*renamed.values())
 
 
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of the table's size is within the session's broadcast threshold."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _hot_keys(rows: DataFrame, key: Column, partitions: int) -> dict[int, float]:
+    """The keys that would fill more than a shuffle partition, with their share of the rows, judged by a sample."""
+    sightings = rows.select(key.alias("key")).sample(SAMPLED_SHARE, seed=0).rollup("key").count()
+    commonest = dict(sightings.orderBy(F.desc("count")).take(MOST_SALTED_KEYS + 1))
+    total = commonest.pop(None, 0)
+    return {value: count / total for value, count in commonest.items() if count > max(FEWEST_SIGHTINGS, total / partitions)}
+
+
+def salted_join(
+    rows: DataFrame,
+    other: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    where: Column | None = None,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """A `skew_join` for the large tables, which spreads the hot keys of `rows` over many tasks from the start.
+
+    Adaptive execution judges skew by compressed bytes, and the rows of one key compress so well that it can miss
+    them. So unless `other` is small enough to be broadcast, a sample of the keys finds the hot ones. Their rows get
+    a salt, and their partners in `other` are repeated for each of its values.
+
+    If `rows` is costly to compute, `keys_from` names a table with much the same keys to sample in its place.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    key, partitions = F.xxhash64(*keys), shuffle_partitions(rows.sparkSession)
+    hot = {} if _fits_broadcast(other) else _hot_keys(rows if keys_from is None else keys_from, key, partitions)
+    if not hot:
+        return skew_join(rows, other, keys, how, where)
+    salts = F.when(key.isin(list(hot)), math.ceil(4 * partitions * max(hot.values()))).otherwise(1)
+    # The salt is the number of the task that reads the row, which is the same again when a lost task is redone.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return skew_join(salted, repeated, [*keys, "_salt"], how, where).drop("_salt")
+
+
 def flag_matches(rows: DataFrame, keys: DataFrame, on: str, flag: str) -> DataFrame:
     """Add the boolean `flag`: whether the row's key occurs in `keys`. Repeated keys add no rows."""
     marks = keys.select(on).distinct().withColumn(flag, F.lit(True))
@@ -41,7 +91,7 @@ def flag_matches(rows: DataFrame, keys: DataFrame, on: str, flag: str) -> DataFr
 
 def null_where_key_in(rows: DataFrame, keys: DataFrame, on: str, columns: Sequence[str], also: str = "false") -> DataFrame:
     """Set `columns` to null in the rows whose key is among the distinct `keys`, and `also` where a condition holds."""
-    listed = skew_join(rows, keys.select(on, F.lit(True).alias("_listed")), on, "left")
+    listed = salted_join(rows, keys.select(on, F.lit(True).alias("_listed")), on, "left")
     blanked = {column: F.expr(f"if(_listed OR {also}, NULL, {quoted(column)})") for column in columns}
     return listed.withColumns(blanked).drop("_listed")
 

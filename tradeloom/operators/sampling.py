@@ -22,7 +22,7 @@ from tradeloom.operators.copies import (
     repeat_rows,
     with_row_key,
 )
-from tradeloom.operators.joins import attach_summary, skew_join
+from tradeloom.operators.joins import attach_summary, salted_join, skew_join
 from tradeloom.operators.ordering import GROUP_SIZE, NUMBER, Numbered, number_in_groups, top_per_group
 from tradeloom.settings import DaySpan
 from tradeloom.sources.scratch import materialize
@@ -87,7 +87,7 @@ def sample_exact_fraction(rows: DataFrame, fraction: float, seed: int) -> DataFr
     keys = repeat_rows(counts, COPIES, COPY).withColumn(ROW_KEY, key_of_copy())
     is_chosen = exact_fraction(keys, fraction, Draws(seed, "exact sample"))
     chosen = materialize(keys.where(is_chosen).select(FINGERPRINT).distinct(), "chosen")
-    candidates = materialize(skew_join(hashed, chosen, FINGERPRINT, "left_semi").drop(FINGERPRINT), "candidates")
+    candidates = materialize(salted_join(hashed, chosen, FINGERPRINT, "left_semi").drop(FINGERPRINT), "candidates")
     return with_row_key(candidates).where(is_chosen).drop(ROW_KEY)
 
 

@@ -12,8 +12,8 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.operators.copies import shuffle_partitions
 from tradeloom.operators.joins import skew_join
+from tradeloom.session import shuffle_partitions
 from tradeloom.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -36,7 +36,7 @@ def _signatures(texts: DataFrame, cuts: list[tuple[int, int, int, int]]) -> Data
     """Apply every cut to each `part`: `signature` hashes what surrounds the cut, and `part` becomes what is in it."""
     table = ", ".join(f"struct{cut}" for cut in cuts)
     return (
-        texts.repartition(shuffle_partitions(texts), "text", "signature")
+        texts.repartition(shuffle_partitions(texts.sparkSession), "text", "signature")
         .selectExpr("*", "length(part) AS own_length")
         .selectExpr("*", f"inline(array({table})) AS (first, second, first_growth, second_growth)")
         .selectExpr("*", "own_length - first_growth - second_growth AS known_length")

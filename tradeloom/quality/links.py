@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.dates import month_of
-from tradeloom.operators.joins import skew_join
+from tradeloom.operators.joins import salted_join, skew_join
 from tradeloom.trades.links import entry_times, unknown_to_master
 
 # Amounts that differ by less than this count as equal.
@@ -81,7 +81,7 @@ def link_integrity(allocations: DataFrame, blocks: DataFrame) -> DataFrame:
 def allocated_before_entry(allocations: DataFrame, master: DataFrame) -> DataFrame:
     """The funds that got allocations before the bank entered them in the master, and how late the entry was."""
     return (
-        skew_join(allocations, entry_times(master, "allocation_lei", "entered_at"), "allocation_lei")
+        salted_join(allocations, entry_times(master, "allocation_lei", "entered_at"), "allocation_lei")
         .groupBy("allocation_lei", "entered_at")
         .agg(
             F.min("allocation_tradedatetime").alias("first_allocation"),

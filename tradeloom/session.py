@@ -12,6 +12,8 @@ RECOMMENDED_CONFIG = {
     # Joins rely on adaptive execution to split the partition of a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 shuffle partitions Spark keeps only average block sizes, which would hide a hot key from it.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Published tables list their folder on every query, so they notice files replaced from outside.
     "spark.sql.filesourceTableRelationCacheSize": "0",
     # Recording the Python call site of every column expression makes plans several times slower to build.
@@ -25,6 +27,10 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run actions that do not depend on each other at the same time, and return their results in order.
 

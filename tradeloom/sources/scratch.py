@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.sources.folders import Folder
 
+# Dictionaries double the cost of writing, which a table that is read only a few times does not earn back.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": False, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
 _application_folders: dict[str, str] = {}
 _lock = threading.Lock()
 
@@ -38,6 +41,5 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     decides whether to broadcast the table from its true size.
     """
     folder = scratch_folder(rows.sparkSession, purpose)
-    # Dictionaries double the cost of writing, which a table that is read a few times does not earn back.
-    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
+    rows.write.options(**_WRITE_OPTIONS).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

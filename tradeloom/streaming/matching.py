@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tradeloom.functions.dates import days
-from tradeloom.operators.joins import skew_join
+from tradeloom.operators.joins import salted_join
 from tradeloom.session import together
 from tradeloom.sources.warehouse import Change, Snapshot, Warehouse
 from tradeloom.streaming.batches import MONTH, exactly_once, month_number, near_months_of
@@ -25,7 +25,7 @@ _BLOCK = ("tradedatetime", "base_product", "trading_desk")
 def _join(allocations: DataFrame, blocks: DataFrame, how: str) -> DataFrame:
     traded = F.col("tradedatetime")
     in_time = F.col("allocation_tradedatetime").between(traded, traded + days(MATCH_DAYS))
-    return skew_join(allocations.drop(MONTH), blocks.drop(MONTH), "block_trade_id", how, in_time)
+    return salted_join(allocations.drop(MONTH), blocks.drop(MONTH), "block_trade_id", how, in_time)
 
 
 def _apply(change: Change, batch: DataFrame) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tradeloom.functions.dates import passes_monthly_ramp, random_time_after, settlement_time
 from tradeloom.functions.draws import Draws
 from tradeloom.operators.copies import with_row_key
-from tradeloom.operators.joins import skew_join
+from tradeloom.operators.joins import salted_join, skew_join
 from tradeloom.operators.ordering import NUMBER, number_by_key
 from tradeloom.operators.validation import invalid_rows, parse_cells, set_aside, valid_rows
 from tradeloom.schemas import ALLOCATION_CELLS, ALLOCATIONS
@@ -48,15 +48,17 @@ def fill_blank_leis(allocations: DataFrame, master: DataFrame, seed: int) -> Dat
     leis, count = number_by_key(master.select("lei").where("lei IS NOT NULL").distinct(), ["lei"])
     leis = materialize(leis, "leis")
 
-    blank = with_row_key(allocations.where("allocation_lei = ''"))
-    placed = skew_join(blank, leis.toDF("block_lei", "_own"), "block_lei", "left").withColumns(
+    blank = allocations.where("allocation_lei = ''")
+    own_numbers = leis.toDF("block_lei", "_own")
+    placed = salted_join(with_row_key(blank), own_numbers, "block_lei", "left", keys_from=blank).withColumns(
         {
             "imputed": passes_monthly_ramp(draws, "ramp", "allocation_tradedatetime"),
             "_drawn": draws.below("lei", F.expr(f"nullif({count}L - nvl2(_own, 1, 0), 0)")) + 1,
         }
     )
-    # Drawing among one number fewer and stepping over the block's own keeps the pick uniform.
-    chosen = F.expr("if(imputed AND block_lei IS NOT NULL, if(_drawn >= _own, _drawn + 1, _drawn), NULL)")
+    # Drawing among one number fewer and stepping over the block's own keeps the pick uniform. Rows that pick nothing
+    # get a negative number, which spreads them evenly where a null would gather them in one task.
+    chosen = F.expr("if(imputed AND block_lei IS NOT NULL, if(_drawn >= _own, _drawn + 1, _drawn), -_drawn)")
     filled = skew_join(placed.withColumn(NUMBER, chosen), leis, NUMBER, "left").withColumns(
         {
             "old_lei": F.col("allocation_lei"),
@@ -83,12 +85,12 @@ def prepare_allocations(raw: DataFrame, blocks: DataFrame, master: DataFrame, se
             "manual_lei": F.lit(False),
         }
     )
-    linked = enrich_with_master(fill_blank_leis(dated, master, seed), master, "allocation_lei")
+    linked = enrich_with_master(fill_blank_leis(dated, master, seed), master, "allocation_lei", made_from=pairs)
     return linked.selectExpr(*ALLOCATIONS.names, "old_lei AS raw_lei", "block_time", "date(block_time) AS trade_date")
 
 
 def allocations_left_out(raw: DataFrame, blocks: DataFrame) -> DataFrame:
     """The raw rows that `prepare_allocations` does not use: invalid ones, and every 'orphan' without a block."""
     block_ids = blocks.select("block_trade_id").distinct()
-    orphans = skew_join(valid_rows(raw, ALLOCATION_CELLS), block_ids, "block_trade_id", "left_anti")
+    orphans = salted_join(valid_rows(raw, ALLOCATION_CELLS), block_ids, "block_trade_id", "left_anti", keys_from=raw)
     return invalid_rows(raw, ALLOCATION_CELLS).union(set_aside(orphans, "orphan", "block_trade_id: no such block"))

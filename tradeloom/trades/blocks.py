@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tradeloom.functions.dates import random_working_time
 from tradeloom.functions.draws import ROW_KEY, Draws
 from tradeloom.operators.copies import fingerprint, with_row_key
-from tradeloom.operators.joins import flag_matches, skew_join
+from tradeloom.operators.joins import flag_matches, salted_join
 from tradeloom.operators.validation import parse_cells, valid_rows
 from tradeloom.schemas import BLOCK_CELLS, BLOCKS
 from tradeloom.sources.scratch import materialize
@@ -29,8 +29,8 @@ def build_blocks(raw: DataFrame, master: DataFrame, revised_master: DataFrame, s
 
     A block whose entity lost its LEI in the revision keeps the entry time that it got at load.
     """
-    loaded = enrich_with_master(conform_blocks(raw, seed), master, "block_lei")
-    refreshed = refresh_entry_times(loaded, revised_master, "block_lei")
+    loaded = enrich_with_master(conform_blocks(raw, seed), master, "block_lei", made_from=raw)
+    refreshed = refresh_entry_times(loaded, revised_master, "block_lei", made_from=raw)
     return refreshed.selectExpr(*BLOCKS.names, "trade_date", "old_entered AS entered_at_load")
 
 
@@ -42,7 +42,7 @@ def merge_amendments(blocks: DataFrame, raw: DataFrame, seed: int, master: DataF
     """
     restated = raw.where("block_trade_id <> ''").distinct().withColumn(ROW_KEY, fingerprint(raw))
     incoming = materialize(conform_blocks(restated, seed), "incoming")
-    kept = skew_join(blocks, incoming.select("block_trade_id").distinct(), "block_trade_id", "left_anti")
+    kept = salted_join(blocks, incoming.select("block_trade_id").distinct(), "block_trade_id", "left_anti")
     if master is not None:
         incoming = enrich_with_master(incoming, master, "block_lei")
     added = flag_matches(incoming, blocks, "block_trade_id", "_stored").selectExpr(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradeloom.functions.draws import ROW_KEY
 from tradeloom.functions.text import is_filled
 from tradeloom.operators.copies import with_row_key
-from tradeloom.operators.joins import skew_join
+from tradeloom.operators.joins import salted_join, skew_join
 from tradeloom.session import together
 
 
@@ -17,12 +17,16 @@ def entry_times(master: DataFrame, lei: str, entered: str) -> DataFrame:
     return master.groupBy(F.col("lei").alias(lei)).agg(F.min("bank_entered_datetime").alias(entered))
 
 
-def enrich_with_master(trades: DataFrame, master: DataFrame, lei: str) -> DataFrame:
-    """Set `gmei_entered` to the master's entry time for the LEI in column `lei`; null means an unknown entity."""
-    return skew_join(trades.drop("gmei_entered"), entry_times(master, lei, "gmei_entered"), lei, "left")
+def enrich_with_master(trades: DataFrame, master: DataFrame, lei: str, made_from: DataFrame | None = None) -> DataFrame:
+    """Set `gmei_entered` to the master's entry time for the LEI in column `lei`; null means an unknown entity.
+
+    If `trades` is not a stored table, `made_from` names the one in which to look for hot LEIs.
+    """
+    times = entry_times(master, lei, "gmei_entered")
+    return salted_join(trades.drop("gmei_entered"), times, lei, "left", keys_from=made_from)
 
 
-def refresh_entry_times(trades: DataFrame, master: DataFrame, lei: str) -> DataFrame:
+def refresh_entry_times(trades: DataFrame, master: DataFrame, lei: str, made_from: DataFrame | None = None) -> DataFrame:
     """Like `enrich_with_master`, but a trade whose LEI is not in the master keeps the time it has.
 
     `matched` and `old_entered` record what was done to each row.
@@ -33,7 +37,7 @@ def refresh_entry_times(trades: DataFrame, master: DataFrame, lei: str) -> DataF
         "old_entered": F.col("gmei_entered"),
         "gmei_entered": F.expr("if(matched, _current, gmei_entered)"),
     }
-    return skew_join(trades, current, lei, "left").withColumns(refreshed).drop("_current")
+    return salted_join(trades, current, lei, "left", keys_from=made_from).withColumns(refreshed).drop("_current")
 
 
 def unknown_to_master(trades: DataFrame, master: DataFrame, lei: str) -> DataFrame:
@@ -44,14 +48,14 @@ def unknown_to_master(trades: DataFrame, master: DataFrame, lei: str) -> DataFra
 
 def attach_block(allocations: DataFrame, blocks: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
     """Pair allocations with their blocks' `columns` (SQL expressions). A repeated block id repeats its allocations."""
-    return skew_join(allocations, blocks.selectExpr("block_trade_id", *columns), "block_trade_id", how)
+    return salted_join(allocations, blocks.selectExpr("block_trade_id", *columns), "block_trade_id", how)
 
 
 def attach_block_time(allocations: DataFrame, blocks: DataFrame) -> DataFrame:
     """Pair allocations with their blocks' `block_time`, and give every pair a `ROW_KEY` of its own to draw with."""
     times = blocks.selectExpr("block_trade_id", "tradedatetime AS block_time").where("block_trade_id IS NOT NULL")
     keyed, keyed_times = together(blocks.sparkSession, lambda: with_row_key(allocations), lambda: with_row_key(times))
-    pairs = attach_block(keyed, keyed_times, ["block_time", f"{ROW_KEY} AS _block_key"])
+    pairs = salted_join(keyed, keyed_times.withColumnRenamed(ROW_KEY, "_block_key"), "block_trade_id", keys_from=allocations)
     return pairs.withColumn(ROW_KEY, F.xxhash64(ROW_KEY, "_block_key")).drop("_block_key")
 
 
@@ -62,7 +66,7 @@ def attach_counted_blocks(allocations: DataFrame, blocks: DataFrame, columns: Se
     """
     described = blocks.selectExpr("block_trade_id", *columns)
     counted = described.groupBy(described.columns).agg(F.count("*").alias("n_pairs"))
-    return skew_join(allocations, counted, "block_trade_id")
+    return salted_join(allocations, counted, "block_trade_id")
 
 
 def genuine_dealings(allocations: DataFrame) -> DataFrame:
