@@ -47,7 +47,9 @@ def write_odd_book(source: str, folder: Path) -> str:
     _plant(master, rng, "legalname", AWKWARD_TEXT)
     _plant(master, rng, "lei", ["", ""])
     _plant(master, rng, "bank_entered_datetime", [SKIPPED_HOUR, datetime(2025, 1, 1)])
-    _plant(blocks, rng, "tradedatetime", [SKIPPED_HOUR, datetime(2023, 4, 10, 2, 30), datetime(2024, 3, 31, 10, 11, 12)])
+    _plant(
+        blocks, rng, "tradedatetime", [SKIPPED_HOUR, datetime(2023, 4, 10, 2, 30), datetime(2024, 3, 31, 10, 11, 12)]
+    )
     _plant(blocks, rng, "trading_desk", ["", ""])
     _plant(tables["trade_allocations"], rng, "settlement_date", [SKIPPED_HOUR, datetime(2024, 6, 13, 23, 59, 59)])
     _plant(tables["trade_allocations"], rng, "amount", [-0.0, 0.0])
@@ -57,7 +59,9 @@ def write_odd_book(source: str, folder: Path) -> str:
         rebooked = original["tradedatetime"] + timedelta(seconds=seconds)
         blocks.append({**original, "block_trade_id": f"REBOOKED{number % 3}", "tradedatetime": rebooked})
 
-    odd_lines = ["\t\t", " ", '2024-03-10 02:30:00\t""\t 12 \tNaN\t"a\t""b"""\t\\N', "2024-02-30 10:00:00\t#\t1e999\t1d"]
+    odd_lines = [
+        "\t\t", " ", '2024-03-10 02:30:00\t""\t 12 \tNaN\t"a\t""b"""\t\\N', "2024-02-30 10:00:00\t#\t1e999\t1d"
+    ]
     for name in ("future_block_lines", "future_allocation_lines"):
         tables[name] += [{"line": line} for line in odd_lines]
     for name in ("raw_blocks", "raw_allocations", "block_trades", "trade_allocations", "future_block_lines"):

@@ -15,6 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
 from tradeloom.sources.book import TABLES
+from tradeloom.sources.tsv import read_tsv
+from tradeloom.sources.warehouse import Warehouse
 
 
 class Stop(Exception):
@@ -45,6 +47,10 @@ def write_book(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:
     return str(folder)
 
 
+def exported(warehouse: Warehouse, name: str, schema: StructType) -> DataFrame:
+    return read_tsv(warehouse.spark, warehouse.snapshot().exports[name], schema)
+
+
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     return list(zip(*(column.to_pylist() for column in table.columns)))
@@ -53,6 +59,10 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan as it was run, after adaptive execution has changed it."""
     rows.collect()
+    return physical_plan(rows)
+
+
+def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as plan:
         rows.explain()
     return plan.getvalue()
@@ -71,7 +81,9 @@ def _same(left: object, right: object) -> bool:
 
 def assert_same_rows(actual: DataFrame | list[tuple], expected: DataFrame | list[tuple]) -> None:
     """The same rows, as often, in any order. Doubles may differ by the error of summing in another order."""
-    left, right = (sorted(rows if isinstance(rows, list) else tuples(rows), key=_sort_key) for rows in (actual, expected))
+    left, right = (
+        sorted(rows if isinstance(rows, list) else tuples(rows), key=_sort_key) for rows in (actual, expected)
+    )
     assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}"
     for found, wanted in zip(left, right):
         assert len(found) == len(wanted) and all(map(_same, found, wanted)), f"{found} instead of {wanted}"

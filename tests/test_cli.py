@@ -1,5 +1,7 @@
+import json
+
 from tests.support import Sql
-from tradeloom import Book, Warehouse
+from tradeloom import Book
 from tradeloom.cli import main, named_queries
 from tradeloom.sources.extracts import unpack_delivery
 from tradeloom.statements import statement
@@ -25,11 +27,13 @@ def test_from_csv_files_to_risk_views_command_by_command(spark, data_root, tmp_p
     main(["load", *(f"--{name}={path}" for name, path in files.items()), "--output", output], spark)
     main(["base", "--output", output], spark)
     main(["future", "--output", output, "--days-ahead", "1", "--allocations-per-day", "10"], spark)
-    exports = [f"--{table}={output}/exports/future_{table}" for table in ("allocations", "blocks")]
-    main(["publish", *exports, "--database", "desk"], spark)
+    main(["publish", "--warehouse", output, "--database", "desk"], spark)
     main(["table", output, "quarantined_entities"], spark)
 
     assert "stddev_risk" in capsys.readouterr().out
-    counts = Warehouse(spark, output).snapshot().notes["counts"]
+    main(["status", output], spark)
+    status = json.loads(capsys.readouterr().out)
+    assert len(status["exports"]) == 6
+    counts = status["notes"]["counts"]
     assert counts["generated_allocations"] == 20 and counts["shifted_allocations"] > 0
     assert spark.table("desk.future_allocation_risk").count() >= counts["shifted_allocations"] + 20

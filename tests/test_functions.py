@@ -126,7 +126,9 @@ def test_update_times_of_a_future_start_lie_ahead(spark):
     assert_plausible([time.day for time in times], {14: 2500, 15: 5000, 16: 5000, 17: 5000, 18: 2500})
 
 
-@pytest.mark.parametrize(("day", "failing"), [("2024-01-01", 0.295), ("2024-01-30", 0.005), ("2024-01-31", 0), (None, 1)])
+@pytest.mark.parametrize(
+    ("day", "failing"), [("2024-01-01", 0.295), ("2024-01-30", 0.005), ("2024-01-31", 0), (None, 1)]
+)
 def test_the_monthly_ramp(spark, day, failing):
     passed = values(spark, dates.passes_monthly_ramp(DRAWS, "ramp", F.lit(day).cast("timestamp_ntz")), 200_000)
     assert_plausible(passed, {True: 200_000 * (1 - failing), False: 200_000 * failing})

@@ -4,13 +4,12 @@ from datetime import date
 
 import pytest
 
-from tests.support import Sql, Stop, assert_same_rows, frame, stop, tuples
+from tests.support import Sql, Stop, assert_same_rows, exported, frame, stop, tuples
 from tradeloom import Book, Settings, Warehouse, schemas
 from tradeloom.plans import base_tables, future_tables, queries
 from tradeloom.plans.future_tables import FUTURE_TABLES
-from tradeloom.plans.publishing import place_lines
+from tradeloom.plans.publishing import place_lines, publish_table
 from tradeloom.risk.views import RiskViews
-from tradeloom.sources.tsv import read_tsv
 from tradeloom.statements import statement
 
 SMALL = Settings(days_ahead=4, allocations_per_day=300)
@@ -43,24 +42,27 @@ def test_the_final_view_holds_every_shifted_and_generated_allocation(odd_book, u
     )
 
 
-def test_the_exports_hold_the_tables_and_the_master_before_its_revision(spark, unbroken):
-    snapshot = unbroken[0].snapshot()
-    for table, schema in {"block_trades": schemas.BLOCKS, "trade_allocations": schemas.ALLOCATIONS, **FUTURE_TABLES}.items():
-        assert_same_rows(read_tsv(spark, snapshot.export_folder(table), schema), snapshot.read(table).drop("origin"))
+def test_the_exports_hold_the_tables_and_the_master_before_its_revision(unbroken):
+    warehouse = unbroken[0]
+    tables = {"block_trades": schemas.BLOCKS, "trade_allocations": schemas.ALLOCATIONS, **FUTURE_TABLES}
+    for table, schema in tables.items():
+        assert_same_rows(exported(warehouse, table, schema), warehouse.read(table).drop("origin"))
     assert_same_rows(
-        read_tsv(spark, snapshot.export_folder("entity_master"), schemas.MASTER).select("uid", "lei"),
-        snapshot.read("entity_master", audit=True).where("NOT reconstructed").select("uid", "original_lei"),
+        exported(warehouse, "entity_master", schemas.MASTER).select("uid", "lei"),
+        warehouse.snapshot().read("entity_master", audit=True).where("NOT reconstructed").select("uid", "original_lei"),
     )
 
 
-def test_a_run_that_is_stopped_again_and_again_ends_like_an_unbroken_one(spark, odd_book, unbroken, tmp_path, monkeypatch):
+def test_a_run_that_is_stopped_again_and_again_ends_like_an_unbroken_one(
+    spark, odd_book, unbroken, tmp_path, monkeypatch
+):
     warehouse = Warehouse(spark, str(tmp_path))
     for module, step in [(base_tables, "build_blocks"), (future_tables, "synthetic_allocations")]:
         with monkeypatch.context() as patch, pytest.raises(Stop):
             patch.setattr(module, step, stop)
             queries.extracts_to_risk(spark, odd_book, SMALL, str(tmp_path))
         monkeypatch.setattr(base_tables, "build_master", stop)
-    assert warehouse.read("future_blocks").where("origin = 'generated'").count() == 0
+    assert "trade_allocations" in warehouse.snapshot().tables and "future_blocks" not in warehouse.snapshot().tables
 
     assert_same_rows(queries.extracts_to_risk(spark, odd_book, SMALL, str(tmp_path)), unbroken[1])
     for table in unbroken[0].snapshot().tables:
@@ -70,7 +72,12 @@ def test_a_run_that_is_stopped_again_and_again_ends_like_an_unbroken_one(spark,
 def test_the_base_job_accounts_for_every_raw_row(spark, odd_book, tmp_path):
     counts = queries.build_base_tables(spark, odd_book, output=str(tmp_path))
     stored = Warehouse(spark, str(tmp_path)).read
-    sql = Sql(odd_book, revised=stored("entity_master"), blocks=stored("block_trades"), allocations=stored("trade_allocations"))
+    sql = Sql(
+        odd_book,
+        revised=stored("entity_master"),
+        blocks=stored("block_trades"),
+        allocations=stored("trade_allocations"),
+    )
     sql.assert_returns(
         counts,
         f"""WITH e AS ({statement("entities/typed_registry_records")}), b AS {VALID_BLOCKS}, a AS {VALID_ALLOCATIONS},
@@ -104,8 +111,8 @@ def test_regenerating_replaces_the_future_and_adds_nothing(spark, odd_book, tmp_
     generated = sql.rows("SELECT trade_date, generated_blocks FROM counts WHERE generated_blocks > 0 ORDER BY ALL")
     assert generated == [(date(2024, 6, day), pairs) for day in range(12, 17)]
     assert sql.value("SELECT sum(generated_allocations) FROM counts") == 1500
-    exported = read_tsv(spark, f"{tmp_path}/exports/future_allocations", schemas.FUTURE_ALLOCATIONS)
-    assert exported.count() == sql.value("SELECT sum(shifted_allocations) FROM counts") + 1500
+    export = exported(Warehouse(spark, str(tmp_path)), "future_allocations", schemas.FUTURE_ALLOCATIONS)
+    assert export.count() == sql.value("SELECT sum(shifted_allocations) FROM counts") + 1500
 
 
 def test_the_views_answer_sql_and_follow_their_files(spark, odd_book, tmp_path):
@@ -113,6 +120,13 @@ def test_the_views_answer_sql_and_follow_their_files(spark, odd_book, tmp_path):
     sizes = [spark.sql(f"SELECT count(*) FROM {view}").first()[0] for view in RiskViews()]
     assert sizes == [published, published, 1, published]
 
-    lines = Book(spark, odd_book).read("future_allocation_lines")
-    place_lines(lines.union(lines), "future_allocations", f"{tmp_path}/exports/future_allocations")
-    assert spark.sql("SELECT count(min_max_dk_risk) FROM future_allocation_risk").first()[0] == 2 * published
+    def scored():
+        return spark.sql("SELECT count(min_max_dk_risk) FROM future_allocation_risk").first()[0]
+
+    warehouse, book = Warehouse(spark, str(tmp_path)), Book(spark, odd_book)
+    lines = book.read("future_allocation_lines")
+    lines.union(lines).write.mode("overwrite").text(warehouse.snapshot().exports["future_allocations"])
+    assert scored() == 2 * published
+
+    publish_table(spark, "future_allocations", *place_lines(warehouse, book, "future_allocations"), multiline=False)
+    assert scored() == published

@@ -45,7 +45,9 @@ def test_missing_confirmations_are_predicted_on_held_out_rows(spark, sample_book
 
     book = Book(spark, sample_book)
     hidden = F.expr("if(allocation_tradedatetime < '2024-05-01', settlement_confirm_date, NULL)")
-    blind = missing_confirmation_odds(book.allocations.withColumn("settlement_confirm_date", hidden), book.blocks, TRAINING_CUTOFF)
+    blind = missing_confirmation_odds(
+        book.allocations.withColumn("settlement_confirm_date", hidden), book.blocks, TRAINING_CUTOFF
+    )
     assert_same_rows(blind.drop("unconfirmed"), predicted.drop("unconfirmed"))
 
 
@@ -56,16 +58,23 @@ def test_confirmation_delays_beat_the_mean_on_held_out_rows(spark, odd_book):
                  FROM trade_allocations JOIN (SELECT block_trade_id, min(tradedatetime)::DATE AS trade_date
                                               FROM block_trades GROUP BY ALL) USING (block_trade_id)
                  WHERE delay IS NOT NULL)"""
-    sql.assert_same("SELECT * EXCLUDE (predicted_days) FROM predicted", f"FROM {delays} WHERE trade_date >= '2024-05-01'")
+    sql.assert_same(
+        "SELECT * EXCLUDE (predicted_days) FROM predicted", f"FROM {delays} WHERE trade_date >= '2024-05-01'"
+    )
     sql.assert_all("predicted", "isfinite(predicted_days)")
     mean = sql.value(f"SELECT avg(delay) FROM {delays} WHERE trade_date < '2024-05-01'")
-    assert sql.value(f"SELECT avg(abs(delay_days - predicted_days)) / avg(abs(delay_days - {mean})) FROM predicted") < 0.75
+    error = sql.value("SELECT avg(abs(delay_days - predicted_days)) FROM predicted")
+    assert error < 0.75 * sql.value(f"SELECT avg(abs(delay_days - {mean})) FROM predicted")
 
     book = Book(spark, odd_book)
-    held_out = sql.column("SELECT block_trade_id FROM block_trades GROUP BY ALL HAVING min(tradedatetime) >= '2024-05-01'")
+    held_out = sql.column(
+        "SELECT block_trade_id FROM block_trades GROUP BY ALL HAVING min(tradedatetime) >= '2024-05-01'"
+    )
     confirmed = F.col("settlement_confirm_date")
     moved = F.when(F.col("block_trade_id").isin(held_out), confirmed + F.expr("INTERVAL 9 DAY")).otherwise(confirmed)
-    blind = confirmation_delays(book.allocations.withColumn("settlement_confirm_date", moved), book.blocks, TRAINING_CUTOFF)
+    blind = confirmation_delays(
+        book.allocations.withColumn("settlement_confirm_date", moved), book.blocks, TRAINING_CUTOFF
+    )
     assert_same_rows(blind.drop("delay_days"), predicted.drop("delay_days"))
 
 
@@ -86,7 +95,9 @@ def assert_segments_beat_main_classes(blocks, segments):
     profiles, main = table / table.sum(axis=1, keepdims=True), table.argmax(axis=1)
 
     def distances(groups):
-        return np.array([math.dist(row, profiles[groups == group].mean(axis=0)) for row, group in zip(profiles, groups)])
+        return np.array(
+            [math.dist(row, profiles[groups == group].mean(axis=0)) for row, group in zip(profiles, groups)]
+        )
 
     found = sorted(tuples(segments))
     groups = np.array([row[3] for row in found])
@@ -104,14 +115,17 @@ def test_manager_segments_of_the_book(spark, odd_book):
 
 @pytest.mark.parametrize("classes", [2, 9])
 def test_manager_segments_with_few_and_many_classes(spark, classes):
-    blocks = spark.range(400).selectExpr("string(id % 80) AS block_lei", f"string(pmod(hash(id), {classes})) AS asset_class")
+    blocks = spark.range(400).selectExpr(
+        "string(id % 80) AS block_lei", f"string(pmod(hash(id), {classes})) AS asset_class"
+    )
     assert_segments_beat_main_classes(blocks, manager_segments(blocks))
 
 
 def test_the_lookalike_book_is_larger_consistent_and_shaped_like_the_real_one(spark, odd_book):
     sql = Sql(odd_book, made=queries.synthesize_lookalike_trades(spark, odd_book, growth=4))
     blocks = "(SELECT DISTINCT ON (block_trade_id) * FROM made)"
-    assert sql.value(f"SELECT count(*) FROM {blocks}") == 4 * sql.value("SELECT count(DISTINCT block_trade_id) FROM block_trades")
+    real_blocks = sql.value("SELECT count(DISTINCT block_trade_id) FROM block_trades")
+    assert sql.value(f"SELECT count(*) FROM {blocks}") == 4 * real_blocks
     assert sql.value("SELECT count(allocation_id) - count(DISTINCT allocation_id) FROM made") == 0
     sql.assert_all(
         """(SELECT min(amount) AS whole, sum(allocation_amount) AS parts, min(allocation_amount) AS smallest

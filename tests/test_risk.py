@@ -59,7 +59,9 @@ def test_scores_worked_out_by_hand(spark):
 def test_each_value_band_includes_its_upper_bound(spark):
     values = [value for power in range(2, 10) for value in (10.0**power, math.nextafter(10.0**power, math.inf))]
     scored = scoring(spark, [(str(value), 1, value, KNOWN, "Spot", 9) for value in values]).rows().orderBy("price")
-    assert [risk for (risk,) in tuples(scored.select("value_risk"))] == [1, 1.2, 1.2, 1.5, 1.5, 2, 2, 3, 3, 4, 4, 5, 5, 6, 6, 7]
+    assert [risk for (risk,) in tuples(scored.select("value_risk"))] == [
+        1, 1.2, 1.2, 1.5, 1.5, 2, 2, 3, 3, 4, 4, 5, 5, 6, 6, 7
+    ]
 
 
 def test_products_must_match_exactly(spark):
@@ -91,7 +93,9 @@ def test_a_score_exactly_on_the_outlier_threshold_is_no_outlier(spark):
 
 def test_an_id_that_is_hot_on_both_sides_is_summed_without_listing_its_pairs(spark):
     one = scoring(spark, WORKED_EXAMPLE[1:2])
-    allocations, blocks = (rows.selectExpr("*", "explode(sequence(1, 1000000))") for rows in (one.allocations, one.blocks))
+    allocations, blocks = (
+        rows.selectExpr("*", "explode(sequence(1, 1000000))") for rows in (one.allocations, one.blocks)
+    )
     assert_same_rows(book_statistics(Scoring(allocations, blocks, TODAY)), [(10**12, 25.92, 25.92, 25.92, 0.0)])
 
 

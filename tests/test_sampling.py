@@ -77,7 +77,9 @@ def test_pairs_are_drawn_from_both_whole_tables(spark, odd_book):
     assert sql.column("SELECT draw_no FROM pairs ORDER BY ALL") == list(range(1, 32_401))
     block = "block_trade_id, tradedatetime, block_lei"
     assert_uniform(sql.rows(f"SELECT {block} FROM pairs"), sql.rows(f"SELECT {block} FROM block_trades"))
-    assert_uniform(sql.rows("SELECT uid, lei FROM pairs"), sql.rows("SELECT uid, lei FROM entity_master WHERE lei <> ''"))
+    assert_uniform(
+        sql.rows("SELECT uid, lei FROM pairs"), sql.rows("SELECT uid, lei FROM entity_master WHERE lei <> ''")
+    )
 
 
 def test_an_empty_table_gives_null_picks_and_no_pairs(spark):

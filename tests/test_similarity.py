@@ -55,7 +55,9 @@ def test_unknown_names_against_every_master_row(spark, odd_book):
     sql = Sql(odd_book)
     names = sql.column("SELECT DISTINCT legal_name FROM block_trades ANTI JOIN entity_master ON lei = block_lei")
     unknown = [(name, key(name)) for name in names if name and key(name)]
-    master = [(*row[:2], key(row[2])) for row in sql.rows("SELECT uid, lei, coalesce(legalname, '') FROM entity_master")]
+    master = [
+        (*row[:2], key(row[2])) for row in sql.rows("SELECT uid, lei, coalesce(legalname, '') FROM entity_master")
+    ]
     pairs = [(name, uid, lei, edits(probe, known)) for name, probe in unknown for uid, lei, known in master if known]
     expected = [pair for pair in pairs if pair[3] <= 2]
     assert {pair[3] for pair in expected} == {0, 1, 2}

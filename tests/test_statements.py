@@ -1,17 +1,25 @@
 """Every query that has a SQL statement returns what DuckDB makes of that statement."""
 
+import re
 from importlib import resources
 
 import pytest
 
-from tests.support import Sql
+from tests.support import Sql, physical_plan
 from tradeloom.cli import named_queries
 from tradeloom.statements import statement
 
 QUERIES = {f"{query.__module__.split('.')[1]}/{name}": query for name, query in named_queries().items()}
 STATED = [name for name in QUERIES if (resources.files("tradeloom") / f"{name.replace('/', '/sql/')}.sql").is_file()]
 
+# Joins of all pairs, row-at-a-time Python, and a window without partition keys.
+UNSCALABLE_STEP = re.compile(
+    r"CartesianProduct|NestedLoopJoin|BatchEvalPython|windowspecdefinition\((spec|\S+ (A|DE)SC)"
+)
+
 
 @pytest.mark.parametrize("name", STATED)
 def test_query_returns_what_its_statement_does(spark, odd_book, name):
-    Sql(odd_book).assert_returns(QUERIES[name](spark, odd_book), statement(name))
+    result = QUERIES[name](spark, odd_book)
+    Sql(odd_book).assert_returns(result, statement(name))
+    assert not UNSCALABLE_STEP.search(physical_plan(result))

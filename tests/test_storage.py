@@ -42,6 +42,7 @@ def test_a_stopped_change_leaves_every_table_as_it_was(spark):
         change.replace("new", spark.range(5))
         raise Stop
     assert list(warehouse.snapshot().tables) == ["old"] and warehouse.read("old").count() == 1
+    assert [part.split("/")[-2] for part in warehouse.obsolete_folders()] == ["new", "old"]
 
 
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):

@@ -9,7 +9,7 @@ from tradeloom import Book, Settings, Warehouse, schemas
 from tradeloom.plans import queries as jobs
 from tradeloom.synthetic import queries
 from tradeloom.synthetic.domains import FREE_CATEGORIES
-from tradeloom.synthetic.generation import synthetic_allocations, synthetic_blocks
+from tradeloom.synthetic.generation import candidate_funds, synthetic_allocations, synthetic_blocks
 
 SMALL = Settings(allocations_per_day=1000)
 
@@ -25,7 +25,9 @@ def new_blocks(spark, odd_book):
 
 def assert_drawn_from_observed(sql, columns):
     for column in columns:
-        assert_uniform(sql.column(f"SELECT {column} FROM made"), sql.column(f"SELECT DISTINCT {column} FROM block_trades"))
+        assert_uniform(
+            sql.column(f"SELECT {column} FROM made"), sql.column(f"SELECT DISTINCT {column} FROM block_trades")
+        )
 
 
 def test_a_block_is_generated_per_day_desk_and_product(spark, odd_book, new_blocks):
@@ -80,7 +82,9 @@ def test_allocations_are_drawn_from_the_blocks_made_so_far(spark, odd_book, new_
         assert_uniform(sql.column(f"SELECT greatest(1, ceil({column} / {highest} * 10)) FROM made"), range(1, 11))
     harmonic = {day: sum(1000 / n for n in range(offset + 1, 62)) for offset, day in enumerate(days)}
     assert_plausible(sql.column("SELECT block_time::DATE FROM made"), harmonic)
-    assert_uniform(sql.column("SELECT allocation_lei FROM made"), sql.column("SELECT lei FROM entity_master WHERE lei <> ''"))
+    assert_uniform(
+        sql.column("SELECT allocation_lei FROM made"), sql.column("SELECT lei FROM entity_master WHERE lei <> ''")
+    )
 
     entered = "made ANTI JOIN entity_master ON lei = allocation_lei AND bank_entered_datetime IS NULL"
     masked = dict(sql.rows(f"SELECT day(block_time), sum(1 - {ramp('day(block_time)')}) FROM {entered} GROUP BY ALL"))
@@ -94,13 +98,13 @@ def test_without_usable_entities_blocks_lack_a_manager_and_nothing_is_allocated(
     made = synthetic_blocks(blocks, master, settings)
     made = frame(spark, made.schema, tuples(made))
     assert tuples(made.select("trading_desk", "asset_class", "upi", "block_lei")) == [("Desk", None, None, None)]
-    assert synthetic_allocations(made, master, settings).count() == 0
+    assert synthetic_allocations(made, candidate_funds(master), settings).count() == 0
 
 
 def test_days_before_the_first_block_have_no_allocations(spark):
     blocks = frame(spark, schemas.BLOCKS, [{"block_trade_id": "B", "tradedatetime": datetime(2024, 6, 13, 10)}])
     master = frame(spark, schemas.MASTER, [{"uid": "a", "lei": "A"}])
-    made = synthetic_allocations(blocks, master, Settings(days_ahead=2, allocations_per_day=1))
+    made = synthetic_allocations(blocks, candidate_funds(master), Settings(days_ahead=2, allocations_per_day=1))
     assert_same_rows(made.select("run_date", "block_trade_id"), [(date(2024, 6, 13), "B"), (date(2024, 6, 14), "B")])
 
 
@@ -134,7 +138,10 @@ def test_every_row_with_a_sampled_id_loses_its_confirmation(spark, odd_book, tmp
         "settlement_confirm_date IS NOT DISTINCT FROM if(lost, NULL, old_date)",
     )
     assert sql.value("SELECT count_if(sampled) = (count(*) + 1) // 2 FROM damaged")
-    assert_uniform(sql.column("SELECT month(old_date) FROM damaged WHERE sampled"), sql.column("SELECT month(old_date) FROM damaged"))
+    assert_uniform(
+        sql.column("SELECT month(old_date) FROM damaged WHERE sampled"),
+        sql.column("SELECT month(old_date) FROM damaged"),
+    )
     stored = Warehouse(spark, str(tmp_path)).read("trade_allocations")
     assert_same_rows(stored.drop(*confirmation), Book(spark, odd_book).allocations.drop(*confirmation))
 

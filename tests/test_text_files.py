@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from tests.odd_book import AWKWARD_TEXT, SKIPPED_HOUR
-from tests.support import Sql, assert_same_rows, frame, tuples, write_book
+from tests.support import Sql, assert_same_rows, exported, frame, tuples, write_book
 from tradeloom import Book, Warehouse, schemas
 from tradeloom.plans import queries
 from tradeloom.plans.loading import LoadedExtracts, run_loading
@@ -15,7 +15,10 @@ from tradeloom.sources.tsv import read_tsv, record_text, write_tsv
 
 LAYOUT = "first string, time timestamp_ntz, number double, whole int, flag boolean, last string"
 ROWS = [
-    *((text, SKIPPED_HOUR, -1e-7, -5, True, text) for text in [*AWKWARD_TEXT, '"', '""', '\\"', "\n", "\r", "x" * 9000]),
+    *(
+        (text, SKIPPED_HOUR, -1e-7, -5, True, text)
+        for text in [*AWKWARD_TEXT, '"', '""', '\\"', "\n", "\r", "x" * 9000]
+    ),
     (None, datetime(1970, 1, 1, 0, 0, 0, 120), 1.2345678901234567e300, 0, False, None),
     (None, None, None, None, None, None),
 ]
@@ -28,9 +31,13 @@ def test_only_the_texts_that_need_it_are_quoted(spark):
 
 
 def test_an_export_loses_nothing_and_replaces_the_one_before(spark, tmp_path):
-    rows, folder = frame(spark, LAYOUT, ROWS), str(tmp_path / "it's exported")
-    write_tsv(rows.union(rows).repartition(5), folder)
-    write_tsv(rows, folder)
+    rows, warehouse = frame(spark, LAYOUT, ROWS), Warehouse(spark, str(tmp_path / "it's exported"))
+    folders = []
+    for content in (rows.union(rows).repartition(5), rows):
+        with warehouse.change() as change:
+            folders.append(change.export("awkward", content))
+    folder = warehouse.snapshot().exports["awkward"]
+    assert folders == [*warehouse.obsolete_folders(), folder]
     assert_same_rows(read_tsv(spark, folder, rows.schema), ROWS)
     assert_same_rows(spark.table(publish_export(spark, "awkward", rows.schema, folder)), ROWS)
 
@@ -38,9 +45,20 @@ def test_an_export_loses_nothing_and_replaces_the_one_before(spark, tmp_path):
     assert_same_rows(read_tsv(spark, folder, rows.schema), ROWS)
 
 
+def test_data_that_is_in_the_way_is_never_removed(spark, tmp_path):
+    (tmp_path / "precious.txt").write_text("keep")
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        write_tsv(spark.range(1), str(tmp_path))
+    spark.range(1).write.saveAsTable("taken_files")
+    with pytest.raises(ValueError, match="not an external table"):
+        publish_export(spark, "taken", schemas.BLOCKS, str(tmp_path))
+    assert spark.table("taken_files").count() == 1 and (tmp_path / "precious.txt").exists()
+
+
 def test_the_exported_master_reads_back_exactly(spark, odd_book, tmp_path):
     queries.export_entity_master(spark, odd_book, output=str(tmp_path))
-    assert_same_rows(read_tsv(spark, f"{tmp_path}/exports/entity_master", schemas.MASTER), Book(spark, odd_book).master)
+    export = exported(Warehouse(spark, str(tmp_path)), "entity_master", schemas.MASTER)
+    assert_same_rows(export, Book(spark, odd_book).master)
 
 
 def test_a_delivery_loads_as_a_csv_parser_reads_it(spark, sample_book, tmp_path, monkeypatch):

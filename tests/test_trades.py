@@ -3,10 +3,9 @@ from datetime import datetime
 import pytest
 
 from tests.checks import dated_from_block, in_working_hours, ramp
-from tests.support import Sql, assert_plausible, assert_same_rows, assert_uniform, frame, tuples
+from tests.support import Sql, assert_plausible, assert_same_rows, assert_uniform, exported, frame, tuples
 from tradeloom import Book, Warehouse, schemas
 from tradeloom.plans import queries as jobs
-from tradeloom.sources.tsv import read_tsv
 from tradeloom.statements import statement
 from tradeloom.trades import queries
 from tradeloom.trades.allocations import fill_blank_leis
@@ -33,11 +32,13 @@ def test_blocks_are_typed_and_linked_before_and_after_the_revision(spark, odd_bo
             LEFT JOIN (SELECT lei, min(bank_entered_datetime) AS entered FROM revised GROUP BY lei) later
                    ON later.lei = block_lei""",
     )
-    sql.assert_all("built", in_working_hours("tradedatetime"), "tradedatetime::DATE = trade_date", "transaction_location = ''")
+    sql.assert_all(
+        "built", in_working_hours("tradedatetime"), "tradedatetime::DATE = trade_date", "transaction_location = ''"
+    )
     assert sql.value("SELECT count(*) - count(DISTINCT tradedatetime) FROM built") == 0
     assert sql.value("SELECT count(*) FROM raw_blocks") == built.count() + sql.value("SELECT count(*) FROM out")
     assert "amount: malformed" in sql.column("SELECT detail FROM out WHERE amount = '2147483648'")[0]
-    assert_same_rows(read_tsv(spark, f"{warehouse.folder}/exports/block_trades", schemas.BLOCKS), warehouse.read("block_trades"))
+    assert_same_rows(exported(warehouse, "block_trades", schemas.BLOCKS), warehouse.read("block_trades"))
 
 
 def test_allocations_are_dated_from_their_blocks(spark, odd_book, block_load):
@@ -69,18 +70,26 @@ def test_only_blank_leis_are_imputed(spark, odd_book):
         "SELECT allocation_id, allocation_tradedatetime, block_lei, old_lei FROM filled",
         "SELECT allocation_id, allocation_tradedatetime, block_lei, allocation_lei FROM trade_allocations",
     )
-    sql.assert_all("(FROM filled WHERE imputed)", "old_lei = '' AND manual_lei AND allocation_tradedatetime IS NOT NULL")
+    sql.assert_all(
+        "(FROM filled WHERE imputed)", "old_lei = '' AND manual_lei AND allocation_tradedatetime IS NOT NULL"
+    )
     sql.assert_all("(FROM filled WHERE NOT imputed)", "allocation_lei IS NOT DISTINCT FROM old_lei")
 
 
 def blanks(spark, cases, copies):
     rows = [(block_lei, "", datetime(2024, 1, day, 10), False) for block_lei, day in cases] * copies
-    return frame(spark, "block_lei string, allocation_lei string, allocation_tradedatetime timestamp_ntz, manual_lei boolean", rows)
+    return frame(
+        spark,
+        "block_lei string, allocation_lei string, allocation_tradedatetime timestamp_ntz, manual_lei boolean",
+        rows,
+    )
 
 
 def test_a_blank_gets_any_lei_but_its_blocks(spark):
     master = frame(spark, "lei string", zip(["A", "B", "B", "", None]))
-    filled = fill_blank_leis(blanks(spark, [("A", 31), ("B", 31), ("", 31), ("Z", 1), (None, 31)], 3000), master, seed=1)
+    filled = fill_blank_leis(
+        blanks(spark, [("A", 31), ("B", 31), ("", 31), ("Z", 1), (None, 31)], 3000), master, seed=1
+    )
     expected = {
         **{(own, other, True): 1500 for own in ("A", "B", "") for other in ("A", "B", "") if other != own},
         **{("Z", other, True): 705 for other in ("A", "B", "")},
@@ -112,7 +121,9 @@ def test_shifted_allocations_keep_their_terms_and_lose_half_their_confirmations(
 
 def test_blocks_spread_evenly_over_the_coming_business_days(spark, odd_book):
     sql = Sql(odd_book, spread=queries.assign_future_business_day(spark, odd_book))
-    sql.assert_same("SELECT * EXCLUDE (business_day) FROM spread", "SELECT block_trade_id, tradedatetime FROM block_trades")
+    sql.assert_same(
+        "SELECT * EXCLUDE (business_day) FROM spread", "SELECT block_trade_id, tradedatetime FROM block_trades"
+    )
     days = sql.column("FROM (SELECT DATE '2024-06-14' + unnest(range(366))::INT AS d) WHERE isodow(d) < 6")
     assert_uniform(sql.column("SELECT business_day FROM spread"), days)
 

@@ -3,9 +3,10 @@
 import argparse
 import importlib
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,7 +59,9 @@ def _future(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish exported future tables and the risk views in the catalog."""
-    return spark.table(run_publishing(spark, args.allocations, args.blocks, args.scoring_date, args.database).statistics)
+    exports = Warehouse(spark, args.warehouse).snapshot().exports if args.warehouse else {}
+    folders = args.folders or (exports["future_allocations"], exports["future_blocks"])
+    return spark.table(run_publishing(spark, *folders, args.scoring_date, args.database).statistics)
 
 
 def _all(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -73,6 +76,19 @@ def _table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return Warehouse(spark, args.warehouse).read(args.name)
 
 
+def _status(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print a warehouse's current table and export folders, its notes and its obsolete folders as JSON."""
+    warehouse = Warehouse(spark, args.warehouse)
+    snapshot = warehouse.snapshot()
+    status = {
+        "tables": {name: table.parts for name, table in snapshot.tables.items()},
+        "exports": snapshot.exports,
+        "notes": snapshot.notes,
+        "obsolete": warehouse.obsolete_folders(),
+    }
+    print(json.dumps(status, indent=2))
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one ready-made query on a book."""
     query = named_queries()[args.name]
@@ -87,7 +103,8 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder instead")
 
     settings = argparse.ArgumentParser(add_help=False)
-    settings.add_argument("--as-of", type=datetime.fromisoformat, default=DEFAULTS.as_of, help="the time taken as now")
+    noon = datetime.combine(date.today(), time(12))
+    settings.add_argument("--as-of", type=datetime.fromisoformat, default=noon, help="now; by default, today's noon")
     settings.add_argument("--seed", type=int, default=DEFAULTS.seed)
     settings.add_argument("--first-day", type=date.fromisoformat, help="the first day to generate trades for")
     settings.add_argument("--days-ahead", type=int, default=DEFAULTS.days_ahead)
@@ -115,8 +132,9 @@ def _parser() -> argparse.ArgumentParser:
     command("base", _base, folders, settings)
     command("future", _future, folders, settings)
     publish = command("publish", _publish, database)
-    publish.add_argument("--allocations", required=True, help="the folder of exported future allocations")
-    publish.add_argument("--blocks", required=True, help="the folder of exported future blocks")
+    exports = publish.add_mutually_exclusive_group(required=True)
+    exports.add_argument("--warehouse", help="publish this warehouse's current exports")
+    exports.add_argument("--folders", nargs=2, metavar=("ALLOCATIONS", "BLOCKS"), help="publish these two folders")
     publish.add_argument("--scoring-date", type=date.fromisoformat, help="by default, the day of each query")
     command("all", _all, folders, settings, database)
     table = command("table", _table)
@@ -126,6 +144,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--input", required=True, help="a folder of <table>.parquet")
     query.add_argument("--output", help="the warehouse folder, for a query that stores tables")
+    status = commands.add_parser("status", help=_status.__doc__)
+    status.add_argument("warehouse")
+    status.set_defaults(run=_status)
     commands.add_parser("list", help="List the ready-made queries.")
     return parser
 
@@ -139,6 +160,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tradeloom").setLevel(logging.INFO)
     result = args.run(spark or build_session(), args)
+    if result is None:
+        return
     if args.save:
         result.write.parquet(args.save)
     else:

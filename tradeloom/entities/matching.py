@@ -86,4 +86,6 @@ def dealing_clusters(allocations: DataFrame) -> DataFrame:
     degrees = both_directions(links).groupBy("node").agg(F.count("*").alias("n_neighbours"))
     members = materialize(connected_components(links).join(degrees, "node"), "members")
     clusters = members.groupBy("component").agg(F.min("node").alias("cluster_lei"), F.count("*").alias("cluster_size"))
-    return skew_join(members, clusters, "component").selectExpr("node AS lei", "cluster_lei", "cluster_size", "n_neighbours")
+    return skew_join(members, clusters, "component").selectExpr(
+        "node AS lei", "cluster_lei", "cluster_size", "n_neighbours"
+    )

@@ -15,4 +15,6 @@ def owners(master: DataFrame) -> DataFrame:
 
 def ultimate_parents(master: DataFrame) -> DataFrame:
     """Each LEI's topmost owner and distance to it. `status` tells a 'root' from an owner 'outside' and a 'loop'."""
-    return follow_parents(owners(master)).selectExpr("node AS lei", "top AS ultimate_lei", "int(depth) AS depth", "status")
+    return follow_parents(owners(master)).selectExpr(
+        "node AS lei", "top AS ultimate_lei", "int(depth) AS depth", "status"
+    )

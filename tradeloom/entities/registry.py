@@ -73,6 +73,8 @@ def differences_from_registry(master: DataFrame, raw: DataFrame) -> DataFrame:
     fields = ", ".join(f"'{field}', {field}, registry.{field}" for field in REGISTRY_FIELDS)
     return (
         skew_join(master, newest, "lei")
-        .selectExpr("uid", "lei", f"stack({len(REGISTRY_FIELDS)}, {fields}) AS (column_name, master_value, registry_value)")
+        .selectExpr(
+            "uid", "lei", f"stack({len(REGISTRY_FIELDS)}, {fields}) AS (column_name, master_value, registry_value)"
+        )
         .where("master_value IS DISTINCT FROM registry_value")
     )

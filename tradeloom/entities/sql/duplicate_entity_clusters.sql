@@ -10,6 +10,7 @@ marks AS (
     SELECT uid, uid AS member FROM entity_master
     UNION SELECT uid, target FROM reach JOIN links ON source = member
 )
-SELECT reach.uid, first(m.uid ORDER BY m.bank_entered_datetime NULLS LAST, m.uid) AS survivor_uid, count(*) AS cluster_size
+SELECT reach.uid, first(m.uid ORDER BY m.bank_entered_datetime NULLS LAST, m.uid) AS survivor_uid,
+       count(*) AS cluster_size
 FROM reach JOIN entity_master m ON m.uid = member
 GROUP BY reach.uid

@@ -23,11 +23,14 @@ def system_id(serial: str, prefix: str, seed: int) -> Column:
 def compact_uuid(draws: Draws, name: str) -> Column:
     """A version-4 UUID as 32 upper-case hex digits; unique if `draws` is keyed by a unique bigint.
 
-    All 64 bits of one collision-free draw are kept. The version and variant digits go in between them.
+    All 64 bits of one collision-free draw are kept: the four that the version digit displaces move to the second half.
     """
-    unique, filler = (F.lpad(F.hex(draws.bits(f"{name}/{part}")), 16, "0") for part in ("unique", "filler"))
-    versioned = F.overlay(F.concat(unique, F.substring(filler, 1, 14)), F.lit("4"), 13, 0)
-    return F.overlay(versioned, F.hex(draws.below(f"{name}/variant", 4) + 8), 17, 0)
+    version_digit, version_4, variant_bit = 0xF000, 0x4000, -(2**63)
+    unique = draws.bits(f"{name}/unique")
+    filler = F.shiftrightunsigned(draws.bits(f"{name}/filler"), 2).bitwiseAND(~version_digit)
+    first_half = unique.bitwiseAND(~version_digit).bitwiseOR(version_4)
+    second_half = unique.bitwiseAND(version_digit).bitwiseOR(filler).bitwiseOR(variant_bit)
+    return F.concat(F.lpad(F.hex(first_half), 16, "0"), F.hex(second_half))
 
 
 def dashed_uuid(draws: Draws, name: str) -> Column:

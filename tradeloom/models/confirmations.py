@@ -26,7 +26,9 @@ def missing_confirmation_odds(allocations: DataFrame, blocks: DataFrame, cutoff:
     is_past = F.expr(f"allocation_tradedatetime < TIMESTAMP_NTZ '{cutoff}'")
     model = fit_additive_model(rows.where(is_past), FEATURES, "unconfirmed", logistic=True)
     later = rows.where(~is_past | F.isnull("allocation_tradedatetime"))
-    return model.predict(later, "probability").select("allocation_id", "allocation_tradedatetime", "unconfirmed", "probability")
+    return model.predict(later, "probability").select(
+        "allocation_id", "allocation_tradedatetime", "unconfirmed", "probability"
+    )
 
 
 def confirmation_delays(allocations: DataFrame, blocks: DataFrame, cutoff: date) -> DataFrame:

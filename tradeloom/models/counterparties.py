@@ -73,7 +73,7 @@ def manager_segments(blocks: DataFrame, count: int = 5, tolerance: float = 0.01)
     leading = [row.main_class for row in commonest.orderBy(F.desc("count"), "main_class").take(count - 1)]
     first_guess = F.array_position(F.lit(leading).cast("array<string>"), F.col("main_class")).cast("int")
     assigned = profiles.withColumn("segment", first_guess)
-    nearest = F.expr("map_keys(distances)[int(array_position(map_values(distances), array_min(map_values(distances)))) - 1]")
+    nearest = F.expr("array_min(transform(map_entries(distances), entry -> (entry.value, entry.key))).key")
 
     error = float("inf")
     while True:

@@ -15,7 +15,6 @@ from tradeloom.functions.dates import random_business_day, random_working_time,
 from tradeloom.functions.draws import ROW_KEY, Draws
 from tradeloom.functions.identifiers import compact_uuid
 from tradeloom.operators.copies import repeat_rows
-from tradeloom.operators.joins import skew_join
 from tradeloom.operators.ordering import last_per_key
 from tradeloom.operators.sampling import Frequencies
 from tradeloom.schemas import ALLOCATIONS, BLOCKS, SYNTHETIC_LOCATION
@@ -71,7 +70,9 @@ class LookalikeModel:
         distinct = last_per_key(blocks.where("block_trade_id IS NOT NULL"), ["block_trade_id"], BLOCKS.names)
         sizes = allocations.groupBy("block_trade_id").agg(F.count("*").alias("n_allocations"))
         described = distinct.join(sizes, "block_trade_id", "left").fillna({"n_allocations": 0})
-        real = materialize(described.withColumns({"amount_step": _step("amount"), "price_step": _step("price")}), "real")
+        real = materialize(
+            described.withColumns({"amount_step": _step("amount"), "price_step": _step("price")}), "real"
+        )
         real_allocations = attach_block(
             allocations.drop("block_lei", "settlement_depository"),
             real,
@@ -95,9 +96,10 @@ class LookalikeModel:
         """`count` blocks on the horizon's business days, with a `block_no` and their `n_allocations` to be."""
         draws = Draws(settings.seed, "lookalike block", "block_no")
         drawn = _draw(serial_numbers(master.sparkSession, count).toDF("block_no"), self._block_steps, draws)
+        day = random_business_day(draws, "traded", settings.horizon)
         made = drawn.withColumns(
             {
-                "tradedatetime": random_working_time(draws, "traded", random_business_day(draws, "traded", settings.horizon)),
+                "tradedatetime": random_working_time(draws, "traded", day),
                 "block_trade_id": compact_uuid(draws, "id"),
                 "trade_type": F.lit("Block"),
                 "amount": F.rint(_within_step(draws, "amount_step")).try_cast("int"),

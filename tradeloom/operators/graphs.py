@@ -155,7 +155,9 @@ def sum_over_descendants(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
     Each node counts once, so the nodes on a loop all get the same sums.
     """
     sums = {f"group_{amount}": amount for amount in amounts}
-    state = nodes.selectExpr("*", "parent AS ancestor", "node AS lowest", *(f"{own} AS {name}" for name, own in sums.items()))
+    state = nodes.selectExpr(
+        "*", "parent AS ancestor", "node AS lowest", *(f"{own} AS {name}" for name, own in sums.items())
+    )
     while True:
         state = materialize(_hand_sums_up(state, amounts), "sums")
         # Once a longer reach changes nothing, the reached nodes are the loops, and `lowest` tells those apart.

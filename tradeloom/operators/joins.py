@@ -52,7 +52,9 @@ def _hot_keys(rows: DataFrame, key: Column, partitions: int) -> dict[int, float]
     sightings = rows.select(key.alias("key")).sample(SAMPLED_SHARE, seed=0).rollup("key").count()
     commonest = dict(sightings.orderBy(F.desc("count")).take(MOST_SALTED_KEYS + 1))
     total = commonest.pop(None, 0)
-    return {value: count / total for value, count in commonest.items() if count > max(FEWEST_SIGHTINGS, total / partitions)}
+    return {
+        value: count / total for value, count in commonest.items() if count > max(FEWEST_SIGHTINGS, total / partitions)
+    }
 
 
 def salted_join(
@@ -89,7 +91,9 @@ def flag_matches(rows: DataFrame, keys: DataFrame, on: str, flag: str) -> DataFr
     return skew_join(rows, marks, on, "left").withColumn(flag, F.isnotnull(flag))
 
 
-def null_where_key_in(rows: DataFrame, keys: DataFrame, on: str, columns: Sequence[str], also: str = "false") -> DataFrame:
+def null_where_key_in(
+    rows: DataFrame, keys: DataFrame, on: str, columns: Sequence[str], also: str = "false"
+) -> DataFrame:
     """Set `columns` to null in the rows whose key is among the distinct `keys`, and `also` where a condition holds."""
     listed = salted_join(rows, keys.select(on, F.lit(True).alias("_listed")), on, "left")
     blanked = {column: F.expr(f"if(_listed OR {also}, NULL, {quoted(column)})") for column in columns}

@@ -158,8 +158,12 @@ class Frequencies:
     def draw(self, rows: DataFrame, bits: Column) -> DataFrame:
         """Add `columns`, drawn as often as they occur with the row's given values; null if those never occur."""
         sizes = self._cells.where("_first = 0 AND _cell = 0").select(*self.given, GROUP_SIZE)
-        sized = skew_join(rows, sizes, self.given, "left", nulls_match=True) if self.given else attach_summary(rows, sizes)
-        drawn = sized.withColumn("_drawn", F.pmod(bits, GROUP_SIZE)).withColumn("_cell", F.expr(f"_drawn div {_CELL_WIDTH}"))
+        if self.given:
+            sized = skew_join(rows, sizes, self.given, "left", nulls_match=True)
+        else:
+            sized = attach_summary(rows, sizes)
+        cell = F.expr(f"_drawn div {_CELL_WIDTH}")
+        drawn = sized.withColumn("_drawn", F.pmod(bits, GROUP_SIZE)).withColumn("_cell", cell)
         owns = F.expr(f"_first <= _drawn AND _drawn < {NUMBER}")
         found = skew_join(drawn, self._cells.drop(GROUP_SIZE), [*self.given, "_cell"], "left", owns, nulls_match=True)
         return found.drop("_drawn", "_cell", "_first", NUMBER, GROUP_SIZE)

@@ -64,7 +64,9 @@ def within_two_edits(probes: DataFrame, known: DataFrame) -> DataFrame:
 
     Both inputs have one column of distinct texts. An edit inserts, deletes or replaces one code point.
     """
-    probes, known = (side.toDF("text").selectExpr("text", "0L AS signature", "text AS part") for side in (probes, known))
+    probes, known = (
+        side.toDF("text").selectExpr("text", "0L AS signature", "text AS part") for side in (probes, known)
+    )
     candidates = None
     while True:
         probes, known = _signatures(probes, _PROBE_CUTS), _signatures(known, _KNOWN_CUTS)

@@ -78,6 +78,5 @@ def as_of_join(rows: DataFrame, records: DataFrame, key: str, time: str, since:
         page_starts = later_pages.select(key, since, F.col("_page").alias("_found_page"))
         found = as_of_join(rows, page_starts, key, time, since)
         paged = found.withColumn("_page", F.expr("nvl(_found_page, 0)")).drop(since, "_found_page")
-        paged = materialize(paged, "paged")
     in_force = (F.col(since) <= F.col(time)) & (F.isnull("valid_to") | (F.col(time) < F.col("valid_to")))
     return salted_join(paged, periods.drop("version_no"), [key, "_page"], "left", in_force).drop("_page", "valid_to")

@@ -10,21 +10,20 @@ from tradeloom.schemas import Cell
 
 
 def _rules(cells: Sequence[Cell]) -> Iterator[tuple[str, str, str]]:
-    """Yield a column, the name of a rule on it, and a SQL condition, never null, for the cells that break it."""
+    """Yield a column, the name of a rule on it, and a SQL condition for the cells that break it."""
     for cell in cells:
         text = quoted(cell.name)
         if cell.required:
-            yield cell.name, "missing", f"({text} IS NULL OR {text} = '')"
+            yield cell.name, "missing", f"nvl({text}, '') = ''"
         if cell.parser:
-            yield cell.name, "malformed", f"({text} IS NOT NULL AND {text} <> '' AND {cell.parser(text)} IS NULL)"
+            yield cell.name, "malformed", f"{text} <> '' AND {cell.parser(text)} IS NULL"
         if cell.limit:
-            # Counting bytes is free and rules out nearly every cell before its characters are counted.
-            too_long = f"octet_length({text}) > {cell.limit} AND length({text}) > {cell.limit}"
-            yield cell.name, "too_long", f"({text} IS NOT NULL AND {too_long})"
+            yield cell.name, "too_long", f"length({text}) > {cell.limit}"
 
 
 def _is_invalid(cells: Sequence[Cell]) -> Column:
-    return F.expr(" OR ".join(broken for _, _, broken in _rules(cells)))
+    # `greatest` skips nulls. A chain of ORs would compile to a method too large for the JVM to optimise.
+    return F.expr(f"greatest(false, {', '.join(broken for _, _, broken in _rules(cells))})")
 
 
 def valid_rows(raw: DataFrame, cells: Sequence[Cell]) -> DataFrame:

@@ -18,7 +18,6 @@ from tradeloom.schemas import ALLOCATIONS, BLOCK_CELLS, BLOCKS, MASTER
 from tradeloom.session import together
 from tradeloom.settings import Settings
 from tradeloom.sources.book import Source
-from tradeloom.sources.tsv import write_tsv
 from tradeloom.sources.warehouse import Change, Snapshot, Warehouse
 from tradeloom.trades.allocations import allocations_left_out, prepare_allocations
 from tradeloom.trades.blocks import build_blocks
@@ -26,11 +25,6 @@ from tradeloom.trades.blocks import build_blocks
 RAW_TABLES = ("raw_entities", "raw_blocks", "raw_allocations")
 
 
-def export_table(snapshot: Snapshot, name: str) -> None:
-    """Export a stored table as tab-separated files, in place of its earlier export."""
-    write_tsv(snapshot.read(name), snapshot.export_folder(name))
-
-
 def _missing_from_master(snapshot: Snapshot, table: str, lei: str, name: str) -> DataFrame:
     unknown = unknown_leis(snapshot.read(table), snapshot.read("entity_master"), lei)
     return unknown.selectExpr(f"nvl(sum(n_rows), 0) AS {name}")
@@ -38,7 +32,8 @@ def _missing_from_master(snapshot: Snapshot, table: str, lei: str, name: str) ->
 
 def _export_and_report(change: Change, table: str, lei: str, noun: str) -> None:
     missing = _missing_from_master(change, table, lei, f"{noun}s_missing_master")
-    _, rows, unknown = together(change.spark, partial(export_table, change, table), change.read(table).count, missing.first)
+    trades = change.read(table)
+    _, rows, unknown = together(change.spark, partial(change.export, table, trades), trades.count, missing.first)
     change.report(**{f"{noun}_rows": rows}, **unknown.asDict())
 
 
@@ -53,8 +48,8 @@ def store_master(change: Change, raw: DataFrame, settings: Settings) -> DataFram
     rows, *_ = together(
         change.spark,
         master.count,
-        lambda: export_table(change, "entity_master"),
-        lambda: write_tsv(raw, change.export_folder("raw_entities")),
+        lambda: change.export("entity_master", master),
+        lambda: change.export("raw_entities", raw),
     )
     change.report(master_rows=rows)
     return master
@@ -86,7 +81,9 @@ def store_allocations(change: Change, raw: DataFrame, blocks: DataFrame, setting
     master = change.read("entity_master")
     allocations, _ = together(
         change.spark,
-        lambda: change.replace("trade_allocations", prepare_allocations(raw, blocks, master, settings.seed), ALLOCATIONS.names),
+        lambda: change.replace(
+            "trade_allocations", prepare_allocations(raw, blocks, master, settings.seed), ALLOCATIONS.names
+        ),
         lambda: change.replace("quarantined_allocations", allocations_left_out(raw, blocks)),
     )
     _export_and_report(change, "trade_allocations", "allocation_lei", "allocation")

@@ -13,15 +13,18 @@ from tradeloom.risk.views import RiskViews
 from tradeloom.settings import Settings
 from tradeloom.sources.book import Source
 from tradeloom.sources.catalog import qualified
+from tradeloom.sources.scratch import materialize
 from tradeloom.sources.serials import serial_numbers
 from tradeloom.sources.warehouse import Change, Warehouse
 
 
 def risk_grid(risk: DataFrame, future_allocations: DataFrame) -> DataFrame:
     """Sum up the final view for every possible product and due-date factor, shifted and generated rows apart."""
-    generated_ids = future_allocations.where("origin = 'generated'").select("allocation_id", "origin")
-    scored = skew_join(risk, generated_ids, "allocation_id", "left").selectExpr(
-        "product_risk", "due_date_risk", "nvl(origin, 'shifted') AS origin", "value_risk", "min_max_dk_risk"
+    # The view tells rows apart only by id. A generated id has 32 characters, so only such ids have to be looked up.
+    may_be_generated = "length(allocation_id) = 32"
+    shifted = future_allocations.where(f"origin = 'shifted' AND {may_be_generated}").select("allocation_id", "origin")
+    scored = skew_join(risk, materialize(shifted.distinct(), "ids"), "allocation_id", "left").withColumn(
+        "origin", F.expr(f"nvl(origin, if({may_be_generated}, 'generated', 'shifted'))")
     )
     product_risks = sorted({0.0, *PRODUCT_WEIGHTS.values()})
     due_date_risks = sorted({NOT_DUE_RISK, OVERDUE_RISK, *DUE_SOON_RISK.values()})
@@ -46,8 +49,8 @@ def run_end_to_end(source: Source, warehouse: Warehouse, settings: Settings, dat
     """Run the three jobs, or finish a stopped run from its last stored stage, and return the `risk_grid`."""
 
     def publish(change: Change) -> None:
-        folders = map(change.export_folder, ("future_allocations", "future_blocks"))
-        run_publishing(change.spark, *folders, settings.today, database)
+        allocations, blocks = change.exports["future_allocations"], change.exports["future_blocks"]
+        run_publishing(change.spark, allocations, blocks, settings.today, database)
 
     stages = {**base_stages(source, settings), **future_stages(warehouse, settings), "publish": publish}
     run_stages(warehouse, stages, settings, *map(source.signature, RAW_TABLES))

@@ -3,7 +3,6 @@
 Both tables have the exported columns and `origin`, which is 'shifted' or 'generated'.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,71 +14,71 @@ from tradeloom.schemas import BLOCKS, FUTURE_ALLOCATIONS
 from tradeloom.session import together
 from tradeloom.settings import Settings
 from tradeloom.sources.book import Source
-from tradeloom.sources.catalog import refresh_export
-from tradeloom.sources.tsv import write_tsv
 from tradeloom.sources.warehouse import Change, Snapshot, Warehouse
-from tradeloom.synthetic.generation import synthetic_allocations, synthetic_blocks
+from tradeloom.synthetic.generation import candidate_funds, synthetic_allocations, synthetic_blocks
 from tradeloom.trades.projection import shift_allocations, shift_blocks
 
 BASE_TABLES = ("entity_master", "block_trades", "trade_allocations")
 FUTURE_TABLES = {"future_blocks": BLOCKS, "future_allocations": FUTURE_ALLOCATIONS}
 
 
-def _store(write: Callable[..., DataFrame], table: str, rows: DataFrame, origin: str) -> DataFrame:
-    return write(table, rows.withColumn("origin", F.lit(origin)), [*FUTURE_TABLES[table].names, "origin"]).drop("origin")
+def _append(change: Change, table: str, rows: DataFrame, origin: str) -> DataFrame:
+    """Store rows in a future table, report how many they are, and return them as stored."""
+    stored = change.append(table, rows.withColumn("origin", F.lit(origin)), [*FUTURE_TABLES[table].names, "origin"])
+    change.report(**{table.replace("future", origin): stored.count()})
+    return stored.drop("origin")
 
 
-def store_shifted_blocks(change: Change, source: Source) -> DataFrame:
-    """Start `future_blocks` anew from the stored blocks."""
-    stored = _store(change.replace, "future_blocks", shift_blocks(source.read("block_trades")), "shifted")
-    change.report(shifted_blocks=stored.count())
-    return stored
+def append_shifted_blocks(change: Change, source: Source) -> DataFrame:
+    return _append(change, "future_blocks", shift_blocks(source.read("block_trades")), "shifted")
 
 
-def store_shifted_allocations(change: Change, source: Source, settings: Settings) -> DataFrame:
-    """Start `future_allocations` anew from the stored allocations."""
+def append_shifted_allocations(change: Change, source: Source, settings: Settings) -> DataFrame:
     shifted = shift_allocations(source.read("trade_allocations"), source.read("block_trades"), settings.seed)
-    stored = _store(change.replace, "future_allocations", shifted, "shifted")
-    change.report(shifted_allocations=stored.count())
-    return stored
+    return _append(change, "future_allocations", shifted, "shifted")
 
 
 def append_generated_blocks(change: Change, source: Source, settings: Settings) -> DataFrame:
-    """Add the horizon's generated blocks to `future_blocks`."""
     generated = synthetic_blocks(source.read("block_trades"), source.read("entity_master"), settings)
-    return _store(change.append, "future_blocks", generated, "generated")
+    return _append(change, "future_blocks", generated, "generated")
 
 
 def append_generated_trades(change: Change, source: Source, settings: Settings) -> DataFrame:
     """Add the generated blocks and, drawn from those as stored, their allocations. Returns the allocations."""
-    blocks = append_generated_blocks(change, source, settings)
-    generated = synthetic_allocations(blocks, source.read("entity_master"), settings)
-    allocations = _store(change.append, "future_allocations", generated, "generated")
-    block_rows, allocation_rows = together(change.spark, blocks.count, allocations.count)
-    change.report(generated_blocks=block_rows, generated_allocations=allocation_rows)
-    return allocations
+    blocks, funds = together(
+        change.spark,
+        partial(append_generated_blocks, change, source, settings),
+        partial(candidate_funds, source.read("entity_master")),
+    )
+    return _append(change, "future_allocations", synthetic_allocations(blocks, funds, settings), "generated")
+
+
+def store_future(change: Change, source: Source, settings: Settings) -> None:
+    """Replace both future tables. Readers see the old tables until all shifted and generated rows are stored."""
+    for table in FUTURE_TABLES:
+        change.drop(table)
+    together(
+        change.spark,
+        partial(append_shifted_blocks, change, source),
+        partial(append_shifted_allocations, change, source, settings),
+        partial(append_generated_trades, change, source, settings),
+    )
 
 
-def _export(snapshot: Snapshot, table: str) -> None:
-    write_tsv(snapshot.read(table).drop("origin"), snapshot.export_folder(table))
-    refresh_export(snapshot.spark, table)
+def export_future(change: Change) -> None:
+    exports = (partial(change.export, table, change.read(table).drop("origin")) for table in FUTURE_TABLES)
+    together(change.spark, *exports)
 
 
 def future_stages(source: Source, settings: Settings) -> Stages:
-    return {
-        "shift history": lambda change: together(
-            change.spark,
-            partial(store_shifted_blocks, change, source),
-            partial(store_shifted_allocations, change, source, settings),
-        ),
-        "generate days": lambda change: append_generated_trades(change, source, settings),
-        "export future": lambda change: together(change.spark, *(partial(_export, change, table) for table in FUTURE_TABLES)),
-    }
+    return {"future tables": lambda change: store_future(change, source, settings), "future exports": export_future}
 
 
 def future_counts(snapshot: Snapshot) -> DataFrame:
     """Per trade date: the stored future blocks and allocations of each origin."""
-    blocks = snapshot.read("future_blocks").selectExpr("date(tradedatetime) AS trade_date", "origin", "'blocks' AS kind")
+    blocks = snapshot.read("future_blocks").selectExpr(
+        "date(tradedatetime) AS trade_date", "origin", "'blocks' AS kind"
+    )
     allocations = snapshot.read("future_allocations").selectExpr(
         f"date_sub(date(settlement_date), {SETTLEMENT_DAYS})", "origin", "'allocations'"
     )

@@ -15,6 +15,9 @@ from tradeloom.sources.extracts import POSITIONS_PER_FILE, PROVENANCE, read_csv_
 from tradeloom.sources.scratch import materialize
 from tradeloom.sources.warehouse import Change, Warehouse
 
+PROFILE_COLUMNS = """extract_name string, column_name string, n_rows bigint, n_empty bigint, n_distinct bigint,
+                     n_chars bigint, max_length int, n_rejected bigint"""
+
 
 def _store_extract(change: Change, name: str, path: str) -> DataFrame:
     extract = split_records(materialize(read_csv_records(change.spark, path), "records"))
@@ -32,8 +35,12 @@ def run_loading(paths: Mapping[str, str], warehouse: Warehouse) -> DataFrame:
 
     Records with the wrong number of fields go to `rejected_<name>`. All tables are replaced together.
     """
+    if not paths:
+        return warehouse.spark.createDataFrame([], PROFILE_COLUMNS)
     with warehouse.change() as change:
-        profiles = together(change.spark, *(partial(_store_extract, change, name, path) for name, path in paths.items()))
+        profiles = together(
+            change.spark, *(partial(_store_extract, change, name, path) for name, path in paths.items())
+        )
     return labelled("extract_name", dict(zip(paths, profiles)))
 
 

@@ -1,23 +1,31 @@
 """The third job: from the exported future tables to typed tables and risk views that SQL users can query."""
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tradeloom.plans.future_tables import FUTURE_TABLES
 from tradeloom.risk.views import RiskViews, publish_views
-from tradeloom.sources.catalog import publish_export, refresh_export
-from tradeloom.sources.tsv import write_records
+from tradeloom.session import together
+from tradeloom.sources.book import Source
+from tradeloom.sources.catalog import publish_export
+from tradeloom.sources.warehouse import Warehouse
 
+DELIVERED_LINES = {"future_allocations": "future_allocation_lines", "future_blocks": "future_block_lines"}
 
-def place_lines(lines: DataFrame, table: str, folder: str, database: str = "default") -> None:
-    """Make delivered lines the files of a future table's folder. Views that are already published follow."""
-    write_records(lines, folder)
-    refresh_export(lines.sparkSession, table, database)
 
+def place_lines(warehouse: Warehouse, source: Source, *tables: str) -> list[str]:
+    """Make the delivered lines of future tables their exported files, in place of older ones; return the folders."""
+    with warehouse.change() as change:
+        writes = (partial(change.export_records, table, source.read(DELIVERED_LINES[table])) for table in tables)
+        return together(change.spark, *writes)
 
-def publish_table(spark: SparkSession, table: str, folder: str, database: str = "default", multiline: bool = True) -> str:
-    """Publish `future_blocks` or `future_allocations` over a folder, and return its SQL name."""
+
+def publish_table(
+    spark: SparkSession, table: str, folder: str, database: str = "default", multiline: bool = True
+) -> str:
+    """Publish `future_blocks` or `future_allocations` over a folder and return its SQL name. Views on it follow."""
     return publish_export(spark, table, FUTURE_TABLES[table], folder, database, multiline)
 
 

@@ -4,8 +4,6 @@ Each stores its tables in a warehouse and returns what it stored, or a summary o
 the warehouse is a temporary one that lasts until the application ends.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.plans import base_tables, future_tables, maintenance
@@ -14,17 +12,14 @@ from tradeloom.plans.loading import run_loading
 from tradeloom.plans.publishing import place_lines, publish_table, run_publishing
 from tradeloom.quality.constraints import labelled
 from tradeloom.schemas import MASTER
-from tradeloom.session import together
 from tradeloom.settings import DEFAULTS, Settings
 from tradeloom.sources.book import Book
 from tradeloom.sources.extracts import unpack_delivery
 from tradeloom.sources.scratch import materialize, scratch_folder
-from tradeloom.sources.tsv import record_text, write_records
+from tradeloom.sources.tsv import record_text
 from tradeloom.sources.warehouse import Warehouse
 from tradeloom.trades.blocks import conform_blocks
 
-_DELIVERED_LINES = {"future_allocations": "future_allocation_lines", "future_blocks": "future_block_lines"}
-
 
 def load_raw_extracts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the three CSV extracts, by their headers, into all-text tables, and profile what arrived."""
@@ -32,13 +27,17 @@ def load_raw_extracts(spark: SparkSession, data_dir: str, output: str | None = N
     return run_loading(files, Warehouse(spark, output))
 
 
-def build_entity_master(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None) -> DataFrame:
+def build_entity_master(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """Turn the registry extract into the typed master, with bank dates, system ids and one row per LEI."""
     with Warehouse(spark, output).change() as change:
         return base_tables.store_master(change, Book(spark, data_dir).read("raw_entities"), settings)
 
 
-def build_block_trades(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None) -> DataFrame:
+def build_block_trades(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """Turn the block extract into the typed block table, linked to the master before and after its revision."""
     book = Book(spark, data_dir)
     with Warehouse(spark, output).change() as change:
@@ -46,16 +45,22 @@ def build_block_trades(spark: SparkSession, data_dir: str, settings: Settings =
         return base_tables.store_blocks(change, book.read("raw_blocks"), settings)
 
 
-def build_allocations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None) -> DataFrame:
+def build_allocations(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """Turn the allocation extract into the typed table: attach blocks, add dates and confirmations, fill blank LEIs."""
     book = Book(spark, data_dir)
     blocks = conform_blocks(book.read("raw_blocks"), settings.seed).select("block_trade_id", "tradedatetime")
     with Warehouse(spark, output).change() as change:
         change.adopt(book, "entity_master")
-        return base_tables.store_allocations(change, book.read("raw_allocations"), materialize(blocks, "blocks"), settings)
+        return base_tables.store_allocations(
+            change, book.read("raw_allocations"), materialize(blocks, "blocks"), settings
+        )
 
 
-def build_base_tables(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None) -> DataFrame:
+def build_base_tables(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """The first job: build, store and export the master, blocks and allocations, and account for the input."""
     return base_tables.run_base_tables(Book(spark, data_dir), Warehouse(spark, output), settings)
 
@@ -63,76 +68,88 @@ def build_base_tables(spark: SparkSession, data_dir: str, settings: Settings = D
 def export_entity_master(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the master as tab-separated files that lose nothing, and return each row's record."""
     records = Book(spark, data_dir).master.select("uid", record_text(MASTER).alias("record_text"))
-    write_records(records.select("record_text"), Warehouse(spark, output).snapshot().export_folder("entity_master"))
+    with Warehouse(spark, output).change() as change:
+        change.export_records("entity_master", records.select("record_text"))
     return records
 
 
 def project_future_blocks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Start the future block table by moving every stored block eleven months ahead."""
     with Warehouse(spark, output).change() as change:
-        return future_tables.store_shifted_blocks(change, Book(spark, data_dir))
+        change.drop("future_blocks")
+        return future_tables.append_shifted_blocks(change, Book(spark, data_dir))
 
 
-def project_future_allocations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None) -> DataFrame:
-    """Start the future allocation table: date allocations by their shifted blocks and withdraw half the confirmations."""
+def project_future_allocations(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
+    """Start the future allocation table: follow the shifted blocks and withdraw half the confirmations."""
     with Warehouse(spark, output).change() as change:
-        return future_tables.store_shifted_allocations(change, Book(spark, data_dir), settings)
+        change.drop("future_allocations")
+        return future_tables.append_shifted_allocations(change, Book(spark, data_dir), settings)
 
 
-def generate_blocks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None) -> DataFrame:
+def generate_blocks(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """Append synthetic blocks, one per day, desk and product, to the future block table."""
     with Warehouse(spark, output).change() as change:
         return future_tables.append_generated_blocks(change, Book(spark, data_dir), settings)
 
 
-def generate_allocations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None) -> DataFrame:
+def generate_allocations(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """Append each day's synthetic allocations, and the blocks they belong to, to the future tables."""
     with Warehouse(spark, output).change() as change:
         return future_tables.append_generated_trades(change, Book(spark, data_dir), settings)
 
 
-def regenerate_future(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None) -> DataFrame:
+def regenerate_future(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """The second job: rebuild and export both future tables, and count their rows per trade date."""
     return future_tables.run_future_tables(Book(spark, data_dir), Warehouse(spark, output), settings)
 
 
-def _place(book: Book, warehouse: Warehouse, table: str) -> str:
-    folder = warehouse.snapshot().export_folder(table)
-    place_lines(book.read(_DELIVERED_LINES[table]), table, folder)
-    return folder
-
-
 def publish_future_blocks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the delivered future block lines as a typed table that SQL users read in place."""
-    folder = _place(Book(spark, data_dir), Warehouse(spark, output), "future_blocks")
+    [folder] = place_lines(Warehouse(spark, output), Book(spark, data_dir), "future_blocks")
     return spark.table(publish_table(spark, "future_blocks", folder, multiline=False))
 
 
 def publish_future_allocations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the delivered future allocation lines as a typed table that SQL users read in place."""
-    folder = _place(Book(spark, data_dir), Warehouse(spark, output), "future_allocations")
+    [folder] = place_lines(Warehouse(spark, output), Book(spark, data_dir), "future_allocations")
     return spark.table(publish_table(spark, "future_allocations", folder, multiline=False))
 
 
-def publish_risk_views(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None) -> DataFrame:
+def publish_risk_views(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """The third job: publish both delivered tables and the risk views, and return the 0-20 scores."""
-    place = partial(_place, Book(spark, data_dir), Warehouse(spark, output))
-    allocations, blocks = together(spark, partial(place, "future_allocations"), partial(place, "future_blocks"))
-    return spark.table(run_publishing(spark, allocations, blocks, settings.today, multiline=False).rescaled)
+    folders = place_lines(Warehouse(spark, output), Book(spark, data_dir), "future_allocations", "future_blocks")
+    return spark.table(run_publishing(spark, *folders, settings.today, multiline=False).rescaled)
 
 
-def extracts_to_risk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None) -> DataFrame:
+def extracts_to_risk(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """All three jobs, from the raw extracts to the published views, and a summary of the final view."""
     return run_end_to_end(Book(spark, data_dir), Warehouse(spark, output), settings)
 
 
-def revise_entity_master(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None) -> DataFrame:
+def revise_entity_master(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """Add the entities known only from the block extract to the master, fill their dates and drop 5% of the LEIs."""
     book = Book(spark, data_dir)
     return maintenance.apply_revision(Warehouse(spark, output).start_from(book, "entity_master"), book, settings)
 
 
-def merge_registry_into_master(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None) -> DataFrame:
+def merge_registry_into_master(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """Upsert the registry extract into the master, so that the bank's ids and entry times survive."""
     book = Book(spark, data_dir)
     warehouse = Warehouse(spark, output).start_from(book, "entity_master")
@@ -140,7 +157,9 @@ def merge_registry_into_master(spark: SparkSession, data_dir: str, settings: Set
     return merged.selectExpr("action", "if(action = 'inserted', NULL, uid) AS old_uid", *MASTER.names)
 
 
-def merge_block_amendments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None) -> DataFrame:
+def merge_block_amendments(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """Load the block extract incrementally: restated trades replace their stored rows, and new trades are added."""
     book = Book(spark, data_dir)
     warehouse = Warehouse(spark, output).start_from(book, "block_trades")
@@ -172,14 +191,18 @@ def refresh_from_master(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
-def null_master_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None) -> DataFrame:
+def null_master_keys(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """Inject a test defect: remove the LEI from exactly 5% of the master's rows."""
     warehouse = Warehouse(spark, output).start_from(Book(spark, data_dir), "entity_master")
     damaged = maintenance.apply_lei_loss(warehouse, settings)
     return damaged.selectExpr("uid", "original_lei AS old_lei", "lei", "lei_dropped AS sampled")
 
 
-def drop_confirmations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None) -> DataFrame:
+def drop_confirmations(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """Inject a test defect: sample half the allocations and withdraw the confirmation of every row with their ids."""
     warehouse = Warehouse(spark, output).start_from(Book(spark, data_dir), "trade_allocations")
     return maintenance.apply_confirmation_loss(warehouse, settings).select(

@@ -4,5 +4,6 @@ SELECT 'kept' AS action, block_trade_id, tradedatetime::DATE AS trade_date, bloc
 FROM block_trades ANTI JOIN incoming USING (block_trade_id)
 UNION ALL
 SELECT CASE WHEN block_trade_id IN (SELECT block_trade_id FROM block_trades) THEN 'replaced' ELSE 'inserted' END,
-       block_trade_id, trade_date, block_lei, trade_type, base_product, trading_desk, parsed_amount, parsed_price, parsed_value
+       block_trade_id, trade_date, block_lei, trade_type, base_product, trading_desk, parsed_amount, parsed_price,
+       parsed_value
 FROM incoming

@@ -44,7 +44,9 @@ def require_unique(rows: DataFrame, columns: Sequence[str], new: str = "true") -
         .take(5)
     )
     if repeats:
-        raise ConstraintError("repeated values: " + ", ".join(f"{row.column_name}={row.key_value!r}" for row in repeats))
+        raise ConstraintError(
+            "repeated values: " + ", ".join(f"{row.column_name}={row.key_value!r}" for row in repeats)
+        )
 
 
 def column_fit(rows: DataFrame, limits: Mapping[str, int], required: Sequence[str] = ()) -> DataFrame:

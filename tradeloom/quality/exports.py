@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tradeloom.operators.joins import skew_join
 from tradeloom.schemas import SYNTHETIC_LOCATION
+from tradeloom.sources.scratch import materialize
+from tradeloom.sources.serials import serial_numbers
 
 COMPARED_CATEGORIES = (
     "trading_desk",
@@ -50,7 +52,13 @@ def category_fidelity(blocks: DataFrame) -> DataFrame:
         .groupBy("column_name", "value")
         .agg(F.expr("count_if(NOT is_synthetic) AS real"), F.expr("count_if(is_synthetic) AS synthetic"))
     )
-    totals = counts.groupBy("column_name").agg(F.sum("real").alias("all_real"), F.sum("synthetic").alias("all_synthetic"))
+    # A weightless entry per column keeps it in the report when there are no blocks.
+    names = F.explode(F.lit(list(COMPARED_CATEGORIES)))
+    placeholders = serial_numbers(blocks.sparkSession, 1).select(names, F.lit(0), F.lit(0))
+    counts = materialize(counts.drop("value").union(placeholders), "categories")
+    totals = counts.groupBy("column_name").agg(
+        F.sum("real").alias("all_real"), F.sum("synthetic").alias("all_synthetic")
+    )
     # There is one row of totals per compared column.
     return (
         counts.join(F.broadcast(totals), "column_name")
@@ -58,7 +66,7 @@ def category_fidelity(blocks: DataFrame) -> DataFrame:
         .agg(
             F.expr("count_if(real > 0) AS n_real_values"),
             F.expr("count_if(synthetic > 0) AS n_synthetic_values"),
-            F.expr("count_if(real = 0) AS n_unseen"),
+            F.expr("count_if(synthetic > 0 AND real = 0) AS n_unseen"),
             F.expr("sum(abs(try_divide(real, all_real) - try_divide(synthetic, all_synthetic))) / 2 AS distance"),
         )
     )

@@ -55,15 +55,15 @@ def reconcile_amounts(allocations: DataFrame, blocks: DataFrame) -> DataFrame:
 
 def link_integrity(allocations: DataFrame, blocks: DataFrame) -> DataFrame:
     """Per month: the allocations whose block is absent or ambiguous, or contradicts them. Each row counts once."""
-    links = allocations.groupBy(
-        month_of("allocation_tradedatetime").alias("allocation_month"), "block_trade_id", "block_lei", "settlement_depository"
-    ).agg(F.count("*").alias("n"))
+    month = month_of("allocation_tradedatetime").alias("allocation_month")
+    stated = ["block_lei", "settlement_depository"]
+    links = allocations.groupBy(month, "block_trade_id", *stated).agg(F.count("*").alias("n"))
     identified = blocks.where("block_trade_id IS NOT NULL")
     block_counts = identified.groupBy("block_trade_id").agg(F.count("*").alias("n_blocks"))
     checked = skew_join(links, block_counts, "block_trade_id", "left")
-    for column in ("block_lei", "settlement_depository"):
-        stated = identified.select("block_trade_id", column).distinct().withColumn(f"same_{column}", F.lit(True))
-        checked = skew_join(checked, stated, ["block_trade_id", column], "left", nulls_match=True)
+    for column in stated:
+        booked = identified.select("block_trade_id", column).distinct().withColumn(f"same_{column}", F.lit(True))
+        checked = skew_join(checked, booked, ["block_trade_id", column], "left", nulls_match=True)
     findings = {
         "n_rows": "true",
         "n_no_id": "block_trade_id IS NULL",

@@ -32,7 +32,10 @@ def column_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_column_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each column of the stored tables: its nulls and longest text, against its not-null and length constraints."""
     book = Book(spark, data_dir)
-    fits = {table: column_fit(book.read(table), schemas.TEXT_LIMITS, required) for table, required in schemas.NOT_NULL.items()}
+    fits = {
+        table: column_fit(book.read(table), schemas.TEXT_LIMITS, required)
+        for table, required in schemas.NOT_NULL.items()
+    }
     return labelled("table_name", fits)
 
 

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.dates import every_day, in_working_hours, settlement_time
-from tradeloom.operators.joins import skew_join
+from tradeloom.operators.joins import salted_join, skew_join
 from tradeloom.settings import DaySpan
+from tradeloom.sources.scratch import materialize
 from tradeloom.sources.serials import serial_numbers
 from tradeloom.trades.allocations import ALLOCATION_DAYS, CONFIRMATION_DAYS
 from tradeloom.trades.links import attach_block
@@ -49,7 +50,9 @@ def defects_by_day_of_month(allocations: DataFrame) -> DataFrame:
             F.expr("count_if(gmei_entered IS NULL) AS n_unknown"),
             F.expr("count_if(settlement_confirm_date IS NULL) AS n_unconfirmed"),
         )
-        .selectExpr("*", "n_unknown / n_rows AS unknown_share", "try_divide(n_manual, n_manual + n_blank_lei) AS filled_share")
+        .selectExpr(
+            "*", "n_unknown / n_rows AS unknown_share", "try_divide(n_manual, n_manual + n_blank_lei) AS filled_share"
+        )
     )
 
 
@@ -79,8 +82,11 @@ def suspected_duplicates(blocks: DataFrame, within_seconds: int = 600) -> DataFr
     complete = " AND ".join(f"{column} IS NOT NULL" for column in ("block_trade_id", *BOOKING_TERMS))
     micros = "bigint(cast(tradedatetime - TIMESTAMP_NTZ '0001-01-01 00:00:00' AS DECIMAL(18, 6)) * 1000000)"
     limit = within_seconds * 1_000_000
+    # Nearly all terms occur once. Counting their hashes sets those blocks aside before anything wide is shuffled.
+    hashed = blocks.where(f"{complete} AND block_lei <> ''").withColumn("terms", F.xxhash64(*BOOKING_TERMS))
+    repeated = materialize(hashed.groupBy("terms").count().where("count > 1"), "terms")
     bookings = (
-        blocks.where(f"{complete} AND block_lei <> ''")
+        salted_join(hashed, repeated, "terms", "left_semi")
         .selectExpr(*BOOKING_TERMS, "block_trade_id AS id", f"{micros} AS micros")
         .distinct()
         .selectExpr("*", f"explode(array(micros div {limit}, micros div {limit} + 1)) AS period")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.operators.joins import attach_summary
+from tradeloom.sources.scratch import materialize
 from tradeloom.trades.links import attach_counted_blocks
 
 
@@ -19,6 +20,7 @@ def confirmation_backlog(allocations: DataFrame) -> DataFrame:
         F.to_date("settlement_confirm_date").alias("closed"),
         F.to_date("settlement_date").alias("due"),
     ).agg(F.count("*").alias("n"))
+    spells = materialize(spells, "spells")
     changes = (
         spells.where("opened IS NOT NULL AND nvl(opened < closed, true)")
         .selectExpr("*", "greatest(opened, date_add(due, 1)) AS overdue_from")
@@ -30,10 +32,8 @@ def confirmation_backlog(allocations: DataFrame) -> DataFrame:
         )
         .where("report_date IS NOT NULL")
     )
-    period = allocations.selectExpr(
-        "date(min(allocation_tradedatetime)) AS first_day", "date(max(allocation_tradedatetime)) AS last_day"
-    )
-    calendar = attach_summary(allocations.select("settlement_depository").distinct(), period).selectExpr(
+    period = spells.selectExpr("min(opened) AS first_day", "max(opened) AS last_day")
+    calendar = attach_summary(spells.select("settlement_depository").distinct(), period).selectExpr(
         "settlement_depository", "explode(sequence(first_day, last_day))", "0L", "0L", "true"
     )
     # A depository's window holds one row per day.
@@ -49,7 +49,7 @@ def confirmation_backlog(allocations: DataFrame) -> DataFrame:
 
 
 def value_due_per_day(allocations: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Per currency and settlement day: the gross value, its unconfirmed part, and the value of that and three more days."""
+    """Per currency and settlement day: the gross value, its unconfirmed part, and all due within three more days."""
     settling = allocations.where("settlement_date IS NOT NULL").selectExpr(
         "block_trade_id",
         "date(settlement_date) AS settlement_day",

@@ -3,7 +3,8 @@ WITH typed_cells(table_name, column_name, cell, unreadable) AS (
            unnest([publicationdatetime, lastupdatedate]), unnest([published IS NULL, updated IS NULL])
     FROM {{entities/parsed_entities}}
     UNION ALL
-    SELECT 'raw_blocks', unnest(['tradedatetime', 'amount', 'price', 'value']), unnest([tradedatetime, amount, price, value]),
+    SELECT 'raw_blocks', unnest(['tradedatetime', 'amount', 'price', 'value']),
+           unnest([tradedatetime, amount, price, value]),
            unnest([trade_date IS NULL, parsed_amount IS NULL, parsed_price IS NULL, parsed_value IS NULL])
     FROM {{trades/parsed_blocks}}
     UNION ALL

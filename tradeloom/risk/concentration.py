@@ -21,7 +21,9 @@ PERCENTILES = (1, 25, 50, 75, 90, 99)
 def counterparties_per_desk(allocations: DataFrame, blocks: DataFrame) -> DataFrame:
     """The estimated number of different funds per desk and month, per desk and in total; `level` says which."""
     dated = blocks.withColumn("trade_month", month_of("tradedatetime"))
-    pairs = attach_counted_blocks(allocations.where(is_filled("allocation_lei")), dated, ["trading_desk", "trade_month"])
+    pairs = attach_counted_blocks(
+        allocations.where(is_filled("allocation_lei")), dated, ["trading_desk", "trade_month"]
+    )
     months = pairs.groupBy("trading_desk", "trade_month").agg(
         F.sum("n_pairs").alias("n_rows"), F.hll_sketch_agg("allocation_lei", DISTINCT_SKETCH_BITS).alias("funds")
     )

@@ -72,7 +72,11 @@ def desk_outlook(scoring: Scoring, span: DaySpan) -> DataFrame:
         scoring.counted("trading_desk")
         .withColumn("points", F.expr("points div due_date_risk"))
         .groupBy("trading_desk", settles)
-        .agg(F.expr("sum(n_pairs) AS n_pairs"), F.expr("sum(n_pairs * points) AS total"), F.expr("max(points) AS highest"))
+        .agg(
+            F.expr("sum(n_pairs) AS n_pairs"),
+            F.expr("sum(n_pairs * points) AS total"),
+            F.expr("max(points) AS highest"),
+        )
     )
     return (
         per_day.withColumn("scoring_date", F.explode(every_day(span)))

@@ -4,5 +4,6 @@ WITH rescored AS (
     FROM {{risk/scored_pairs}} LEFT JOIN {{trades/entry_times}} ON lei = allocation_lei
 )
 SELECT trading_desk, count(*) AS n_rows, count(*) FILTER (new_risk < dk_risk) AS n_lowered,
-       count(*) FILTER (new_risk > dk_risk) AS n_raised, sum(dk_risk)::DOUBLE AS sum_before, sum(new_risk)::DOUBLE AS sum_after
+       count(*) FILTER (new_risk > dk_risk) AS n_raised, sum(dk_risk)::DOUBLE AS sum_before,
+       sum(new_risk)::DOUBLE AS sum_after
 FROM rescored GROUP BY trading_desk

@@ -7,5 +7,6 @@ WITH dated AS (
     FROM dated
 )
 SELECT scoring_date, trading_desk, count(*) AS n_rows, count(*) FILTER (due = 6) AS n_overdue,
-       count(*) FILTER (due IN (3, 4, 5)) AS n_due_soon, avg(risk)::DOUBLE AS avg_dk_risk, max(risk)::DOUBLE AS max_dk_risk
+       count(*) FILTER (due IN (3, 4, 5)) AS n_due_soon, avg(risk)::DOUBLE AS avg_dk_risk,
+       max(risk)::DOUBLE AS max_dk_risk
 FROM rescored GROUP BY ALL

@@ -43,7 +43,8 @@ def publish_views(
                          {model.counterparty_risk()} AS ctpty_risk,
                          {model.due_date_risk(today)} AS due_date_risk
                   FROM {allocations})
-            JOIN (SELECT block_trade_id, {model.product_risk()} AS product_risk FROM {blocks}) USING (block_trade_id)""",
+            JOIN (SELECT block_trade_id, {model.product_risk()} AS product_risk FROM {blocks})
+            USING (block_trade_id)""",
         views.scores: f"SELECT *, {POINTS} / 100D AS dk_risk FROM {views.factors}",
         views.statistics: f"""
             SELECT min(dk_risk) AS min_dk_risk, max(dk_risk) AS max_dk_risk,

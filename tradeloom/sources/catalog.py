@@ -25,7 +25,10 @@ def publish_export(
     """
     table, files = qualified(name, database), qualified(f"{name}_files", database)
     location = literal(Folder(spark, folder).uri)
-    spark.sql(f"DROP TABLE IF EXISTS {files}")
+    if spark.catalog.tableExists(files):
+        if spark.catalog.getTable(files).tableType != "EXTERNAL":
+            raise ValueError(f"{files} is not an external table, and replacing it would delete its data")
+        spark.sql(f"DROP TABLE {files}")
     if multiline:
         options = ", ".join(f"{key} {literal(value)}" for key, value in READER_OPTIONS.items())
         layout = f"({text_columns(schema)}) USING csv OPTIONS ({options}, multiLine true)"
@@ -36,10 +39,3 @@ def publish_export(
     spark.sql(f"CREATE TABLE {files} {layout} LOCATION {location}")
     spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT {', '.join(typed_columns(schema))} FROM {fields}")
     return table
-
-
-def refresh_export(spark: SparkSession, name: str, database: str = "default") -> None:
-    """Make this session list a published folder anew, in case it caches listings. Does nothing if `name` is unknown."""
-    files = qualified(f"{name}_files", database)
-    if spark.catalog.tableExists(files):
-        spark.catalog.refreshTable(files)

@@ -42,7 +42,9 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
 
 def split_records(records: DataFrame) -> Extract:
     """Separate the stored result of `read_csv_records`."""
-    rejected = records.where("record_text IS NOT NULL").selectExpr(r"btrim(record_text, '\r\n') AS record_text", *PROVENANCE)
+    rejected = records.where("record_text IS NOT NULL").selectExpr(
+        r"btrim(record_text, '\r\n') AS record_text", *PROVENANCE
+    )
     return Extract(records.where("record_text IS NULL").drop("record_text"), rejected)
 
 

@@ -29,6 +29,10 @@ class Folder:
         """How many entries match a glob pattern."""
         return len(self._files.globStatus(self._child(pattern)) or ())
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths of the entries that match a glob pattern."""
+        return [entry.getPath().toString() for entry in self._files.globStatus(self._child(pattern)) or ()]
+
     def signature(self) -> str:
         """Text that changes when files are added, removed or replaced."""
         content = self._files.getContentSummary(self._root)

@@ -33,18 +33,20 @@ def record_text(schema: StructType) -> Column:
     quote = f"""field -> if(field = '' OR {_needs_quotes("field")}, '"' || replace(field, '"', '""') || '"', field)"""
     general = rf"array_join(transform(array({', '.join(fields)}), {quote}), '\t', '')"
     # Few rows have a character to quote. The others are spared the search through every single field.
-    plain = (f"""if({field} = '', '""', nvl({field}, ''))""" if field in texts else f"nvl({field}, '')" for field in fields)
+    plain = (
+        f"""if({field} = '', '""', nvl({field}, ''))""" if field in texts else f"nvl({field}, '')" for field in fields
+    )
     all_text = f"concat_ws({', '.join([literal(''), *texts])})"
     return F.expr(rf"if({_needs_quotes(all_text)}, {general}, concat_ws('\t', {', '.join(plain)}))")
 
 
 def write_records(records: DataFrame, folder: str) -> None:
-    """Write one text column as the files of `folder`, in place of an earlier export."""
-    records.write.mode("overwrite").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+    """Write one text column as the files of a new folder."""
+    records.write.option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
 
 
 def write_tsv(rows: DataFrame, folder: str) -> None:
-    """Export all columns, in their order, in place of an earlier export."""
+    """Export all columns, in their order, to a new folder. `Change.export` replaces an earlier export."""
     write_records(rows.select(record_text(rows.schema)), folder)
 
 

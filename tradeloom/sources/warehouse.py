@@ -1,16 +1,18 @@
-"""The Parquet tables that jobs write, changed all at once or not at all.
+"""The Parquet tables and the exports that jobs write, changed all at once or not at all.
 
-Every write goes to a new folder under `tables/<name>/`. A small numbered JSON file under `_commits/` then says
-which folders make up each table. So a job can replace a table that it is reading, a stop at any point leaves the
-old tables or the new ones, and a job's progress is recorded in the same step as its rows.
+Every write goes to a new folder under `tables/<name>/` or `exports/<name>/`. A small numbered JSON file under
+`_commits/` then says which folders are current. So a job can replace a table that it is reading, a stop at any point
+leaves the old state or the new one, and a job's progress is recorded in the same step as its rows.
+Nothing is overwritten or removed; `Warehouse.obsolete_folders` lists what may be.
 """
 
-import copy
+import dataclasses
 import json
 import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import datetime, timezone
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,94 +21,125 @@ from pyspark.sql.types import StringType, StructType
 from tradeloom.sources.book import TABLES, Book
 from tradeloom.sources.folders import Folder
 from tradeloom.sources.scratch import scratch_folder
+from tradeloom.sources.tsv import record_text, write_records
 
 log = logging.getLogger(__name__)
 
+_EMPTY = json.dumps({"tables": {}, "exports": {}, "notes": {}})
+
+
+@dataclasses.dataclass
+class Table:
+    """The `schema` of a table's files (as JSON), those `columns` that are its own, and the folders that hold it."""
+
+    schema: dict
+    columns: list[str]
+    partition_by: str | None
+    parts: list[str]
+
+    def layout(self) -> tuple:
+        types = {field["name"]: field["type"] for field in self.schema["fields"]}
+        return [(column, types[column]) for column in self.columns], self.partition_by
+
 
 class Snapshot:
-    """A warehouse's tables at one moment, and the `notes` that jobs stored with them."""
+    """A warehouse at one moment: its `tables`, the folders of its `exports`, and the `notes` that jobs stored."""
 
-    def __init__(self, spark: SparkSession, folder: str, tables: dict[str, dict], notes: dict[str, Any]) -> None:
+    def __init__(self, spark: SparkSession, folder: str, state: str) -> None:
+        stored = json.loads(state)
         self.spark = spark
         self.folder = folder
-        self.tables = tables
-        self.notes = notes
+        self.tables = {name: Table(**table) for name, table in stored["tables"].items()}
+        self.exports: dict[str, str] = stored["exports"]
+        self.notes: dict[str, Any] = stored["notes"]
+
+    def state(self) -> str:
+        """The content of a commit file."""
+        state = {"tables": self.tables, "exports": self.exports, "notes": self.notes}
+        return json.dumps(state, default=dataclasses.asdict)
 
     def read(self, name: str, audit: bool = False) -> DataFrame:
         """The table's rows; with `audit`, also the columns in which the job that wrote them recorded what it did."""
         if name not in self.tables:
             raise KeyError(f"{self.folder} has no table {name}; it has {sorted(self.tables)}")
         table = self.tables[name]
-        rows = self._scan(name, table["parts"])
-        return rows if audit or rows.columns == table["columns"] else rows.select(table["columns"])
+        rows = self._scan(name, table)
+        return rows if audit or rows.columns == table.columns else rows.select(table.columns)
 
     def parts(self, name: str) -> list[str]:
         """The folders that hold the table's files; none if there is no such table."""
-        return self.tables[name]["parts"] if name in self.tables else []
+        return self.tables[name].parts if name in self.tables else []
 
-    def export_folder(self, name: str) -> str:
-        return f"{self.folder}/exports/{name}"
-
-    def _scan(self, name: str, parts: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self.tables[name]["schema"])
+    def _scan(self, name: str, table: Table) -> DataFrame:
+        schema = StructType.fromJson(table.schema)
         reader = self.spark.read.schema(schema)
-        if not self.tables[name]["partition_by"]:
-            return reader.parquet(*parts)
-        return reader.option("basePath", f"{self.folder}/tables/{name}").parquet(*parts).select(schema.names)
+        if not table.partition_by:
+            return reader.parquet(*table.parts)
+        return reader.option("basePath", f"{self.folder}/tables/{name}").parquet(*table.parts).select(schema.names)
 
 
 class Change(Snapshot):
-    """Writes that become visible together. The change itself reads them at once, so it can check them first."""
+    """Writes that become visible together. The change itself reads them at once, so it can check them first.
+
+    Several threads may write through one change, also to the same table.
+    """
 
     def replace(self, name: str, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as stored.
 
         If `columns` are given, only they belong to the table; the others stay in its files as an audit trail.
         """
-        return self._write(name, rows, columns, None, [])
+        self.tables[name] = self._write(name, rows, columns, None)
+        return self._scan(name, self.tables[name])
 
     def append(
         self, name: str, rows: DataFrame, columns: Sequence[str] | None = None, partition_by: str | None = None
     ) -> DataFrame:
         """Add `rows` to the table, which need not exist yet, and return the added rows as stored."""
-        return self._write(name, rows, columns, partition_by, self.parts(name))
+        added = self._write(name, rows, columns, partition_by)
+        table = self.tables.setdefault(name, dataclasses.replace(added, parts=[]))
+        if table.layout() != added.layout():
+            raise ValueError(f"the rows do not have the columns or the partitioning of table {name}")
+        table.parts.extend(added.parts)
+        return self._scan(name, added)
+
+    def export(self, name: str, rows: DataFrame) -> str:
+        """Make `rows` the whole tab-separated export, in place of the earlier one, and return its folder."""
+        return self.export_records(name, rows.select(record_text(rows.schema)))
+
+    def export_records(self, name: str, records: DataFrame) -> str:
+        """Like `export`, for one column of finished records."""
+        folder = f"{self.folder}/exports/{name}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        write_records(records, folder)
+        self.exports[name] = folder
+        log.info("exported %s to %s", name, folder)
+        return folder
+
+    def drop(self, name: str) -> None:
+        """Forget the table, if there is one, so that appends start it anew."""
+        self.tables.pop(name, None)
 
     def adopt(self, book: Book, name: str) -> None:
         """Start a table as a copy of the book's. Stored files are never altered, so the two can share them."""
-        self._describe(name, TABLES[name], TABLES[name].names, None, [Folder(self.spark, book.path(name)).uri])
+        files = Folder(self.spark, book.path(name)).uri
+        self.tables[name] = Table(TABLES[name].jsonValue(), TABLES[name].names, None, [files])
 
     def compact(self, name: str) -> None:
         """Rewrite a table that many appends have scattered as one part with files of a good size."""
-        partition_by = self.tables[name]["partition_by"]
+        partition_by = self.tables[name].partition_by
         rows = self.read(name) if partition_by else self.read(name).hint("rebalance")
-        self._write(name, rows, None, partition_by, [])
+        self.tables[name] = self._write(name, rows, None, partition_by)
 
     def report(self, **counts: int) -> None:
         """Log a job's counts, and keep them in the note `counts`."""
         log.info("%s", ", ".join(f"{name}={count}" for name, count in counts.items()))
         self.notes.setdefault("counts", {}).update(counts)
 
-    def _write(
-        self, name: str, rows: DataFrame, columns: Sequence[str] | None, partition_by: str | None, kept: list[str]
-    ) -> DataFrame:
-        columns = list(columns or rows.columns)
-        if kept:
-            self._check_appendable(name, rows.schema, columns, partition_by)
+    def _write(self, name: str, rows: DataFrame, columns: Sequence[str] | None, partition_by: str | None) -> Table:
         part = f"{self.folder}/tables/{name}/part=p{uuid.uuid4().hex}"
         writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
         writer.options(**_dictionary_options(rows.schema)).parquet(part)
-        self._describe(name, rows.schema, columns, partition_by, [*kept, part])
-        return self._scan(name, [part])
-
-    def _describe(self, name: str, schema: StructType, columns: list[str], partition_by: str | None, parts: list[str]):
-        self.tables[name] = {"schema": schema.jsonValue(), "columns": columns, "partition_by": partition_by, "parts": parts}
-
-    def _check_appendable(self, name: str, schema: StructType, columns: list[str], partition_by: str | None) -> None:
-        table = self.tables[name]
-        stored = StructType.fromJson(table["schema"])
-        same_layout = (columns, partition_by) == (table["columns"], table["partition_by"])
-        if not same_layout or any(schema[column].dataType != stored[column].dataType for column in columns):
-            raise ValueError(f"the rows do not have the columns or the partitioning of table {name}")
+        return Table(rows.schema.jsonValue(), list(columns or rows.columns), partition_by, [part])
 
 
 class Warehouse:
@@ -123,7 +156,7 @@ class Warehouse:
 
     def snapshot(self) -> Snapshot:
         """The tables as last committed."""
-        return Snapshot(self.spark, self.folder, **self._latest()[1])
+        return Snapshot(self.spark, self.folder, self._latest()[1])
 
     def read(self, name: str) -> DataFrame:
         return self.snapshot().read(name)
@@ -139,24 +172,30 @@ class Warehouse:
                 change.adopt(book, name)
         return self
 
+    def obsolete_folders(self) -> list[str]:
+        """What replaced tables and exports and stopped jobs left behind.
+
+        These folders may be removed while no job runs, once the current exports are the published ones.
+        """
+        snapshot = self.snapshot()
+        current = {part for table in snapshot.tables.values() for part in table.parts} | set(snapshot.exports.values())
+        return sorted(set(Folder(self.spark, self.folder).find("{tables,exports}/*/*")) - current)
+
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Collect writes, and commit them if the block ends without an error."""
         version, state = self._latest()
-        change = Change(self.spark, self.folder, **copy.deepcopy(state))
+        change = Change(self.spark, self.folder, state)
         yield change
-        changed = {"tables": change.tables, "notes": change.notes}
-        if changed != state:
-            self._commits.add_text(_commit_name(version + 1), json.dumps(changed))
+        if change.state() != state:
+            self._commits.add_text(_commit_name(version + 1), change.state())
 
-    def _latest(self) -> tuple[int, dict]:
+    def _latest(self) -> tuple[int, str]:
         version = self._version
         while self._commits.has(_commit_name(version + 1)):
             version += 1
         self._version = version
-        if not version:
-            return 0, {"tables": {}, "notes": {}}
-        return version, json.loads(self._commits.read_text(_commit_name(version)))
+        return version, self._commits.read_text(_commit_name(version)) if version else _EMPTY
 
 
 def _dictionary_options(schema: StructType) -> dict[str, bool]:

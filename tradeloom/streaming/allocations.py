@@ -19,7 +19,7 @@ from tradeloom.trades.links import enrich_with_master
 
 
 def ingest(raw_feed: DataFrame, master: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append valid rows, typed and linked to the master, to `accepted_allocations`; the rest go to `refused_allocations`."""
+    """Append valid rows, typed and linked, to `accepted_allocations`; the rest go to `refused_allocations`."""
 
     def apply(change: Change, raw: DataFrame) -> None:
         accepted = enrich_with_master(conform_allocations(raw), master, "allocation_lei")
@@ -50,7 +50,9 @@ def drop_redeliveries(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter
 
 def count_daily_defects(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep `daily_quality` current. The state is one row per day and depository, so late rows always find theirs."""
-    counters = feed.groupBy(F.to_date("allocation_tradedatetime").alias("allocation_date"), "settlement_depository").agg(
+    counters = feed.groupBy(
+        F.to_date("allocation_tradedatetime").alias("allocation_date"), "settlement_depository"
+    ).agg(
         F.expr("count(*) AS n_rows"),
         F.expr("count_if(allocation_lei IS NULL OR allocation_lei = '') AS n_missing_lei"),
         F.expr("count_if(gmei_entered IS NULL) AS n_unknown"),

@@ -18,7 +18,9 @@ MONTH = "month_no"
 _NO_MONTH = 0
 
 
-def exactly_once(feed: DataFrame, warehouse: Warehouse, job: str, apply: Callable[[Change, DataFrame], None]) -> DataStreamWriter:
+def exactly_once(
+    feed: DataFrame, warehouse: Warehouse, job: str, apply: Callable[[Change, DataFrame], None]
+) -> DataStreamWriter:
     """A writer that commits each batch's changes together with the batch's number, and so ignores a replay.
 
     Give it to `catch_up`, or set a trigger and start it to keep it running.

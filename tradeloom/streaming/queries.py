@@ -21,7 +21,9 @@ def stream_ingest_allocations(spark: SparkSession, data_dir: str, output: str |
     catch_up(allocations.ingest(book.feed("raw_allocations"), book.master, warehouse))
     accepted = warehouse.read("accepted_allocations").withColumn("status", F.lit("accepted"))
     refused = warehouse.read("refused_allocations").drop("amount", "price").withColumn("status", F.lit("quarantined"))
-    return accepted.unionByName(refused, allowMissingColumns=True).select("status", *RAW_ALLOCATIONS.names, "gmei_entered")
+    return accepted.unionByName(refused, allowMissingColumns=True).select(
+        "status", *RAW_ALLOCATIONS.names, "gmei_entered"
+    )
 
 
 def stream_dedupe_allocations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -38,7 +40,9 @@ def stream_daily_quality(spark: SparkSession, data_dir: str, output: str | None
     return warehouse.read("daily_quality")
 
 
-def stream_risk_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None) -> DataFrame:
+def stream_risk_scores(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """Score allocations as they arrive and keep the book's statistics current, so the 0-20 score is always at hand."""
     book, warehouse = Book(spark, data_dir), Warehouse(spark, output)
     catch_up(allocations.score_arrivals(book.feed("trade_allocations"), book.blocks, settings.today, warehouse))

@@ -2,7 +2,7 @@
 
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.arrays import long_array
@@ -11,11 +11,11 @@ from tradeloom.functions.draws import ROW_KEY, Draws
 from tradeloom.functions.identifiers import compact_uuid
 from tradeloom.functions.text import is_filled
 from tradeloom.operators.joins import skew_join
-from tradeloom.operators.ordering import NUMBER, Numbered, number_by_key, running_totals
+from tradeloom.operators.ordering import NUMBER, Numbered, number_by_key
 from tradeloom.operators.sampling import pick, pick_in_group, sample_each_day
 from tradeloom.schemas import BLOCKS, FUTURE_ALLOCATIONS, SYNTHETIC_LOCATION
 from tradeloom.session import together
-from tradeloom.settings import Settings
+from tradeloom.settings import DaySpan, Settings
 from tradeloom.sources.scratch import materialize
 from tradeloom.sources.serials import serial_numbers
 from tradeloom.synthetic.defects import mask_counterparties
@@ -37,12 +37,15 @@ def _day_and_number(day: str, number: str) -> Column:
 def daily_pools(master: DataFrame, settings: Settings) -> DataFrame:
     """For each `pool_date` of the horizon, the entities among which that day's generated blocks find a manager."""
     candidates = master.where("lei IS NOT NULL").select("uid", "lei", "legalname", "bank_entered_datetime")
-    return sample_each_day(candidates, "uid", settings.horizon, "pool_date", POOL_PROBABILITY, POOL_LIMIT, settings.seed)
+    return sample_each_day(
+        candidates, "uid", settings.horizon, "pool_date", POOL_PROBABILITY, POOL_LIMIT, settings.seed
+    )
 
 
-def numbered_funds(master: DataFrame, *columns: str) -> Numbered:
-    """The master rows that can receive an allocation, with `uid` and the given columns (SQL expressions)."""
-    return number_by_key(master.where(is_filled("lei")).selectExpr("uid", *columns), ["uid"])
+def candidate_funds(master: DataFrame) -> Numbered:
+    """The master rows that can receive an allocation: their `uid`, `lei` and `bank_entered_datetime`."""
+    funds, count = number_by_key(master.where(is_filled("lei")).select("uid", "lei", "bank_entered_datetime"), ["uid"])
+    return Numbered(materialize(funds, "funds"), count)
 
 
 def synthetic_blocks(blocks: DataFrame, master: DataFrame, settings: Settings) -> DataFrame:
@@ -51,7 +54,12 @@ def synthetic_blocks(blocks: DataFrame, master: DataFrame, settings: Settings) -
         blocks.sparkSession, lambda: Domains(blocks), lambda: materialize(daily_pools(master, settings), "pools")
     )
     managers = pools.drop("uid").withColumnsRenamed(
-        {"pool_date": "trade_date", "lei": "block_lei", "legalname": "legal_name", "bank_entered_datetime": "gmei_entered"}
+        {
+            "pool_date": "trade_date",
+            "lei": "block_lei",
+            "legalname": "legal_name",
+            "bank_entered_datetime": "gmei_entered",
+        }
     )
     slots = (
         domains.numbered("desk_product")
@@ -80,47 +88,47 @@ def synthetic_blocks(blocks: DataFrame, master: DataFrame, settings: Settings) -
     return priced.withColumn("value", F.expr("amount * price")).select("trade_date", *BLOCKS.names)
 
 
-def synthetic_allocations(new_blocks: DataFrame, master: DataFrame, settings: Settings) -> DataFrame:
-    """For each `run_date` of the horizon and `draw_no`: an allocation of a uniform block traded by then.
-
-    Blocks stay eligible on later days, so early blocks get far more allocations than late ones. The fund is a
-    uniform master row with a LEI. A day without a block, or a master without a LEI, gives no rows.
-    `new_blocks` is read more than once: pass a stored table.
-    """
-    spark, horizon, per_day = new_blocks.sparkSession, settings.horizon, settings.allocations_per_day
-
-    def blocks_by_age() -> DataFrame:
-        terms = new_blocks.selectExpr(
-            "tradedatetime AS block_time", "block_trade_id", "trade_type", "settlement_depository", "block_lei"
-        )
-        return materialize(running_totals(terms, ["block_time", "block_trade_id"], **{NUMBER: F.lit(1)})[0], "blocks")
+def _in_order_of_day(blocks: DataFrame, span: DaySpan) -> tuple[DataFrame, list[int]]:
+    """Number the span's blocks day after day, and count those traded by the end of each day."""
+    day = F.datediff(F.to_date("block_time"), F.lit(span.first))
+    dated = blocks.withColumn("_day", day).where(day.between(0, len(span) - 1))
+    per_day = dict(dated.groupBy("_day").count().collect())
+    so_far = list(accumulate(per_day.get(offset, 0) for offset in range(len(span))))
+    # A day's window holds one block per desk and product, however large the book is.
+    within_day = F.row_number().over(Window.partitionBy("_day").orderBy("block_trade_id"))
+    return dated.withColumn(NUMBER, F.get(long_array([0, *so_far]), "_day") + within_day).drop("_day"), so_far
 
-    def blocks_so_far() -> list[int]:
-        day = F.greatest(F.datediff(F.to_date("tradedatetime"), F.lit(horizon.first)), F.lit(0))
-        traded = dict(new_blocks.where(day < len(horizon)).groupBy(day).count().collect())
-        return list(accumulate(traded.get(offset, 0) for offset in range(len(horizon))))
 
-    def stored_funds() -> Numbered:
-        funds, count = numbered_funds(master, "lei AS allocation_lei", "bank_entered_datetime AS gmei_entered")
-        return Numbered(materialize(funds.drop("uid"), "funds"), count)
+def synthetic_allocations(new_blocks: DataFrame, funds: Numbered, settings: Settings) -> DataFrame:
+    """For each `run_date` of the horizon and `draw_no`: one of `candidate_funds` and a generated block traded by then.
 
-    blocks, eligible, funds = together(spark, blocks_by_age, blocks_so_far, stored_funds)
-    draws = Draws(settings.seed, "synthetic allocation")
+    Blocks stay eligible on later days, so early blocks get far more allocations than late ones. A day without a
+    block, or a master without a LEI, gives no rows. `new_blocks` is read twice: pass a stored table.
+    """
+    horizon, per_day = settings.horizon, settings.allocations_per_day
+    terms = ["tradedatetime AS block_time", "block_trade_id", "trade_type", "settlement_depository", "block_lei"]
+    blocks, traded_so_far = _in_order_of_day(new_blocks.selectExpr(*terms), horizon)
     slots = (
-        serial_numbers(spark, len(horizon) * per_day if funds.size else 0)
+        serial_numbers(new_blocks.sparkSession, len(horizon) * per_day if funds.size else 0)
         .selectExpr(f"int(id div {per_day}) AS day", f"int(id % {per_day} + 1) AS draw_no")
-        .withColumns({"run_date": F.date_add(F.lit(horizon.first), "day"), "eligible": F.get(long_array(eligible), "day")})
+        .withColumn("eligible", F.get(long_array(traded_so_far), "day"))
         .where("eligible > 0")
+        .withColumn("run_date", F.date_add(F.lit(horizon.first), "day"))
         .withColumn(ROW_KEY, _day_and_number("run_date", "draw_no"))
     )
-    with_block = skew_join(slots.withColumn(NUMBER, draws.below("block", F.col("eligible")) + 1), blocks, NUMBER, "left")
-    allocated = pick(with_block, funds, draws.bits("fund")).withColumns(
+
+    draws = Draws(settings.seed, "synthetic allocation")
+    drawn = slots.withColumn(NUMBER, draws.below("block", F.col("eligible")) + 1)
+    allocated = pick(skew_join(drawn, blocks, NUMBER, "left"), funds, draws.bits("fund")).withColumns(
         {
             "allocation_id": compact_uuid(draws, "id"),
+            "allocation_lei": F.col("lei"),
+            "gmei_entered": F.col("bank_entered_datetime"),
             "amount": draws.decimal("amount", 1000, places=2),
             "price": draws.decimal("price", 100_000, places=4),
             "settlement_confirm_number": confirm_number(draws),
             **lifecycle_times(draws, allocation_days=(1, 1)),
         }
     )
-    return mask_counterparties(allocated, settings.seed).select("run_date", "draw_no", "block_time", *FUTURE_ALLOCATIONS.names)
+    masked = mask_counterparties(allocated, settings.seed)
+    return masked.select("run_date", "draw_no", "block_time", *FUTURE_ALLOCATIONS.names)

@@ -9,7 +9,7 @@ from tradeloom.settings import DEFAULTS, Settings
 from tradeloom.sources.book import Book
 from tradeloom.synthetic.defects import mask_counterparties
 from tradeloom.synthetic.domains import Domains, domain_values, redraw_categories
-from tradeloom.synthetic.generation import daily_pools, numbered_funds
+from tradeloom.synthetic.generation import candidate_funds, daily_pools
 from tradeloom.trades.links import attach_block_time
 
 
@@ -50,7 +50,7 @@ def sample_pairs_with_replacement(spark: SparkSession, data_dir: str, settings:
     """A day's worth of random pairs of a block and an entity, drawn with replacement."""
     book = Book(spark, data_dir)
     blocks = book.blocks.select("block_trade_id", "tradedatetime", "block_lei")
-    tables = together(spark, lambda: number_rows(blocks), lambda: numbered_funds(book.master, "lei"))
+    tables = together(spark, lambda: number_rows(blocks), lambda: candidate_funds(book.master))
     pairs = sampling.sample_with_replacement(settings.allocations_per_day, settings.seed, *tables)
     return pairs.selectExpr("int(draw_no) AS draw_no", *blocks.columns, "uid", "lei")
 

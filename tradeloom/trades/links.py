@@ -1,4 +1,4 @@
-"""How trades refer to the entity master, and allocations to their blocks. Keys compare exactly; null matches nothing."""
+"""How trades refer to the master, and allocations to their blocks. Keys compare exactly; null matches nothing."""
 
 from collections.abc import Sequence
 
@@ -26,7 +26,9 @@ def enrich_with_master(trades: DataFrame, master: DataFrame, lei: str, made_from
     return salted_join(trades.drop("gmei_entered"), times, lei, "left", keys_from=made_from)
 
 
-def refresh_entry_times(trades: DataFrame, master: DataFrame, lei: str, made_from: DataFrame | None = None) -> DataFrame:
+def refresh_entry_times(
+    trades: DataFrame, master: DataFrame, lei: str, made_from: DataFrame | None = None
+) -> DataFrame:
     """Like `enrich_with_master`, but a trade whose LEI is not in the master keeps the time it has.
 
     `matched` and `old_entered` record what was done to each row.
@@ -55,7 +57,9 @@ def attach_block_time(allocations: DataFrame, blocks: DataFrame) -> DataFrame:
     """Pair allocations with their blocks' `block_time`, and give every pair a `ROW_KEY` of its own to draw with."""
     times = blocks.selectExpr("block_trade_id", "tradedatetime AS block_time").where("block_trade_id IS NOT NULL")
     keyed, keyed_times = together(blocks.sparkSession, lambda: with_row_key(allocations), lambda: with_row_key(times))
-    pairs = salted_join(keyed, keyed_times.withColumnRenamed(ROW_KEY, "_block_key"), "block_trade_id", keys_from=allocations)
+    pairs = salted_join(
+        keyed, keyed_times.withColumnRenamed(ROW_KEY, "_block_key"), "block_trade_id", keys_from=allocations
+    )
     return pairs.withColumn(ROW_KEY, F.xxhash64(ROW_KEY, "_block_key")).drop("_block_key")
 
 

@@ -35,7 +35,9 @@ def shift_allocations(allocations: DataFrame, blocks: DataFrame, seed: int, mont
     times = lifecycle_times(Draws(seed, "shifted allocation"), SHIFTED_ALLOCATION_DAYS)
     undated = fix_negative_prices(allocations.select(FUTURE_ALLOCATIONS.names).drop(*times))
     pairs = materialize(attach_block_time(undated, shift_blocks(blocks, months)), "pairs")
-    return withdraw_confirmations(pairs.withColumns(times), seed).select(*FUTURE_ALLOCATIONS.names, "block_time", "sampled")
+    return withdraw_confirmations(pairs.withColumns(times), seed).select(
+        *FUTURE_ALLOCATIONS.names, "block_time", "sampled"
+    )
 
 
 def spread_over_coming_months(rows: DataFrame, settings: Settings, months: int = 12) -> DataFrame:

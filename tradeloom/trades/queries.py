@@ -13,7 +13,9 @@ def impute_missing_lei(spark: SparkSession, data_dir: str, settings: Settings =
     """Allocations with their blank LEIs filled at random from the master, more often late in the month."""
     book = Book(spark, data_dir)
     described = ["allocation_id", "allocation_tradedatetime", "block_lei"]
-    filled = fill_blank_leis(book.allocations.select(*described, "allocation_lei", "manual_lei"), book.master, settings.seed)
+    filled = fill_blank_leis(
+        book.allocations.select(*described, "allocation_lei", "manual_lei"), book.master, settings.seed
+    )
     return filled.select(*described, "old_lei", "allocation_lei", "manual_lei", "imputed")
 
 
