@@ -22,7 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
             # Thousands of tiny jobs never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

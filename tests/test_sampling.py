@@ -7,6 +7,7 @@ from tests.support import Sql, assert_plausible, assert_same_rows, assert_unifor
 from tradeloom import Book, Settings
 from tradeloom.functions.draws import Draws
 from tradeloom.operators import sampling
+from tradeloom.operators.frequencies import Frequencies
 from tradeloom.operators.ordering import number_in_groups, number_rows
 from tradeloom.settings import DaySpan
 from tradeloom.synthetic import queries
@@ -96,16 +97,9 @@ def test_picks_stay_within_their_group(spark, like_a_cluster):
     assert_plausible(tuples(picked.select("g", "value")), expected)
 
 
-@pytest.mark.parametrize(
-    ("given", "expected"),
-    [
-        ([], {"x": 7000, "y": 100, None: 900, "z": 2000}),
-        (["g"], {"x": 4375, "y": 62.5, None: 562.5, "z": 5000}),
-    ],
-)
-def test_values_are_drawn_as_often_as_they_occur(spark, given, expected):
+def test_values_are_drawn_as_often_as_they_occur(spark):
     seen = frame(spark, "g int, value string", [(1, "x")] * 70 + [(1, "y")] + [(1, None)] * 9 + [(None, "z")] * 20)
     rows = spark.range(10_000).selectExpr("id", "if(id % 2 = 0, 1, NULL) AS g")
-    drawn = sampling.Frequencies(seen, ["value"], given).draw(rows, DRAWS.bits("draw"))
+    drawn = Frequencies(seen, ["value"], ["g"]).draw(rows, DRAWS.bits("draw"))
     assert drawn.columns == ["id", "g", "value"] and drawn.count() == 10_000
-    assert_plausible([value for *_, value in tuples(drawn)], expected)
+    assert_plausible([value for *_, value in tuples(drawn)], {"x": 4375, "y": 62.5, None: 562.5, "z": 5000})

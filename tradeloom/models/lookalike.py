@@ -15,8 +15,8 @@ from tradeloom.functions.dates import random_business_day, random_working_time,
 from tradeloom.functions.draws import ROW_KEY, Draws
 from tradeloom.functions.identifiers import compact_uuid
 from tradeloom.operators.copies import repeat_rows
+from tradeloom.operators.frequencies import Frequencies
 from tradeloom.operators.ordering import last_per_key
-from tradeloom.operators.sampling import Frequencies
 from tradeloom.schemas import ALLOCATIONS, BLOCKS, SYNTHETIC_LOCATION
 from tradeloom.session import together
 from tradeloom.settings import Settings
@@ -70,9 +70,8 @@ class LookalikeModel:
         distinct = last_per_key(blocks.where("block_trade_id IS NOT NULL"), ["block_trade_id"], BLOCKS.names)
         sizes = allocations.groupBy("block_trade_id").agg(F.count("*").alias("n_allocations"))
         described = distinct.join(sizes, "block_trade_id", "left").fillna({"n_allocations": 0})
-        real = materialize(
-            described.withColumns({"amount_step": _step("amount"), "price_step": _step("price")}), "real"
-        )
+        steps = {"amount_step": _step("amount"), "price_step": _step("price")}
+        real = materialize(described.withColumns(steps), "real")
         real_allocations = attach_block(
             allocations.drop("block_lei", "settlement_depository"),
             real,

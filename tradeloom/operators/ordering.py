@@ -59,14 +59,11 @@ def running_totals(rows: DataFrame, order: Order, **amounts: Column) -> tuple[Da
     return sliced.withColumns(so_far).drop(SLICE), {name: sum(sums[name].values()) for name in amounts}
 
 
-def number_by_key(rows: DataFrame, key: Sequence[str], weight: str = "1") -> Numbered:
-    """Number rows that have a unique `key`, in an order that looks random but depends only on the keys.
-
-    With a `weight` column, a row takes up that many numbers and `NUMBER` is the last of them.
-    """
+def number_by_key(rows: DataFrame, key: Sequence[str]) -> Numbered:
+    """Number rows that have a unique `key`, in an order that looks random but depends only on the keys."""
     sliced = with_hash_slice(rows, key)
-    sizes = dict(sliced.groupBy(SLICE).agg(F.sum(F.expr(weight))).collect())
-    number = _slice_start(sizes) + _sum_so_far(F.expr(weight), [FINGERPRINT, *key])
+    sizes = dict(sliced.groupBy(SLICE).count().collect())
+    number = _slice_start(sizes) + _sum_so_far(F.lit(1), [FINGERPRINT, *key])
     return Numbered(sliced.withColumn(NUMBER, number).drop(FINGERPRINT, SLICE), sum(sizes.values()))
 
 
@@ -83,10 +80,10 @@ def number_rows(rows: DataFrame) -> Numbered:
 
 
 def number_in_groups(rows: DataFrame, group: Sequence[str], key: Sequence[str], weight: str = "1") -> DataFrame:
-    """Like `number_by_key` within each group: adds `NUMBER`, from 1 in every group, and `GROUP_SIZE`."""
-    if not group:
-        numbered, size = number_by_key(rows, key, weight)
-        return numbered.withColumn(GROUP_SIZE, F.lit(size).cast("long"))
+    """Like `number_by_key` within each group: adds `NUMBER`, from 1 in every group, and `GROUP_SIZE`.
+
+    With a `weight` column, a row takes up that many numbers and `NUMBER` is the last of them.
+    """
     amount = F.expr(weight)
     sliced = with_hash_slice(rows, key).withColumn("_group", F.struct(*group))
     slices = Window.partitionBy("_group").orderBy(SLICE)

@@ -22,8 +22,8 @@ from tradeloom.operators.copies import (
     repeat_rows,
     with_row_key,
 )
-from tradeloom.operators.joins import attach_summary, salted_join, skew_join
-from tradeloom.operators.ordering import GROUP_SIZE, NUMBER, Numbered, number_in_groups, top_per_group
+from tradeloom.operators.joins import salted_join, skew_join
+from tradeloom.operators.ordering import GROUP_SIZE, NUMBER, Numbered, top_per_group
 from tradeloom.settings import DaySpan
 from tradeloom.sources.scratch import materialize
 
@@ -32,9 +32,6 @@ from tradeloom.sources.scratch import materialize
 _BITS_PER_PASS = 10
 _SORTABLE_TICKETS = 100_000
 
-# Weighted candidates are found through cells of this many consecutive numbers.
-_CELL_WIDTH = 32
-
 
 def share_of(count: int, fraction: float) -> int:
     """`fraction` of `count` in decimal arithmetic, with halves going up."""
@@ -136,34 +133,3 @@ def sample_with_replacement(count: int, seed: int, *tables: Numbered) -> DataFra
     for position, table in enumerate(tables):
         sample = pick(sample, table, draws.bits(f"table {position}"))
     return sample
-
-
-class Frequencies:
-    """How often each combination of `columns` occurs in a table, given the values of some other columns."""
-
-    def __init__(self, rows: DataFrame, columns: Sequence[str], given: Sequence[str]) -> None:
-        self.columns = list(columns)
-        self.given = list(given)
-        counts = rows.groupBy(*given, *columns).agg(F.count("*").alias("_weight"))
-        # A combination owns the numbers in [_first, NUMBER), and is listed in every cell that they touch.
-        ranges = (
-            number_in_groups(counts, given, columns, "_weight")
-            .selectExpr("*", f"{NUMBER} - _weight AS _first")
-            .selectExpr("*", f"({NUMBER} - 1) div {_CELL_WIDTH} - _first div {_CELL_WIDTH} + 1 AS _cells")
-        )
-        cell = F.expr(f"_first div {_CELL_WIDTH} + _cell - 1")
-        cells = repeat_rows(ranges, "_cells", "_cell").withColumn("_cell", cell).drop("_cells", "_weight")
-        self._cells = materialize(cells, "frequencies")
-
-    def draw(self, rows: DataFrame, bits: Column) -> DataFrame:
-        """Add `columns`, drawn as often as they occur with the row's given values; null if those never occur."""
-        sizes = self._cells.where("_first = 0 AND _cell = 0").select(*self.given, GROUP_SIZE)
-        if self.given:
-            sized = skew_join(rows, sizes, self.given, "left", nulls_match=True)
-        else:
-            sized = attach_summary(rows, sizes)
-        cell = F.expr(f"_drawn div {_CELL_WIDTH}")
-        drawn = sized.withColumn("_drawn", F.pmod(bits, GROUP_SIZE)).withColumn("_cell", cell)
-        owns = F.expr(f"_first <= _drawn AND _drawn < {NUMBER}")
-        found = skew_join(drawn, self._cells.drop(GROUP_SIZE), [*self.given, "_cell"], "left", owns, nulls_match=True)
-        return found.drop("_drawn", "_cell", "_first", NUMBER, GROUP_SIZE)

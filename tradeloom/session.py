@@ -16,6 +16,8 @@ RECOMMENDED_CONFIG = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Published tables list their folder on every query, so they notice files replaced from outside.
     "spark.sql.filesourceTableRelationCacheSize": "0",
+    # A job has more than the default 100 generated classes, and would compile the same ones again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -34,7 +34,7 @@ def publish_export(
         layout = f"({text_columns(schema)}) USING csv OPTIONS ({options}, multiLine true)"
         fields = files
     else:
-        layout = "(line STRING) USING text"
+        layout = r"(line STRING) USING text OPTIONS (lineSep '\n')"
         fields = f"(SELECT {line_fields(schema)} FROM {files})"
     spark.sql(f"CREATE TABLE {files} {layout} LOCATION {location}")
     spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT {', '.join(typed_columns(schema))} FROM {fields}")

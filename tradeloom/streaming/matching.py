@@ -4,6 +4,8 @@ A stream-to-stream outer join would need a watermark, and would then drop late r
 unmatched whose block is merely slow. Here each batch is joined with the stored months within its reach.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -39,20 +41,21 @@ def _apply(change: Change, batch: DataFrame) -> None:
     )
 
     blocks_in_reach = near_months_of(change.read("seen_blocks"), allocations, before=_MATCH_MONTHS)
-    matched = _join(allocations, blocks_in_reach, "inner")
-    waiting = _join(allocations, blocks_in_reach, "left_anti")
+    additions = {
+        "matched_on_arrival": _join(allocations, blocks_in_reach, "inner"),
+        "unmatched_on_arrival": _join(allocations, blocks_in_reach, "left_anti"),
+    }
     if earlier is not None:
-        matched = matched.union(_join(near_months_of(earlier, blocks, after=_MATCH_MONTHS), blocks, "inner"))
-        waiting = waiting.union(_join(change.read("unmatched_allocations"), blocks, "left_anti"))
-    together(
-        change.spark,
-        lambda: change.append("matched_allocations", matched),
-        lambda: change.replace("unmatched_allocations", waiting),
-    )
+        additions["matched_later"] = _join(near_months_of(earlier, blocks, after=_MATCH_MONTHS), blocks, "inner")
+    together(change.spark, *(partial(change.append, table, rows) for table, rows in additions.items()))
 
 
 def match_feeds(allocation_feed: DataFrame, block_feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append pairs to `matched_allocations`. An allocation is in `unmatched_allocations` until a block of it comes."""
+    """Keep the tables behind `current_matches` up to date. They are only ever appended to.
+
+    An allocation goes to `matched_on_arrival` or `unmatched_on_arrival`, and a block that comes after it adds
+    their pair to `matched_later`.
+    """
     allocations = allocation_feed.select(*_ALLOCATION).withColumns(
         {"is_block": F.lit(False), MONTH: month_number("allocation_tradedatetime")}
     )
@@ -64,6 +67,10 @@ def match_feeds(allocation_feed: DataFrame, block_feed: DataFrame, warehouse: Wa
 
 def current_matches(snapshot: Snapshot) -> DataFrame:
     """The pairs so far and the allocations still without a block; `matched` says which."""
-    matched = snapshot.read("matched_allocations").withColumn("matched", F.lit(True))
-    unmatched = snapshot.read("unmatched_allocations").withColumn("matched", F.lit(False))
-    return matched.unionByName(unmatched, allowMissingColumns=True).select(*_ALLOCATION, "matched", *_BLOCK)
+    matched, unmatched = snapshot.read("matched_on_arrival"), snapshot.read("unmatched_on_arrival")
+    if "matched_later" in snapshot.tables:
+        later = snapshot.read("matched_later")
+        found = later.select("block_trade_id", "allocation_tradedatetime").distinct()
+        matched, unmatched = matched.union(later), salted_join(unmatched, found, found.columns, "left_anti")
+    both = matched.unionByName(unmatched, allowMissingColumns=True)
+    return both.select(*_ALLOCATION, F.isnotnull("tradedatetime").alias("matched"), *_BLOCK)
