@@ -1,5 +1,7 @@
 import json
 
+import pytest
+
 from tests.support import Sql
 from tradeloom import Book
 from tradeloom.cli import main, named_queries
@@ -19,6 +21,13 @@ def test_a_query_follows_the_given_time(spark, sample_book, tmp_path):
     Sql(sample_book).assert_returns(spark.read.parquet(f"{tmp_path}/out"), expected)
 
 
+def test_running_the_jobs_out_of_order_says_what_is_missing(spark, tmp_path):
+    with pytest.raises(SystemExit, match="has no table block_trades"):
+        main(["future", "--output", str(tmp_path)], spark)
+    with pytest.raises(SystemExit, match="has no export"):
+        main(["publish", "--warehouse", str(tmp_path)], spark)
+
+
 def test_from_csv_files_to_risk_views_command_by_command(spark, data_root, tmp_path, capsys):
     files = unpack_delivery(Book(spark, data_root / "sf0.001").read("extract_records"), f"{tmp_path}/csv")
     output = f"{tmp_path}/warehouse"

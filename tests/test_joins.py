@@ -64,3 +64,8 @@ def test_salting_spreads_hot_keys_and_changes_no_result(spark, like_a_cluster, h
     assert digest(salted) == digest(facts.join(lookup, "key", how))
     tasks = salted.select("key", F.spark_partition_id()).distinct().groupBy("key").count().where("nvl(key, 0) = 0")
     assert min(count for _, count in tasks.collect()) >= 4
+
+
+def test_keys_of_different_types_still_find_their_partners(spark, like_a_cluster):
+    facts = spark.range(0, 50_000, numPartitions=8).selectExpr("int(id % 2) AS key")
+    assert salted_join(facts, spark.range(2).toDF("key"), "key").count() == 50_000

@@ -14,11 +14,12 @@ from tradeloom.plans.base_tables import run_base_tables
 from tradeloom.plans.end_to_end import run_end_to_end
 from tradeloom.plans.future_tables import run_future_tables
 from tradeloom.plans.loading import LoadedExtracts, run_loading
-from tradeloom.plans.publishing import run_publishing
+from tradeloom.plans.publishing import exported_folders, run_publishing
+from tradeloom.quality.constraints import ConstraintError
 from tradeloom.session import build_session
 from tradeloom.settings import DEFAULTS, Settings
 from tradeloom.sources.book import Book
-from tradeloom.sources.warehouse import Warehouse
+from tradeloom.sources.warehouse import NotStoredError, Warehouse
 
 QUERY_PACKAGES = ("plans", "entities", "trades", "synthetic", "quality", "risk", "models", "streaming")
 EXTRACTS = ("entities", "blocks", "allocations")
@@ -59,8 +60,7 @@ def _future(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish exported future tables and the risk views in the catalog."""
-    exports = Warehouse(spark, args.warehouse).snapshot().exports if args.warehouse else {}
-    folders = args.folders or (exports["future_allocations"], exports["future_blocks"])
+    folders = args.folders or exported_folders(Warehouse(spark, args.warehouse).snapshot())
     return spark.table(run_publishing(spark, *folders, args.scoring_date, args.database).statistics)
 
 
@@ -159,7 +159,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tradeloom").setLevel(logging.INFO)
-    result = args.run(spark or build_session(), args)
+    try:
+        result = args.run(spark or build_session(), args)
+    except (ConstraintError, NotStoredError) as error:
+        raise SystemExit(f"tradeloom: {error}") from error
     if result is None:
         return
     if args.save:

@@ -14,7 +14,7 @@ from tradeloom.functions.dates import (
 )
 from tradeloom.functions.draws import Draws
 from tradeloom.operators.joins import salted_join, skew_join
-from tradeloom.operators.validation import invalid_rows, set_aside, valid_rows
+from tradeloom.operators.validation import Refusal, rows_to_quarantine, valid_rows
 from tradeloom.schemas import ENTITY_CELLS, MASTER, REGISTRY_FIELDS
 from tradeloom.settings import Settings
 from tradeloom.sources.scratch import materialize
@@ -44,12 +44,15 @@ def build_master(raw: DataFrame, settings: Settings) -> DataFrame:
 
 def records_left_out(raw: DataFrame) -> DataFrame:
     """The records that `build_master` does not use: invalid ones, and those 'superseded' by a later line."""
-    valid = valid_rows(raw, ENTITY_CELLS)
-    last_lines = valid.groupBy("ns1_lei").agg(F.max("line_no").alias("_last"), F.count("*").alias("_records"))
-    repeats = last_lines.where("_records > 1").drop("_records")
-    superseded = salted_join(valid, repeats, "ns1_lei", where=F.expr("line_no < _last"), keys_from=raw)
-    detail = F.expr("'ns1_lei: repeated on line ' || string(_last)")
-    return invalid_rows(raw, ENTITY_CELLS).union(set_aside(superseded, "superseded", detail).drop("_last"))
+    repeats = (
+        valid_rows(raw, ENTITY_CELLS)
+        .groupBy("ns1_lei")
+        .agg(F.min("line_no").alias("_first"), F.max("line_no").alias("_last"))
+        .where("_first < _last")
+    )
+    superseded = Refusal("line_no < _last", "superseded", "'ns1_lei: repeated on line ' || string(_last)")
+    compared = salted_join(raw, repeats.drop("_first"), "ns1_lei", "left")
+    return rows_to_quarantine(compared, ENTITY_CELLS, superseded).drop("_last")
 
 
 def stubs_for_unknown_leis(blocks: DataFrame, master: DataFrame, settings: Settings) -> DataFrame:

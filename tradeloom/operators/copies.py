@@ -1,8 +1,8 @@
 """Telling identical rows apart without sending all copies of a row to one task.
 
 Rows are ordered by a hash of their values, and that order is cut into slices. A hash spreads different rows evenly,
-so a slice that is far fuller than the rest holds a heavily repeated row. Only such slices take the costlier way
-round: their copies are counted before the shuffle, and made anew, spread over the cluster, after it.
+so a slice that is far fuller than the rest holds a heavily repeated row. Only such slices take the costlier
+path: their copies are counted before the shuffle, and made anew, spread over the cluster, after it.
 """
 
 from collections.abc import Sequence

@@ -48,7 +48,7 @@ def _fits_broadcast(rows: DataFrame) -> bool:
 
 
 def _hot_keys(rows: DataFrame, key: Column, partitions: int) -> dict[int, float]:
-    """The keys that would fill more than a shuffle partition, with their share of the rows, judged by a sample."""
+    """The keys that would fill more than a shuffle partition, with their share of the rows, going by a sample."""
     sightings = rows.select(key.alias("key")).sample(SAMPLED_SHARE, seed=0).rollup("key").count()
     commonest = dict(sightings.orderBy(F.desc("count")).take(MOST_SALTED_KEYS + 1))
     total = commonest.pop(None, 0)
@@ -75,7 +75,10 @@ def salted_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     key, partitions = F.xxhash64(*keys), shuffle_partitions(rows.sparkSession)
-    hot = {} if _fits_broadcast(other) else _hot_keys(rows if keys_from is None else keys_from, key, partitions)
+    # Both sides recognise a hot key by its hash, which depends on its type.
+    same_types = all(rows.schema[name].dataType == other.schema[name].dataType for name in keys)
+    worth_sampling = same_types and not _fits_broadcast(other)
+    hot = _hot_keys(rows if keys_from is None else keys_from, key, partitions) if worth_sampling else {}
     if not hot:
         return skew_join(rows, other, keys, how, where)
     salts = F.when(key.isin(list(hot)), math.ceil(4 * partitions * max(hot.values()))).otherwise(1)
@@ -88,7 +91,7 @@ def salted_join(
 def flag_matches(rows: DataFrame, keys: DataFrame, on: str, flag: str) -> DataFrame:
     """Add the boolean `flag`: whether the row's key occurs in `keys`. Repeated keys add no rows."""
     marks = keys.select(on).distinct().withColumn(flag, F.lit(True))
-    return skew_join(rows, marks, on, "left").withColumn(flag, F.isnotnull(flag))
+    return salted_join(rows, marks, on, "left").withColumn(flag, F.isnotnull(flag))
 
 
 def null_where_key_in(

@@ -1,6 +1,7 @@
 """Checking the cells of an all-text extract, and turning them into typed values."""
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,21 +32,33 @@ def valid_rows(raw: DataFrame, cells: Sequence[Cell]) -> DataFrame:
     return raw.where(~_is_invalid(cells))
 
 
-def invalid_rows(raw: DataFrame, cells: Sequence[Cell]) -> DataFrame:
-    """The other rows, unchanged, with the `reason` 'invalid' and a `detail` such as 'price: malformed'."""
-    findings = (f"if({broken}, {literal(f'{column}: {rule}')}, NULL)" for column, rule, broken in _rules(cells))
-    return set_aside(raw.where(_is_invalid(cells)), "invalid", F.expr(f"concat_ws('; ', {', '.join(findings)})"))
+class Refusal(NamedTuple):
+    """Why a job cannot use a valid row: the SQL `condition` for such rows, a `reason`, and SQL for the `detail`."""
+
+    condition: str
+    reason: str
+    detail: str
+
 
+def missing_key(key: str) -> Refusal:
+    """A merge cannot use a row whose key is null or empty."""
+    return Refusal(f"nvl({quoted(key)}, '') = ''", "no_key", literal(f"{key}: missing"))
 
-def set_aside(raw: DataFrame, reason: str, detail: Column | str) -> DataFrame:
-    """Rows in the form that quarantine tables have."""
-    return raw.withColumns({"reason": F.lit(reason), "detail": F.lit(detail)})
 
+def rows_to_quarantine(raw: DataFrame, cells: Sequence[Cell], refusal: Refusal | None = None) -> DataFrame:
+    """The rows that are invalid or meet the `refusal`, unchanged, with a `reason` and a `detail`.
 
-def rows_without_key(raw: DataFrame, cells: Sequence[Cell], key: str) -> DataFrame:
-    """What a merge by `key` must quarantine: invalid rows, and valid rows whose key is null or empty."""
-    keyless = valid_rows(raw, cells).where(f"nvl({quoted(key)}, '') = ''")
-    return invalid_rows(raw, cells).union(set_aside(keyless, "no_key", f"{key}: missing"))
+    An invalid row has the reason 'invalid', and a detail such as 'amount: malformed; currency: too_long'.
+    """
+    findings = (f"if({broken}, {literal(f'{column}: {rule}')}, NULL)" for column, rule, broken in _rules(cells))
+    unusable = _is_invalid(cells) | F.expr(refusal.condition) if refusal else _is_invalid(cells)
+    described = raw.where(unusable).selectExpr(
+        "*", "'invalid' AS reason", f"concat_ws('; ', {', '.join(findings)}) AS detail"
+    )
+    if not refusal:
+        return described
+    refused = {"reason": literal(refusal.reason), "detail": refusal.detail}
+    return described.withColumns({name: F.expr(f"if(detail = '', {refused[name]}, {name})") for name in refused})
 
 
 def parse_cells(raw: DataFrame, cells: Sequence[Cell]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.entities.identity import ID_COLUMNS
 from tradeloom.entities.master import build_master, records_left_out, revise_master
-from tradeloom.operators.validation import invalid_rows, valid_rows
+from tradeloom.operators.validation import rows_to_quarantine, valid_rows
 from tradeloom.plans.stages import Stages, run_stages
 from tradeloom.quality.constraints import require_unique
 from tradeloom.quality.links import unknown_leis
@@ -69,7 +69,7 @@ def store_blocks(change: Change, raw: DataFrame, settings: Settings) -> DataFram
     revised, _ = together(
         change.spark,
         lambda: store_revision(change, raw, settings),
-        lambda: change.replace("quarantined_blocks", invalid_rows(raw, BLOCK_CELLS)),
+        lambda: change.replace("quarantined_blocks", rows_to_quarantine(raw, BLOCK_CELLS)),
     )
     blocks = change.replace("block_trades", build_blocks(raw, master, revised, settings.seed), BLOCKS.names)
     _export_and_report(change, "block_trades", "block_lei", "block")

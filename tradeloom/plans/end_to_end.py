@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tradeloom.operators.joins import skew_join
 from tradeloom.plans.base_tables import RAW_TABLES, base_stages
 from tradeloom.plans.future_tables import future_stages
-from tradeloom.plans.publishing import run_publishing
+from tradeloom.plans.publishing import exported_folders, run_publishing
 from tradeloom.plans.stages import run_stages
 from tradeloom.risk.model import DUE_SOON_RISK, NOT_DUE_RISK, OVERDUE_RISK, PRODUCT_WEIGHTS
 from tradeloom.risk.views import RiskViews
@@ -49,8 +49,7 @@ def run_end_to_end(source: Source, warehouse: Warehouse, settings: Settings, dat
     """Run the three jobs, or finish a stopped run from its last stored stage, and return the `risk_grid`."""
 
     def publish(change: Change) -> None:
-        allocations, blocks = change.exports["future_allocations"], change.exports["future_blocks"]
-        run_publishing(change.spark, allocations, blocks, settings.today, database)
+        run_publishing(change.spark, *exported_folders(change), settings.today, database)
 
     stages = {**base_stages(source, settings), **future_stages(warehouse, settings), "publish": publish}
     run_stages(warehouse, stages, settings, *map(source.signature, RAW_TABLES))

@@ -1,7 +1,7 @@
 """Jobs that change stored tables in place of rebuilding them.
 
-Each is one commit: a stop leaves the old tables, and running the job again completes it. Each returns the
-changed table with the columns that record what was done to its rows.
+Each is one commit: a stop leaves the old tables, and running the job again completes it. An `apply_` job returns
+the changed table with the columns that record what was done to its rows.
 """
 
 from functools import partial
@@ -9,12 +9,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tradeloom.entities.master import merge_registry
-from tradeloom.operators.validation import rows_without_key
+from tradeloom.operators.validation import missing_key, rows_to_quarantine
 from tradeloom.plans.base_tables import store_revision
+from tradeloom.quality.constraints import labelled
+from tradeloom.quality.exports import compare_copies
 from tradeloom.schemas import ALLOCATIONS, BLOCK_CELLS, BLOCKS, ENTITY_CELLS, MASTER
 from tradeloom.session import together
 from tradeloom.settings import Settings
 from tradeloom.sources.book import Source
+from tradeloom.sources.tsv import read_tsv
 from tradeloom.sources.warehouse import Change, Warehouse
 from tradeloom.synthetic.defects import drop_leis, withdraw_confirmations
 from tradeloom.trades.blocks import merge_amendments
@@ -36,25 +39,27 @@ def apply_revision(warehouse: Warehouse, source: Source, settings: Settings) ->
 
 def apply_registry(warehouse: Warehouse, raw: DataFrame, settings: Settings) -> DataFrame:
     """Upsert a registry extract into the master."""
+    unusable = rows_to_quarantine(raw, ENTITY_CELLS, missing_key("ns1_lei"))
     with warehouse.change() as change:
         master = change.read("entity_master")
         merged, _ = together(
             change.spark,
             lambda: change.replace("entity_master", merge_registry(master, raw, settings), MASTER.names),
-            lambda: change.replace("quarantined_entities", rows_without_key(raw, ENTITY_CELLS, "ns1_lei")),
+            lambda: change.replace("quarantined_entities", unusable),
         )
     return merged
 
 
 def apply_amendments(warehouse: Warehouse, raw: DataFrame, settings: Settings) -> DataFrame:
     """Upsert a block extract into the stored blocks, linking its rows to the master if the warehouse has one."""
+    unusable = rows_to_quarantine(raw, BLOCK_CELLS, missing_key("block_trade_id"))
     with warehouse.change() as change:
         master = change.read("entity_master") if "entity_master" in change.tables else None
         blocks = merge_amendments(change.read("block_trades"), raw, settings.seed, master)
         merged, _ = together(
             change.spark,
             lambda: change.replace("block_trades", blocks, BLOCKS.names),
-            lambda: change.replace("quarantined_blocks", rows_without_key(raw, BLOCK_CELLS, "block_trade_id")),
+            lambda: change.replace("quarantined_blocks", unusable),
         )
     return merged
 
@@ -86,3 +91,15 @@ def apply_confirmation_loss(warehouse: Warehouse, settings: Settings) -> DataFra
     with warehouse.change() as change:
         withdrawn = withdraw_confirmations(change.read("trade_allocations"), settings.seed)
         return change.replace("trade_allocations", withdrawn, ALLOCATIONS.names)
+
+
+def export_and_verify(warehouse: Warehouse, *tables: str) -> DataFrame:
+    """Export stored tables anew, as is due after changing them, and compare each with what its files read back as."""
+    with warehouse.change() as change:
+        stored = {table: change.read(table) for table in tables}
+        together(change.spark, *(partial(change.export, table, rows) for table, rows in stored.items()))
+    comparisons = {
+        table: compare_copies(rows, read_tsv(change.spark, change.exports[table], rows.schema))
+        for table, rows in stored.items()
+    }
+    return labelled("table_name", comparisons)

@@ -10,7 +10,7 @@ from tradeloom.risk.views import RiskViews, publish_views
 from tradeloom.session import together
 from tradeloom.sources.book import Source
 from tradeloom.sources.catalog import publish_export
-from tradeloom.sources.warehouse import Warehouse
+from tradeloom.sources.warehouse import NotStoredError, Snapshot, Warehouse
 
 DELIVERED_LINES = {"future_allocations": "future_allocation_lines", "future_blocks": "future_block_lines"}
 
@@ -22,6 +22,13 @@ def place_lines(warehouse: Warehouse, source: Source, *tables: str) -> list[str]
         return together(change.spark, *writes)
 
 
+def exported_folders(snapshot: Snapshot) -> tuple[str, str]:
+    """The folders of the current exports of the future allocations and blocks."""
+    if not FUTURE_TABLES.keys() <= snapshot.exports.keys():
+        raise NotStoredError(f"{snapshot.folder} has no export of the future tables")
+    return snapshot.exports["future_allocations"], snapshot.exports["future_blocks"]
+
+
 def publish_table(
     spark: SparkSession, table: str, folder: str, database: str = "default", multiline: bool = True
 ) -> str:

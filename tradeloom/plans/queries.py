@@ -73,6 +73,12 @@ def export_entity_master(spark: SparkSession, data_dir: str, output: str | None
     return records
 
 
+def export_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export the master, blocks and allocations, and count the rows that do not read back exactly."""
+    warehouse = Warehouse(spark, output).start_from(Book(spark, data_dir), *future_tables.BASE_TABLES)
+    return maintenance.export_and_verify(warehouse, *future_tables.BASE_TABLES)
+
+
 def project_future_blocks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Start the future block table by moving every stored block eleven months ahead."""
     with Warehouse(spark, output).change() as change:

@@ -1,4 +1,4 @@
-"""Checks on the generated part of the future tables."""
+"""Checks on exports: that they hold their tables, and what their generated part is like."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,20 @@ COMPARED_CATEGORIES = (
 _IS_SYNTHETIC = f"transaction_location <=> '{SYNTHETIC_LOCATION}'"
 
 
+def compare_copies(original: DataFrame, copy: DataFrame) -> DataFrame:
+    """One row: the original's `n_rows`, how many of them the copy lacks, and how many it has beyond them."""
+    signed = original.withColumn("_side", F.lit(1)).unionByName(copy.withColumn("_side", F.lit(-1)))
+    return (
+        signed.groupBy(original.columns)
+        .agg(F.expr("count_if(_side > 0) AS _rows"), F.sum("_side").alias("_surplus"))
+        .selectExpr(
+            "nvl(sum(_rows), 0) AS n_rows",
+            "nvl(sum(greatest(_surplus, 0)), 0) AS n_lost",
+            "nvl(sum(greatest(-_surplus, 0)), 0) AS n_added",
+        )
+    )
+
+
 def synthetic_counts(blocks: DataFrame, allocations: DataFrame) -> DataFrame:
     """Per trade date: the synthetic blocks, their allocations, and the blocks that have none."""
     synthetic = (

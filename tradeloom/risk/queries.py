@@ -75,7 +75,7 @@ def approx_distinct_counterparties(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate quantiles of allocation value per product, to judge whether the score's value bands fit."""
+    """Approximate quantiles of allocation value per product, to see whether the score's value bands fit."""
     book = Book(spark, data_dir)
     return concentration.value_quantiles(book.allocations, book.blocks)
 

@@ -28,6 +28,10 @@ log = logging.getLogger(__name__)
 _EMPTY = json.dumps({"tables": {}, "exports": {}, "notes": {}})
 
 
+class NotStoredError(LookupError):
+    """The job that writes a table or export has not run in this warehouse."""
+
+
 @dataclasses.dataclass
 class Table:
     """The `schema` of a table's files (as JSON), those `columns` that are its own, and the folders that hold it."""
@@ -61,7 +65,7 @@ class Snapshot:
     def read(self, name: str, audit: bool = False) -> DataFrame:
         """The table's rows; with `audit`, also the columns in which the job that wrote them recorded what it did."""
         if name not in self.tables:
-            raise KeyError(f"{self.folder} has no table {name}; it has {sorted(self.tables)}")
+            raise NotStoredError(f"{self.folder} has no table {name}; it has {sorted(self.tables)}")
         table = self.tables[name]
         rows = self._scan(name, table)
         return rows if audit or rows.columns == table.columns else rows.select(table.columns)
@@ -127,7 +131,7 @@ class Change(Snapshot):
     def compact(self, name: str) -> None:
         """Rewrite a table that many appends have scattered as one part with files of a good size."""
         partition_by = self.tables[name].partition_by
-        rows = self.read(name) if partition_by else self.read(name).hint("rebalance")
+        rows = self.read(name).hint("rebalance", *filter(None, [partition_by]))
         self.tables[name] = self._write(name, rows, None, partition_by)
 
     def report(self, **counts: int) -> None:
@@ -137,7 +141,7 @@ class Change(Snapshot):
 
     def _write(self, name: str, rows: DataFrame, columns: Sequence[str] | None, partition_by: str | None) -> Table:
         part = f"{self.folder}/tables/{name}/part=p{uuid.uuid4().hex}"
-        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
+        writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
         writer.options(**_dictionary_options(rows.schema)).parquet(part)
         return Table(rows.schema.jsonValue(), list(columns or rows.columns), partition_by, [part])
 

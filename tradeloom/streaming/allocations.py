@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tradeloom.operators.copies import count_copies
 from tradeloom.operators.joins import skew_join
-from tradeloom.operators.validation import invalid_rows
+from tradeloom.operators.validation import rows_to_quarantine
 from tradeloom.risk.scoring import SCORE_COLUMNS, Scoring, rescale, score_counts, score_statistics
 from tradeloom.schemas import ALLOCATION_CELLS
 from tradeloom.session import together
@@ -26,7 +26,7 @@ def ingest(raw_feed: DataFrame, master: DataFrame, warehouse: Warehouse) -> Data
         together(
             change.spark,
             lambda: change.append("accepted_allocations", accepted),
-            lambda: change.append("refused_allocations", invalid_rows(raw, ALLOCATION_CELLS)),
+            lambda: change.append("refused_allocations", rows_to_quarantine(raw, ALLOCATION_CELLS)),
         )
 
     return exactly_once(raw_feed, warehouse, "ingest", apply)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tradeloom.entities.registry import RECENCY, newest_records
 from tradeloom.operators.ordering import last_per_key
-from tradeloom.operators.validation import rows_without_key
+from tradeloom.operators.validation import missing_key, rows_to_quarantine
 from tradeloom.schemas import ENTITY_CELLS
 from tradeloom.session import together
 from tradeloom.sources.warehouse import Change, Snapshot, Warehouse
@@ -34,7 +34,7 @@ def upsert_registry(raw_feed: DataFrame, warehouse: Warehouse, fold_every: int =
         together(
             change.spark,
             lambda: change.append(TABLE, newest_records(raw)),
-            lambda: change.append("refused_entities", rows_without_key(raw, ENTITY_CELLS, "ns1_lei")),
+            lambda: change.append("refused_entities", rows_to_quarantine(raw, ENTITY_CELLS, missing_key("ns1_lei"))),
         )
         if len(change.parts(TABLE)) > fold_every:
             change.replace(TABLE, current_registry(change))

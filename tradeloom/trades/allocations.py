@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tradeloom.functions.dates import passes_monthly_ramp, random_time_after, settlement_time
 from tradeloom.functions.draws import Draws
 from tradeloom.operators.copies import with_row_key
-from tradeloom.operators.joins import salted_join, skew_join
+from tradeloom.operators.joins import flag_matches, salted_join, skew_join
 from tradeloom.operators.ordering import NUMBER, number_by_key
-from tradeloom.operators.validation import invalid_rows, parse_cells, set_aside, valid_rows
+from tradeloom.operators.validation import Refusal, parse_cells, rows_to_quarantine, valid_rows
 from tradeloom.schemas import ALLOCATION_CELLS, ALLOCATIONS
 from tradeloom.sources.scratch import materialize
 from tradeloom.trades.links import attach_block_time, enrich_with_master
@@ -91,6 +91,6 @@ def prepare_allocations(raw: DataFrame, blocks: DataFrame, master: DataFrame, se
 
 def allocations_left_out(raw: DataFrame, blocks: DataFrame) -> DataFrame:
     """The raw rows that `prepare_allocations` does not use: invalid ones, and every 'orphan' without a block."""
-    block_ids = blocks.select("block_trade_id").distinct()
-    orphans = salted_join(valid_rows(raw, ALLOCATION_CELLS), block_ids, "block_trade_id", "left_anti", keys_from=raw)
-    return invalid_rows(raw, ALLOCATION_CELLS).union(set_aside(orphans, "orphan", "block_trade_id: no such block"))
+    orphan = Refusal("NOT _has_block", "orphan", "'block_trade_id: no such block'")
+    compared = flag_matches(raw, blocks, "block_trade_id", "_has_block")
+    return rows_to_quarantine(compared, ALLOCATION_CELLS, orphan).drop("_has_block")
