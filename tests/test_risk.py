@@ -83,6 +83,7 @@ def test_a_book_without_spread_has_no_rescaled_score(spark):
     assert tuples(normalized_scores(single).select("stddev_risk", "min_max_dk_risk")) == [(None, None)]
     assert tuples(reports.weekly_bands(single)) == [(date(2024, 6, 17), None, 1, 1.0)]
     assert tuples(book_statistics(scoring(spark, []))) == [(0, None, None, None, None)]
+    assert tuples(reports.desk_and_product_totals(scoring(spark, [])).select("level", "n_rows")) == [("total", 0)]
 
 
 def test_a_score_exactly_on_the_outlier_threshold_is_no_outlier(spark):

@@ -55,7 +55,8 @@ def _base(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _future(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild and export the future tables."""
     warehouse = Warehouse(spark, args.output)
-    return run_future_tables(Book(spark, args.input) if args.input else warehouse, warehouse, _settings(args))
+    source = Book(spark, args.input) if args.input else warehouse
+    return run_future_tables(source, warehouse, _settings(args)).orderBy("trade_date")
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -68,7 +69,7 @@ def _all(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run base, future and publish in order."""
     warehouse = Warehouse(spark, args.output)
     source = Book(spark, args.input) if args.input else LoadedExtracts(warehouse)
-    return run_end_to_end(source, warehouse, _settings(args), args.database)
+    return run_end_to_end(source, warehouse, _settings(args), args.database).orderBy("product_risk", "due_date_risk")
 
 
 def _table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -74,4 +74,7 @@ def fit_additive_model(rows: DataFrame, features: Sequence[str], target: str, lo
     for feature in features:
         effects.append(materialize(cells.groupBy(feature).agg(F.expr(step).alias("effect")), "effects"))
         cells = _add_effect(cells, effects[-1])
+    if logistic:
+        # Effects that cancel out in log-odds do not in probabilities, so the mean needs a last correction.
+        intercept += cells.selectExpr(f"nvl({newton}, 0)").first()[0]
     return AdditiveModel(intercept, effects, logistic)

@@ -9,15 +9,15 @@ from tradeloom.models.additive import fit_additive_model
 from tradeloom.operators.joins import salted_join
 
 # Broad features come first, so that a fund's effect is only what they do not explain.
-FEATURES = ("settlement_depository", "execution_type", "base_product", "unknown_fund", "allocation_lei")
+FEATURES = ("settlement_depository", "execution_type", "base_product", "fund_status", "allocation_lei")
 
 
 def _with_features(allocations: DataFrame, blocks: DataFrame, how: str) -> DataFrame:
     """Describe each allocation by its fund and by the earliest block with its id."""
     first = F.min(F.struct("tradedatetime", "execution_type", "base_product")).alias("first")
     first_blocks = blocks.groupBy("block_trade_id").agg(first).select("block_trade_id", "first.*")
-    described = salted_join(allocations, first_blocks, "block_trade_id", how)
-    return described.withColumn("unknown_fund", F.isnull("gmei_entered"))
+    status = F.expr("if(gmei_entered IS NULL, 'unknown', 'known') || if(manual_lei, ', filled in', '')")
+    return salted_join(allocations, first_blocks, "block_trade_id", how).withColumn("fund_status", status)
 
 
 def missing_confirmation_odds(allocations: DataFrame, blocks: DataFrame, cutoff: date) -> DataFrame:

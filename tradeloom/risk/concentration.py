@@ -1,4 +1,4 @@
-"""How concentrated the book is, from mergeable sketches whose size does not grow with the data."""
+"""How concentrated the book is. Distinct counts and quantiles come from mergeable sketches of a bounded size."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.dates import month_of
 from tradeloom.functions.text import is_filled
+from tradeloom.operators.subtotals import with_subtotals
 from tradeloom.trades.links import attach_block, attach_counted_blocks
 
 # 2^15 registers give distinct counts a standard error of 0.6%.
@@ -27,15 +28,8 @@ def counterparties_per_desk(allocations: DataFrame, blocks: DataFrame) -> DataFr
     months = pairs.groupBy("trading_desk", "trade_month").agg(
         F.sum("n_pairs").alias("n_rows"), F.hll_sketch_agg("allocation_lei", DISTINCT_SKETCH_BITS).alias("funds")
     )
-    return (
-        months.rollup("trading_desk", "trade_month")
-        .agg(
-            F.expr("CASE grouping_id() WHEN 0 THEN 'month' WHEN 1 THEN 'desk' ELSE 'total' END AS level"),
-            F.sum("n_rows").alias("n_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("funds")).alias("n_counterparties"),
-        )
-        .selectExpr("level", "* EXCEPT (level)")
-    )
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("funds")).alias("n_counterparties")
+    return with_subtotals(months, {"trading_desk": "desk", "trade_month": "month"}, estimate)
 
 
 def value_quantiles(allocations: DataFrame, blocks: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:

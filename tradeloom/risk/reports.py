@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradeloom.functions.dates import every_day
 from tradeloom.operators.joins import attach_summary
 from tradeloom.operators.ordering import top_per_group
+from tradeloom.operators.subtotals import with_subtotals
 from tradeloom.risk.model import DUE_SOON_RISK, NOT_DUE_RISK, OVERDUE_RISK, SCALE
 from tradeloom.risk.scoring import Scoring, score_counts, score_statistics
 from tradeloom.settings import DaySpan
@@ -31,14 +32,15 @@ def desk_and_product_totals(scoring: Scoring) -> DataFrame:
             F.max("dk_risk").alias("max_dk_risk"),
         )
     )
-    totals = [
-        *(F.expr(f"nvl(sum({count}), 0) AS {count}") for count in ("n_rows", "n_unknown", "n_zero")),
+    return with_subtotals(
+        products,
+        {"trading_desk": "desk", "base_product": "product"},
+        F.expr("nvl(sum(n_unknown), 0) AS n_unknown"),
+        F.expr("nvl(sum(n_zero), 0) AS n_zero"),
         F.expr("sum(points) / 100D AS sum_dk_risk"),
         F.expr("sum(points) / sum(n_rows) / 100D AS avg_dk_risk"),
         F.expr("max(max_dk_risk) AS max_dk_risk"),
-    ]
-    level = F.expr("CASE grouping_id() WHEN 0 THEN 'product' WHEN 1 THEN 'desk' ELSE 'total' END AS level")
-    return products.rollup("trading_desk", "base_product").agg(level, *totals).selectExpr("level", "* EXCEPT (level)")
+    )
 
 
 def riskiest_unconfirmed(scoring: Scoring, per_desk: int = 100) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tradeloom.operators.copies import count_copies
+from tradeloom.operators.copies import FINGERPRINT, count_copies, fingerprint
 from tradeloom.operators.joins import skew_join
 from tradeloom.operators.validation import rows_to_quarantine
 from tradeloom.risk.scoring import SCORE_COLUMNS, Scoring, rescale, score_counts, score_statistics
@@ -32,6 +32,13 @@ def ingest(raw_feed: DataFrame, master: DataFrame, warehouse: Warehouse) -> Data
     return exactly_once(raw_feed, warehouse, "ingest", apply)
 
 
+def _sharing_a_hash(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The few stored rows that may be in the batch. A small batch's hashes are broadcast, so the rest stay put."""
+    hashes = batch.select(fingerprint(batch).alias(FINGERPRINT)).distinct()
+    hashed = stored.withColumn(FINGERPRINT, fingerprint(stored))
+    return hashed.join(hashes, FINGERPRINT, "left_semi").drop(FINGERPRINT)
+
+
 def drop_redeliveries(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each row to `distinct_allocations` the first time it comes. Rows are the same only if all columns are.
 
@@ -41,8 +48,8 @@ def drop_redeliveries(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter
     def apply(change: Change, batch: DataFrame) -> None:
         new = count_copies(batch).select(batch.columns)
         if "distinct_allocations" in change.tables:
-            seen = near_months_of(change.read("distinct_allocations"), batch)
-            new = skew_join(new, seen, batch.columns, "left_anti", nulls_match=True)
+            stored = near_months_of(change.read("distinct_allocations"), batch)
+            new = skew_join(new, _sharing_a_hash(stored, batch), batch.columns, "left_anti", nulls_match=True)
         change.append("distinct_allocations", new, partition_by=MONTH)
 
     return exactly_once(feed.withColumn(MONTH, month_number("allocation_tradedatetime")), warehouse, "dedupe", apply)

@@ -41,20 +41,17 @@ def _apply(change: Change, batch: DataFrame) -> None:
     )
 
     blocks_in_reach = near_months_of(change.read("seen_blocks"), allocations, before=_MATCH_MONTHS)
-    additions = {
-        "matched_on_arrival": _join(allocations, blocks_in_reach, "inner"),
-        "unmatched_on_arrival": _join(allocations, blocks_in_reach, "left_anti"),
-    }
+    additions = {"matches_on_arrival": _join(allocations, blocks_in_reach, "left")}
     if earlier is not None:
-        additions["matched_later"] = _join(near_months_of(earlier, blocks, after=_MATCH_MONTHS), blocks, "inner")
+        additions["later_matches"] = _join(near_months_of(earlier, blocks, after=_MATCH_MONTHS), blocks, "inner")
     together(change.spark, *(partial(change.append, table, rows) for table, rows in additions.items()))
 
 
 def match_feeds(allocation_feed: DataFrame, block_feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the tables behind `current_matches` up to date. They are only ever appended to.
 
-    An allocation goes to `matched_on_arrival` or `unmatched_on_arrival`, and a block that comes after it adds
-    their pair to `matched_later`.
+    An allocation goes to `matches_on_arrival` with its blocks so far, or with nulls. A block that comes after it adds
+    their pair to `later_matches`.
     """
     allocations = allocation_feed.select(*_ALLOCATION).withColumns(
         {"is_block": F.lit(False), MONTH: month_number("allocation_tradedatetime")}
@@ -67,10 +64,10 @@ def match_feeds(allocation_feed: DataFrame, block_feed: DataFrame, warehouse: Wa
 
 def current_matches(snapshot: Snapshot) -> DataFrame:
     """The pairs so far and the allocations still without a block; `matched` says which."""
-    matched, unmatched = snapshot.read("matched_on_arrival"), snapshot.read("unmatched_on_arrival")
-    if "matched_later" in snapshot.tables:
-        later = snapshot.read("matched_later")
+    rows, matched = snapshot.read("matches_on_arrival"), F.isnotnull("tradedatetime")
+    if "later_matches" in snapshot.tables:
+        later = snapshot.read("later_matches")
         found = later.select("block_trade_id", "allocation_tradedatetime").distinct()
-        matched, unmatched = matched.union(later), salted_join(unmatched, found, found.columns, "left_anti")
-    both = matched.unionByName(unmatched, allowMissingColumns=True)
-    return both.select(*_ALLOCATION, F.isnotnull("tradedatetime").alias("matched"), *_BLOCK)
+        still_unmatched = salted_join(rows.where(~matched), found, found.columns, "left_anti")
+        rows = rows.where(matched).union(later).union(still_unmatched)
+    return rows.select(*_ALLOCATION, matched.alias("matched"), *_BLOCK)
