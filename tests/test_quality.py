@@ -1,6 +1,8 @@
 """Reports on a few rows whose results are worked out by hand."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
+
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame
 from tradeloom import schemas
@@ -77,11 +79,12 @@ def test_rules_at_their_limits(spark):
 
 def test_two_ids_with_very_many_rows_are_one_suspect_pair(spark):
     terms = {"block_lei": "L", "base_product": "Spot", "buy_or_sell": "B", "currency": "EUR", "amount": 1, "price": 1.0}
-    rows = [
-        {**terms, "block_trade_id": "AB"[number % 2], "tradedatetime": TRADED + timedelta(milliseconds=number)}
-        for number in range(100_000)
-    ]
-    assert_same_rows(rules.suspected_duplicates(frame(spark, schemas.BLOCKS, rows)), [("A", "B", 0.001)])
+    blocks = spark.range(100_000).select(
+        F.expr("if(id % 2 = 0, 'A', 'B') AS block_trade_id"),
+        F.expr("TIMESTAMP_NTZ '2024-03-08 10:00:00' + INTERVAL '0.001' SECOND * id AS tradedatetime"),
+        *(F.lit(value).alias(name) for name, value in terms.items()),
+    )
+    assert_same_rows(rules.suspected_duplicates(blocks), [("A", "B", 0.001)])
 
 
 def test_the_backlog_day_by_day(spark):

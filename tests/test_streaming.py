@@ -12,7 +12,7 @@ from tradeloom import Book, Warehouse
 from tradeloom.sources.book import TABLES
 from tradeloom.sources.folders import Folder
 from tradeloom.statements import statement
-from tradeloom.streaming import queries, registry
+from tradeloom.streaming import allocations, queries, registry
 from tradeloom.streaming.batches import catch_up
 
 PIECES = 3
@@ -67,3 +67,11 @@ def test_registry_batches_are_folded_into_one_row_per_lei(spark, odd_book, tmp_p
     file_by_file = Book(spark, str(tmp_path)).feed("raw_entities", batch_bytes=1)
     catch_up(registry.upsert_registry(file_by_file, warehouse, fold_every=PIECES - 1))
     Sql(odd_book).assert_returns(warehouse.read(registry.TABLE), statement("streaming/stream_registry_upsert"))
+
+
+def test_a_new_checkpoint_is_refused_rather_than_mistaken_for_a_replay(spark, sample_book, tmp_path):
+    book, warehouse = Book(spark, sample_book), Warehouse(spark)
+    writer = allocations.ingest(book.feed("raw_allocations"), book.master, warehouse)
+    catch_up(writer)
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        catch_up(writer.option("checkpointLocation", str(tmp_path)))

@@ -4,7 +4,7 @@ from itertools import groupby
 import pytest
 
 from tests.support import assert_same_rows, frame
-from tradeloom.operators import timelines
+from tradeloom.operators import joins, timelines
 
 RNG = random.Random(3)
 RECORDS = [
@@ -14,12 +14,14 @@ RECORDS = [
 ]
 
 
-@pytest.fixture
-def records(spark, like_a_cluster):
+@pytest.fixture(params=["no hot key", "a hot key"])
+def records(spark, like_a_cluster, request, monkeypatch):
+    if request.param == "a hot key":
+        monkeypatch.setattr(joins, "SAMPLED_SHARE", 1.0)
     return frame(spark, "key string, since int, value string", RNG.sample(RECORDS, len(RECORDS)))
 
 
-def test_versions_of_a_key_that_spans_many_slices(records):
+def test_versions_start_where_a_value_changes(records):
     expected = []
     for _, history in groupby(RECORDS, lambda record: record[0]):
         starts = [next(run) for _, run in groupby(history, lambda record: record[2])]

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,10 @@ from tradeloom.functions.text import quoted
 from tradeloom.session import shuffle_partitions
 
 # Hot keys are looked for in this share of the rows. A key seen less often than this is too small to matter,
-# and any hot key beyond the most that get a salt is left to adaptive execution.
+# and so is any after the thousand commonest, as it holds under 0.1% of the rows. No result depends on these values.
 SAMPLED_SHARE = 0.002
 FEWEST_SIGHTINGS = 20
-MOST_SALTED_KEYS = 200
+MOST_HOT_KEYS = 1000
 
 
 def skew_join(
@@ -47,14 +48,21 @@ def _fits_broadcast(rows: DataFrame) -> bool:
     return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _hot_keys(rows: DataFrame, key: Column, partitions: int) -> dict[int, float]:
-    """The keys that would fill more than a shuffle partition, with their share of the rows, going by a sample."""
+class HotKeys(NamedTuple):
+    """A `condition` for the rows that have a hot key, and how many shuffle `partitions` the hottest would fill."""
+
+    condition: Column
+    partitions: int
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The keys that, going by a sample, would each fill more than a shuffle partition; None if there are none."""
+    key = F.xxhash64(*keys)
     sightings = rows.select(key.alias("key")).sample(SAMPLED_SHARE, seed=0).rollup("key").count()
-    commonest = dict(sightings.orderBy(F.desc("count")).take(MOST_SALTED_KEYS + 1))
-    total = commonest.pop(None, 0)
-    return {
-        value: count / total for value, count in commonest.items() if count > max(FEWEST_SIGHTINGS, total / partitions)
-    }
+    commonest = dict(sightings.orderBy(F.desc("count")).take(MOST_HOT_KEYS + 1))
+    per_partition = commonest.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    hot = {value: count for value, count in commonest.items() if count > max(FEWEST_SIGHTINGS, per_partition)}
+    return HotKeys(key.isin(list(hot)), math.ceil(max(hot.values()) / per_partition)) if hot else None
 
 
 def salted_join(
@@ -67,21 +75,20 @@ def salted_join(
 ) -> DataFrame:
     """A `skew_join` for the large tables, which spreads the hot keys of `rows` over many tasks from the start.
 
-    Adaptive execution judges skew by compressed bytes, and the rows of one key compress so well that it can miss
+    Adaptive execution measures skew by compressed bytes, and the rows of one key compress so well that it can miss
     them. So unless `other` is small enough to be broadcast, a sample of the keys finds the hot ones. Their rows get
     a salt, and their partners in `other` are repeated for each of its values.
 
     If `rows` is costly to compute, `keys_from` names a table with much the same keys to sample in its place.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key, partitions = F.xxhash64(*keys), shuffle_partitions(rows.sparkSession)
     # Both sides recognise a hot key by its hash, which depends on its type.
     same_types = all(rows.schema[name].dataType == other.schema[name].dataType for name in keys)
     worth_sampling = same_types and not _fits_broadcast(other)
-    hot = _hot_keys(rows if keys_from is None else keys_from, key, partitions) if worth_sampling else {}
-    if not hot:
+    hot = find_hot_keys(rows if keys_from is None else keys_from, keys) if worth_sampling else None
+    if hot is None:
         return skew_join(rows, other, keys, how, where)
-    salts = F.when(key.isin(list(hot)), math.ceil(4 * partitions * max(hot.values()))).otherwise(1)
+    salts = F.when(hot.condition, 4 * hot.partitions).otherwise(1)
     # The salt is the number of the task that reads the row, which is the same again when a lost task is redone.
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

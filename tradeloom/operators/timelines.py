@@ -1,6 +1,6 @@
 """Each key's records in time order: what changed, how long it held, and what was in force at a given time.
 
-One key may hold most of the records. Windows therefore cover only a key's records within one slice of the
+One key may hold most of the records. The windows over such a key cover only its records within one slice of the
 (key, time) order, and what they need from other slices is handed over at the borders.
 Every function expects at most one record per key and time, and no nulls in either.
 """
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeloom.operators.joins import salted_join
+from tradeloom.operators.joins import find_hot_keys, salted_join
 from tradeloom.operators.ordering import SLICE, cut_into_slices
 from tradeloom.sources.scratch import materialize
 
@@ -18,7 +18,9 @@ from tradeloom.sources.scratch import materialize
 PAGE_SIZE = 64
 
 
-def _with_borders(rows: DataFrame, source: DataFrame, key: str, summary: Sequence[Column], **carried: Column):
+def _with_borders(
+    rows: DataFrame, source: DataFrame, key: str, summary: Sequence[Column], **carried: Column
+) -> DataFrame:
     """Add the `carried` columns, computed from a `summary` of each key and slice; null for keys within one slice."""
     borders = (
         source.groupBy(key, SLICE)
@@ -40,11 +42,7 @@ def _drop_repeats(sliced: DataFrame, key: str, time: str, columns: Sequence[str]
     return linked.where(~values.eqNullSafe(F.coalesce("_before", "_carried"))).drop("_before", "_carried")
 
 
-def versions(records: DataFrame, key: str, time: str, tracked: Sequence[str] = ()) -> DataFrame:
-    """Add `version_no`, from 1 in time order, and `valid_to`, the time of the key's next version or null.
-
-    With `tracked` columns, only the records that change one of them are kept as versions.
-    """
+def _versions_of_hot_keys(records: DataFrame, key: str, time: str, tracked: Sequence[str]) -> DataFrame:
     sliced = cut_into_slices(records, [key, time])
     if tracked:
         sliced = materialize(_drop_repeats(sliced, key, time, tracked), "changes")
@@ -62,6 +60,29 @@ def versions(records: DataFrame, key: str, time: str, tracked: Sequence[str] = (
     return linked.withColumns(whole).drop(SLICE, "_earlier", "_next_start")
 
 
+def _versions_of_ordinary_keys(records: DataFrame, key: str, time: str, tracked: Sequence[str]) -> DataFrame:
+    history = Window.partitionBy(key).orderBy(time)
+    if tracked:
+        values = F.struct(*tracked)
+        repeats = values.eqNullSafe(F.lag(values).over(history))
+        records = records.withColumn("_repeats", repeats).where("NOT _repeats").drop("_repeats")
+    numbered = records.withColumn("version_no", F.row_number().over(history).cast("long"))
+    return numbered.withColumn("valid_to", F.lead(time).over(history))
+
+
+def versions(records: DataFrame, key: str, time: str, tracked: Sequence[str] = ()) -> DataFrame:
+    """Add `version_no`, from 1 in time order, and `valid_to`, the time of the key's next version or null.
+
+    With `tracked` columns, only the records that change one of them are kept as versions.
+    """
+    records = materialize(records, "records")
+    hot = find_hot_keys(records, [key])
+    if hot is None:
+        return _versions_of_ordinary_keys(records, key, time, tracked)
+    ordinary = _versions_of_ordinary_keys(records.where(~hot.condition), key, time, tracked)
+    return ordinary.unionByName(_versions_of_hot_keys(records.where(hot.condition), key, time, tracked))
+
+
 def as_of_join(rows: DataFrame, records: DataFrame, key: str, time: str, since: str) -> DataFrame:
     """Add to each row the columns of its key's latest record with `since` <= `time`; null if there is none.
 

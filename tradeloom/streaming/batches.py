@@ -25,13 +25,17 @@ def exactly_once(
 
     Give it to `catch_up`, or set a trigger and start it to keep it running.
     """
-    last_batch = f"last batch of {job}"
+    note = f"stream {job}"
 
     def commit(batch: DataFrame, number: int) -> None:
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with warehouse.change() as change:
-            if number > change.notes.get(last_batch, -1):
+            last = change.notes.get(note, {"id": stream, "batch": -1})
+            if last["id"] != stream:
+                raise RuntimeError(f"the tables of {note} were written with another checkpoint; use a new warehouse")
+            if number > last["batch"]:
                 apply(change, batch)
-                change.notes[last_batch] = number
+                change.notes[note] = {"id": stream, "batch": number}
             else:
                 # A replayed batch must still be computed, or a stateful feed would not save its state.
                 batch.write.format("noop").mode("append").save()
