@@ -65,7 +65,7 @@ def test_a_delivery_loads_as_a_csv_parser_reads_it(spark, sample_book, tmp_path,
     monkeypatch.setattr(extracts, "RECORDS_PER_FILE", 100)
     records = Sql(sample_book).rows("SELECT file_name, extract_name, record_no, record_text FROM extract_records")
     # Made-up records that a careless reader would trim, unescape, split or skip.
-    awkward = ["a,b", ' x ,"1,\r\n""2"""', '\\,"\\"', ",", '"",#', "#,\\N", "lonely", " ", "1,2,3", "1,2,"]
+    awkward = ["Amt. (net),b", ' x ,"1,\r\n""2"""', '\\,"\\"', ",", '"",#', "#,\\N", "lonely", " ", "1,2,3", "1,2,"]
     records += [("odd 1/2.csv", "odd", number, text) for number, text in enumerate(awkward)]
     records += [("empty.csv", "empty", 0, "only,header")]
     book = write_book(tmp_path / "book", extract_records=records)

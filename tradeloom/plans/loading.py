@@ -27,7 +27,7 @@ def _store_extract(change: Change, name: str, path: str) -> DataFrame:
         lambda: change.replace(f"raw_{name}", extract.rows, columns),
         lambda: change.replace(f"rejected_{name}", extract.rejected),
     )
-    return attach_summary(text_profile(rows.select(columns)), rejected.selectExpr("count(*) AS n_rejected"))
+    return attach_summary(text_profile(rows.drop(*PROVENANCE)), rejected.selectExpr("count(*) AS n_rejected"))
 
 
 def run_loading(paths: Mapping[str, str], warehouse: Warehouse) -> DataFrame:

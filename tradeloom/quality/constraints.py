@@ -67,7 +67,8 @@ def column_fit(rows: DataFrame, limits: Mapping[str, int], required: Sequence[st
 
 def text_profile(rows: DataFrame) -> DataFrame:
     """Per column of an all-text table: its rows, empty cells, distinct values, and total and greatest length."""
-    values = rows.unpivot([], rows.columns, "column_name", "cell").groupBy("column_name", "cell").count()
+    cells = rows.unpivot([], list(map(quoted, rows.columns)), "column_name", "cell")
+    values = cells.groupBy("column_name", "cell").count()
     # A weightless entry per column keeps it in the report when the table is empty.
     names = F.explode(F.lit(rows.columns))
     placeholders = serial_numbers(rows.sparkSession, 1).select(names, F.lit(""), F.lit(0))

@@ -26,18 +26,26 @@ def _needs_quotes(text: str) -> str:
     return " OR ".join(f"contains({text}, '{character}')" for character in (r"\t", '"', r"\r", r"\n"))
 
 
+def _record_with_quoting(schema: StructType) -> str:
+    fields = ", ".join(f"string({quoted(name)})" for name in schema.names)
+    in_quotes = """concat('"', replace(field, '"', '""'), '"')"""
+    quote = f"field -> if(field = '' OR {_needs_quotes('field')}, {in_quotes}, field)"
+    return rf"array_join(transform(array({fields}), {quote}), '\t', '')"
+
+
+def _plain_field(field: StructField) -> str:
+    value = quoted(field.name)
+    written = f"nvl(string({value}), '')"
+    return f"""if({value} = '', '""', {written})""" if field.dataType == TEXT else written
+
+
 def record_text(schema: StructType) -> Column:
     """A row's record, without the closing line break."""
-    fields = [f"string({quoted(name)})" for name in schema.names]
-    texts = [field for field, column in zip(fields, schema) if column.dataType == TEXT]
-    quote = f"""field -> if(field = '' OR {_needs_quotes("field")}, '"' || replace(field, '"', '""') || '"', field)"""
-    general = rf"array_join(transform(array({', '.join(fields)}), {quote}), '\t', '')"
+    texts = "".join(f", {quoted(field.name)}" for field in schema if field.dataType == TEXT)
     # Few rows have a character to quote. The others are spared the search through every single field.
-    plain = (
-        f"""if({field} = '', '""', nvl({field}, ''))""" if field in texts else f"nvl({field}, '')" for field in fields
-    )
-    all_text = f"concat_ws({', '.join([literal(''), *texts])})"
-    return F.expr(rf"if({_needs_quotes(all_text)}, {general}, concat_ws('\t', {', '.join(plain)}))")
+    awkward = F.expr(_needs_quotes(f"concat_ws(''{texts})"))
+    plain = F.expr(rf"concat_ws('\t', {', '.join(map(_plain_field, schema))})")
+    return F.when(awkward, F.expr(_record_with_quoting(schema))).otherwise(plain)
 
 
 def write_records(records: DataFrame, folder: str) -> None:

@@ -18,6 +18,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
+from tradeloom.functions.text import quoted
 from tradeloom.sources.book import TABLES, Book
 from tradeloom.sources.folders import Folder
 from tradeloom.sources.scratch import scratch_folder
@@ -68,7 +69,7 @@ class Snapshot:
             raise NotStoredError(f"{self.folder} has no table {name}; it has {sorted(self.tables)}")
         table = self.tables[name]
         rows = self._scan(name, table)
-        return rows if audit or rows.columns == table.columns else rows.select(table.columns)
+        return rows if audit or rows.columns == table.columns else rows.selectExpr(*map(quoted, table.columns))
 
     def parts(self, name: str) -> list[str]:
         """The folders that hold the table's files; none if there is no such table."""
