@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 
 def _constant_array(values: Iterable[object], element_type: str) -> Column:
-    return F.split(F.lit(" ".join(map(str, values))), " ").cast(f"array<{element_type}>")
+    return F.array_remove(F.split(F.lit(" ".join(map(str, values))), " "), "").cast(f"array<{element_type}>")
 
 
 def long_array(values: Iterable[int]) -> Column:

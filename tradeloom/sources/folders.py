@@ -47,19 +47,35 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
+        self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, content: bytes) -> None:
         """Add a small file, which readers see whole or not at all. It never replaces another."""
         draft = self._child(f"draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
 
-    def new_temporary_child(self, prefix: str) -> str:
-        """Make a folder with a name of its own, which is removed when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._child(name))
-        self._files.deleteOnExit(self._child(name))
-        return f"{self.uri}/{name}"
+
+class TemporaryFolder(Folder):
+    """A new folder with a name of its own, which is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{Folder(spark, parent).uri}/{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)
+        self._handed_out: set[str] = set()
+
+    def new_path(self, purpose: str) -> str:
+        path = f"{self.path}/{purpose}-{uuid.uuid4().hex}"
+        self._handed_out.add(path)
+        return path
+
+    def take_back(self, path: str) -> None:
+        """Remove what was written to a path from `new_path`. Any other path is refused."""
+        self._handed_out.remove(path)
+        self._files.delete(self._hadoop_path(path), True)

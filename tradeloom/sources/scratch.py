@@ -2,16 +2,18 @@
 
 import tempfile
 import threading
-import uuid
+import weakref
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeloom.sources.folders import Folder
+from tradeloom.sources.folders import TemporaryFolder
 
 # Dictionaries double the cost of writing, which a table that is read only a few times does not earn back.
 _WRITE_OPTIONS = {"parquet.enable.dictionary": False, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[str, TemporaryFolder] = {}
+_table_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 _lock = threading.Lock()
 
 
@@ -25,21 +27,33 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in this application's own scratch folder. It lasts until the application ends."""
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _application_folders:
-            _application_folders[application] = Folder(spark, shared_folder(spark)).new_temporary_child("tradeloom")
-    return f"{_application_folders[application]}/{purpose}-{uuid.uuid4().hex}"
+            _application_folders[application] = TemporaryFolder(spark, shared_folder(spark), "tradeloom")
+        return _application_folders[application]
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in this application's own scratch folder. It lasts until the application ends."""
+    return _application_folder(spark).new_path(purpose)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once and continue from a Parquet copy.
+def materialize(rows: DataFrame, purpose: str, options: Mapping[str, object] | None = None) -> DataFrame:
+    """Compute `rows` once and continue from a Parquet copy, written with any further `options`.
 
     This cuts lineage like a checkpoint. In addition, later steps read only the columns they need, and Spark
     decides whether to broadcast the table from its true size.
     """
     folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.options(**_WRITE_OPTIONS).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    rows.write.options(**{**_WRITE_OPTIONS, **(options or {})}).parquet(folder)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that `materialize` returned, once nothing will read them again."""
+    for table in tables:
+        _application_folder(table.sparkSession).take_back(_table_folders.pop(table))
