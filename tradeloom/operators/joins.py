@@ -7,10 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.functions.draws import ROW_KEY
 from tradeloom.functions.text import quoted
+from tradeloom.operators.copies import COPIES, COPY, count_copies, repeat_rows
 from tradeloom.session import shuffle_partitions
 
-# Hot keys are looked for in this share of the rows. A key seen less often than this is too small to matter,
+# Hot keys are looked for in this share of the rows. A key with fewer sampled pairs than this is too small to matter,
 # and so is any after the thousand commonest, as it holds under 0.1% of the rows. No result depends on these values.
 SAMPLED_SHARE = 0.002
 FEWEST_SIGHTINGS = 20
@@ -49,20 +51,80 @@ def _fits_broadcast(rows: DataFrame) -> bool:
 
 
 class HotKeys(NamedTuple):
-    """A `condition` for the rows that have a hot key, and how many shuffle `partitions` the hottest would fill."""
-
-    condition: Column
-    partitions: int
+    """The hashes of the hot values of some `keys`, by the number of `salts` that each needs.
 
+    A salt is a hash of the columns `spread_by`. `crowds` are the hashes of those that alone overfill a partition.
+    """
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """The keys that, going by a sample, would each fill more than a shuffle partition; None if there are none."""
-    key = F.xxhash64(*keys)
-    sightings = rows.select(key.alias("key")).sample(SAMPLED_SHARE, seed=0).rollup("key").count()
-    commonest = dict(sightings.orderBy(F.desc("count")).take(MOST_HOT_KEYS + 1))
-    per_partition = commonest.pop(None, 0) / shuffle_partitions(rows.sparkSession)
-    hot = {value: count for value, count in commonest.items() if count > max(FEWEST_SIGHTINGS, per_partition)}
-    return HotKeys(key.isin(list(hot)), math.ceil(max(hot.values()) / per_partition)) if hot else None
+    keys: Sequence[str]
+    spread_by: Sequence[str]
+    salts: dict[int, list[int]]
+    crowds: list[int]
+
+    def __bool__(self) -> bool:
+        return bool(self.salts)
+
+    @property
+    def condition(self) -> Column:
+        return F.xxhash64(*self.keys).isin([key for keys in self.salts.values() for key in keys])
+
+    @property
+    def salt_count(self) -> Column:
+        counts = [F.when(F.xxhash64(*self.keys).isin(keys), count) for count, keys in self.salts.items()]
+        return F.coalesce(*counts, F.lit(1))
+
+    def with_salt(self, rows: DataFrame) -> DataFrame:
+        """Add `_salt`. It depends on values only, so filters pass through it and a redone task repeats it."""
+        spread = F.xxhash64(*self.keys, *self.spread_by)
+        if not self.crowds:
+            return rows.withColumn("_salt", F.pmod(spread, self.salt_count))
+        in_crowd = spread.isin(self.crowds)
+        copies = repeat_rows(count_copies(rows.where(in_crowd)), COPIES, COPY)
+        copies = copies.withColumn("_salt", F.pmod(F.xxhash64("*"), self.salt_count)).drop(COPIES, COPY)
+        return rows.where(~in_crowd).withColumn("_salt", F.pmod(spread, self.salt_count)).unionByName(copies)
+
+
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = (), partners: DataFrame | None = None
+) -> HotKeys:
+    """The keys that, going by a sample, would each fill more than a shuffle partition.
+
+    With `partners`, a key weighs its rows times its rows there. Columns of `spread_by` that `rows` does not have yet
+    are taken to differ from row to row.
+    """
+    key, can_crowd = F.xxhash64(*keys), set(spread_by) <= set(rows.columns)
+    spread = F.xxhash64(*keys, *spread_by) if can_crowd else key
+    sample = rows.sample(SAMPLED_SHARE, seed=0).select(key.alias("key"), spread.alias("spread"))
+    commonest = sample.rollup("key", "spread").count().where("count > 1").orderBy(F.desc("count"))
+    sightings = commonest.take(2 * MOST_HOT_KEYS + 1)
+    per_key = {value: count for value, spread_value, count in sightings if spread_value is None}
+    sampled, repeats = per_key.pop(None, 0), {}
+    if partners is not None and per_key:
+        repeats = dict(partners.where(key.isin(list(per_key))).groupBy(key).count().collect())
+    pairs = {value: count * repeats.get(value, 1) for value, count in per_key.items()}
+    per_partition = (sampled + sum(pairs.values()) - sum(per_key.values())) / shuffle_partitions(rows.sparkSession)
+    too_many, salts = max(FEWEST_SIGHTINGS, per_partition), {}
+    for value, count in pairs.items():
+        if count > too_many:
+            wanted = min(4 * count / per_partition, per_key[value] / SAMPLED_SHARE)
+            salts.setdefault(2 ** math.ceil(math.log2(wanted)), []).append(value)
+    crowds = [
+        spread_value
+        for value, spread_value, count in sightings
+        if can_crowd and spread_value is not None and count * repeats.get(value, 1) > too_many
+    ]
+    return HotKeys(keys, spread_by, salts, crowds)
+
+
+def hot_join_keys(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: Sequence[str], other_repeats: bool = False
+) -> HotKeys:
+    """`find_hot_keys` for a join. There is nothing to look for if `other` is small enough to be broadcast."""
+    # Both sides recognise a hot key by its hash, which depends on its type.
+    same_types = rows.select(keys).dtypes == other.select(keys).dtypes
+    if not same_types or _fits_broadcast(other):
+        return HotKeys(keys, spread_by, {}, [])
+    return find_hot_keys(rows, keys, spread_by, other if other_repeats else None)
 
 
 def salted_join(
@@ -72,27 +134,26 @@ def salted_join(
     how: str = "inner",
     where: Column | None = None,
     keys_from: DataFrame | None = None,
+    spread_by: Sequence[str] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """A `skew_join` for the large tables, which spreads the hot keys of `rows` over many tasks from the start.
 
     Adaptive execution measures skew by compressed bytes, and the rows of one key compress so well that it can miss
-    them. So unless `other` is small enough to be broadcast, a sample of the keys finds the hot ones. Their rows get
-    a salt, and their partners in `other` are repeated for each of its values.
+    them. So a sample of the keys finds the hot ones, unless they are given as `hot`. Their rows get a salt, and their
+    partners in `other` are repeated for each of its values. Identical rows are numbered to get different salts.
 
-    If `rows` is costly to compute, `keys_from` names a table with much the same keys to sample in its place.
+    The salt is a hash of the row's `ROW_KEY`, or else of all its values. Naming a few columns in `spread_by` lets
+    Spark prune the others. If `rows` is costly to compute, `keys_from` is a table with much the same keys to sample.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    # Both sides recognise a hot key by its hash, which depends on its type.
-    same_types = all(rows.schema[name].dataType == other.schema[name].dataType for name in keys)
-    worth_sampling = same_types and not _fits_broadcast(other)
-    hot = find_hot_keys(rows if keys_from is None else keys_from, keys) if worth_sampling else None
     if hot is None:
+        spread_by = spread_by or ([ROW_KEY] if ROW_KEY in rows.columns else rows.columns)
+        hot = hot_join_keys(rows if keys_from is None else keys_from, other, keys, spread_by)
+    if not hot:
         return skew_join(rows, other, keys, how, where)
-    salts = F.when(hot.condition, 4 * hot.partitions).otherwise(1)
-    # The salt is the number of the task that reads the row, which is the same again when a lost task is redone.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return skew_join(salted, repeated, [*keys, "_salt"], how, where).drop("_salt")
+    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), hot.salt_count - 1)))
+    return skew_join(hot.with_salt(rows), repeated, [*keys, "_salt"], how, where).drop("_salt")
 
 
 def flag_matches(rows: DataFrame, keys: DataFrame, on: str, flag: str) -> DataFrame:

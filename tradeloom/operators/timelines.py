@@ -77,7 +77,7 @@ def versions(records: DataFrame, key: str, time: str, tracked: Sequence[str] = (
     """
     records = materialize(records, "records")
     hot = find_hot_keys(records, [key])
-    if hot is None:
+    if not hot:
         return _versions_of_ordinary_keys(records, key, time, tracked)
     ordinary = _versions_of_ordinary_keys(records.where(~hot.condition), key, time, tracked)
     return ordinary.unionByName(_versions_of_hot_keys(records.where(hot.condition), key, time, tracked))
