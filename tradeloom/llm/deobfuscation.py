@@ -43,7 +43,8 @@ SPACERS = "*-._~"
 # What a reading costs, in natural logarithms.
 _LOOKALIKE_COST = 1.0
 _EDGE_SIGN_COST = 4.0
-_REPETITION_COST = 2.0
+_DOUBLING_COST = 9.0
+_STRETCHING_COST = 2.0
 _BREAK_COST = 2.0
 
 # The model's symbols: 0 ends a word, then a-z, then five classes for the accented letters of Latin-1.
@@ -126,7 +127,8 @@ def lattice(noisy: str, starts_word: bool) -> Iterator[list[tuple[str, float]]]:
         run = "".join(repeats)
         at_edge = (starts_word and position == 0) or position + len(run) == len(noisy)
         position += len(run)
-        lengths = {length: _REPETITION_COST * (length < len(run)) for length in (1, 2, len(run)) if length <= len(run)}
+        shortening = _DOUBLING_COST if len(run) == 2 else _STRETCHING_COST
+        lengths = {length: shortening * (length < len(run)) for length in (1, 2, len(run)) if length <= len(run)}
         if character.isalpha():
             yield [(character * length, cost) for length, cost in lengths.items()]
         elif character in LOOKALIKES:

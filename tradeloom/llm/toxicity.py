@@ -27,7 +27,10 @@ STEM_BYTES = (4, 5, 6)
 
 # A term is established if chance would put it in so many toxic texts with a probability below e to the minus this.
 _ESTABLISHED = 11.0
-_ROUNDS = 100
+_ROUNDS = 50
+
+# The score of a text without any learnt term.
+LEAK = 0.01
 
 
 def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -91,30 +94,45 @@ def _terms_per_text(known: np.ndarray, examples: pa.RecordBatch) -> Columns:
     return {"sketch": examples["sketch"], "terms": list_column(term, np.bincount(row, minlength=len(examples)))}
 
 
-def _fit_chances(candidates: pa.Table, toxic_texts: pa.ChunkedArray, leak: float) -> np.ndarray:
-    """Each term's chance of making a text toxic, by expectation-maximisation.
+def _select_terms(candidates: pa.Table, row: np.ndarray, term: np.ndarray) -> np.ndarray:
+    """Whether each term is established, or is picked greedily because it explains two more toxic texts at least."""
+    surprise = candidates["surprise"].to_numpy()
+    merit = surprise / (10 * _ESTABLISHED) - (candidates["texts"].to_numpy() - candidates["toxic"].to_numpy())
+    selected = surprise >= _ESTABLISHED
+    while (unexplained := ~np.isin(row, row[selected[term]])).any():
+        row, term = row[unexplained], term[unexplained]
+        gain = np.where(selected, 0, np.bincount(term, minlength=len(merit)) + merit)
+        if gain.max() < 2:
+            break
+        selected[gain.argmax()] = True
+    return selected
+
+
+def _fit_chances(candidates: pa.Table, toxic_texts: pa.ChunkedArray) -> np.ndarray:
+    """Each term's chance of making a text toxic, by expectation-maximisation over the terms of the toxic texts.
 
-    A term that is not established pays with the credit for one and a half texts. It fades away if other terms
-    explain its texts, as they do those of a harmless word that happened to stand near insults.
+    A harmless word that often stood near insults fades away, as those explain its texts.
     """
     term, row = pc.list_flatten(toxic_texts).to_numpy(), owners(pc.list_value_length(toxic_texts).to_numpy())
-    occurrences = candidates["texts"].to_numpy() + 0.5
-    price = np.where(candidates["surprise"].to_numpy() < _ESTABLISHED, 1.5, 0)
-    chances = candidates["toxic"].to_numpy() / occurrences
+    occurrences = candidates["texts"].to_numpy()
+    highest = candidates["toxic"].to_numpy() / (occurrences + 0.5)
+    chances = highest * _select_terms(candidates, row, term)
     for _ in range(_ROUNDS):
-        toxic = 1 - (1 - leak) * np.exp(np.bincount(row, np.log1p(-chances[term])))
-        credit = chances * np.bincount(term, 1 / toxic[row], len(chances))
-        chances = np.maximum(credit - price, 0) / occurrences
-    return chances + (chances > 0) * price / occurrences
+        credit = chances * np.bincount(term, 1 / _noisy_or(chances[term], row, len(toxic_texts))[row], len(chances))
+        chances = np.minimum(credit / occurrences, highest)
+    return chances
+
+
+def _noisy_or(chances: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
+    return 1 - (1 - LEAK) * np.exp(np.bincount(row, np.log1p(-chances), rows))
 
 
 class ToxicityModel(NamedTuple):
-    """The ascending hashes of the `terms` with their `chances`, and the `leak`: the score of a text without any."""
+    """The ascending hashes of the `terms` with their `chances`, and what restores a text before it is scored."""
 
     deobfuscator: Deobfuscator
     terms: np.ndarray
     chances: np.ndarray
-    leak: float = 0.01
 
     @classmethod
     def fit(
@@ -123,7 +141,7 @@ class ToxicityModel(NamedTuple):
         """Learn at most `most_terms` terms from at most `sample_size` documents with a `label`, 1 for toxic.
 
         The character model is counted over all `docs`. Near copies in the sample count once, so that their other
-        words are not taken for toxic. Without toxic examples, every text scores the `leak`.
+        words are not taken for toxic. Without toxic examples, every text scores `LEAK`.
         """
         deobfuscator = Deobfuscator.fit(docs)
         restore = partial(_restored_examples, docs.sparkSession.sparkContext.broadcast(deobfuscator))
@@ -132,16 +150,16 @@ class ToxicityModel(NamedTuple):
         candidates = _candidate_terms(examples, most_terms)
         terms = candidates["term"].to_numpy().view(np.uint64)
         toxic = map_parts(examples.where("label"), partial(_terms_per_text, terms), "sketch bigint, terms array<bigint>")
-        chances = _fit_chances(candidates, toxic.toArrow().sort_by("sketch")["terms"], cls._field_defaults["leak"])
+        chances = _fit_chances(candidates, toxic.toArrow().sort_by("sketch")["terms"])
         release(examples)
         return cls(deobfuscator, terms[chances > 0], chances[chances > 0])
 
     def score_batch(self, column: pa.Array) -> np.ndarray:
         row, term = _find_terms(self.deobfuscator.restore(column), self.terms)
-        return 1 - (1 - self.leak) * np.exp(np.bincount(row, np.log1p(-self.chances[term]), len(column)))
+        return _noisy_or(self.chances[term], row, len(column))
 
     def score_of(self, spark: SparkSession, text: Column) -> Column:
-        """A text's probability of being toxic. A null or empty text scores the `leak`."""
+        """A text's probability of being toxic. A null or empty text scores `LEAK`."""
         ship_package(spark)
         model = spark.sparkContext.broadcast(self)
 
