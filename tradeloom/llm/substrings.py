@@ -71,11 +71,16 @@ class Chunks:
         self.digests = hash_spans(folded, self.starts, self.ends)
 
     def passages(self, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The shortest run of `min_words` or more from each chunk on: its first chunk, end and chained digest."""
+        """The shortest runs of `min_words` from and up to each chunk, in order: first chunks, ends and digests."""
         words_before = bounds_of(self.words)
-        ends = np.searchsorted(words_before, words_before[:-1] + min_words)
-        firsts = np.flatnonzero(np.append(self.text, -1)[ends - 1] == self.text)
-        ends, digests, growing = ends[firsts], np.zeros(len(firsts), np.uint64), np.arange(len(firsts))
+        forward_ends = np.searchsorted(words_before, words_before[:-1] + min_words)
+        other_ends = np.flatnonzero(np.bincount(forward_ends, minlength=len(words_before)) == 0)
+        backward_firsts = np.searchsorted(words_before, words_before[other_ends] - min_words, "right") - 1
+        firsts = np.sort(np.append(np.arange(len(self.text)), backward_firsts))
+        ends, text = np.sort(np.append(forward_ends, other_ends)), np.append(self.text, -1)
+        in_one_text = (firsts >= 0) & (text[firsts] == text[ends - 1])
+        firsts, ends = firsts[in_one_text], ends[in_one_text]
+        digests, growing = np.zeros(len(firsts), np.uint64), np.arange(len(firsts))
         for step in range(min_words):
             growing = growing[firsts[growing] + step < ends[growing]]
             digests[growing] = digests[growing] * GOLDEN + self.digests[firsts[growing] + step]
