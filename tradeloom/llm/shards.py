@@ -25,6 +25,8 @@ SHARD_BYTES = 4 * 2**20
 # A word and its separator take two bytes or more, so a bucket gets at most half as many keys; prose gives a sixth.
 TEXT_BYTES_PER_BUCKET = 4 * 2**20
 
+_MESSAGE_COLUMNS = "shard bigint, bucket bigint, numbers binary, width bigint"
+
 Entries = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 
 
@@ -41,6 +43,18 @@ def _unpack(shard: pa.RecordBatch | pa.Table) -> pa.Table:
     return pa.ipc.open_stream(shard["payload"][0].as_py(), options=options).read_all()
 
 
+def _narrowed(values: np.ndarray, bounds: np.ndarray) -> Columns:
+    """Slices of whole numbers as `numbers` of the least `width` in bytes that holds them all."""
+    highest = max(int(values.max(initial=0)), ~int(values.min(initial=0)))
+    narrow = values.astype(np.min_scalar_type(~highest))
+    return {"numbers": binary_column(narrow, bounds), "width": np.full(len(bounds) - 1, narrow.itemsize)}
+
+
+def _widened(rows: pa.Table) -> np.ndarray:
+    slices = zip(rows["numbers"].to_pylist(), rows["width"].to_pylist())
+    return np.concatenate([np.empty(0, np.int64), *(np.frombuffer(raw, f"i{width}") for raw, width in slices)])
+
+
 class Shards:
     """Rows with a `text`, stored as shards of about `shard_bytes`. A redone task therefore sees the same shards."""
 
@@ -57,7 +71,7 @@ class Shards:
         The result's `grand_total` adds up to the sum of all totals, and `keys_in_use` to how many are not zero.
         """
         buckets = self.buckets
-        answer_columns = "shard bigint, bucket bigint, totals binary, grand_total bigint, keys_in_use bigint"
+        answer_columns = f"{_MESSAGE_COLUMNS}, grand_total bigint, keys_in_use bigint"
         answer_schema = arrow_schema(answer_columns)
 
         def ask(shard: pa.RecordBatch) -> Columns:
@@ -69,20 +83,25 @@ class Shards:
                 "shard": np.full(len(starts), shard["shard"][0].as_py()),
                 "bucket": bucket[starts],
                 "keys": binary_column(keys, bounds),
-                "values": binary_column(values.astype(np.int64, copy=False), bounds),
+                **_narrowed(values, bounds),
             }
 
         def answer(asked: pa.Table) -> pa.Table:
             groups = group_hashes(binary_values(asked["keys"], np.uint64))
-            values = binary_values(asked["values"], np.int64).reshape(len(groups.order), -1)
+            values = _widened(asked).reshape(len(groups.order), -1)
             totals = [combine.reduceat(column[groups.order], groups.starts) for column in values.T]
             bounds = bounds_of(pc.binary_length(asked["keys"]).to_numpy() // 8)
-            answers = binary_column(np.column_stack([groups.share_out(column) for column in totals]), bounds)
-            summary = np.zeros((2, len(asked)), np.int64)
-            summary[:, 0] = totals[0].sum(), np.count_nonzero(totals[0])
-            return pa.table([asked["shard"], asked["bucket"], answers, *summary], schema=answer_schema)
+            is_first = np.arange(len(asked)) == 0
+            answers = {
+                "shard": asked["shard"],
+                "bucket": asked["bucket"],
+                **_narrowed(np.column_stack([groups.share_out(column) for column in totals]), bounds),
+                "grand_total": is_first * totals[0].sum(),
+                "keys_in_use": is_first * np.count_nonzero(totals[0]),
+            }
+            return pa.Table.from_pydict(answers, answer_schema)
 
-        asks = map_parts(self.table, ask, "shard bigint, bucket bigint, keys binary, values binary", "payload", limit=1)
+        asks = map_parts(self.table, ask, f"{_MESSAGE_COLUMNS}, keys binary", by="payload", limit=1)
         return store(asks.groupBy("bucket").applyInArrow(answer, answer_columns), "totals")
 
     def apply(self, work: Callable[..., Columns], columns: str, tallies: Sequence[DataFrame]) -> DataFrame:
@@ -91,8 +110,7 @@ class Shards:
 
         def with_totals(shard: pa.Table, answers: pa.Table) -> pa.Table:
             of_tally = [answers.filter(pc.equal(answers["tally"], number)).sort_by("bucket") for number in range(count)]
-            totals = [binary_values(table["totals"], np.int64) for table in of_tally]
-            return pa.Table.from_pydict(work(_unpack(shard), *totals), schema)
+            return pa.Table.from_pydict(work(_unpack(shard), *map(_widened, of_tally)), schema)
 
         numbered = (tally.withColumn("tally", F.lit(number)) for number, tally in enumerate(tallies))
         answers = reduce(DataFrame.union, numbered).groupBy("shard")
