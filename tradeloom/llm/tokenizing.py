@@ -23,12 +23,22 @@ _MARK = byte_class(_MARKS.encode())
 # Controls, the space, and the first bytes of the white space characters beyond ASCII.
 _MAY_START_SPACE = byte_class(bytes(range(33)) + b"\xc2\xe1\xe2\xe3")
 
+# A byte-level vocabulary spells a printable byte as itself, and the others, in order, as the characters from 256 on.
+_UNPRINTABLE = [value for value in range(256) if value == 32 or not chr(value).isprintable()]
+_SPELLING = {value: 256 + number for number, value in enumerate(_UNPRINTABLE)}
+# Up to here, all versions of Unicode in use agree on what is a letter.
+_LAST_CYRILLIC = "\u04ff"
+
 
 def id_type(tokenizer: Tokenizer, end_id: int) -> str:
     """The smallest unsigned little-endian NumPy type for the tokenizer's ids and `end_id`."""
     return "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4"
 
 
+def _end_to_end(encoded: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(chain.from_iterable(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64)
+
+
 class Encoder:
     """Encodes whole texts without adding special tokens. A null text counts as empty."""
 
@@ -37,13 +47,10 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64)
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and how many each has."""
-        return self._encode_each(texts.fill_null("").to_pylist())
+        encoded = self.tokenizer.encode_batch_fast(texts.fill_null("").to_pylist(), add_special_tokens=False)
+        return _end_to_end([encoding.ids for encoding in encoded])
 
 
 class WordEncoder(Encoder):
@@ -59,6 +66,14 @@ class WordEncoder(Encoder):
         self._slots = np.zeros((words, 2), np.uint64)
         self._ids = np.zeros(ids, np.uint32)
         self._used = 0
+        self._merge = tokenizer.model.tokenize
+
+    def _encode_word(self, raw: bytes) -> list[int]:
+        word = raw.decode()
+        # Letters alone need no splitting, which takes the tokenizer longer than merging does.
+        if word.removeprefix(" ").isalpha() and (word.isascii() or max(word) <= _LAST_CYRILLIC):
+            return [token.id for token in self._merge(raw.decode("latin-1").translate(_SPELLING))]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
 
     def _make_room(self, most_ids: int) -> None:
         if self._used + most_ids > len(self._ids):
@@ -66,8 +81,8 @@ class WordEncoder(Encoder):
             self._ids = np.zeros(max(len(self._ids), most_ids), np.uint32)
 
     def _learn(self, raw: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        words = [raw[start:end].decode() for start, end in zip(starts.tolist(), ends.tolist())]
-        ids, counts = self._encode_each(words)
+        spans = zip(starts.tolist(), ends.tolist())
+        ids, counts = _end_to_end([self._encode_word(raw[start:end]) for start, end in spans])
         places = bounds_of(counts) + self._used
         self._ids[self._used : places[-1]], self._used = ids, places[-1]
         return ((places[:-1] << 32) | counts).view(np.uint64)
@@ -94,14 +109,16 @@ class WordEncoder(Encoder):
         return ids, np.diff(bounds_of(counts)[np.searchsorted(cuts, text_bounds)])
 
 
+def _survives_cutting(token: dict) -> bool:
+    """Whether an added token is still found when a text is encoded word by word."""
+    needs_context = token["lstrip"] or token["rstrip"] or token["single_word"]
+    return not (needs_context or token["content"].isalpha() or set(token["content"]) & set(_MARKS + string.whitespace))
+
+
 def _splits_at_words(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    spans_a_cut = (
-        token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(_MARKS + string.whitespace)
-        for token in definition["added_tokens"]
-    )
-    return plain and not definition["normalizer"] and not any(spans_a_cut)
+    return plain and not definition["normalizer"] and all(map(_survives_cutting, definition["added_tokens"]))
 
 
 @lru_cache(maxsize=1)
