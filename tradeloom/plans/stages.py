@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping
 
+from tradeloom.sources.scratch import scratch_scope
 from tradeloom.sources.warehouse import Change, Warehouse
 
 log = logging.getLogger(__name__)
@@ -15,6 +16,7 @@ def run_stages(warehouse: Warehouse, stages: Stages, *identity: object) -> None:
 
     `identity` is the job's settings and the signatures of its inputs. If the warehouse's last job had the same
     stages and identity and did not finish, its finished stages are skipped. Any other run starts from the first.
+    A stage's scratch tables are released as it ends.
     """
     job = repr((list(stages), *identity))
     progress = warehouse.snapshot().notes.get("progress", {})
@@ -26,6 +28,6 @@ def run_stages(warehouse: Warehouse, stages: Stages, *identity: object) -> None:
             continue
         log.info("running stage '%s'", name)
         done = [*done, name]
-        with warehouse.change() as change:
+        with scratch_scope(), warehouse.change() as change:
             stage(change)
             change.notes["progress"] = {"job": job, "done": done}

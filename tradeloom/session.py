@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,6 +17,8 @@ RECOMMENDED_CONFIG = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Published tables list their folder on every query, so they notice files replaced from outside.
     "spark.sql.filesourceTableRelationCacheSize": "0",
+    # Rows are split over a few partition folders without being sorted first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # A job has more than the default 100 generated classes, and would compile the same ones again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes plans several times slower to build.
@@ -39,5 +42,5 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     The tail of one Spark job then no longer leaves the cluster idle. All actions end before an error is raised.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]

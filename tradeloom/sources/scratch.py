@@ -3,7 +3,9 @@
 import tempfile
 import threading
 import weakref
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +17,7 @@ _WRITE_OPTIONS = {"parquet.enable.dictionary": False, "mapreduce.fileoutputcommi
 _application_folders: dict[str, TemporaryFolder] = {}
 _table_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 _lock = threading.Lock()
+_scope: ContextVar[list[DataFrame]] = ContextVar("scratch tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,16 +43,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return _application_folder(spark).new_path(purpose)
 
 
-def materialize(rows: DataFrame, purpose: str, options: Mapping[str, object] | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, purpose: str, options: Mapping[str, object] | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute `rows` once and continue from a Parquet copy, written with any further `options`.
 
-    This cuts lineage like a checkpoint. In addition, later steps read only the columns they need, and Spark
-    decides whether to broadcast the table from its true size.
+    This cuts lineage like a checkpoint. In addition, later steps read only the columns and the values of
+    `partition_by` that they need, and Spark decides whether to broadcast the table from its true size.
     """
     folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.options(**{**_WRITE_OPTIONS, **(options or {})}).parquet(folder)
+    rows.write.options(**{**_WRITE_OPTIONS, **(options or {})}).parquet(folder, partitionBy=partition_by)
     table = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     _table_folders[table] = folder
+    _scope.get([]).append(table)
     return table
 
 
@@ -57,3 +63,15 @@ def release(*tables: DataFrame) -> None:
     """Free the space of tables that `materialize` returned, once nothing will read them again."""
     for table in tables:
         _application_folder(table.sparkSession).take_back(_table_folders.pop(table))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the tables materialized in the block when it ends. Nothing may read them after that."""
+    tables: list[DataFrame] = []
+    token = _scope.set(tables)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        release(*(table for table in tables if table in _table_folders))
