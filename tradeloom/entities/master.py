@@ -51,7 +51,7 @@ def records_left_out(raw: DataFrame) -> DataFrame:
         .where("_first < _last")
     )
     superseded = Refusal("line_no < _last", "superseded", "'ns1_lei: repeated on line ' || string(_last)")
-    compared = salted_join(raw, repeats.drop("_first"), "ns1_lei", "left")
+    compared = salted_join(raw, repeats.drop("_first"), "ns1_lei", "left", spread_by=["line_no"])
     return rows_to_quarantine(compared, ENTITY_CELLS, superseded).drop("_last")
 
 
@@ -82,14 +82,15 @@ def backfill_dates(master: DataFrame, settings: Settings) -> DataFrame:
 
 
 def revise_master(master: DataFrame, blocks: DataFrame, settings: Settings) -> DataFrame:
-    """The master after a block load: stubs are added, dates backfilled, and 5% of the LEIs dropped as test defects.
+    """The master after a block load: stubs are added, dates backfilled, and some LEIs dropped as test defects.
 
     `original_lei`, `reconstructed` and `lei_dropped` record what was done to each row.
     """
     stubs = stubs_for_unknown_leis(blocks, master, settings).withColumn("reconstructed", F.lit(True))
     extended = master.select(*MASTER.names, F.lit(False).alias("reconstructed")).union(stubs)
     dated = backfill_dates(materialize(extended, "extended"), settings)
-    return drop_leis(dated, settings.seed).select(*MASTER.names, "original_lei", "reconstructed", "lei_dropped")
+    damaged = drop_leis(dated, settings.seed, settings.dropped_lei_share)
+    return damaged.select(*MASTER.names, "original_lei", "reconstructed", "lei_dropped")
 
 
 def merge_registry(master: DataFrame, raw: DataFrame, settings: Settings) -> DataFrame:

@@ -7,7 +7,8 @@ The rules are SQL text, so that DataFrames, streams and the published views all
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import Any
 
 from tradeloom.functions.text import literal
 
@@ -70,16 +71,38 @@ RESCALED = f"try_divide(dk_risk - min_dk_risk, max_dk_risk - min_dk_risk) * {SCA
 
 @dataclass(frozen=True)
 class RiskModel:
-    """The adjustable weights, each with at most one decimal. The methods give a factor's SQL."""
+    """The adjustable rules. The methods give a factor's SQL.
+
+    Value and product weights have at most one decimal, and the others none. The scores' standard deviation is that
+    of a sample, unless `population` is set.
+    """
 
     value_bands: Sequence[tuple[float, float]] = VALUE_BANDS
     top_value_risk: float = TOP_VALUE_RISK
     product_weights: Mapping[str, float] = field(default_factory=PRODUCT_WEIGHTS.copy)
+    overdue_risk: int = OVERDUE_RISK
+    due_soon_risk: Mapping[int, int] = field(default_factory=DUE_SOON_RISK.copy)
+    not_due_risk: int = NOT_DUE_RISK
+    unknown_counterparty_risk: int = UNKNOWN_COUNTERPARTY_RISK
+    population: bool = False
 
     def __post_init__(self) -> None:
         for weight in (*dict(self.value_bands).values(), self.top_value_risk, *self.product_weights.values()):
             if weight != round(weight, 1) or weight < 0:
                 raise ValueError(f"a weight must not be negative or have more than one decimal: {weight}")
+        for weight in (*self.due_date_risks, self.unknown_counterparty_risk):
+            if not isinstance(weight, int) or weight < 1:
+                raise ValueError(f"a due-date or counterparty weight must be a positive whole number: {weight}")
+
+    def changed(self, **rules: Any) -> "RiskModel":
+        """This model with other values for some rules. Products and days that are not named keep their weights."""
+        products = {**self.product_weights, **rules.pop("product_weights", {})}
+        soon = {**self.due_soon_risk, **{int(days): risk for days, risk in rules.pop("due_soon_risk", {}).items()}}
+        return replace(self, product_weights=products, due_soon_risk=soon, **rules)
+
+    @property
+    def due_date_risks(self) -> list[int]:
+        return sorted({self.not_due_risk, self.overdue_risk, *self.due_soon_risk.values()})
 
     def value_risk(self, value: str = "price * amount") -> str:
         bands = " ".join(f"WHEN {value} <= {bound}D THEN {weight}D" for bound, weight in sorted(self.value_bands))
@@ -89,15 +112,21 @@ class RiskModel:
         weights = " ".join(f"WHEN {literal(name)} THEN {weight}D" for name, weight in self.product_weights.items())
         return f"CASE {product} {weights} ELSE 0D END"
 
-    @staticmethod
-    def counterparty_risk(entered: str = "gmei_entered") -> str:
-        return f"if({entered} IS NULL, {UNKNOWN_COUNTERPARTY_RISK}, 1)"
+    def counterparty_risk(self, entered: str = "gmei_entered") -> str:
+        return f"if({entered} IS NULL, {self.unknown_counterparty_risk}, 1)"
 
-    @staticmethod
-    def due_date_risk(today: str, settlement: str = "settlement_date") -> str:
-        soon = " ".join(f"WHEN {days_left} THEN {risk}" for days_left, risk in DUE_SOON_RISK.items())
+    def due_date_risk(self, today: str, settlement: str = "settlement_date") -> str:
+        soon = " ".join(f"WHEN {days_left} THEN {risk}" for days_left, risk in self.due_soon_risk.items())
         days_left = f"datediff(date({settlement}), {today})"
-        return f"if({days_left} < 0, {OVERDUE_RISK}, CASE {days_left} {soon} ELSE {NOT_DUE_RISK} END)"
+        return f"if({days_left} < 0, {self.overdue_risk}, CASE {days_left} {soon} ELSE {self.not_due_risk} END)"
+
+    def allocation_factors(self, today: str) -> list[str]:
+        """The three factors that an allocation works out from its own columns."""
+        return [
+            f"{self.value_risk()} AS value_risk",
+            f"{self.counterparty_risk()} AS ctpty_risk",
+            f"{self.due_date_risk(today)} AS due_date_risk",
+        ]
 
 
 STANDARD_MODEL = RiskModel()

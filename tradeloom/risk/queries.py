@@ -10,7 +10,7 @@ from tradeloom.sources.book import Book
 
 def _scoring(spark: SparkSession, data_dir: str, settings: Settings) -> Scoring:
     book = Book(spark, data_dir)
-    return Scoring(book.allocations, book.blocks, settings.today)
+    return Scoring(book.allocations, book.blocks, settings.today, settings.risk)
 
 
 def score_dk_risk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,8 +1,10 @@
 """The values that make a run reproducible."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
 
+from tradeloom.risk.model import RiskModel
+
 
 @dataclass(frozen=True)
 class DaySpan:
@@ -29,6 +31,12 @@ class Settings:
         first_day: the first day to generate trades for; two days before `as_of` if not given.
         days_ahead: how many more days follow the first.
         allocations_per_day: how many allocations to generate on each of those days.
+        shift_months: how far the history is moved into the future.
+        withdrawn_share: the share of shifted allocations that are sampled to lose their confirmation.
+        dropped_lei_share: the share of master rows that lose their LEI.
+        dedupe_registry: whether to keep only the last registry record of each LEI and legal name before building.
+        recent_registry_share: if given, only this most recently updated share of those records is used.
+        risk: the rules of the risk score.
     """
 
     as_of: datetime = datetime(2024, 6, 14, 12)
@@ -36,6 +44,12 @@ class Settings:
     first_day: date | None = None
     days_ahead: int = 60
     allocations_per_day: int = 32_400
+    shift_months: int = 11
+    withdrawn_share: float = 0.5
+    dropped_lei_share: float = 0.05
+    dedupe_registry: bool = False
+    recent_registry_share: float | None = None
+    risk: RiskModel = field(default_factory=RiskModel)
 
     @property
     def today(self) -> date:
