@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import Sql, assert_same_rows, frame, tuples
 from tradeloom import schemas
-from tradeloom.risk import queries, reports
+from tradeloom.risk import concentration, queries, reports
 from tradeloom.risk.model import PRODUCT_WEIGHTS, STANDARD_MODEL, RiskModel
 from tradeloom.risk.scoring import Scoring, book_statistics, normalized_scores
 
@@ -53,7 +53,8 @@ def test_scores_worked_out_by_hand(spark):
     ]
     assert [score[8] for score in scores] == pytest.approx([0.061050, 1.582418, 20, 0, 0, 0.231990], abs=1e-6)
     assert scores[0][6:8] == pytest.approx((59.72, 131.613203))
-    assert book_statistics(book, population=True).first().stddev_risk == pytest.approx(120.145867)
+    whole_population = scoring(spark, WORKED_EXAMPLE, RiskModel(population=True))
+    assert book_statistics(whole_population).first().stddev_risk == pytest.approx(120.145867)
 
 
 def test_each_value_band_includes_its_upper_bound(spark):
@@ -76,6 +77,8 @@ def test_weights_can_be_changed(spark):
     assert scoring(spark, [("a", 1, 60, KNOWN, "It's new", 9)], model).rows().first().dk_risk == 0.75
     with pytest.raises(ValueError, match="one decimal"):
         RiskModel(product_weights={"Spot": 1.25})
+    stricter = STANDARD_MODEL.changed(due_soon_risk={"9": 2}, unknown_counterparty_risk=5, product_weights={"New": 1})
+    assert scoring(spark, [("a", 1, 60, None, "FRA", 9)], stricter).rows().first().dk_risk == 19
 
 
 def test_a_book_without_spread_has_no_rescaled_score(spark):
@@ -98,6 +101,8 @@ def test_an_id_that_is_hot_on_both_sides_is_summed_without_listing_its_pairs(spa
         rows.selectExpr("*", "explode(sequence(1, 1000000))") for rows in (one.allocations, one.blocks)
     )
     assert_same_rows(book_statistics(Scoring(allocations, blocks, TODAY)), [(10**12, 25.92, 25.92, 25.92, 0.0)])
+    assert tuples(concentration.value_quantiles(allocations, blocks, [50])) == [("Swap", 50, 10**12, 1000.0)]
+    assert reports.riskiest_unconfirmed(Scoring(allocations, blocks, TODAY)).count() == 100
 
 
 def test_distinct_counterparties_are_estimated_closely(spark, data_root):

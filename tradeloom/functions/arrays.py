@@ -15,5 +15,9 @@ def long_array(values: Iterable[int]) -> Column:
     return _constant_array(values, "bigint")
 
 
+def double_array(values: Iterable[float]) -> Column:
+    return _constant_array(values, "double")
+
+
 def date_array(values: Iterable[date]) -> Column:
     return _constant_array(values, "date")

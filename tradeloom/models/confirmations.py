@@ -17,7 +17,8 @@ def _with_features(allocations: DataFrame, blocks: DataFrame, how: str) -> DataF
     first = F.min(F.struct("tradedatetime", "execution_type", "base_product")).alias("first")
     first_blocks = blocks.groupBy("block_trade_id").agg(first).select("block_trade_id", "first.*")
     status = F.expr("if(gmei_entered IS NULL, 'unknown', 'known') || if(manual_lei, ', filled in', '')")
-    return salted_join(allocations, first_blocks, "block_trade_id", how).withColumn("fund_status", status)
+    described = salted_join(allocations, first_blocks, "block_trade_id", how, spread_by=["allocation_tradedatetime"])
+    return described.withColumn("fund_status", status)
 
 
 def missing_confirmation_odds(allocations: DataFrame, blocks: DataFrame, cutoff: date) -> DataFrame:

@@ -18,6 +18,8 @@ SAMPLED_SHARE = 0.002
 FEWEST_SIGHTINGS = 20
 MOST_HOT_KEYS = 1000
 
+SALT = "_salt"
+
 
 def skew_join(
     rows: DataFrame,
@@ -73,15 +75,25 @@ class HotKeys(NamedTuple):
         counts = [F.when(F.xxhash64(*self.keys).isin(keys), count) for count, keys in self.salts.items()]
         return F.coalesce(*counts, F.lit(1))
 
-    def with_salt(self, rows: DataFrame) -> DataFrame:
-        """Add `_salt`. It depends on values only, so filters pass through it and a redone task repeats it."""
+    def salt_apart(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The ordinary rows with their `SALT`, and the rows of any crowds with their `SALT` and `COPY` number.
+
+        A salt depends on values only, so filters pass through it and a redone task repeats it.
+        """
         spread = F.xxhash64(*self.keys, *self.spread_by)
+        salted = rows.withColumn(SALT, F.pmod(spread, self.salt_count))
         if not self.crowds:
-            return rows.withColumn("_salt", F.pmod(spread, self.salt_count))
-        in_crowd = spread.isin(self.crowds)
-        copies = repeat_rows(count_copies(rows.where(in_crowd)), COPIES, COPY)
-        copies = copies.withColumn("_salt", F.pmod(F.xxhash64("*"), self.salt_count)).drop(COPIES, COPY)
-        return rows.where(~in_crowd).withColumn("_salt", F.pmod(spread, self.salt_count)).unionByName(copies)
+            return salted, None
+        copies = repeat_rows(count_copies(rows.where(spread.isin(self.crowds))), COPIES, COPY).drop(COPIES)
+        crowded = copies.withColumn(SALT, F.pmod(F.xxhash64("*"), self.salt_count))
+        return salted.where(~spread.isin(self.crowds)), crowded
+
+    def with_salt(self, rows: DataFrame) -> DataFrame:
+        ordinary, crowded = self.salt_apart(rows)
+        return ordinary if crowded is None else ordinary.unionByName(crowded.drop(COPY))
+
+    def for_each_salt(self, partners: DataFrame) -> DataFrame:
+        return partners.withColumn(SALT, F.explode(F.sequence(F.lit(0).cast("bigint"), self.salt_count - 1)))
 
 
 def find_hot_keys(
@@ -152,8 +164,7 @@ def salted_join(
         hot = hot_join_keys(rows if keys_from is None else keys_from, other, keys, spread_by)
     if not hot:
         return skew_join(rows, other, keys, how, where)
-    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), hot.salt_count - 1)))
-    return skew_join(hot.with_salt(rows), repeated, [*keys, "_salt"], how, where).drop("_salt")
+    return skew_join(hot.with_salt(rows), hot.for_each_salt(other), [*keys, SALT], how, where).drop(SALT)
 
 
 def flag_matches(rows: DataFrame, keys: DataFrame, on: str, flag: str) -> DataFrame:

@@ -22,14 +22,14 @@ def _rules(cells: Sequence[Cell]) -> Iterator[tuple[str, str, str]]:
             yield cell.name, "too_long", f"length({text}) > {cell.limit}"
 
 
-def _is_invalid(cells: Sequence[Cell]) -> Column:
+def is_invalid(cells: Sequence[Cell]) -> Column:
     # `greatest` skips nulls. A chain of ORs would compile to a method too large for the JVM to optimise.
     return F.expr(f"greatest(false, {', '.join(broken for _, _, broken in _rules(cells))})")
 
 
 def valid_rows(raw: DataFrame, cells: Sequence[Cell]) -> DataFrame:
     """The rows in which no required cell is missing, no value is malformed and no text is too long."""
-    return raw.where(~_is_invalid(cells))
+    return raw.where(~is_invalid(cells))
 
 
 class Refusal(NamedTuple):
@@ -51,7 +51,7 @@ def rows_to_quarantine(raw: DataFrame, cells: Sequence[Cell], refusal: Refusal |
     An invalid row has the reason 'invalid', and a detail such as 'amount: malformed; currency: too_long'.
     """
     findings = (f"if({broken}, {literal(f'{column}: {rule}')}, NULL)" for column, rule, broken in _rules(cells))
-    unusable = _is_invalid(cells) | F.expr(refusal.condition) if refusal else _is_invalid(cells)
+    unusable = is_invalid(cells) | F.expr(refusal.condition) if refusal else is_invalid(cells)
     described = raw.where(unusable).selectExpr(
         "*", "'invalid' AS reason", f"concat_ws('; ', {', '.join(findings)}) AS detail"
     )
@@ -74,7 +74,7 @@ def cell_violations(raw: DataFrame, cells: Sequence[Cell]) -> DataFrame:
         for column, rule, broken in _rules(cells)
     )
     return (
-        raw.where(_is_invalid(cells))
+        raw.where(is_invalid(cells))
         .selectExpr(f"inline(array({', '.join(findings)}))")
         .where("rule IS NOT NULL")
         .groupBy("column_name", "rule")

@@ -80,8 +80,9 @@ def link_integrity(allocations: DataFrame, blocks: DataFrame) -> DataFrame:
 
 def allocated_before_entry(allocations: DataFrame, master: DataFrame) -> DataFrame:
     """The funds that got allocations before the bank entered them in the master, and how late the entry was."""
+    dealings = allocations.select("allocation_lei", "allocation_tradedatetime")
     return (
-        salted_join(allocations, entry_times(master, "allocation_lei", "entered_at"), "allocation_lei")
+        salted_join(dealings, entry_times(master, "allocation_lei", "entered_at"), "allocation_lei")
         .groupBy("allocation_lei", "entered_at")
         .agg(
             F.min("allocation_tradedatetime").alias("first_allocation"),

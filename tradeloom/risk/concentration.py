@@ -2,18 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeloom.functions.arrays import double_array
 from tradeloom.functions.dates import month_of
 from tradeloom.functions.text import is_filled
 from tradeloom.operators.subtotals import with_subtotals
-from tradeloom.trades.links import attach_block, attach_counted_blocks
+from tradeloom.trades.links import attach_counted_blocks
 
 # 2^15 registers give distinct counts a standard error of 0.6%.
 DISTINCT_SKETCH_BITS = 15
 
-# A quantile's rank is off by at most one part in this many.
+# A sketch's ranks are off by at most one part in this many, and it is read at half as many evenly spaced ranks.
+# A quantile's rank is thus off by three such parts at most.
 QUANTILE_ACCURACY = 4000
 
 PERCENTILES = (1, 25, 50, 75, 90, 99)
@@ -33,16 +35,30 @@ def counterparties_per_desk(allocations: DataFrame, blocks: DataFrame) -> DataFr
 
 
 def value_quantiles(allocations: DataFrame, blocks: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """Per product and percentile: an allocation value, sign kept, whose rank is close to that percentile."""
+    """Per product and percentile: an allocation value, sign kept, whose rank is close to that percentile.
+
+    A value counts once for each copy of its block. A sketch takes no weights, so the number of copies is split into
+    powers of two, each power gets a sketch of its own, and the sketches' points are then ranked with their weights.
+    """
     valued = allocations.selectExpr("block_trade_id", "price * amount AS value").where("value IS NOT NULL")
-    quantiles = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], QUANTILE_ACCURACY)
+    points = QUANTILE_ACCURACY // 2
+    sketch = F.percentile_approx("value", double_array((n + 0.5) / points for n in range(points)), QUANTILE_ACCURACY)
+    product = Window.partitionBy("base_product")
+    ranked = (
+        attach_counted_blocks(valued, blocks, ["base_product"])
+        .withColumn("power", F.expr("explode(sequence(0, length(bin(n_pairs)) - 1))"))
+        .where("bit_get(n_pairs, power) = 1")
+        .groupBy("base_product", "power")
+        .agg(F.expr("shiftleft(count(*), power) AS weight"), sketch.alias("points"))
+        .select("base_product", "weight", F.explode("points").alias("value"))
+        .withColumn("total", F.sum("weight").over(product))
+        .withColumn("share", F.sum("weight").over(product.orderBy("value")) / F.col("total"))
+    )
     return (
-        attach_block(valued, blocks, ["base_product"])
-        .groupBy("base_product")
-        .agg(F.count("*").alias("n_rows"), quantiles.alias("trade_value"))
-        .withColumn("percentile", F.lit(list(percentiles)))
-        .select("base_product", "n_rows", F.inline(F.arrays_zip("percentile", "trade_value")))
-        .select("base_product", "percentile", "n_rows", "trade_value")
+        ranked.withColumn("percentile", F.explode(F.lit(list(percentiles))))
+        .where("share >= percentile / 100")
+        .groupBy("base_product", "percentile", F.expr(f"total div {points} AS n_rows"))
+        .agg(F.min("value").alias("trade_value"))
     )
 
 

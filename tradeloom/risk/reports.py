@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.dates import every_day
-from tradeloom.operators.joins import attach_summary
+from tradeloom.operators.joins import attach_summary, skew_join
 from tradeloom.operators.ordering import top_per_group
 from tradeloom.operators.subtotals import with_subtotals
-from tradeloom.risk.model import DUE_SOON_RISK, NOT_DUE_RISK, OVERDUE_RISK, SCALE
+from tradeloom.risk.model import SCALE
 from tradeloom.risk.scoring import Scoring, score_counts, score_statistics
 from tradeloom.settings import DaySpan
-from tradeloom.trades.links import refresh_entry_times
+from tradeloom.trades.links import entry_times
 
 
 def _pairs_where(condition: str) -> Column:
@@ -45,10 +45,9 @@ def desk_and_product_totals(scoring: Scoring) -> DataFrame:
 
 def riskiest_unconfirmed(scoring: Scoring, per_desk: int = 100) -> DataFrame:
     """Each desk's work list: its unconfirmed allocations with the highest score, then the highest value."""
-    unconfirmed = (
-        scoring.rows("trading_desk")
-        .where("settlement_confirm_date IS NULL")
-        .selectExpr("trading_desk", "allocation_id", "block_trade_id", "price * amount AS trade_value", "dk_risk")
+    unconfirmed = replace(scoring, allocations=scoring.allocations.where("settlement_confirm_date IS NULL"))
+    counted = unconfirmed.counted("trading_desk").selectExpr(
+        "trading_desk", "allocation_id", "block_trade_id", "price * amount AS trade_value", "dk_risk", "n_pairs"
     )
     order = [
         F.desc("dk_risk"),
@@ -56,7 +55,10 @@ def riskiest_unconfirmed(scoring: Scoring, per_desk: int = 100) -> DataFrame:
         F.asc_nulls_last("allocation_id"),
         F.asc_nulls_last("block_trade_id"),
     ]
-    ranked = top_per_group(unconfirmed, ["trading_desk"], order, per_desk)
+    # Only the best rows are repeated for the copies of their block, and no more often than the list has places.
+    best = top_per_group(counted, ["trading_desk"], order, per_desk)
+    repeated = best.selectExpr("*", f"explode(sequence(1, least(n_pairs, {per_desk:d})))")
+    ranked = top_per_group(repeated, ["trading_desk"], order, per_desk)
     return ranked.select("trading_desk", "position", "allocation_id", "block_trade_id", "trade_value", "dk_risk")
 
 
@@ -68,7 +70,7 @@ def desk_outlook(scoring: Scoring, span: DaySpan) -> DataFrame:
     """
     # All settlements before the span score alike on every one of its days, and so do all well after it.
     earliest = f"date_sub(DATE '{span.first}', 1)"
-    latest = f"date_add(DATE '{span.last}', {max(DUE_SOON_RISK) + 1})"
+    latest = f"date_add(DATE '{span.last}', {max(scoring.model.due_soon_risk) + 1})"
     settles = F.expr(f"greatest({earliest}, least({latest}, date(settlement_date))) AS settles")
     per_day = (
         scoring.counted("trading_desk")
@@ -80,14 +82,15 @@ def desk_outlook(scoring: Scoring, span: DaySpan) -> DataFrame:
             F.expr("max(points) AS highest"),
         )
     )
+    days_left = ", ".join(map(str, scoring.model.due_soon_risk))
     return (
         per_day.withColumn("scoring_date", F.explode(every_day(span)))
         .withColumn("due", F.expr(scoring.model.due_date_risk("scoring_date", "settles")))
         .groupBy("scoring_date", "trading_desk")
         .agg(
             F.sum("n_pairs").alias("n_rows"),
-            _pairs_where(f"due = {OVERDUE_RISK}").alias("n_overdue"),
-            _pairs_where(f"due NOT IN ({OVERDUE_RISK}, {NOT_DUE_RISK})").alias("n_due_soon"),
+            _pairs_where("settles < scoring_date").alias("n_overdue"),
+            _pairs_where(f"datediff(settles, scoring_date) IN ({days_left})").alias("n_due_soon"),
             F.expr("sum(total * due) / sum(n_pairs) / 100D AS avg_dk_risk"),
             F.expr("max(highest * due) / 100D AS max_dk_risk"),
         )
@@ -97,7 +100,8 @@ def desk_outlook(scoring: Scoring, span: DaySpan) -> DataFrame:
 def product_outliers(scoring: Scoring, threshold: float = 3.0) -> DataFrame:
     """The rows whose score is more than `threshold` standard deviations above their product's mean."""
     listed = replace(scoring, blocks=scoring.blocks.where(f"{scoring.model.product_risk()} > 0"))
-    statistics = score_statistics(score_counts(listed.counted("base_product"), "base_product"), "base_product")
+    counts = score_counts(listed.counted("base_product"), "base_product")
+    statistics = score_statistics(counts, "base_product", population=scoring.model.population)
     usual = statistics.selectExpr("base_product", "avg_dk_risk AS product_avg", "stddev_risk AS product_stddev")
     # There is at most one row of statistics per product that the model lists.
     compared = listed.rows("base_product").join(F.broadcast(usual), "base_product")
@@ -137,12 +141,14 @@ def effect_of_refresh(scoring: Scoring, master: DataFrame) -> DataFrame:
             F.sum("n_pairs").alias("n_rows"),
             _pairs_where("points > 0").alias("n_scored"),
             F.expr("sum(n_pairs * points) AS before"),
-            F.min("gmei_entered").alias("gmei_entered"),
         )
     )
+    refreshed = entry_times(master, "allocation_lei", "gmei_entered").selectExpr(
+        "allocation_lei", f"{scoring.model.counterparty_risk()} AS refreshed_risk"
+    )
     return (
-        refresh_entry_times(stored, master, "allocation_lei")
-        .withColumn("after", F.expr(f"before div ctpty_risk * {scoring.model.counterparty_risk()}"))
+        skew_join(stored, refreshed, "allocation_lei", "left")
+        .withColumn("after", F.expr("before div ctpty_risk * nvl(refreshed_risk, ctpty_risk)"))
         .groupBy("trading_desk")
         .agg(
             F.expr("sum(n_rows) AS n_rows"),

@@ -3,16 +3,26 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.operators.joins import attach_summary
+from tradeloom.operators.joins import HotKeys, attach_summary
 from tradeloom.risk.model import FACTORS, POINTS, RESCALED, STANDARD_MODEL, RiskModel
-from tradeloom.trades.links import attach_block, attach_counted_blocks
+from tradeloom.trades.links import attach_block, attach_counted_blocks, hot_blocks
 
 SCORE_COLUMNS = ("allocation_id", *FACTORS, "dk_risk")
 
+# Exact sums over rows that each stand for `n_pairs` scores of so many `points`.
+SCORE_SUMS = (
+    "nvl(sum(n_pairs), 0) AS n_rows",
+    "min(points) / 100D AS min_dk_risk",
+    "max(points) / 100D AS max_dk_risk",
+    "sum(cast(n_pairs AS DECIMAL(19)) * points) AS total",
+    "sum(cast(n_pairs AS DECIMAL(19)) * (points * points)) AS squares",
+)
+
 
 @dataclass(frozen=True)
 class Scoring:
@@ -31,16 +41,15 @@ class Scoring:
         """The same for summing up: each row stands for `n_pairs` equal rows."""
         return self._score(attach_counted_blocks, block_columns)
 
+    @cached_property
+    def _hot_blocks(self) -> HotKeys:
+        return hot_blocks(self.allocations, self.blocks)
+
     def _score(self, attach, block_columns: Sequence[str]) -> DataFrame:
-        today = f"DATE '{self.today}'"
         # Each side works out its own factors first, so the join carries a few small numbers.
-        allocations = self.allocations.selectExpr(
-            "*",
-            f"{self.model.value_risk()} AS value_risk",
-            f"{self.model.counterparty_risk()} AS ctpty_risk",
-            f"{self.model.due_date_risk(today)} AS due_date_risk",
-        )
-        pairs = attach(allocations, self.blocks, [f"{self.model.product_risk()} AS product_risk", *block_columns])
+        allocations = self.allocations.selectExpr("*", *self.model.allocation_factors(f"DATE '{self.today}'"))
+        columns = [f"{self.model.product_risk()} AS product_risk", *block_columns]
+        pairs = attach(allocations, self.blocks, columns, hot=self._hot_blocks)
         return pairs.withColumn("points", F.expr(POINTS)).withColumn("dk_risk", F.expr("points / 100D"))
 
 
@@ -49,29 +58,27 @@ def score_counts(counted: DataFrame, *by: str) -> DataFrame:
     return counted.groupBy(*by, "points").agg(F.sum("n_pairs").alias("n_pairs"))
 
 
+def mean_and_deviation(population: bool) -> tuple[str, str]:
+    """SQL for `avg_dk_risk` and `stddev_risk` from the `SCORE_SUMS`."""
+    divisor = "n_rows" if population else "(n_rows - 1)"
+    return (
+        "try_divide(double(total), n_rows) / 100 AS avg_dk_risk",
+        f"sqrt(try_divide(double(n_rows * squares - total * total), double(n_rows) * {divisor})) / 100 AS stddev_risk",
+    )
+
+
 def score_statistics(counts: DataFrame, *by: str, population: bool = False) -> DataFrame:
     """The number, lowest, highest, mean and standard deviation of the scores in `score_counts`.
 
     The sums behind them are exact, so the result does not depend on how the rows were partitioned.
     """
-    sums = counts.groupBy(*by).agg(
-        F.expr("nvl(sum(n_pairs), 0) AS n_rows"),
-        F.expr("min(points) / 100D AS min_dk_risk"),
-        F.expr("max(points) / 100D AS max_dk_risk"),
-        F.expr("sum(cast(n_pairs AS DECIMAL(19)) * points) AS total"),
-        F.expr("sum(cast(n_pairs AS DECIMAL(19)) * (points * points)) AS squares"),
-    )
-    divisor = "n_rows" if population else "(n_rows - 1)"
-    return sums.selectExpr(
-        "* EXCEPT (total, squares)",
-        "try_divide(double(total), n_rows) / 100 AS avg_dk_risk",
-        f"sqrt(try_divide(double(n_rows * squares - total * total), double(n_rows) * {divisor})) / 100 AS stddev_risk",
-    )
+    sums = counts.groupBy(*by).agg(*map(F.expr, SCORE_SUMS))
+    return sums.selectExpr("* EXCEPT (total, squares)", *mean_and_deviation(population))
 
 
-def book_statistics(scoring: Scoring, population: bool = False) -> DataFrame:
+def book_statistics(scoring: Scoring) -> DataFrame:
     """`score_statistics` of the whole book, in one row."""
-    return score_statistics(score_counts(scoring.counted()), population=population)
+    return score_statistics(score_counts(scoring.counted()), population=scoring.model.population)
 
 
 def rescale(scores: DataFrame, statistics: DataFrame) -> DataFrame:

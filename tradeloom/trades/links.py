@@ -1,17 +1,25 @@
 """How trades refer to the master, and allocations to their blocks. Keys compare exactly; null matches nothing."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.draws import ROW_KEY
 from tradeloom.functions.text import is_filled
-from tradeloom.operators.copies import with_row_key
-from tradeloom.operators.joins import salted_join, skew_join
+from tradeloom.operators.copies import COPY, FINGERPRINT, fingerprint, key_of_copy, with_row_key
+from tradeloom.operators.joins import SALT, HotKeys, find_hot_keys, hot_join_keys, salted_join, skew_join
 from tradeloom.session import together
 
 
+def _own_id(trades: DataFrame) -> list[str] | None:
+    """A column that tells most rows apart, by which those of a hot key are spread without reading all the others."""
+    if "allocation_id" in trades.columns:
+        return ["allocation_id"]
+    return ["block_trade_id"] if "tradedatetime" in trades.columns else None
+
+
 def entry_times(master: DataFrame, lei: str, entered: str) -> DataFrame:
     """One row per LEI of the master, as column `lei`, with its earliest entry time or null, as column `entered`."""
     return master.groupBy(F.col("lei").alias(lei)).agg(F.min("bank_entered_datetime").alias(entered))
@@ -23,7 +31,7 @@ def enrich_with_master(trades: DataFrame, master: DataFrame, lei: str, made_from
     If `trades` is not a stored table, `made_from` names the one in which to look for hot LEIs.
     """
     times = entry_times(master, lei, "gmei_entered")
-    return salted_join(trades.drop("gmei_entered"), times, lei, "left", keys_from=made_from)
+    return salted_join(trades.drop("gmei_entered"), times, lei, "left", keys_from=made_from, spread_by=_own_id(trades))
 
 
 def refresh_entry_times(
@@ -31,15 +39,17 @@ def refresh_entry_times(
 ) -> DataFrame:
     """Like `enrich_with_master`, but a trade whose LEI is not in the master keeps the time it has.
 
-    `matched` and `old_entered` record what was done to each row.
+    `matched` and `old_entered` record what was done to each row, and `known` whether the master gave it a time.
     """
     current = entry_times(master, lei, "_current").withColumn("matched", F.lit(True))
     refreshed = {
         "matched": F.isnotnull("matched"),
+        "known": F.isnotnull("_current"),
         "old_entered": F.col("gmei_entered"),
         "gmei_entered": F.expr("if(matched, _current, gmei_entered)"),
     }
-    return salted_join(trades, current, lei, "left", keys_from=made_from).withColumns(refreshed).drop("_current")
+    compared = salted_join(trades, current, lei, "left", keys_from=made_from, spread_by=_own_id(trades))
+    return compared.withColumns(refreshed).drop("_current")
 
 
 def unknown_to_master(trades: DataFrame, master: DataFrame, lei: str) -> DataFrame:
@@ -48,29 +58,57 @@ def unknown_to_master(trades: DataFrame, master: DataFrame, lei: str) -> DataFra
     return skew_join(trades, entered, lei, "left_anti")
 
 
-def attach_block(allocations: DataFrame, blocks: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
+def hot_blocks(allocations: DataFrame, blocks: DataFrame) -> HotKeys:
+    """The block ids whose allocations times blocks are too many for one task."""
+    spread_by = _own_id(allocations) or allocations.columns
+    return hot_join_keys(allocations, blocks, ["block_trade_id"], spread_by, other_repeats=True)
+
+
+def attach_block(
+    allocations: DataFrame, blocks: DataFrame, columns: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
     """Pair allocations with their blocks' `columns` (SQL expressions). A repeated block id repeats its allocations."""
-    return salted_join(allocations, blocks.selectExpr("block_trade_id", *columns), "block_trade_id", how)
+    described = blocks.selectExpr("block_trade_id", *columns)
+    hot = hot_blocks(allocations, described) if hot is None else hot
+    return salted_join(allocations, described, "block_trade_id", how, hot=hot)
 
 
-def attach_block_time(allocations: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Pair allocations with their blocks' `block_time`, and give every pair a `ROW_KEY` of its own to draw with."""
-    times = blocks.selectExpr("block_trade_id", "tradedatetime AS block_time").where("block_trade_id IS NOT NULL")
-    keyed, keyed_times = together(blocks.sparkSession, lambda: with_row_key(allocations), lambda: with_row_key(times))
-    pairs = salted_join(
-        keyed, keyed_times.withColumnRenamed(ROW_KEY, "_block_key"), "block_trade_id", keys_from=allocations
-    )
-    return pairs.withColumn(ROW_KEY, F.xxhash64(ROW_KEY, "_block_key")).drop("_block_key")
+def attach_block_time(allocations: DataFrame, blocks: DataFrame, only: Column | None = None) -> DataFrame:
+    """Pair allocations with their blocks' `block_time`, and give every pair a `ROW_KEY` of its own to draw with.
 
+    If `only` some allocations are to be paired, the others and those without a block stay, once, with a null time.
 
-def attach_counted_blocks(allocations: DataFrame, blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
+    The allocations are shuffled once, by block id and salt. Identical rows meet there, and are numbered before the
+    join. Only heavily repeated ones are numbered beforehand, so that they can be spread.
+    """
+    times = blocks.selectExpr("block_trade_id", "tradedatetime AS block_time").where("block_trade_id IS NOT NULL")
+    hot, keyed_times = together(
+        blocks.sparkSession,
+        lambda: find_hot_keys(allocations, ["block_trade_id"], ["allocation_id"], times),
+        lambda: with_row_key(times).withColumnRenamed(ROW_KEY, "_block_key"),
+    )
+    place = ["block_trade_id", SALT]
+    ordinary, crowded = hot.salt_apart(allocations.withColumn(FINGERPRINT, fingerprint(allocations)))
+    copy = F.row_number().over(Window.partitionBy(*place, FINGERPRINT).orderBy(allocations.columns))
+    numbered = [ordinary.repartition(*place).withColumn(COPY, copy), *([] if crowded is None else [crowded])]
+    partners = hot.for_each_salt(keyed_times).withColumnsRenamed({"block_trade_id": "_block", SALT: "_block_salt"})
+    matches = F.expr(f"block_trade_id = _block AND {SALT} = _block_salt")
+    on, how = (matches, "inner") if only is None else (matches & only, "left")
+    pairs = reduce(DataFrame.unionByName, (rows.join(partners, on, how) for rows in numbered))
+    keyed = pairs.withColumn(ROW_KEY, F.xxhash64(key_of_copy(), "_block_key"))
+    return keyed.select(*allocations.columns, "block_time", ROW_KEY)
+
+
+def attach_counted_blocks(
+    allocations: DataFrame, blocks: DataFrame, columns: Sequence[str], hot: HotKeys | None = None
+) -> DataFrame:
     """Like `attach_block`, for reports that only sum the pairs up: one row stands for `n_pairs` equal pairs.
 
     An id that repeats heavily on both sides then costs no more than its rows.
     """
     described = blocks.selectExpr("block_trade_id", *columns)
     counted = described.groupBy(described.columns).agg(F.count("*").alias("n_pairs"))
-    return salted_join(allocations, counted, "block_trade_id")
+    return salted_join(allocations, counted, "block_trade_id", spread_by=_own_id(allocations), hot=hot)
 
 
 def genuine_dealings(allocations: DataFrame) -> DataFrame:
