@@ -1,8 +1,15 @@
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, executed_plan, frame
+from tradeloom import Book
+from tradeloom.functions.draws import ROW_KEY
 from tradeloom.operators.joins import attach_summary, flag_matches, null_where_key_in, salted_join, skew_join
+from tradeloom.quality import rules
+from tradeloom.sources.scratch import materialize
+from tradeloom.trades.links import attach_block, attach_block_time
 
 
 @pytest.fixture
@@ -69,3 +76,46 @@ def test_salting_spreads_hot_keys_and_changes_no_result(spark, like_a_cluster, h
 def test_keys_of_different_types_still_find_their_partners(spark, like_a_cluster):
     facts = spark.range(0, 50_000, numPartitions=8).selectExpr("int(id % 2) AS key")
     assert salted_join(facts, spark.range(2).toDF("key"), "key").count() == 50_000
+
+
+@pytest.mark.parametrize("allocation_id", ["string(id)", "'same'"], ids=["different rows", "identical rows"])
+@pytest.mark.parametrize("pair", [partial(attach_block, columns=[]), attach_block_time])
+def test_no_task_makes_most_pairs_of_a_repeated_block_with_adjacent_allocations(
+    spark, like_a_cluster, pair, allocation_id
+):
+    allocations = spark.range(0, 66_000, numPartitions=8).selectExpr(
+        "if(id < 6000, 'hot', string(id)) AS block_trade_id", f"{allocation_id} AS allocation_id"
+    )
+    blocks = spark.range(5900, 66_000).selectExpr(
+        "if(id < 6000, 'hot', string(id)) AS block_trade_id", "TIMESTAMP_NTZ '2024-01-01' AS tradedatetime"
+    )
+    pairs = pair(allocations, blocks)
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 660_000 and max(per_task) < 3 * 660_000 / 8
+    if ROW_KEY in pairs.columns:
+        assert pairs.select(ROW_KEY).distinct().count() == 660_000
+
+
+def test_filters_and_pruning_reach_the_scan_through_a_salt(spark, like_a_cluster):
+    facts = materialize(spark.range(60_000).selectExpr("id % 2 AS key", "id", "id AS kept", "id AS unused"), "facts")
+    joined = salted_join(facts, spark.range(2).toDF("key"), "key", spread_by=["id"])
+    plan = executed_plan(joined.where("kept < 5").select("key"))
+    assert "_salt" in plan and "LessThan(kept,5)" in plan and "unused" not in plan
+
+
+def test_keying_and_pairing_shuffle_the_allocations_once(spark, sample_book, like_a_cluster):
+    book = Book(spark, sample_book)
+    plan = executed_plan(attach_block_time(book.allocations, book.blocks)).partition("== Initial Plan ==")[0]
+    above_the_allocations = plan.partition("FileScan parquet [allocation_tradedatetime")[0]
+    assert "SortMergeJoin" in above_the_allocations and above_the_allocations.count("Exchange") == 1
+
+
+def test_a_crowd_of_equal_bookings_is_paired_by_many_tasks(spark):
+    blocks = spark.range(1500).selectExpr(
+        "string(id) AS block_trade_id",
+        "TIMESTAMP_NTZ '2024-01-01 09:08:00' + INTERVAL '0.25' SECOND * id AS tradedatetime",
+        *(f"{'1' if term in ('amount', 'price') else repr('same')} AS {term}" for term in rules.BOOKING_TERMS),
+    )
+    assert rules.suspected_duplicates(blocks).selectExpr("count(*)", "max(gap_seconds)").first() == (1_124_250, 374.75)
+    pairs = rules.nearby_bookings(blocks, 600)
+    assert max(count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()) < 3 * 1_124_250 / 8

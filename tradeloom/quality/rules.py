@@ -1,10 +1,11 @@
 """Trades that break the business rules, and the patterns in their defects."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.dates import every_day, in_working_hours, settlement_time
 from tradeloom.operators.joins import salted_join, skew_join
+from tradeloom.session import shuffle_partitions
 from tradeloom.settings import DaySpan
 from tradeloom.sources.scratch import materialize
 from tradeloom.sources.serials import serial_numbers
@@ -14,6 +15,9 @@ from tradeloom.trades.links import attach_block
 # What two bookings of the same trade have in common.
 BOOKING_TERMS = ("block_lei", "base_product", "buy_or_sell", "currency", "amount", "price")
 
+# The bookings of a crowded period are compared in stripes of about this many. No result depends on it.
+BOOKINGS_PER_STRIPE = 50
+
 
 def _days_after_trade(time: str) -> Column:
     return F.datediff(F.to_date(time), F.to_date("tradedatetime"))
@@ -73,33 +77,54 @@ def trading_calendar(blocks: DataFrame, span: DaySpan) -> DataFrame:
     )
 
 
-def suspected_duplicates(blocks: DataFrame, within_seconds: int = 600) -> DataFrame:
-    """Pairs of block ids booked with the same terms at most `within_seconds` apart, and their smallest gap.
+def _smallest_gap(left: str, right: str) -> str:
+    """SQL for the least distance between two arrays of times. The closest pair are neighbours in their merged order."""
+    merged = f"array_sort(concat(transform({left}, t -> 2 * t), transform({right}, t -> 2 * t + 1)))"
+    gaps = "zip_with(m, slice(m, 2, size(m)), (a, b) -> if(a % 2 <> b % 2, b div 2 - a div 2, NULL))"
+    several = f"transform(array({merged}), m -> array_min({gaps}))[0]"
+    return f"if(size({left}) + size({right}) = 2, abs({left}[0] - {right}[0]), {several})"
+
 
-    Time is covered by overlapping periods of twice that length. A booking meets only the other ids with its terms
-    in its two periods, not their rows, and the closest rows of two ids are then neighbours in time order.
+def nearby_bookings(blocks: DataFrame, within_seconds: int) -> DataFrame:
+    """Each `id` and its `times` with every `other` that has the same terms and may be `within_seconds` later, once.
+
+    An id's bookings are gathered by the second, and meet those with the same terms in their own period of that
+    length and the one before. A crowded period is cut into stripes by id, so its pairs are made by many tasks.
     """
     complete = " AND ".join(f"{column} IS NOT NULL" for column in ("block_trade_id", *BOOKING_TERMS))
     micros = "bigint(cast(tradedatetime - TIMESTAMP_NTZ '0001-01-01 00:00:00' AS DECIMAL(18, 6)) * 1000000)"
-    limit = within_seconds * 1_000_000
     # Nearly all terms occur once. Counting their hashes sets those blocks aside before anything wide is shuffled.
     hashed = blocks.where(f"{complete} AND block_lei <> ''").withColumn("terms", F.xxhash64(*BOOKING_TERMS))
     repeated = materialize(hashed.groupBy("terms").count().where("count > 1"), "terms")
-    bookings = (
-        salted_join(hashed, repeated, "terms", "left_semi")
-        .selectExpr(*BOOKING_TERMS, "block_trade_id AS id", f"{micros} AS micros")
-        .distinct()
-        .selectExpr("*", f"explode(array(micros div {limit}, micros div {limit} + 1)) AS period")
+    bookings = materialize(
+        salted_join(hashed, repeated, "terms", "left_semi", spread_by=["block_trade_id"])
+        .selectExpr(f"struct({', '.join(BOOKING_TERMS)}) AS terms", "block_trade_id AS id", f"{micros} AS micros")
+        .groupBy("terms", "id", F.expr("micros div 1000000 AS second"))
+        .agg(F.collect_set("micros").alias("times"))
+        .withColumn("period", F.expr(f"second div {max(within_seconds, 1)}")),
+        "bookings",
     )
-    place = [*BOOKING_TERMS, "period"]
-    others = bookings.selectExpr(*place, "id AS other_id").distinct()
-    in_time_order = Window.partitionBy(*place, "first_id", "second_id").orderBy("micros", "id")
-    gap = F.when(F.col("id") != F.lag("id").over(in_time_order), F.col("micros") - F.lag("micros").over(in_time_order))
+    place, tile = ["terms", "period"], ["terms", "period", "stripe"]
+    sizes = bookings.groupBy(place).agg(F.ceil(F.count("*") / BOOKINGS_PER_STRIPE).alias("stripes"))
+    earlier = skew_join(bookings, sizes, place).withColumn("stripe", F.pmod(F.xxhash64("id", "second"), "stripes"))
+    later = skew_join(bookings.withColumn("period", F.expr("explode(array(period, period - 1))")), sizes, place)
+    each_stripe = "explode(sequence(0L, stripes - 1)) AS stripe"
+    later = later.selectExpr(*place, each_stripe, "struct(second, id, times) AS other")
+    # Few rows can make very many pairs, so Spark must not merge these partitions.
+    partitions = shuffle_partitions(blocks.sparkSession)
+    return (
+        later.repartition(partitions, *tile)
+        .join(earlier.repartition(partitions, *tile).hint("merge"), tile)
+        .where("id <> other.id AND (second < other.second OR second = other.second AND id < other.id)")
+    )
+
+
+def suspected_duplicates(blocks: DataFrame, within_seconds: int = 600) -> DataFrame:
+    """Pairs of block ids booked with the same terms at most `within_seconds` apart, and their smallest gap."""
     return (
-        skew_join(bookings, others, place, where=F.expr("id <> other_id"))
-        .selectExpr("*", "least(id, other_id) AS first_id", "greatest(id, other_id) AS second_id")
-        .withColumn("gap", gap)
-        .where(f"gap <= {limit}")
-        .groupBy("first_id", "second_id")
-        .agg(F.expr("min(gap) / 1000000D AS gap_seconds"))
+        nearby_bookings(blocks, within_seconds)
+        .groupBy(F.least("id", "other.id").alias("first_id"), F.greatest("id", "other.id").alias("second_id"))
+        .agg(F.expr(f"min({_smallest_gap('times', 'other.times')}) AS gap"))
+        .where(F.col("gap") <= within_seconds * 1_000_000)
+        .selectExpr("first_id", "second_id", "gap / 1000000D AS gap_seconds")
     )
