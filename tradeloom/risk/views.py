@@ -5,10 +5,14 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from tradeloom.operators.joins import MOST_HOT_KEYS
 from tradeloom.risk.model import POINTS, RESCALED, STANDARD_MODEL, RiskModel
-from tradeloom.risk.scoring import SCORE_COLUMNS
+from tradeloom.risk.scoring import SCORE_COLUMNS, SCORE_SUMS, mean_and_deviation
 from tradeloom.sources.catalog import qualified
 
+# The pairs of one block id are split into parts of this size. No result depends on it.
+PAIRS_PER_SALT = 1_000_000
+
 
 class RiskViews(NamedTuple):
     """The names of the views; each builds on those before it."""
@@ -26,30 +30,40 @@ def publish_views(
     scoring_date: date | None,
     database: str = "default",
     model: RiskModel = STANDARD_MODEL,
-    population: bool = False,
 ) -> RiskViews:
     """Declare the views over two catalog tables, replacing older ones, and return their SQL names.
 
     The views store nothing and follow the tables. Without a `scoring_date` they score as of the day of each query.
-    The standard deviation is that of a sample, unless `population` is set.
     """
     views = RiskViews(*(qualified(name, database) for name in RiskViews()))
     today = f"DATE '{scoring_date}'" if scoring_date else "current_date()"
+    # Both sides are counted per block id and factor before they are joined. That gives the statistics without
+    # listing any pair, and the hot ids of whatever files are current. A query on both views counts only once.
+    common = f"""
+        WITH own AS (SELECT block_trade_id, allocation_id, price, amount, {", ".join(model.allocation_factors(today))}
+                     FROM {allocations} WHERE block_trade_id IS NOT NULL),
+        products AS (SELECT block_trade_id, {model.product_risk()} AS product_risk
+                     FROM {blocks} WHERE block_trade_id IS NOT NULL),
+        counted AS (SELECT block_trade_id, {POINTS} AS points, n_allocations, n_allocations * n_blocks AS n_pairs
+                    FROM (SELECT block_trade_id, value_risk, ctpty_risk, due_date_risk, count(*) AS n_allocations
+                          FROM own GROUP BY ALL)
+                    JOIN (SELECT block_trade_id, product_risk, count(*) AS n_blocks FROM products GROUP BY ALL)
+                    USING (block_trade_id))"""
+    salts = "nvl(try_element_at((SELECT salts FROM hot), block_trade_id), 1)"
     definitions = {
-        views.factors: f"""
+        views.factors: f"""{common},
+            hottest AS (SELECT block_trade_id, least(ceil(sum(n_pairs) / {PAIRS_PER_SALT}), sum(n_allocations)) AS salts
+                        FROM counted GROUP BY ALL HAVING salts > 1
+                        ORDER BY salts DESC, block_trade_id LIMIT {MOST_HOT_KEYS}),
+            hot AS (SELECT map_from_entries(collect_list(struct(block_trade_id, salts))) AS salts FROM hottest)
             SELECT allocation_id, value_risk, ctpty_risk, product_risk, due_date_risk
-            FROM (SELECT block_trade_id, allocation_id,
-                         {model.value_risk()} AS value_risk,
-                         {model.counterparty_risk()} AS ctpty_risk,
-                         {model.due_date_risk(today)} AS due_date_risk
-                  FROM {allocations})
-            JOIN (SELECT block_trade_id, {model.product_risk()} AS product_risk FROM {blocks})
-            USING (block_trade_id)""",
+            FROM (SELECT *, pmod(xxhash64(allocation_id, price, amount), {salts}) AS salt FROM own)
+            JOIN (SELECT *, explode(sequence(0L, salts - 1)) AS salt FROM (SELECT *, {salts} AS salts FROM products))
+            USING (block_trade_id, salt)""",
         views.scores: f"SELECT *, {POINTS} / 100D AS dk_risk FROM {views.factors}",
-        views.statistics: f"""
-            SELECT min(dk_risk) AS min_dk_risk, max(dk_risk) AS max_dk_risk,
-                   avg(dk_risk) AS avg_dk_risk, {"stddev_pop" if population else "stddev_samp"}(dk_risk) AS stddev_risk
-            FROM {views.scores}""",
+        views.statistics: f"""{common}
+            SELECT min_dk_risk, max_dk_risk, {", ".join(mean_and_deviation(model.population))}
+            FROM (SELECT {", ".join(SCORE_SUMS)} FROM counted)""",
         views.rescaled: f"""
             WITH with_book AS (SELECT *, (SELECT struct(*) FROM {views.statistics}) AS book FROM {views.scores})
             SELECT {", ".join(SCORE_COLUMNS)}, avg_dk_risk, stddev_risk, {RESCALED} AS min_max_dk_risk
