@@ -2,8 +2,8 @@ import json
 
 import pytest
 
-from tests.support import Sql
-from tradeloom import Book
+from tests.support import Sql, assert_same_rows
+from tradeloom import Book, Warehouse
 from tradeloom.cli import main, named_queries
 from tradeloom.sources.extracts import unpack_delivery
 from tradeloom.statements import statement
@@ -35,8 +35,9 @@ def test_from_csv_files_to_risk_views_command_by_command(spark, data_root, tmp_p
 
     main(["load", *(f"--{name}={path}" for name, path in files.items()), "--output", output], spark)
     main(["base", "--output", output], spark)
-    main(["future", "--output", output, "--days-ahead", "1", "--allocations-per-day", "10"], spark)
-    main(["publish", "--warehouse", output, "--database", "desk"], spark)
+    main(["future", "--output", output, "--days-ahead=1", "--allocations-per-day=10", "--shift-months=24"], spark)
+    (tmp_path / "rules.json").write_text('{"value_bands": [], "top_value_risk": 9.5, "population": true}')
+    main(["publish", "--warehouse", output, "--database", "desk", "--rules", f"{tmp_path}/rules.json"], spark)
     main(["table", output, "quarantined_entities"], spark)
 
     assert "stddev_risk" in capsys.readouterr().out
@@ -46,3 +47,18 @@ def test_from_csv_files_to_risk_views_command_by_command(spark, data_root, tmp_p
     counts = status["notes"]["counts"]
     assert counts["generated_allocations"] == 20 and counts["shifted_allocations"] > 0
     assert spark.table("desk.future_allocation_risk").count() >= counts["shifted_allocations"] + 20
+    assert {row[0] for row in spark.sql("SELECT value_risk FROM desk.allocation_risk_factors").collect()} - {0} == {9.5}
+    assert "deduped_entities" not in counts and "kept_entities" not in counts
+    stored = Warehouse(spark, output).read
+    shifted = stored("future_blocks").where("origin = 'shifted'").selectExpr("year(tradedatetime)")
+    assert_same_rows(shifted, stored("block_trades").selectExpr("year(tradedatetime) + 2"))
+
+    published = spark.table("desk.future_allocations").count()
+    main(["extend", "--output", output, "--days-ahead=0", "--allocations-per-day=7"], spark)
+    assert spark.table("desk.future_allocations").count() == published + 7
+
+
+@pytest.mark.parametrize("option", [["--output", "unused"], ["--seed", "1"]])
+def test_an_option_that_a_query_cannot_use_is_refused(spark, sample_book, option):
+    with pytest.raises(SystemExit, match="cannot use"):
+        main(["query", "table_row_counts", "--input", sample_book, *option], spark)

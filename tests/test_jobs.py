@@ -1,15 +1,15 @@
 """The three main jobs, stopped, restarted and run again."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
-from tests.support import Sql, Stop, assert_same_rows, exported, frame, stop, tuples
+from tests.support import Sql, Stop, assert_plausible, assert_same_rows, exported, frame, stop, tuples
 from tradeloom import Book, Settings, Warehouse, schemas
-from tradeloom.plans import base_tables, future_tables, queries
+from tradeloom.plans import base_tables, future_tables, maintenance, queries
 from tradeloom.plans.future_tables import FUTURE_TABLES
-from tradeloom.plans.publishing import place_lines, publish_table
-from tradeloom.risk.views import RiskViews
+from tradeloom.risk.model import PRODUCT_WEIGHTS
 from tradeloom.statements import statement
 
 SMALL = Settings(days_ahead=4, allocations_per_day=300)
@@ -115,18 +115,93 @@ def test_regenerating_replaces_the_future_and_adds_nothing(spark, odd_book, tmp_
     assert export.count() == sql.value("SELECT sum(shifted_allocations) FROM counts") + 1500
 
 
-def test_the_views_answer_sql_and_follow_their_files(spark, odd_book, tmp_path):
-    published = queries.publish_risk_views(spark, odd_book, output=str(tmp_path)).count()
-    sizes = [spark.sql(f"SELECT count(*) FROM {view}").first()[0] for view in RiskViews()]
-    assert sizes == [published, published, 1, published]
+def test_generating_blocks_and_then_allocations_stores_each_id_once(spark, sample_book, tmp_path):
+    blocks = queries.generate_blocks(spark, sample_book, SMALL, str(tmp_path)).count()
+    queries.generate_allocations(spark, sample_book, SMALL, str(tmp_path))
+    later = queries.generate_allocations(spark, sample_book, replace(SMALL, first_day=date(2024, 6, 16)), str(tmp_path))
+    stored = Warehouse(spark, str(tmp_path)).read
+    sql = Sql(sample_book, blocks=stored("future_blocks"), allocations=stored("future_allocations"), later=later)
+    assert sql.rows("SELECT count(*), count(DISTINCT block_trade_id) FROM blocks") == [(blocks // 5 * 9,) * 2]
+    paired = "SELECT count(*), count(DISTINCT allocation_id) FROM allocations JOIN blocks USING (block_trade_id)"
+    assert sql.rows(paired) == [(3000, 3000)]
+    sql.assert_all("later", "block_time::DATE <= run_date")
+    assert sql.value("SELECT min(block_time)::DATE FROM later") == date(2024, 6, 12)
 
-    def scored():
-        return spark.sql("SELECT count(min_max_dk_risk) FROM future_allocation_risk").first()[0]
 
-    warehouse, book = Warehouse(spark, str(tmp_path)), Book(spark, odd_book)
-    lines = book.read("future_allocation_lines")
-    lines.union(lines).write.mode("overwrite").text(warehouse.snapshot().exports["future_allocations"])
-    assert scored() == 2 * published
+def test_an_extension_keeps_the_stored_rows_draws_on_stored_blocks_and_repeats_no_id(
+    spark, odd_book, tmp_path, monkeypatch
+):
+    warehouse = Warehouse(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(future_tables, "export_future", stop)
+        queries.extend_future(spark, odd_book, SMALL, str(tmp_path))
+    assert warehouse.snapshot().tables == {}
 
-    publish_table(spark, "future_allocations", *place_lines(warehouse, book, "future_allocations"), multiline=False)
-    assert scored() == published
+    first, second = (queries.extend_future(spark, odd_book, SMALL, str(tmp_path)) for _ in range(2))
+    sql = Sql(odd_book, once=first, twice=second, blocks=warehouse.read("future_blocks"))
+    sql.assert_same(
+        "SELECT * EXCLUDE (run_date, block_time, stored_block) FROM once WHERE run_date IS NULL",
+        statement("plans/publish_future_allocations"),
+    )
+    added = "(FROM once WHERE run_date IS NOT NULL UNION ALL FROM twice WHERE run_date IS NOT NULL)"
+    assert sql.rows(f"SELECT count(*), count(DISTINCT allocation_id) FROM {added}") == [(3000, 3000)]
+    generated = "blocks WHERE origin = 'generated'"
+    [(new_blocks, ids)] = sql.rows(f"SELECT count(*), count(DISTINCT block_trade_id) FROM {generated}")
+    stored = sql.value("SELECT count(*) FROM blocks WHERE transaction_location = 'custom'") - new_blocks / 2
+    expected = {date(2024, 6, 11 + day): 300 * stored / (stored + day * new_blocks / 10) for day in range(1, 6)}
+    assert new_blocks == ids
+    assert_plausible(sql.column("SELECT run_date FROM twice WHERE stored_block"), expected)
+    assert exported(warehouse, "future_allocations", schemas.FUTURE_ALLOCATIONS).count() == first.count() + 1500
+
+
+def test_a_scenario_follows_each_of_its_settings(spark, odd_book):
+    settings = replace(queries.EXAMPLE_SCENARIO, days_ahead=4, allocations_per_day=300)
+    [account] = queries.run_scenario(spark, odd_book, settings).collect()
+    sql = Sql(odd_book)
+    deduped = sql.value(f"SELECT count(*) FROM ({statement('entities/dedupe_entities_keep_last')})")
+    assert (account.deduped_entities, account.kept_entities) == (deduped, (9 * deduped + 5) // 10)
+    assert account.master_rows <= account.kept_entities
+    assert account.dropped_leis == (account.master_rows + account.reconstructed_rows + 5) // 10
+    built = f"{VALID_ALLOCATIONS} JOIN {VALID_BLOCKS} USING (block_trade_id)"
+    pairs = f"{built} JOIN {VALID_BLOCKS} dating USING (block_trade_id)"
+    shifted = sql.value(f"SELECT count(*) FROM {pairs}")
+    assert account[5:8] == (shifted, (shifted + 2) // 4, 1500)
+    scored = sql.rows(
+        f"""SELECT b.base_product, dating.trade_date + INTERVAL 6 MONTH + INTERVAL 3 DAY < DATE '2024-06-14'
+            FROM {pairs} JOIN {VALID_BLOCKS} b USING (block_trade_id)"""
+    )
+    weights = {**PRODUCT_WEIGHTS, "Swap": 3.0, "Basket Note": 4.0}
+    assert account.shifted_overdue == sum(overdue for _, overdue in scored)
+    assert account.shifted_product_risk == pytest.approx(sum(weights.get(product, 0) for product, _ in scored))
+    assert account.mean_square == pytest.approx(account.avg_dk_risk**2 + account.stddev_risk**2, rel=1e-9)
+
+
+def test_a_delivery_is_merged_all_or_nothing_and_only_once(spark, odd_book, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path)).start_from(Book(spark, odd_book), *future_tables.BASE_TABLES)
+    before = warehouse.snapshot().state()
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(maintenance, "pair_with_blocks", stop)
+        queries.merge_delivery(spark, odd_book, output=str(tmp_path))
+    assert warehouse.snapshot().state() == before
+
+    merged, once = queries.merge_delivery(spark, odd_book, output=str(tmp_path)), warehouse.snapshot()
+    sql = Sql(odd_book, merged=merged, master=once.read("entity_master"))
+    sql.assert_same(
+        "SELECT action, allocation_id, block_trade_id, amount, price, given_lei, settlement_day FROM merged",
+        f"""WITH incoming AS (
+                SELECT allocation_id, block_trade_id, parsed_amount, parsed_price, allocation_lei, trade_date::DATE + 3
+                FROM {VALID_ALLOCATIONS} JOIN ({statement("plans/merge_block_amendments")}) USING (block_trade_id))
+            SELECT if(block_trade_id IN (SELECT block_trade_id FROM trade_allocations), 'replaced', 'inserted'), *
+            FROM incoming UNION ALL
+            SELECT 'kept', allocation_id, block_trade_id, amount, price, allocation_lei, settlement_date::DATE
+            FROM trade_allocations ANTI JOIN incoming USING (block_trade_id)""",
+    )
+    sql.assert_all(
+        """merged JOIN (SELECT lei, min(bank_entered_datetime) AS entered FROM master GROUP BY lei)
+           ON lei = allocation_lei""",
+        "gmei_entered IS NOT DISTINCT FROM entered",
+    )
+    assert once.notes["counts"]["allocation_rows"] == merged.count()
+    queries.merge_delivery(spark, odd_book, output=str(tmp_path))
+    for table in future_tables.BASE_TABLES:
+        assert_same_rows(warehouse.read(table), once.read(table))

@@ -1,12 +1,16 @@
 from contextlib import suppress
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.support import Stop, assert_same_rows
 from tradeloom import Book, Warehouse
 from tradeloom.plans.stages import run_stages
-from tradeloom.sources.scratch import materialize, shared_folder
+from tradeloom.session import together
+from tradeloom.sources import warehouse as warehouses
+from tradeloom.sources.scratch import materialize, release, scratch_scope, shared_folder
 
 
 def test_scratch_tables_lie_in_the_configured_folder(spark):
@@ -92,3 +96,23 @@ def test_only_an_unfinished_run_with_the_same_inputs_is_resumed(spark):
     assert stages_run("first") == "bc"
     assert stages_run("first", stop_at="c") == "ab"
     assert stages_run("changed") == "abc"
+
+
+def test_a_scope_releases_its_own_scratch_tables_and_no_others(spark):
+    outer = materialize(spark.range(1), "outer")
+    with scratch_scope():
+        [inner] = together(spark, lambda: materialize(spark.range(1), "inner"))
+        files = [Path(urlparse(file).path) for file in inner.inputFiles()]
+        release(materialize(spark.range(1), "released early"))
+    assert files and not any(file.exists() for file in files) and outer.count() == 1
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(*outer.inputFiles()))
+
+
+def test_batches_are_compacted_like_the_digits_of_a_counter(spark, monkeypatch):
+    monkeypatch.setattr(warehouses, "PARTS_PER_MERGE", 2)
+    with Warehouse(spark).change() as change:
+        for batch in range(1, 10):
+            change.append_batch("numbers", spark.range(batch, batch + 1))
+            assert len(change.parts("numbers")) == batch.bit_count()
+    assert_same_rows(change.read("numbers"), spark.range(1, 10))

@@ -1,5 +1,6 @@
 import csv
 import io
+import json
 from datetime import datetime
 
 import pytest
@@ -10,7 +11,7 @@ from tradeloom import Book, Warehouse, schemas
 from tradeloom.plans import queries
 from tradeloom.plans.loading import LoadedExtracts, run_loading
 from tradeloom.sources import extracts
-from tradeloom.sources.catalog import publish_export
+from tradeloom.sources.catalog import publish_export, publish_unchecked, unpublish
 from tradeloom.sources.tsv import read_tsv, record_text, write_tsv
 
 LAYOUT = "first string, time timestamp_ntz, number double, whole int, flag boolean, last string"
@@ -39,10 +40,46 @@ def test_an_export_loses_nothing_and_replaces_the_one_before(spark, tmp_path):
     folder = warehouse.snapshot().exports["awkward"]
     assert folders == [*warehouse.obsolete_folders(), folder]
     assert_same_rows(read_tsv(spark, folder, rows.schema), ROWS)
-    assert_same_rows(spark.table(publish_export(spark, "awkward", rows.schema, folder)), ROWS)
-
-    spark.sql("DROP TABLE awkward_files")
+    assert json.loads((tmp_path / "it's exported/exports/current.json").read_text()) == {"awkward": folder}
+
+
+def test_publishing_replaces_an_older_table_or_view_and_dropping_leaves_the_files(spark, tmp_path):
+    rows, folder = frame(spark, LAYOUT, ROWS), str(tmp_path / "it's exported")
+    write_tsv(rows, folder)
+    spark.range(1).write.option("path", str(tmp_path / "older")).saveAsTable("awkward")
+    for publish in (publish_export, publish_unchecked, publish_export):
+        assert_same_rows(spark.table(publish(spark, "awkward", rows.schema, folder)), ROWS)
+    spark.sql("DROP TABLE awkward")
+    publish_unchecked(spark, "awkward", rows.schema, folder)
+    unpublish(spark, "awkward")
+    assert not spark.catalog.listTables(pattern="awkward*")
     assert_same_rows(read_tsv(spark, folder, rows.schema), ROWS)
+    assert spark.read.parquet(str(tmp_path / "older")).count() == 1
+
+
+def test_a_published_table_follows_its_own_exports_only(spark, tmp_path):
+    first, second = Warehouse(spark, str(tmp_path / "the first")), Warehouse(spark, str(tmp_path / "second"))
+
+    def export(warehouse, count, publish=False):
+        with warehouse.change() as change:
+            change.export("followed", spark.range(count))
+            if publish:
+                change.publish("followed", spark.range(0).schema)
+
+    export(first, 1, publish=True)
+    export(first, 2)
+    assert spark.table("followed").count() == 2 and len(first.obsolete_folders()) == 1
+    export(second, 3, publish=True)
+    export(first, 4)
+    assert spark.table("followed").count() == 3 and len(first.obsolete_folders()) == 2
+
+    # To the warehouse, a table that it cannot see may be one in another application's catalog.
+    spark.sql("DROP TABLE followed")
+    export(second, 5)
+    assert second.obsolete_folders() == []
+    with second.change() as change:
+        change.unpublish("followed")
+    assert len(second.obsolete_folders()) == 1
 
 
 def test_data_that_is_in_the_way_is_never_removed(spark, tmp_path):

@@ -6,16 +6,19 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
 from datetime import date, datetime, time
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.plans.base_tables import run_base_tables
 from tradeloom.plans.end_to_end import run_end_to_end
-from tradeloom.plans.future_tables import run_future_tables
+from tradeloom.plans.future_tables import run_extension, run_future_tables
 from tradeloom.plans.loading import LoadedExtracts, run_loading
-from tradeloom.plans.publishing import exported_folders, run_publishing
+from tradeloom.plans.publishing import publish_exports, publish_folders
 from tradeloom.quality.constraints import ConstraintError
+from tradeloom.risk.model import STANDARD_MODEL, RiskModel
 from tradeloom.session import build_session
 from tradeloom.settings import DEFAULTS, Settings
 from tradeloom.sources.book import Book
@@ -36,8 +39,19 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _settings(args: argparse.Namespace) -> Settings:
-    return Settings(args.as_of, args.seed, args.first_day, args.days_ahead, args.allocations_per_day)
+def _given_settings(args: argparse.Namespace) -> dict[str, object]:
+    return {field.name: getattr(args, field.name) for field in fields(Settings) if hasattr(args, field.name)}
+
+
+def _settings(args: argparse.Namespace, usual: Settings = DEFAULTS) -> Settings:
+    return replace(usual, **{"as_of": datetime.combine(date.today(), time(12)), **_given_settings(args)})
+
+
+def _risk_rules(path: str) -> RiskModel:
+    try:
+        return STANDARD_MODEL.changed(**json.loads(Path(path).read_text(encoding="utf-8")))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -59,10 +73,20 @@ def _future(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_future_tables(source, warehouse, _settings(args)).orderBy("trade_date")
 
 
+def _extend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add generated days to the stored future tables, and export them again."""
+    warehouse = Warehouse(spark, args.output)
+    source = Book(spark, args.input) if args.input else warehouse
+    return run_extension(source, warehouse, _settings(args)).groupBy("run_date").count().orderBy("run_date")
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish exported future tables and the risk views in the catalog."""
-    folders = args.folders or exported_folders(Warehouse(spark, args.warehouse).snapshot())
-    return spark.table(run_publishing(spark, *folders, args.scoring_date, args.database).statistics)
+    rules = args.scoring_date, args.database, _settings(args).risk
+    if args.folders:
+        return spark.table(publish_folders(spark, *args.folders, *rules).statistics)
+    with Warehouse(spark, args.warehouse).change() as change:
+        return spark.table(publish_exports(change, *rules).statistics)
 
 
 def _all(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -83,7 +107,9 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> None:
     snapshot = warehouse.snapshot()
     status = {
         "tables": {name: table.parts for name, table in snapshot.tables.items()},
+        "merged": {name: table["log"] for name, table in snapshot.merged.items()},
         "exports": snapshot.exports,
+        "published": snapshot.published,
         "notes": snapshot.notes,
         "obsolete": warehouse.obsolete_folders(),
     }
@@ -93,9 +119,16 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one ready-made query on a book."""
     query = named_queries()[args.name]
-    offered = {"settings": _settings(args), "output": args.output}
-    accepted = inspect.signature(query).parameters
-    return query(spark, args.input, **{name: value for name, value in offered.items() if name in accepted})
+    accepted, options = inspect.signature(query).parameters, {}
+    if "settings" in accepted:
+        options["settings"] = _settings(args, accepted["settings"].default)
+    elif _given_settings(args):
+        raise SystemExit(f"tradeloom: {args.name} has no settings, so it cannot use {', '.join(_given_settings(args))}")
+    if "output" in accepted:
+        options["output"] = args.output
+    elif args.output:
+        raise SystemExit(f"tradeloom: {args.name} stores no tables, so it cannot use --output; try --save")
+    return query(spark, args.input, **options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -103,13 +136,20 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--show", type=int, default=50, metavar="N", help="print the first N rows of the result")
     result.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder instead")
 
-    settings = argparse.ArgumentParser(add_help=False)
-    noon = datetime.combine(date.today(), time(12))
-    settings.add_argument("--as-of", type=datetime.fromisoformat, default=noon, help="now; by default, today's noon")
-    settings.add_argument("--seed", type=int, default=DEFAULTS.seed)
+    rules = argparse.ArgumentParser(add_help=False, argument_default=argparse.SUPPRESS)
+    rules.add_argument("--rules", dest="risk", type=_risk_rules, metavar="FILE", help="risk rules to change, as JSON")
+
+    settings = argparse.ArgumentParser(add_help=False, argument_default=argparse.SUPPRESS, parents=[rules])
+    settings.add_argument("--as-of", type=datetime.fromisoformat, help="now; by default, today's noon")
+    settings.add_argument("--seed", type=int)
     settings.add_argument("--first-day", type=date.fromisoformat, help="the first day to generate trades for")
-    settings.add_argument("--days-ahead", type=int, default=DEFAULTS.days_ahead)
-    settings.add_argument("--allocations-per-day", type=int, default=DEFAULTS.allocations_per_day)
+    settings.add_argument("--days-ahead", type=int)
+    settings.add_argument("--allocations-per-day", type=int)
+    settings.add_argument("--shift-months", type=int, help="how far the history is moved")
+    settings.add_argument("--withdrawn-share", type=float, help="of shifted allocations that lose their confirmation")
+    settings.add_argument("--dropped-lei-share", type=float, help="of master rows that lose their LEI")
+    settings.add_argument("--dedupe-registry", action="store_true", help="keep one record per LEI and legal name")
+    settings.add_argument("--recent-registry-share", type=float, help="use only the most recently updated records")
 
     folders = argparse.ArgumentParser(add_help=False)
     folders.add_argument("--input", help="a folder of <table>.parquet; by default, the tables already in the output")
@@ -132,7 +172,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--output", required=True, help="the warehouse folder")
     command("base", _base, folders, settings)
     command("future", _future, folders, settings)
-    publish = command("publish", _publish, database)
+    command("extend", _extend, folders, settings)
+    publish = command("publish", _publish, database, rules)
     exports = publish.add_mutually_exclusive_group(required=True)
     exports.add_argument("--warehouse", help="publish this warehouse's current exports")
     exports.add_argument("--folders", nargs=2, metavar=("ALLOCATIONS", "BLOCKS"), help="publish these two folders")

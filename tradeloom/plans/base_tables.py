@@ -5,40 +5,47 @@ Rows that a stage cannot use go, unchanged and with the reason, to a `quarantine
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.entities.identity import ID_COLUMNS
 from tradeloom.entities.master import build_master, records_left_out, revise_master
+from tradeloom.entities.registry import keep_last_stored, most_recently_updated
 from tradeloom.operators.validation import rows_to_quarantine, valid_rows
 from tradeloom.plans.stages import Stages, run_stages
 from tradeloom.quality.constraints import require_unique
-from tradeloom.quality.links import unknown_leis
 from tradeloom.schemas import ALLOCATIONS, BLOCK_CELLS, BLOCKS, MASTER
 from tradeloom.session import together
 from tradeloom.settings import Settings
 from tradeloom.sources.book import Source
+from tradeloom.sources.scratch import materialize, release
 from tradeloom.sources.warehouse import Change, Snapshot, Warehouse
-from tradeloom.trades.allocations import allocations_left_out, prepare_allocations
+from tradeloom.trades.allocations import allocations_left_out, pair_with_blocks, prepare_allocations
 from tradeloom.trades.blocks import build_blocks
 
 RAW_TABLES = ("raw_entities", "raw_blocks", "raw_allocations")
 
 
-def _missing_from_master(snapshot: Snapshot, table: str, lei: str, name: str) -> DataFrame:
-    unknown = unknown_leis(snapshot.read(table), snapshot.read("entity_master"), lei)
-    return unknown.selectExpr(f"nvl(sum(n_rows), 0) AS {name}")
+def _report_trades(change: Change, trades: DataFrame, noun: str, is_known: str) -> None:
+    """Report the rows of a trade table, and those that the master did not know when they were linked."""
+    counts = trades.selectExpr(f"count(*) AS {noun}_rows", f"count_if(NOT ({is_known})) AS {noun}s_missing_master")
+    change.report(**counts.first().asDict())
 
 
-def _export_and_report(change: Change, table: str, lei: str, noun: str) -> None:
-    missing = _missing_from_master(change, table, lei, f"{noun}s_missing_master")
-    trades = change.read(table)
-    _, rows, unknown = together(change.spark, partial(change.export, table, trades), trades.count, missing.first)
-    change.report(**{f"{noun}_rows": rows}, **unknown.asDict())
+def _narrowed_registry(change: Change, raw: DataFrame, settings: Settings) -> DataFrame:
+    """The registry extract after the optional steps that the settings ask for, each of which reports what it left."""
+    if settings.dedupe_registry:
+        raw = materialize(keep_last_stored(raw, "ns1_lei", "ns1_legalname"), "deduplicated")
+        change.report(deduped_entities=raw.count())
+    if settings.recent_registry_share is not None:
+        raw = materialize(most_recently_updated(raw, settings.recent_registry_share).drop("position"), "recent")
+        change.report(kept_entities=raw.count())
+    return raw
 
 
 def store_master(change: Change, raw: DataFrame, settings: Settings) -> DataFrame:
     """Build `entity_master` and export it with its extract. Nothing is committed unless LEIs and ids are unique."""
+    raw = _narrowed_registry(change, raw, settings)
     master, _ = together(
         change.spark,
         lambda: change.replace("entity_master", build_master(raw, settings)),
@@ -72,21 +79,25 @@ def store_blocks(change: Change, raw: DataFrame, settings: Settings) -> DataFram
         lambda: change.replace("quarantined_blocks", rows_to_quarantine(raw, BLOCK_CELLS)),
     )
     blocks = change.replace("block_trades", build_blocks(raw, master, revised, settings.seed), BLOCKS.names)
-    _export_and_report(change, "block_trades", "block_lei", "block")
-    return blocks
+    export = partial(change.export, "block_trades", change.read("block_trades"))
+    together(change.spark, export, partial(_report_trades, change, blocks, "block", "known"))
+    return blocks.drop("known")
 
 
 def store_allocations(change: Change, raw: DataFrame, blocks: DataFrame, settings: Settings) -> DataFrame:
     """Build and export `trade_allocations`."""
-    master = change.read("entity_master")
+    master, paired = change.read("entity_master"), pair_with_blocks(raw, blocks)
     allocations, _ = together(
         change.spark,
         lambda: change.replace(
-            "trade_allocations", prepare_allocations(raw, blocks, master, settings.seed), ALLOCATIONS.names
+            "trade_allocations", prepare_allocations(paired, master, settings.seed), ALLOCATIONS.names
         ),
-        lambda: change.replace("quarantined_allocations", allocations_left_out(raw, blocks)),
+        lambda: change.replace("quarantined_allocations", allocations_left_out(paired)),
     )
-    _export_and_report(change, "trade_allocations", "allocation_lei", "allocation")
+    release(paired)
+    export = partial(change.export, "trade_allocations", change.read("trade_allocations"))
+    report = partial(_report_trades, change, allocations, "allocation", "gmei_entered IS NOT NULL")
+    together(change.spark, export, report)
     return allocations
 
 
@@ -100,15 +111,13 @@ def base_stages(source: Source, settings: Settings) -> Stages:
 
 
 def base_counts(snapshot: Snapshot) -> DataFrame:
-    """One row that accounts for the job's input, counted from the tables it wrote."""
+    """One row that accounts for the job's input, from the tables it wrote and the counts that it reported of them."""
     counts = [
         snapshot.read("entity_master", audit=True).selectExpr(
             "count_if(NOT reconstructed) AS master_rows",
             "count_if(reconstructed) AS reconstructed_rows",
             "count_if(lei_dropped) AS dropped_leis",
         ),
-        snapshot.read("block_trades").selectExpr("count(*) AS block_rows"),
-        snapshot.read("trade_allocations").selectExpr("count(*) AS allocation_rows"),
         *(
             snapshot.read(f"quarantined_{rows}").selectExpr(f"count_if(reason = '{reason}') AS {reason}_{rows}")
             for reason, rows in (
@@ -119,11 +128,15 @@ def base_counts(snapshot: Snapshot) -> DataFrame:
                 ("orphan", "allocations"),
             )
         ),
-        _missing_from_master(snapshot, "block_trades", "block_lei", "blocks_missing_master"),
-        _missing_from_master(snapshot, "trade_allocations", "allocation_lei", "allocations_missing_master"),
     ]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
-    return stacked.agg(*(F.max(column).alias(column) for column in stacked.columns))
+    counted = [F.max(column).alias(column) for column in stacked.columns]
+
+    def reported(*names: str) -> list[Column]:
+        return [F.lit(snapshot.notes["counts"][name]).cast("bigint").alias(name) for name in names]
+
+    missing = reported("blocks_missing_master", "allocations_missing_master")
+    return stacked.agg(*counted[:3], *reported("block_rows", "allocation_rows"), *counted[3:], *missing)
 
 
 def run_base_tables(source: Source, warehouse: Warehouse, settings: Settings) -> DataFrame:

@@ -1,57 +1,113 @@
-"""All three jobs in order: from the raw extracts to the published risk views."""
+"""Several jobs in order: from the raw extracts to the published risk views, or from one published book to the next."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.operators.joins import skew_join
-from tradeloom.plans.base_tables import RAW_TABLES, base_stages
-from tradeloom.plans.future_tables import future_stages
-from tradeloom.plans.publishing import exported_folders, run_publishing
+from tradeloom.operators.joins import attach_summary, skew_join
+from tradeloom.plans.base_tables import RAW_TABLES, base_counts, base_stages
+from tradeloom.plans.future_tables import FUTURE_TABLES, future_stages, run_future_tables
+from tradeloom.plans.publishing import place_lines, product_reading, publish_exports, published_risk
 from tradeloom.plans.stages import run_stages
-from tradeloom.risk.model import DUE_SOON_RISK, NOT_DUE_RISK, OVERDUE_RISK, PRODUCT_WEIGHTS
-from tradeloom.risk.views import RiskViews
+from tradeloom.risk.model import RiskModel
 from tradeloom.settings import Settings
 from tradeloom.sources.book import Source
-from tradeloom.sources.catalog import qualified
-from tradeloom.sources.scratch import materialize
 from tradeloom.sources.serials import serial_numbers
-from tradeloom.sources.warehouse import Change, Warehouse
+from tradeloom.sources.warehouse import Warehouse
 
 
-def risk_grid(risk: DataFrame, future_allocations: DataFrame) -> DataFrame:
-    """Sum up the final view for every possible product and due-date factor, shifted and generated rows apart."""
-    # The view tells rows apart only by id. A generated id has 32 characters, so only such ids have to be looked up.
-    may_be_generated = "length(allocation_id) = 32"
-    shifted = future_allocations.where(f"origin = 'shifted' AND {may_be_generated}").select("allocation_id", "origin")
-    scored = skew_join(risk, materialize(shifted.distinct(), "ids"), "allocation_id", "left").withColumn(
-        "origin", F.expr(f"nvl(origin, if({may_be_generated}, 'generated', 'shifted'))")
+def _sums_by_origin(risk: DataFrame, future_allocations: DataFrame) -> DataFrame:
+    """Partial sums of the final view by product and due-date factor, and by whether the rows were `generated`."""
+    # The view tells rows apart only by id. Generated ids have 32 characters, and the settings bound their number.
+    # Summing first leaves one row for a hot id, and one for all ids of other lengths.
+    may_be_generated = F.expr("if(length(allocation_id) = 32, allocation_id, NULL) AS allocation_id")
+    sums = risk.groupBy("product_risk", "due_date_risk", may_be_generated).agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("sum(bigint(rint(value_risk * 10))) AS value_tenths"),
+        F.expr("sum(min_max_dk_risk) AS min_max"),
+        F.expr("sum(dk_risk * dk_risk) AS squares"),
+        F.expr("max(avg_dk_risk) AS avg_dk_risk"),
+        F.expr("max(stddev_risk) AS stddev_risk"),
     )
-    product_risks = sorted({0.0, *PRODUCT_WEIGHTS.values()})
-    due_date_risks = sorted({NOT_DUE_RISK, OVERDUE_RISK, *DUE_SOON_RISK.values()})
+    generated = future_allocations.where("origin = 'generated'").select("allocation_id", "origin")
+    return skew_join(sums, generated, "allocation_id", "left").withColumn("generated", F.isnotnull("origin"))
+
+
+def risk_grid(risk: DataFrame, future_allocations: DataFrame, model: RiskModel) -> DataFrame:
+    """Sum up the final view for every possible product and due-date factor, shifted and generated rows apart."""
+    product_risks = sorted({0.0, *map(float, model.product_weights.values())})
     every_cell = (
         serial_numbers(risk.sparkSession, 1)
         .select(F.explode(F.lit(product_risks)).alias("product_risk"))
-        .withColumn("due_date_risk", F.explode(F.lit(due_date_risks)))
+        .withColumn("due_date_risk", F.explode(F.lit(model.due_date_risks)))
     )
     return (
-        scored.unionByName(every_cell, allowMissingColumns=True)
+        _sums_by_origin(risk, future_allocations)
+        .unionByName(every_cell, allowMissingColumns=True)
         .groupBy("product_risk", "due_date_risk")
         .agg(
-            F.expr("count_if(origin = 'shifted') AS n_shifted"),
-            F.expr("sum(if(origin = 'shifted', bigint(rint(value_risk * 10)), 0)) / 10D AS shifted_value_risk"),
-            F.expr("count_if(origin = 'generated') AS n_generated"),
-            F.expr("avg(min_max_dk_risk) AS avg_min_max"),
+            F.expr("sum(if(NOT generated, n_rows, 0)) AS n_shifted"),
+            F.expr("sum(if(NOT generated, value_tenths, 0)) / 10D AS shifted_value_risk"),
+            F.expr("sum(if(generated, n_rows, 0)) AS n_generated"),
+            F.expr("sum(min_max) / sum(n_rows) AS avg_min_max"),
         )
     )
 
 
+def _run_all_jobs(source: Source, warehouse: Warehouse, settings: Settings, database: str) -> DataFrame:
+    stages = {
+        **base_stages(source, settings),
+        **future_stages(warehouse, settings),
+        "publish": lambda change: publish_exports(change, settings.today, database, settings.risk),
+    }
+    run_stages(warehouse, stages, settings, *map(source.signature, RAW_TABLES))
+    return published_risk(warehouse.spark, database)
+
+
 def run_end_to_end(source: Source, warehouse: Warehouse, settings: Settings, database: str = "default") -> DataFrame:
     """Run the three jobs, or finish a stopped run from its last stored stage, and return the `risk_grid`."""
+    risk = _run_all_jobs(source, warehouse, settings, database)
+    return risk_grid(risk, warehouse.read("future_allocations"), settings.risk)
 
-    def publish(change: Change) -> None:
-        run_publishing(change.spark, *exported_folders(change), settings.today, database)
 
-    stages = {**base_stages(source, settings), **future_stages(warehouse, settings), "publish": publish}
-    run_stages(warehouse, stages, settings, *map(source.signature, RAW_TABLES))
-    risk = warehouse.spark.table(qualified(RiskViews().rescaled, database))
-    return risk_grid(risk, warehouse.read("future_allocations"))
+def run_with_account(source: Source, warehouse: Warehouse, settings: Settings, database: str = "default") -> DataFrame:
+    """Like `run_end_to_end`, but return one row that shows what each of the settings did."""
+    risk = _run_all_jobs(source, warehouse, settings, database)
+    snapshot = warehouse.snapshot()
+    counts = dict(snapshot.notes["counts"])
+    if not settings.dedupe_registry:
+        counts["deduped_entities"] = source.read("raw_entities").count()
+    if settings.recent_registry_share is None:
+        counts["kept_entities"] = counts["deduped_entities"]
+    overdue = f"due_date_risk = {settings.risk.overdue_risk}"
+    scores = _sums_by_origin(risk, snapshot.read("future_allocations")).selectExpr(
+        f"nvl(sum(if(NOT generated AND {overdue}, n_rows, 0)), 0) AS shifted_overdue",
+        "nvl(sum(if(generated, 0, n_rows * bigint(rint(product_risk * 10)))), 0) / 10D AS shifted_product_risk",
+        "max(avg_dk_risk) AS avg_dk_risk",
+        "max(stddev_risk) AS stddev_risk",
+        "sum(squares) / sum(n_rows) AS mean_square",
+    )
+    master = base_counts(snapshot).select("master_rows", "reconstructed_rows", "dropped_leis")
+    return attach_summary(scores, master).selectExpr(
+        *(f"{counts[f'{step}_entities']}L AS {step}_entities" for step in ("deduped", "kept")),
+        *master.columns,
+        *(f"{counts[f'{step}_allocations']}L AS {step}_allocations" for step in ("shifted", "sampled", "generated")),
+        *scores.columns,
+    )
+
+
+def run_republishing(source: Source, warehouse: Warehouse, settings: Settings, database: str = "default") -> DataFrame:
+    """Publish the delivered future book, then regenerate it, and return what SQL users saw before and after.
+
+    The new book needs no publishing of its own. A restart publishes again, since the catalog may be gone, and
+    then finishes the regeneration.
+    """
+    with warehouse.change() as change:
+        place_lines(change, source, *FUTURE_TABLES)
+    with warehouse.change() as change:
+        publish_exports(change, settings.today, database, settings.risk)
+        change.replace("previous_reading", product_reading(published_risk(change.spark, database), settings.risk))
+    run_future_tables(source, warehouse, settings)
+    before = warehouse.read("previous_reading").toDF("product_risk", "n_before", "overdue_risk_before")
+    after = product_reading(published_risk(warehouse.spark, database), settings.risk)
+    both = before.join(after.toDF("product_risk", "n_after", "overdue_risk_after"), "product_risk", "full").fillna(0)
+    return both.select("product_risk", "n_before", "n_after", "overdue_risk_before", "overdue_risk_after")

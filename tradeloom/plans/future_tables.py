@@ -1,25 +1,37 @@
 """The second job: rebuild the future tables, as shifted history followed by generated days, and export them.
 
-Both tables have the exported columns and `origin`, which is 'shifted' or 'generated'.
+Both tables have the exported columns and `origin`, which is 'shifted', 'generated', or 'delivered' from elsewhere.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.dates import SETTLEMENT_DAYS
+from tradeloom.functions.draws import salt
+from tradeloom.operators.sampling import share_of
 from tradeloom.plans.stages import Stages, run_stages
-from tradeloom.schemas import BLOCKS, FUTURE_ALLOCATIONS
+from tradeloom.quality.exports import synthetic_counts
+from tradeloom.schemas import BLOCKS, FUTURE_ALLOCATIONS, SYNTHETIC_LOCATION
 from tradeloom.session import together
 from tradeloom.settings import Settings
 from tradeloom.sources.book import Source
+from tradeloom.sources.scratch import scratch_scope
+from tradeloom.sources.tsv import parse_lines
 from tradeloom.sources.warehouse import Change, Snapshot, Warehouse
 from tradeloom.synthetic.generation import candidate_funds, synthetic_allocations, synthetic_blocks
 from tradeloom.trades.projection import shift_allocations, shift_blocks
 
 BASE_TABLES = ("entity_master", "block_trades", "trade_allocations")
 FUTURE_TABLES = {"future_blocks": BLOCKS, "future_allocations": FUTURE_ALLOCATIONS}
+DELIVERED_LINES = {"future_allocations": "future_allocation_lines", "future_blocks": "future_block_lines"}
+
+
+def delivered_rows(source: Source, table: str) -> DataFrame:
+    """A future table from another book's export lines. A field that does not fit its type is null."""
+    return parse_lines(source.read(DELIVERED_LINES[table]), FUTURE_TABLES[table])
 
 
 def _append(change: Change, table: str, rows: DataFrame, origin: str) -> DataFrame:
@@ -29,28 +41,67 @@ def _append(change: Change, table: str, rows: DataFrame, origin: str) -> DataFra
     return stored.drop("origin")
 
 
-def append_shifted_blocks(change: Change, source: Source) -> DataFrame:
-    return _append(change, "future_blocks", shift_blocks(source.read("block_trades")), "shifted")
+def append_shifted_blocks(change: Change, source: Source, settings: Settings) -> DataFrame:
+    return _append(change, "future_blocks", shift_blocks(source.read("block_trades"), settings.shift_months), "shifted")
 
 
 def append_shifted_allocations(change: Change, source: Source, settings: Settings) -> DataFrame:
-    shifted = shift_allocations(source.read("trade_allocations"), source.read("block_trades"), settings.seed)
-    return _append(change, "future_allocations", shifted, "shifted")
+    with scratch_scope():
+        shifted = shift_allocations(source.read("trade_allocations"), source.read("block_trades"), settings)
+        stored = _append(change, "future_allocations", shifted, "shifted")
+    change.report(sampled_allocations=share_of(change.notes["counts"]["shifted_allocations"], settings.withdrawn_share))
+    return stored
+
+
+def _with_unused_seed(snapshot: Snapshot, table: str, settings: Settings) -> Settings:
+    """The settings for generating more rows of a table. Its size varies the seed, so no run repeats another's ids."""
+    stored = snapshot.read(table).where("origin <> 'shifted'").count() if table in snapshot.tables else 0
+    return replace(settings, seed=salt(settings.seed, table, stored)) if stored else settings
+
+
+def _new_blocks(source: Source, settings: Settings) -> DataFrame:
+    return synthetic_blocks(source.read("block_trades"), source.read("entity_master"), settings)
 
 
 def append_generated_blocks(change: Change, source: Source, settings: Settings) -> DataFrame:
-    generated = synthetic_blocks(source.read("block_trades"), source.read("entity_master"), settings)
-    return _append(change, "future_blocks", generated, "generated")
+    """Add a block for every day, desk and product, with ids that are new even on days that have blocks."""
+    blocks = _new_blocks(source, _with_unused_seed(change, "future_blocks", settings))
+    return _append(change, "future_blocks", blocks, "generated")
+
+
+def append_generated_allocations(change: Change, source: Source, settings: Settings) -> DataFrame:
+    """Add allocations of all generated blocks stored up to each day. Blocks are added for the days without any."""
+    span, in_store = settings.horizon, set()
+
+    def generated_blocks() -> DataFrame:
+        return change.read("future_blocks").where("origin = 'generated'").withColumn("day", F.to_date("tradedatetime"))
+
+    if "future_blocks" in change.tables:
+        days = generated_blocks().where(F.col("day").between(span.first, span.last)).select("day").distinct()
+        in_store = {day for (day,) in days.collect()}
+    if len(in_store) < len(span):
+        blocks = _new_blocks(source, _with_unused_seed(change, "future_blocks", settings))
+        _append(change, "future_blocks", blocks.where(~F.col("trade_date").isin(in_store)), "generated")
+    allocations = synthetic_allocations(
+        generated_blocks(),
+        candidate_funds(source.read("entity_master")),
+        _with_unused_seed(change, "future_allocations", settings),
+        generated_blocks().where(F.col("day") < span.first),
+    )
+    return _append(change, "future_allocations", allocations, "generated")
 
 
-def append_generated_trades(change: Change, source: Source, settings: Settings) -> DataFrame:
-    """Add the generated blocks and, drawn from those as stored, their allocations. Returns the allocations."""
+def _append_generated_trades(
+    change: Change, source: Source, settings: Settings, earlier_blocks: DataFrame | None = None
+) -> DataFrame:
+    """Add new blocks and, drawn from those as stored and any earlier ones, allocations. Returns the allocations."""
     blocks, funds = together(
         change.spark,
-        partial(append_generated_blocks, change, source, settings),
+        lambda: _append(change, "future_blocks", _new_blocks(source, settings), "generated"),
         partial(candidate_funds, source.read("entity_master")),
     )
-    return _append(change, "future_allocations", synthetic_allocations(blocks, funds, settings), "generated")
+    allocations = synthetic_allocations(blocks, funds, settings, earlier_blocks)
+    return _append(change, "future_allocations", allocations, "generated")
 
 
 def store_future(change: Change, source: Source, settings: Settings) -> None:
@@ -59,9 +110,9 @@ def store_future(change: Change, source: Source, settings: Settings) -> None:
         change.drop(table)
     together(
         change.spark,
-        partial(append_shifted_blocks, change, source),
+        partial(append_shifted_blocks, change, source, settings),
         partial(append_shifted_allocations, change, source, settings),
-        partial(append_generated_trades, change, source, settings),
+        partial(_append_generated_trades, change, source, settings),
     )
 
 
@@ -94,3 +145,26 @@ def run_future_tables(source: Source, warehouse: Warehouse, settings: Settings)
     """Rebuild the future tables from the base tables of `source`, or finish a stopped run; return `future_counts`."""
     run_stages(warehouse, future_stages(source, settings), settings, *map(source.signature, BASE_TABLES))
     return future_counts(warehouse.snapshot())
+
+
+def run_extension(source: Source, warehouse: Warehouse, settings: Settings) -> DataFrame:
+    """Add the horizon's generated days to the stored future and export it, all or nothing.
+
+    A warehouse without future tables starts from the delivered lines of `source`. The new allocations draw on all
+    stored synthetic blocks too. Returns the whole allocation table, in which only the added rows have a `run_date`,
+    their `block_time`, and whether theirs is a `stored_block`.
+    """
+    with scratch_scope(), warehouse.change() as change:
+        absent = FUTURE_TABLES.keys() - change.tables.keys()
+        together(change.spark, *(partial(_append, change, t, delivered_rows(source, t), "delivered") for t in absent))
+        stored = change.read("future_allocations").drop("origin")
+        synthetic = change.read("future_blocks").where(F.col("transaction_location") == SYNTHETIC_LOCATION)
+        for table in FUTURE_TABLES:
+            settings = _with_unused_seed(change, table, settings)
+        added = _append_generated_trades(change, source, settings, synthetic)
+        counts = synthetic_counts(*map(change.read, FUTURE_TABLES)).selectExpr(
+            "nvl(sum(n_blocks), 0) AS synthetic_blocks", "nvl(sum(n_allocations), 0) AS synthetic_allocations"
+        )
+        _, counted = together(change.spark, partial(export_future, change), counts.first)
+        change.report(**counted.asDict())
+    return added.drop("draw_no").unionByName(stored, allowMissingColumns=True)

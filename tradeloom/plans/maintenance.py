@@ -4,6 +4,7 @@ Each is one commit: a stop leaves the old tables, and running the job again comp
 the changed table with the columns that record what was done to its rows.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,21 +14,30 @@ from tradeloom.operators.validation import missing_key, rows_to_quarantine
 from tradeloom.plans.base_tables import store_revision
 from tradeloom.quality.constraints import labelled
 from tradeloom.quality.exports import compare_copies
-from tradeloom.schemas import ALLOCATIONS, BLOCK_CELLS, BLOCKS, ENTITY_CELLS, MASTER
+from tradeloom.quality.links import unknown_leis
+from tradeloom.schemas import ALLOCATIONS, BLOCK_CELLS, ENTITY_CELLS, MASTER
 from tradeloom.session import together
 from tradeloom.settings import Settings
-from tradeloom.sources.book import Source
+from tradeloom.sources.book import TABLES, Source
+from tradeloom.sources.scratch import materialize, scratch_scope
 from tradeloom.sources.tsv import read_tsv
 from tradeloom.sources.warehouse import Change, Warehouse
 from tradeloom.synthetic.defects import drop_leis, withdraw_confirmations
+from tradeloom.trades.allocations import (
+    allocations_left_out,
+    pair_with_blocks,
+    prepare_allocations,
+    restate_allocations,
+)
 from tradeloom.trades.blocks import merge_amendments
+from tradeloom.trades.cleaning import judge_allocations, judge_blocks, kept_rows, rows_set_aside
 from tradeloom.trades.links import refresh_entry_times
 
 
 def apply_revision(warehouse: Warehouse, source: Source, settings: Settings) -> DataFrame:
     """Revise the master for the `raw_blocks` of `source`, unless that very extract was the last one applied.
 
-    A second revision would drop another 5% of the LEIs, so the extract's signature is committed with the first.
+    A second revision would drop yet more LEIs, so the extract's signature is committed with the first.
     """
     extract = source.signature("raw_blocks")
     with warehouse.change() as change:
@@ -37,31 +47,87 @@ def apply_revision(warehouse: Warehouse, source: Source, settings: Settings) ->
         return change.read("entity_master", audit=True)
 
 
+def _store_merge(
+    change: Change, table: str, merge: Callable[[], DataFrame], quarantine: str, unusable: DataFrame
+) -> DataFrame:
+    merged, _ = together(
+        change.spark,
+        lambda: change.replace(table, merge(), TABLES[table].names),
+        lambda: change.replace(quarantine, unusable),
+    )
+    return merged
+
+
+def _merge_registry(change: Change, raw: DataFrame, settings: Settings) -> DataFrame:
+    merge = partial(merge_registry, change.read("entity_master"), raw, settings)
+    unusable = rows_to_quarantine(raw, ENTITY_CELLS, missing_key("ns1_lei"))
+    return _store_merge(change, "entity_master", merge, "quarantined_entities", unusable)
+
+
+def _merge_blocks(change: Change, raw: DataFrame, settings: Settings) -> DataFrame:
+    merge = partial(merge_amendments, change.read("block_trades"), raw, change.read("entity_master"), settings.seed)
+    unusable = rows_to_quarantine(raw, BLOCK_CELLS, missing_key("block_trade_id"))
+    return _store_merge(change, "block_trades", merge, "quarantined_blocks", unusable)
+
+
+def _merge_allocations(change: Change, raw: DataFrame, settings: Settings) -> DataFrame:
+    master, paired = change.read("entity_master"), pair_with_blocks(raw, change.read("block_trades"))
+    incoming = materialize(prepare_allocations(paired, master, settings.seed), "incoming")
+    merge = partial(restate_allocations, change.read("trade_allocations"), incoming, master)
+    return _store_merge(change, "trade_allocations", merge, "quarantined_allocations", allocations_left_out(paired))
+
+
+def _report_links(change: Change, table: str, noun: str) -> None:
+    trades = change.read(table)
+    unknown = unknown_leis(trades, change.read("entity_master"), f"{noun}_lei").selectExpr("nvl(sum(n_rows), 0)")
+    change.report(**{f"{noun}_rows": trades.count(), f"{noun}s_missing_master": unknown.first()[0]})
+
+
 def apply_registry(warehouse: Warehouse, raw: DataFrame, settings: Settings) -> DataFrame:
     """Upsert a registry extract into the master."""
-    unusable = rows_to_quarantine(raw, ENTITY_CELLS, missing_key("ns1_lei"))
-    with warehouse.change() as change:
-        master = change.read("entity_master")
-        merged, _ = together(
+    with scratch_scope(), warehouse.change() as change:
+        return _merge_registry(change, raw, settings)
+
+
+def apply_amendments(warehouse: Warehouse, raw: DataFrame, settings: Settings) -> DataFrame:
+    """Upsert a block extract into the stored blocks, linking its rows to the stored master."""
+    with scratch_scope(), warehouse.change() as change:
+        return _merge_blocks(change, raw, settings)
+
+
+def apply_delivery(warehouse: Warehouse, source: Source, settings: Settings) -> DataFrame:
+    """Merge the three extracts of `source` into master, blocks and allocations together. Returns the allocations."""
+    with scratch_scope(), warehouse.change() as change:
+        master = _merge_registry(change, source.read("raw_entities"), settings)
+        _merge_blocks(change, source.read("raw_blocks"), settings)
+        allocations = _merge_allocations(change, source.read("raw_allocations"), settings)
+        together(
             change.spark,
-            lambda: change.replace("entity_master", merge_registry(master, raw, settings), MASTER.names),
-            lambda: change.replace("quarantined_entities", unusable),
+            lambda: change.report(master_rows=master.count()),
+            partial(_report_links, change, "block_trades", "block"),
+            partial(_report_links, change, "trade_allocations", "allocation"),
         )
-    return merged
+    return allocations
 
 
-def apply_amendments(warehouse: Warehouse, raw: DataFrame, settings: Settings) -> DataFrame:
-    """Upsert a block extract into the stored blocks, linking its rows to the master if the warehouse has one."""
-    unusable = rows_to_quarantine(raw, BLOCK_CELLS, missing_key("block_trade_id"))
-    with warehouse.change() as change:
-        master = change.read("entity_master") if "entity_master" in change.tables else None
-        blocks = merge_amendments(change.read("block_trades"), raw, settings.seed, master)
-        merged, _ = together(
+def store_clean_book(warehouse: Warehouse, source: Source) -> tuple[DataFrame, DataFrame]:
+    """Split the trades of `source` into `clean_blocks` and `clean_allocations`, and `set_aside_` tables of the rest.
+
+    Returns all blocks and all allocations with their `status`. See `trades.cleaning`.
+    """
+
+    def split(change: Change, noun: str, judged: DataFrame) -> DataFrame:
+        kept, set_aside = together(
             change.spark,
-            lambda: change.replace("block_trades", blocks, BLOCKS.names),
-            lambda: change.replace("quarantined_blocks", unusable),
+            partial(change.replace, f"clean_{noun}", kept_rows(judged)),
+            partial(change.replace, f"set_aside_{noun}", rows_set_aside(judged)),
         )
-    return merged
+        return kept.selectExpr("*", "'kept' AS status").unionByName(set_aside)
+
+    with scratch_scope(), warehouse.change() as change:
+        blocks = split(change, "blocks", judge_blocks(source.read("block_trades")))
+        judged = judge_allocations(source.read("trade_allocations"), change.read("clean_blocks"))
+        return blocks, split(change, "allocations", judged)
 
 
 def _refresh(change: Change, table: str, lei: str) -> DataFrame:
@@ -83,13 +149,14 @@ def apply_refresh(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
 def apply_lei_loss(warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Inject a test defect into the stored master: see `drop_leis`."""
     with warehouse.change() as change:
-        return change.replace("entity_master", drop_leis(change.read("entity_master"), settings.seed), MASTER.names)
+        damaged = drop_leis(change.read("entity_master"), settings.seed, settings.dropped_lei_share)
+        return change.replace("entity_master", damaged, MASTER.names)
 
 
 def apply_confirmation_loss(warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Inject a test defect into the stored allocations: see `withdraw_confirmations`."""
     with warehouse.change() as change:
-        withdrawn = withdraw_confirmations(change.read("trade_allocations"), settings.seed)
+        withdrawn = withdraw_confirmations(change.read("trade_allocations"), settings.seed, settings.withdrawn_share)
         return change.replace("trade_allocations", withdrawn, ALLOCATIONS.names)
 
 

@@ -3,48 +3,55 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tradeloom.plans.future_tables import FUTURE_TABLES
+from tradeloom.plans.future_tables import FUTURE_TABLES, delivered_rows
+from tradeloom.risk.model import STANDARD_MODEL, RiskModel
 from tradeloom.risk.views import RiskViews, publish_views
 from tradeloom.session import together
 from tradeloom.sources.book import Source
-from tradeloom.sources.catalog import publish_export
-from tradeloom.sources.warehouse import NotStoredError, Snapshot, Warehouse
+from tradeloom.sources.catalog import publish_unchecked, qualified
+from tradeloom.sources.warehouse import Change
 
-DELIVERED_LINES = {"future_allocations": "future_allocation_lines", "future_blocks": "future_block_lines"}
+_SCORED_TABLES = ("future_allocations", "future_blocks")
 
 
-def place_lines(warehouse: Warehouse, source: Source, *tables: str) -> list[str]:
-    """Make the delivered lines of future tables their exported files, in place of older ones; return the folders."""
-    with warehouse.change() as change:
-        writes = (partial(change.export_records, table, source.read(DELIVERED_LINES[table])) for table in tables)
-        return together(change.spark, *writes)
+def place_lines(change: Change, source: Source, *tables: str) -> None:
+    """Make the delivered lines of future tables their exports. Fields that do not fit their type are left empty."""
+    together(change.spark, *(partial(change.export, table, delivered_rows(source, table)) for table in tables))
 
 
-def exported_folders(snapshot: Snapshot) -> tuple[str, str]:
-    """The folders of the current exports of the future allocations and blocks."""
-    if not FUTURE_TABLES.keys() <= snapshot.exports.keys():
-        raise NotStoredError(f"{snapshot.folder} has no export of the future tables")
-    return snapshot.exports["future_allocations"], snapshot.exports["future_blocks"]
-
-
-def publish_table(
-    spark: SparkSession, table: str, folder: str, database: str = "default", multiline: bool = True
-) -> str:
-    """Publish `future_blocks` or `future_allocations` over a folder and return its SQL name. Views on it follow."""
-    return publish_export(spark, table, FUTURE_TABLES[table], folder, database, multiline)
+def publish_exports(
+    change: Change, scoring_date: date | None, database: str = "default", model: RiskModel = STANDARD_MODEL
+) -> RiskViews:
+    """Publish both exported tables and the four risk views, replacing older ones. They follow every later export."""
+    allocations, blocks = (change.publish(table, FUTURE_TABLES[table], database) for table in _SCORED_TABLES)
+    return publish_views(change.spark, allocations, blocks, scoring_date, database, model)
 
 
-def run_publishing(
+def publish_folders(
     spark: SparkSession,
     allocations_folder: str,
     blocks_folder: str,
     scoring_date: date | None,
     database: str = "default",
-    multiline: bool = True,
+    model: RiskModel = STANDARD_MODEL,
 ) -> RiskViews:
-    """Publish both tables and the four risk views, replacing older ones, and return the views' SQL names."""
-    allocations = publish_table(spark, "future_allocations", allocations_folder, database, multiline)
-    blocks = publish_table(spark, "future_blocks", blocks_folder, database, multiline)
-    return publish_views(spark, allocations, blocks, scoring_date, database)
+    """Like `publish_exports`, for two folders that someone else fills. They are read in place and strictly."""
+    allocations, blocks = (
+        publish_unchecked(spark, table, FUTURE_TABLES[table], folder, database)
+        for table, folder in zip(_SCORED_TABLES, (allocations_folder, blocks_folder))
+    )
+    return publish_views(spark, allocations, blocks, scoring_date, database, model)
+
+
+def published_risk(spark: SparkSession, database: str = "default") -> DataFrame:
+    """The last risk view, as SQL users see it."""
+    return spark.sql(f"SELECT * FROM {qualified(RiskViews().rescaled, database)}")
+
+
+def product_reading(risk: DataFrame, model: RiskModel) -> DataFrame:
+    """Per `product_risk` of the published scores: the `n_rows`, and the summed `overdue_risk`."""
+    overdue = f"sum(if(due_date_risk = {model.overdue_risk}, bigint(rint(dk_risk * 100)), 0)) / 100D AS overdue_risk"
+    return risk.groupBy("product_risk").agg(F.count("*").alias("n_rows"), F.expr(overdue))

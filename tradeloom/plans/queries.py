@@ -4,13 +4,16 @@ Each stores its tables in a warehouse and returns what it stored, or a summary o
 the warehouse is a temporary one that lasts until the application ends.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.plans import base_tables, future_tables, maintenance
-from tradeloom.plans.end_to_end import run_end_to_end
+from tradeloom.plans.end_to_end import run_end_to_end, run_republishing, run_with_account
 from tradeloom.plans.loading import run_loading
-from tradeloom.plans.publishing import place_lines, publish_table, run_publishing
+from tradeloom.plans.publishing import place_lines, publish_exports
 from tradeloom.quality.constraints import labelled
+from tradeloom.risk.model import STANDARD_MODEL
 from tradeloom.schemas import MASTER
 from tradeloom.settings import DEFAULTS, Settings
 from tradeloom.sources.book import Book
@@ -20,6 +23,17 @@ from tradeloom.sources.tsv import record_text
 from tradeloom.sources.warehouse import Warehouse
 from tradeloom.trades.blocks import conform_blocks
 
+# The settings that `extend_future` and `run_scenario` use unless they are given others.
+NEXT_WINDOW = Settings(first_day=date(2024, 8, 10))
+EXAMPLE_SCENARIO = Settings(
+    dedupe_registry=True,
+    recent_registry_share=0.9,
+    dropped_lei_share=0.1,
+    shift_months=6,
+    withdrawn_share=0.25,
+    risk=STANDARD_MODEL.changed(product_weights={"Swap": 3.0, "Basket Note": 4.0}, population=True),
+)
+
 
 def load_raw_extracts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the three CSV extracts, by their headers, into all-text tables, and profile what arrived."""
@@ -79,11 +93,13 @@ def export_round_trip(spark: SparkSession, data_dir: str, output: str | None = N
     return maintenance.export_and_verify(warehouse, *future_tables.BASE_TABLES)
 
 
-def project_future_blocks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def project_future_blocks(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """Start the future block table by moving every stored block eleven months ahead."""
     with Warehouse(spark, output).change() as change:
         change.drop("future_blocks")
-        return future_tables.append_shifted_blocks(change, Book(spark, data_dir))
+        return future_tables.append_shifted_blocks(change, Book(spark, data_dir), settings)
 
 
 def project_future_allocations(
@@ -106,9 +122,9 @@ def generate_blocks(
 def generate_allocations(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
-    """Append each day's synthetic allocations, and the blocks they belong to, to the future tables."""
+    """Append each day's synthetic allocations to the future tables, and blocks for the days that have none."""
     with Warehouse(spark, output).change() as change:
-        return future_tables.append_generated_trades(change, Book(spark, data_dir), settings)
+        return future_tables.append_generated_allocations(change, Book(spark, data_dir), settings).drop("stored_block")
 
 
 def regenerate_future(
@@ -118,24 +134,48 @@ def regenerate_future(
     return future_tables.run_future_tables(Book(spark, data_dir), Warehouse(spark, output), settings)
 
 
+def extend_future(
+    spark: SparkSession, data_dir: str, settings: Settings = NEXT_WINDOW, output: str | None = None
+) -> DataFrame:
+    """Add generated days to a stored or delivered future book; their allocations draw on its synthetic blocks too."""
+    return future_tables.run_extension(Book(spark, data_dir), Warehouse(spark, output), settings)
+
+
+def _with_delivered_exports(spark: SparkSession, data_dir: str, output: str | None, *tables: str) -> Warehouse:
+    warehouse = Warehouse(spark, output)
+    with warehouse.change() as change:
+        place_lines(change, Book(spark, data_dir), *tables)
+    return warehouse
+
+
+def _publish_delivered(spark: SparkSession, data_dir: str, output: str | None, table: str) -> DataFrame:
+    with _with_delivered_exports(spark, data_dir, output, table).change() as change:
+        return spark.table(change.publish(table, future_tables.FUTURE_TABLES[table]))
+
+
 def publish_future_blocks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the delivered future block lines as a typed table that SQL users read in place."""
-    [folder] = place_lines(Warehouse(spark, output), Book(spark, data_dir), "future_blocks")
-    return spark.table(publish_table(spark, "future_blocks", folder, multiline=False))
+    return _publish_delivered(spark, data_dir, output, "future_blocks")
 
 
 def publish_future_allocations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the delivered future allocation lines as a typed table that SQL users read in place."""
-    [folder] = place_lines(Warehouse(spark, output), Book(spark, data_dir), "future_allocations")
-    return spark.table(publish_table(spark, "future_allocations", folder, multiline=False))
+    return _publish_delivered(spark, data_dir, output, "future_allocations")
 
 
 def publish_risk_views(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """The third job: publish both delivered tables and the risk views, and return the 0-20 scores."""
-    folders = place_lines(Warehouse(spark, output), Book(spark, data_dir), "future_allocations", "future_blocks")
-    return spark.table(run_publishing(spark, *folders, settings.today, multiline=False).rescaled)
+    with _with_delivered_exports(spark, data_dir, output, *future_tables.FUTURE_TABLES).change() as change:
+        return spark.table(publish_exports(change, settings.today, model=settings.risk).rescaled)
+
+
+def republish_future(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
+    """Replace a published future book by a regenerated one, and compare what SQL users saw before and after."""
+    return run_republishing(Book(spark, data_dir), Warehouse(spark, output), settings)
 
 
 def extracts_to_risk(
@@ -145,6 +185,13 @@ def extracts_to_risk(
     return run_end_to_end(Book(spark, data_dir), Warehouse(spark, output), settings)
 
 
+def run_scenario(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SCENARIO, output: str | None = None
+) -> DataFrame:
+    """All three jobs under settings of your own, and one row that shows what each setting did."""
+    return run_with_account(Book(spark, data_dir), Warehouse(spark, output), settings)
+
+
 def revise_entity_master(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
@@ -168,7 +215,7 @@ def merge_block_amendments(
 ) -> DataFrame:
     """Load the block extract incrementally: restated trades replace their stored rows, and new trades are added."""
     book = Book(spark, data_dir)
-    warehouse = Warehouse(spark, output).start_from(book, "block_trades")
+    warehouse = Warehouse(spark, output).start_from(book, "block_trades", "entity_master")
     return maintenance.apply_amendments(warehouse, book.read("raw_blocks"), settings).selectExpr(
         "action",
         "block_trade_id",
@@ -180,6 +227,43 @@ def merge_block_amendments(
         "amount",
         "price",
         "value",
+        "gmei_entered",
+    )
+
+
+def merge_delivery(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
+    """Load all three extracts into the stored book, all or nothing, and return the merged allocations."""
+    book = Book(spark, data_dir)
+    warehouse = Warehouse(spark, output).start_from(book, *future_tables.BASE_TABLES)
+    return maintenance.apply_delivery(warehouse, book, settings).selectExpr(
+        "action",
+        "allocation_id",
+        "block_trade_id",
+        "amount",
+        "price",
+        "trade_type",
+        "settlement_depository",
+        "block_lei",
+        "given_lei",
+        "date(settlement_date) AS settlement_day",
+        "allocation_lei",
+        "manual_lei",
+        "gmei_entered",
+    )
+
+
+def clean_trade_book(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store a book with one row per trade id and no orphans, and say of every row why it was kept or set aside."""
+    blocks, allocations = maintenance.store_clean_book(Warehouse(spark, output), Book(spark, data_dir))
+    terms = ["block_trade_id", "double(amount) AS amount", "price", "status"]
+    return labelled(
+        "source",
+        {
+            "block": blocks.selectExpr("block_trade_id AS trade_id", "tradedatetime AS trade_time", *terms),
+            "allocation": allocations.selectExpr("allocation_id", "allocation_tradedatetime", *terms),
+        },
     )
 
 

@@ -1,11 +1,13 @@
 """Publishing export folders in Spark's catalog, for SQL users to read in place."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tradeloom.functions.text import literal, quoted
 from tradeloom.sources.folders import Folder
-from tradeloom.sources.tsv import READER_OPTIONS, line_fields, text_columns, typed_columns
+from tradeloom.sources.tsv import READER_OPTIONS, text_columns, typed_columns
 
 
 def qualified(name: str, database: str) -> str:
@@ -13,29 +15,65 @@ def qualified(name: str, database: str) -> str:
     return f"{quoted(database)}.{quoted(name)}"
 
 
-def publish_export(
-    spark: SparkSession, name: str, schema: StructType, folder: str, database: str = "default", multiline: bool = True
-) -> str:
-    """Declare `name` with `schema` over a folder of tab-separated files, replacing an older one; return its SQL name.
+def unpublish(spark: SparkSession, name: str, database: str = "default") -> None:
+    """Take a published name out of the catalog, if it is there. Its files stay."""
+    declared = filter(spark.catalog.tableExists, (qualified(name, database), qualified(f"{name}_files", database)))
+    kinds = {table: spark.catalog.getTable(table).tableType for table in declared}
+    for table, kind in kinds.items():
+        if kind not in ("EXTERNAL", "VIEW"):
+            raise ValueError(f"{table} is not an external table, and dropping it would delete its data")
+    for table, kind in kinds.items():
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {table}")
 
-    `<name>_files` is an external table of the files' text, so dropping it leaves them, and `name` is the view that
-    types it. A typed CSV table would accept `NaN` or `1d` as numbers and reject a whole number with outer spaces.
 
-    Set `multiline` to false if no text holds a line break. Many tasks can then share one large file.
-    """
-    table, files = qualified(name, database), qualified(f"{name}_files", database)
+def _declare(spark: SparkSession, table: str, columns: str, folder: str) -> None:
+    options = ", ".join(f"{key} {literal(value)}" for key, value in READER_OPTIONS.items())
     location = literal(Folder(spark, folder).uri)
-    if spark.catalog.tableExists(files):
-        if spark.catalog.getTable(files).tableType != "EXTERNAL":
-            raise ValueError(f"{files} is not an external table, and replacing it would delete its data")
-        spark.sql(f"DROP TABLE {files}")
-    if multiline:
-        options = ", ".join(f"{key} {literal(value)}" for key, value in READER_OPTIONS.items())
-        layout = f"({text_columns(schema)}) USING csv OPTIONS ({options}, multiLine true)"
-        fields = files
-    else:
-        layout = r"(line STRING) USING text OPTIONS (lineSep '\n')"
-        fields = f"(SELECT {line_fields(schema)} FROM {files})"
-    spark.sql(f"CREATE TABLE {files} {layout} LOCATION {location}")
-    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT {', '.join(typed_columns(schema))} FROM {fields}")
-    return table
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING csv OPTIONS ({options}, multiLine true) LOCATION {location}")
+
+
+def publish_export(spark: SparkSession, name: str, schema: StructType, folder: str, database: str = "default") -> str:
+    """Declare a typed external table over a folder that this library exported, and return its SQL name.
+
+    It replaces an older external table or view of that name. Dropping it leaves the files.
+    """
+    unpublish(spark, name, database)
+    columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
+    _declare(spark, qualified(name, database), columns, folder)
+    return qualified(name, database)
+
+
+def publish_unchecked(
+    spark: SparkSession, name: str, schema: StructType, folder: str, database: str = "default"
+) -> str:
+    """Like `publish_export`, for files from elsewhere, whose fields may not fit their types.
+
+    A typed table would accept `NaN` or `1d` as numbers and reject a whole number with outer spaces. So `name` is a
+    view that types the external text table `<name>_files`. `unpublish` drops both.
+    """
+    unpublish(spark, name, database)
+    view, files = qualified(name, database), qualified(f"{name}_files", database)
+    _declare(spark, files, text_columns(schema), folder)
+    spark.sql(f"CREATE VIEW {view} AS SELECT {', '.join(typed_columns(schema))} FROM {files}")
+    return view
+
+
+def location_of(spark: SparkSession, table: str) -> str | None:
+    """The folder of a table of the catalog; None for a view."""
+    details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    return Folder(spark, details["Location"]).uri if "Location" in details else None
+
+
+def move_tables(spark: SparkSession, folders: Mapping[str, str]) -> None:
+    """Point external tables at other folders. If one cannot be moved, all are put back."""
+    before = {table: location_of(spark, table) for table in folders}
+
+    def point_at(locations: Mapping[str, str]) -> None:
+        for table, folder in locations.items():
+            spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(folder)}")
+
+    try:
+        point_at(folders)
+    except BaseException:
+        point_at(before)
+        raise

@@ -10,6 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path)
+        self._gateway = spark.sparkContext._gateway
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -51,14 +52,26 @@ class Folder:
 
     def add_bytes(self, name: str, content: bytes) -> None:
         """Add a small file, which readers see whole or not at all. It never replaces another."""
+        draft = self._draft(content)
+        if self.has(name) or not self._files.rename(draft, self._child(name)):
+            raise FileExistsError(f"{self.path}/{name} was written by someone else")
+
+    def set_pointer(self, name: str, text: str) -> None:
+        """Give a small file of the library's own new content. Readers see all of the old or all of the new."""
+        hadoop = self._gateway.jvm.org.apache.hadoop.fs
+        options = self._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(self._draft(text.encode()), self._child(name), options)
+
+    def _draft(self, content: bytes):
         draft = self._child(f"draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name} was written by someone else")
+        return draft
 
 
 class TemporaryFolder(Folder):

@@ -75,7 +75,7 @@ def typed_columns(schema: StructType) -> list[str]:
     return [f"{value(field)} AS {quoted(field.name)}" for field in schema]
 
 
-def line_fields(schema: StructType) -> str:
+def _line_fields(schema: StructType) -> str:
     """SQL that splits the column `line` into one text column for each of the schema's."""
     options = ", ".join(f"{literal(key)}, {literal(value)}" for key, value in READER_OPTIONS.items())
     # Behind a generator, the line is split once, and not again for every filter on one of its fields.
@@ -84,7 +84,7 @@ def line_fields(schema: StructType) -> str:
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Like `read_tsv`, for records that are already in a column `line`."""
-    return lines.selectExpr(line_fields(schema)).selectExpr(*typed_columns(schema))
+    return lines.selectExpr(_line_fields(schema)).selectExpr(*typed_columns(schema))
 
 
 def read_tsv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

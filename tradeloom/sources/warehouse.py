@@ -3,14 +3,16 @@
 Every write goes to a new folder under `tables/<name>/` or `exports/<name>/`. A small numbered JSON file under
 `_commits/` then says which folders are current. So a job can replace a table that it is reading, a stop at any point
 leaves the old state or the new one, and a job's progress is recorded in the same step as its rows.
-Nothing is overwritten or removed; `Warehouse.obsolete_folders` lists what may be.
+No data is overwritten or removed; `Warehouse.obsolete_folders` lists what may be.
+
+After each commit, `exports/current.json` names the current exports, and published tables are pointed at them.
 """
 
 import dataclasses
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from typing import Any
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from tradeloom.functions.text import quoted
+from tradeloom.sources import catalog
 from tradeloom.sources.book import TABLES, Book
 from tradeloom.sources.folders import Folder
 from tradeloom.sources.scratch import scratch_folder
@@ -26,6 +29,11 @@ from tradeloom.sources.tsv import record_text, write_records
 
 log = logging.getLogger(__name__)
 
+CURRENT_EXPORTS = "current.json"
+
+# `Change.append_batch` rewrites this many parts of one size as one.
+PARTS_PER_MERGE = 8
+
 _EMPTY = json.dumps({"tables": {}, "exports": {}, "notes": {}})
 
 
@@ -41,6 +49,7 @@ class Table:
     columns: list[str]
     partition_by: str | None
     parts: list[str]
+    batches: int = 0
 
     def layout(self) -> tuple:
         types = {field["name"]: field["type"] for field in self.schema["fields"]}
@@ -48,7 +57,10 @@ class Table:
 
 
 class Snapshot:
-    """A warehouse at one moment: its `tables`, the folders of its `exports`, and the `notes` that jobs stored."""
+    """A warehouse at one moment: its `tables`, the folders of its `exports`, and the `notes` that jobs stored.
+
+    `merged` tables are read as a query on a stored log. `published` has each catalog table's export and folder.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, state: str) -> None:
         stored = json.loads(state)
@@ -57,16 +69,20 @@ class Snapshot:
         self.tables = {name: Table(**table) for name, table in stored["tables"].items()}
         self.exports: dict[str, str] = stored["exports"]
         self.notes: dict[str, Any] = stored["notes"]
+        self.merged: dict[str, dict[str, str]] = stored.get("merged", {})
+        self.published: dict[str, dict[str, str]] = stored.get("published", {})
 
     def state(self) -> str:
         """The content of a commit file."""
-        state = {"tables": self.tables, "exports": self.exports, "notes": self.notes}
+        state = {name: getattr(self, name) for name in ("tables", "exports", "notes", "merged", "published")}
         return json.dumps(state, default=dataclasses.asdict)
 
     def read(self, name: str, audit: bool = False) -> DataFrame:
         """The table's rows; with `audit`, also the columns in which the job that wrote them recorded what it did."""
+        if name in self.merged:
+            return self.spark.sql(self.merged[name]["query"], log=self.read(self.merged[name]["log"]))
         if name not in self.tables:
-            raise NotStoredError(f"{self.folder} has no table {name}; it has {sorted(self.tables)}")
+            raise NotStoredError(f"{self.folder} has no table {name}; it has {sorted(self.tables | self.merged)}")
         table = self.tables[name]
         rows = self._scan(name, table)
         return rows if audit or rows.columns == table.columns else rows.selectExpr(*map(quoted, table.columns))
@@ -108,6 +124,30 @@ class Change(Snapshot):
         table.parts.extend(added.parts)
         return self._scan(name, added)
 
+    def append_batch(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        condense: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """`append` for a stream. The newest parts are compacted like the digits of a counter carry over.
+
+        The parts, and the times that a row is rewritten, thus grow only with the logarithm of the batches.
+        """
+        added = self.append(name, rows, partition_by=partition_by)
+        self.tables[name].batches += 1
+        batches, newest = self.tables[name].batches, 1
+        while batches % PARTS_PER_MERGE == 0:
+            batches, newest = batches // PARTS_PER_MERGE, newest + PARTS_PER_MERGE - 1
+        if newest > 1:
+            self.compact(name, newest, condense)
+        return added
+
+    def merge_on_read(self, name: str, log: str, query: str) -> None:
+        """Make the table `name` always read as a SQL `query`, in which `{log}` stands for the stored table `log`."""
+        self.merged[name] = {"log": log, "query": query}
+
     def export(self, name: str, rows: DataFrame) -> str:
         """Make `rows` the whole tab-separated export, in place of the earlier one, and return its folder."""
         return self.export_records(name, rows.select(record_text(rows.schema)))
@@ -120,6 +160,40 @@ class Change(Snapshot):
         log.info("exported %s to %s", name, folder)
         return folder
 
+    def publish(self, name: str, schema: StructType, database: str = "default") -> str:
+        """Declare an export as a typed table of the catalog, which follows later exports. Returns its SQL name."""
+        if name not in self.exports:
+            raise NotStoredError(f"{self.folder} has no export of {name}")
+        table = catalog.publish_export(self.spark, name, schema, self.exports[name], database)
+        self.published[table] = {"export": name, "folder": self.exports[name]}
+        return table
+
+    def unpublish(self, name: str, database: str = "default") -> None:
+        """Undo `publish`. The files stay."""
+        catalog.unpublish(self.spark, name, database)
+        self.published.pop(catalog.qualified(name, database), None)
+
+    def announce_exports(self) -> None:
+        """Bring the pointer file and the published tables up to date. Only committed exports may be announced.
+
+        A table that this session's catalog lacks may be in another's, and stays on record with its folder. One that
+        was declared anew over other files is no longer this warehouse's.
+        """
+        folder = Folder(self.spark, f"{self.folder}/exports")
+        pointer = json.dumps(self.exports, indent=2, sort_keys=True)
+        if not folder.has(CURRENT_EXPORTS) or folder.read_text(CURRENT_EXPORTS) != pointer:
+            folder.set_pointer(CURRENT_EXPORTS, pointer)
+        moves = {}
+        for table, served in list(self.published.items()):
+            current = self.exports[served["export"]]
+            if served["folder"] == current or not self.spark.catalog.tableExists(table):
+                continue
+            if (catalog.location_of(self.spark, table) or "").startswith(f"{folder.uri}/"):
+                moves[table] = served["folder"] = current
+            else:
+                del self.published[table]
+        catalog.move_tables(self.spark, moves)
+
     def drop(self, name: str) -> None:
         """Forget the table, if there is one, so that appends start it anew."""
         self.tables.pop(name, None)
@@ -129,11 +203,17 @@ class Change(Snapshot):
         files = Folder(self.spark, book.path(name)).uri
         self.tables[name] = Table(TABLES[name].jsonValue(), TABLES[name].names, None, [files])
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many appends have scattered as one part with files of a good size."""
-        partition_by = self.tables[name].partition_by
-        rows = self.read(name).hint("rebalance", *filter(None, [partition_by]))
-        self.tables[name] = self._write(name, rows, None, partition_by)
+    def compact(
+        self, name: str, newest: int | None = None, condense: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Rewrite all of a table's parts, or its `newest` ones, as one part with files of a good size.
+
+        `condense` may reduce the rows of a log, in a way that does not change the table merged from it.
+        """
+        table, chosen = self.tables[name], slice(-newest if newest else 0, None)
+        rows = self._scan(name, dataclasses.replace(table, parts=table.parts[chosen]))
+        balanced = (condense(rows) if condense else rows).hint("rebalance", *filter(None, [table.partition_by]))
+        table.parts[chosen] = self._write(name, balanced, None, table.partition_by).parts
 
     def report(self, **counts: int) -> None:
         """Log a job's counts, and keep them in the note `counts`."""
@@ -180,15 +260,24 @@ class Warehouse:
     def obsolete_folders(self) -> list[str]:
         """What replaced tables and exports and stopped jobs left behind.
 
-        These folders may be removed while no job runs, once the current exports are the published ones.
+        These folders may be removed while no job runs. A folder that a published table may still read is not listed.
         """
         snapshot = self.snapshot()
         current = {part for table in snapshot.tables.values() for part in table.parts} | set(snapshot.exports.values())
+        current |= {served["folder"] for served in snapshot.published.values()}
         return sorted(set(Folder(self.spark, self.folder).find("{tables,exports}/*/*")) - current)
 
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Collect writes, and commit them if the block ends without an error."""
+        with self._commit() as change:
+            yield change
+        if change.exports:
+            with self._commit() as committed:
+                committed.announce_exports()
+
+    @contextmanager
+    def _commit(self) -> Iterator[Change]:
         version, state = self._latest()
         change = Change(self.spark, self.folder, state)
         yield change

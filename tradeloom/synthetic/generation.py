@@ -11,7 +11,7 @@ from tradeloom.functions.draws import ROW_KEY, Draws
 from tradeloom.functions.identifiers import compact_uuid
 from tradeloom.functions.text import is_filled
 from tradeloom.operators.joins import skew_join
-from tradeloom.operators.ordering import NUMBER, Numbered, number_by_key
+from tradeloom.operators.ordering import NUMBER, Numbered, number_by_key, number_rows
 from tradeloom.operators.sampling import pick, pick_in_group, sample_each_day
 from tradeloom.schemas import BLOCKS, FUTURE_ALLOCATIONS, SYNTHETIC_LOCATION
 from tradeloom.session import together
@@ -88,26 +88,32 @@ def synthetic_blocks(blocks: DataFrame, master: DataFrame, settings: Settings) -
     return priced.withColumn("value", F.expr("amount * price")).select("trade_date", *BLOCKS.names)
 
 
-def _in_order_of_day(blocks: DataFrame, span: DaySpan) -> tuple[DataFrame, list[int]]:
-    """Number the span's blocks day after day, and count those traded by the end of each day."""
+def _in_order_of_day(blocks: DataFrame, span: DaySpan, earlier: int) -> tuple[DataFrame, list[int]]:
+    """Number the span's blocks day after day behind `earlier` others, and count all up to the end of each day."""
     day = F.datediff(F.to_date("block_time"), F.lit(span.first))
     dated = blocks.withColumn("_day", day).where(day.between(0, len(span) - 1))
     per_day = dict(dated.groupBy("_day").count().collect())
-    so_far = list(accumulate(per_day.get(offset, 0) for offset in range(len(span))))
-    # A day's window holds one block per desk and product, however large the book is.
+    before = list(accumulate((per_day.get(offset, 0) for offset in range(len(span))), initial=earlier))
+    # A day's window holds one block per desk, product and run, however large the book is.
     within_day = F.row_number().over(Window.partitionBy("_day").orderBy("block_trade_id"))
-    return dated.withColumn(NUMBER, F.get(long_array([0, *so_far]), "_day") + within_day).drop("_day"), so_far
+    return dated.withColumn(NUMBER, F.get(long_array(before), "_day") + within_day).drop("_day"), before[1:]
 
 
-def synthetic_allocations(new_blocks: DataFrame, funds: Numbered, settings: Settings) -> DataFrame:
+def synthetic_allocations(
+    new_blocks: DataFrame, funds: Numbered, settings: Settings, earlier_blocks: DataFrame | None = None
+) -> DataFrame:
     """For each `run_date` of the horizon and `draw_no`: one of `candidate_funds` and a generated block traded by then.
 
+    Every row of `earlier_blocks` is eligible from the first day, whatever its date; `stored_block` marks such draws.
     Blocks stay eligible on later days, so early blocks get far more allocations than late ones. A day without a
-    block, or a master without a LEI, gives no rows. `new_blocks` is read twice: pass a stored table.
+    block, or a master without a LEI, gives no rows. The blocks are read twice: pass stored tables.
     """
     horizon, per_day = settings.horizon, settings.allocations_per_day
     terms = ["tradedatetime AS block_time", "block_trade_id", "trade_type", "settlement_depository", "block_lei"]
-    blocks, traded_so_far = _in_order_of_day(new_blocks.selectExpr(*terms), horizon)
+    stored, stored_count = (None, 0) if earlier_blocks is None else number_rows(earlier_blocks.selectExpr(*terms))
+    blocks, traded_so_far = _in_order_of_day(new_blocks.selectExpr(*terms), horizon, stored_count)
+    if stored_count:
+        blocks = blocks.unionByName(stored)
     slots = (
         serial_numbers(new_blocks.sparkSession, len(horizon) * per_day if funds.size else 0)
         .selectExpr(f"int(id div {per_day}) AS day", f"int(id % {per_day} + 1) AS draw_no")
@@ -119,6 +125,7 @@ def synthetic_allocations(new_blocks: DataFrame, funds: Numbered, settings: Sett
 
     draws = Draws(settings.seed, "synthetic allocation")
     drawn = slots.withColumn(NUMBER, draws.below("block", F.col("eligible")) + 1)
+    drawn = drawn.withColumn("stored_block", F.col(NUMBER) <= stored_count)
     allocated = pick(skew_join(drawn, blocks, NUMBER, "left"), funds, draws.bits("fund")).withColumns(
         {
             "allocation_id": compact_uuid(draws, "id"),
@@ -131,4 +138,4 @@ def synthetic_allocations(new_blocks: DataFrame, funds: Numbered, settings: Sett
         }
     )
     masked = mask_counterparties(allocated, settings.seed)
-    return masked.select("run_date", "draw_no", "block_time", *FUTURE_ALLOCATIONS.names)
+    return masked.select("run_date", "draw_no", "block_time", "stored_block", *FUTURE_ALLOCATIONS.names)

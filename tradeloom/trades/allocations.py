@@ -8,10 +8,10 @@ from tradeloom.functions.draws import Draws
 from tradeloom.operators.copies import with_row_key
 from tradeloom.operators.joins import flag_matches, salted_join, skew_join
 from tradeloom.operators.ordering import NUMBER, number_by_key
-from tradeloom.operators.validation import Refusal, parse_cells, rows_to_quarantine, valid_rows
-from tradeloom.schemas import ALLOCATION_CELLS, ALLOCATIONS
+from tradeloom.operators.validation import Refusal, is_invalid, parse_cells, rows_to_quarantine, valid_rows
+from tradeloom.schemas import ALLOCATION_CELLS, ALLOCATIONS, RAW_ALLOCATIONS
 from tradeloom.sources.scratch import materialize
-from tradeloom.trades.links import attach_block_time, enrich_with_master
+from tradeloom.trades.links import attach_block_time, enrich_with_master, refresh_entry_times
 
 # The fewest and most days from a trade to its allocation and to its confirmation, and the highest confirmation number.
 ALLOCATION_DAYS = (1, 30)
@@ -38,17 +38,20 @@ def confirm_number(draws: Draws) -> Column:
     return draws.whole_number("confirm number", HIGHEST_CONFIRM_NUMBER)
 
 
-def fill_blank_leis(allocations: DataFrame, master: DataFrame, seed: int) -> DataFrame:
+def fill_blank_leis(
+    allocations: DataFrame, master: DataFrame, seed: int, is_blank: str = "allocation_lei <=> ''"
+) -> DataFrame:
     """Give allocations whose LEI is '' a uniform master LEI other than their block's, more often late in the month.
 
     Such a row gets `manual_lei`, and a null LEI if its block has none or no other qualifies.
-    `old_lei` and `imputed` record what was done to each row. Only the blank rows are shuffled.
+    `old_lei` and `imputed` record what was done to each row. Only the blank rows are shuffled. If they are stored
+    apart, `is_blank` is the condition that selects their partition.
     """
     draws = Draws(seed, "fill blank LEI")
     leis, count = number_by_key(master.select("lei").where("lei IS NOT NULL").distinct(), ["lei"])
     leis = materialize(leis, "leis")
 
-    blank = allocations.where("allocation_lei = ''")
+    blank = allocations.where(is_blank)
     own_numbers = leis.toDF("block_lei", "_own")
     placed = salted_join(with_row_key(blank), own_numbers, "block_lei", "left", keys_from=blank).withColumns(
         {
@@ -66,18 +69,28 @@ def fill_blank_leis(allocations: DataFrame, master: DataFrame, seed: int) -> Dat
             "manual_lei": F.expr("imputed OR manual_lei"),
         }
     )
-    others = allocations.where("allocation_lei IS NULL OR allocation_lei <> ''")
+    others = allocations.where(f"NOT ({is_blank})")
     unchanged = others.selectExpr("*", "allocation_lei AS old_lei", "false AS imputed")
     return unchanged.union(filled.select(unchanged.columns))
 
 
-def prepare_allocations(raw: DataFrame, blocks: DataFrame, master: DataFrame, seed: int) -> DataFrame:
-    """Pair the valid raw allocations with their blocks, invent dates and confirmations, and fill blank LEIs.
+def pair_with_blocks(raw: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Validate the raw allocations and look for their blocks, once for all later steps.
+
+    The result is stored in partitions by `kind`: 'unusable', or else whether the fund's LEI is 'blank' or 'given'.
+    """
+    paired = attach_block_time(raw.withColumn("valid", ~is_invalid(ALLOCATION_CELLS)), blocks, only=F.col("valid"))
+    kind = "CASE WHEN block_time IS NULL THEN 'unusable' WHEN allocation_lei = '' THEN 'blank' ELSE 'given' END"
+    return materialize(paired.withColumn("kind", F.expr(kind)).drop("valid"), "pairs", partition_by="kind")
+
+
+def prepare_allocations(paired: DataFrame, master: DataFrame, seed: int) -> DataFrame:
+    """Type the usable rows of `pair_with_blocks`, invent dates and confirmations, and fill blank LEIs.
 
     `raw_lei`, `block_time` and `trade_date` record what each row was made from.
     """
     draws = Draws(seed, "allocation")
-    pairs = materialize(conform_allocations(attach_block_time(raw, blocks)), "pairs")
+    pairs = parse_cells(paired.where("kind <> 'unusable'"), ALLOCATION_CELLS)
     dated = pairs.withColumns(
         {
             **lifecycle_times(draws, ALLOCATION_DAYS),
@@ -85,12 +98,27 @@ def prepare_allocations(raw: DataFrame, blocks: DataFrame, master: DataFrame, se
             "manual_lei": F.lit(False),
         }
     )
-    linked = enrich_with_master(fill_blank_leis(dated, master, seed), master, "allocation_lei", made_from=pairs)
+    filled = fill_blank_leis(dated, master, seed, "kind = 'blank'")
+    linked = enrich_with_master(filled, master, "allocation_lei", made_from=pairs)
     return linked.selectExpr(*ALLOCATIONS.names, "old_lei AS raw_lei", "block_time", "date(block_time) AS trade_date")
 
 
-def allocations_left_out(raw: DataFrame, blocks: DataFrame) -> DataFrame:
+def allocations_left_out(paired: DataFrame) -> DataFrame:
     """The raw rows that `prepare_allocations` does not use: invalid ones, and every 'orphan' without a block."""
-    orphan = Refusal("NOT _has_block", "orphan", "'block_trade_id: no such block'")
-    compared = flag_matches(raw, blocks, "block_trade_id", "_has_block")
-    return rows_to_quarantine(compared, ALLOCATION_CELLS, orphan).drop("_has_block")
+    orphan = Refusal("true", "orphan", "'block_trade_id: no such block'")
+    return rows_to_quarantine(paired.where("kind = 'unusable'").select(RAW_ALLOCATIONS.names), ALLOCATION_CELLS, orphan)
+
+
+def restate_allocations(stored: DataFrame, incoming: DataFrame, master: DataFrame) -> DataFrame:
+    """The stored allocations with those of `prepare_allocations` merged in. `incoming` should be a stored table.
+
+    A block's allocations are restated together: the incoming ones replace all that it had. The others are 'kept'
+    and refreshed from the master. `action` says which, and `given_lei` is the fund before any was filled in.
+    """
+    restated = incoming.select("block_trade_id").distinct()
+    others = salted_join(stored, restated, "block_trade_id", "left_anti", spread_by=["allocation_id"])
+    kept = refresh_entry_times(others, master, "allocation_lei", made_from=stored)
+    added = flag_matches(incoming, stored, "block_trade_id", "_stored").selectExpr(
+        "if(_stored, 'replaced', 'inserted') AS action", "raw_lei AS given_lei", *ALLOCATIONS.names
+    )
+    return added.union(kept.selectExpr("'kept'", "allocation_lei", *ALLOCATIONS.names))

@@ -27,25 +27,24 @@ def conform_blocks(raw: DataFrame, seed: int) -> DataFrame:
 def build_blocks(raw: DataFrame, master: DataFrame, revised_master: DataFrame, seed: int) -> DataFrame:
     """Typed blocks, linked to the master as it was at load (`entered_at_load`) and then to its revision.
 
-    A block whose entity lost its LEI in the revision keeps the entry time that it got at load.
+    A block whose entity lost its LEI in the revision keeps the entry time that it got at load, but is not `known`.
     """
     loaded = enrich_with_master(conform_blocks(raw, seed), master, "block_lei", made_from=raw)
     refreshed = refresh_entry_times(loaded, revised_master, "block_lei", made_from=raw)
-    return refreshed.selectExpr(*BLOCKS.names, "trade_date", "old_entered AS entered_at_load")
+    return refreshed.selectExpr(*BLOCKS.names, "trade_date", "old_entered AS entered_at_load", "known")
 
 
-def merge_amendments(blocks: DataFrame, raw: DataFrame, seed: int, master: DataFrame | None = None) -> DataFrame:
+def merge_amendments(blocks: DataFrame, raw: DataFrame, master: DataFrame, seed: int) -> DataFrame:
     """The stored blocks with an extract merged in. `action` says if a row was 'kept', 'replaced' or 'inserted'.
 
-    The extract's distinct valid rows replace all stored rows with their ids. Their entry times come from `master`,
-    and stay null without one. Merging the same extract twice gives the same table.
+    The extract's distinct valid rows replace all stored rows with their ids. Their entry times come from `master`.
+    Merging the same extract twice gives the same table.
     """
     restated = raw.where("block_trade_id <> ''").distinct().withColumn(ROW_KEY, fingerprint(raw))
     incoming = materialize(conform_blocks(restated, seed), "incoming")
     kept = salted_join(blocks, incoming.select("block_trade_id").distinct(), "block_trade_id", "left_anti")
-    if master is not None:
-        incoming = enrich_with_master(incoming, master, "block_lei")
-    added = flag_matches(incoming, blocks, "block_trade_id", "_stored").selectExpr(
+    flagged = flag_matches(incoming, blocks, "block_trade_id", "_stored")
+    added = enrich_with_master(flagged, master, "block_lei", made_from=incoming).selectExpr(
         "if(_stored, 'replaced', 'inserted') AS action", *BLOCKS.names
     )
     return kept.selectExpr("'kept' AS action", *BLOCKS.names).union(added)

@@ -13,12 +13,11 @@ from tradeloom.synthetic.defects import withdraw_confirmations
 from tradeloom.trades.allocations import lifecycle_times
 from tradeloom.trades.links import attach_block_time
 
-# How far history is moved, and the fewest and most days from a moved trade to its allocation.
-SHIFT_MONTHS = 11
+# The fewest and most days from a moved trade to its allocation.
 SHIFTED_ALLOCATION_DAYS = (1, 2)
 
 
-def shift_blocks(blocks: DataFrame, months: int = SHIFT_MONTHS) -> DataFrame:
+def shift_blocks(blocks: DataFrame, months: int) -> DataFrame:
     """Every block, traded `months` calendar months later."""
     return blocks.withColumn("tradedatetime", shift_months(F.col("tradedatetime"), months))
 
@@ -27,15 +26,15 @@ def fix_negative_prices(trades: DataFrame) -> DataFrame:
     return trades.withColumn("price", F.abs("price"))
 
 
-def shift_allocations(allocations: DataFrame, blocks: DataFrame, seed: int, months: int = SHIFT_MONTHS) -> DataFrame:
-    """Date allocations anew from their shifted blocks, repair negative prices and withdraw half the confirmations.
+def shift_allocations(allocations: DataFrame, blocks: DataFrame, settings: Settings) -> DataFrame:
+    """Date allocations anew from their shifted blocks, repair negative prices and withdraw some confirmations.
 
     `block_time` and `sampled` record what was done to each row.
     """
-    times = lifecycle_times(Draws(seed, "shifted allocation"), SHIFTED_ALLOCATION_DAYS)
+    times = lifecycle_times(Draws(settings.seed, "shifted allocation"), SHIFTED_ALLOCATION_DAYS)
     undated = fix_negative_prices(allocations.select(FUTURE_ALLOCATIONS.names).drop(*times))
-    pairs = materialize(attach_block_time(undated, shift_blocks(blocks, months)), "pairs")
-    return withdraw_confirmations(pairs.withColumns(times), seed).select(
+    pairs = materialize(attach_block_time(undated, shift_blocks(blocks, settings.shift_months)), "pairs")
+    return withdraw_confirmations(pairs.withColumns(times), settings.seed, settings.withdrawn_share).select(
         *FUTURE_ALLOCATIONS.names, "block_time", "sampled"
     )
 
