@@ -1,5 +1,7 @@
 """Feeds that arrive in random pieces, with a crash in between, end as if they had come all at once."""
 
+import random
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -7,12 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import Sql, stop
+from tests.support import Sql, arrow_table, assert_same_rows, stop, tuples, write_book
 from tradeloom import Book, Warehouse
 from tradeloom.sources.book import TABLES
 from tradeloom.sources.folders import Folder
+from tradeloom.sources.warehouse import Change
 from tradeloom.statements import statement
-from tradeloom.streaming import allocations, queries, registry
+from tradeloom.streaming import allocations, matching, queries, registry
 from tradeloom.streaming.batches import catch_up
 
 PIECES = 3
@@ -60,13 +63,81 @@ def test_no_row_is_lost_or_repeated(spark, odd_book, tmp_path, monkeypatch, name
     Sql(odd_book).assert_returns(run(), statement(f"streaming/{name}"))
 
 
-def test_registry_batches_are_folded_into_one_row_per_lei(spark, odd_book, tmp_path):
-    for piece in range(PIECES):
-        deliver(odd_book, tmp_path, ["raw_entities"], piece)
-    warehouse = Warehouse(spark)
-    file_by_file = Book(spark, str(tmp_path)).feed("raw_entities", batch_bytes=1)
-    catch_up(registry.upsert_registry(file_by_file, warehouse, fold_every=PIECES - 1))
-    Sql(odd_book).assert_returns(warehouse.read(registry.TABLE), statement("streaming/stream_registry_upsert"))
+def random_row(chance: random.Random, table: str, serial: int) -> dict:
+    """A made-up row with so few possible values that repeats, ties and late partners are common."""
+    block = chance.choice([None, "", *"ABCDEFGH"])
+    time = datetime(2024, 1, 1) + timedelta(days=chance.choice([0, 31, 32]))
+    if table == "raw_entities":
+        updated = chance.choice([None, "bad", f"{time.isoformat()}Z", f"{time.isoformat()}Z"])
+        record = {"publicationdatetime": "2024-01-01T00:00:00Z", "lastupdatedate": updated}
+        return {"line_no": serial * 37 % 101, "ns1_lei": block, "ns1_legalname": str(serial), **record}
+    if table == "block_trades":
+        return {"block_trade_id": block if serial % 4 == 0 else "unused", "tradedatetime": time}
+    own = {"allocation_tradedatetime": chance.choice([time, time, None]), "price": chance.choice([0.0, -0.0])}
+    return {"block_trade_id": block, "manual_lei": False, **own}
+
+
+@pytest.mark.parametrize(
+    "name, job, table",
+    [
+        ("stream_registry_upsert", registry.upsert_registry, registry.TABLE),
+        ("stream_dedupe_allocations", allocations.drop_redeliveries, "distinct_allocations"),
+        ("stream_match_blocks", matching.match_feeds, matching.TABLE),
+    ],
+)
+def test_the_table_is_right_after_every_batch_and_no_batch_reads_it(
+    spark, configure, tmp_path, monkeypatch, name, job, table
+):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    chance, warehouse = random.Random(0), Warehouse(spark, str(tmp_path / "out"))
+    for stored, schema in TABLES.items():
+        (tmp_path / f"{stored}.parquet").mkdir()
+        pq.write_table(arrow_table(schema, []), tmp_path / f"{stored}.parquet/none.parquet")
+    monkeypatch.setattr(Change, "read", stop)
+    sql, stream = Sql(str(tmp_path)), job(*map(Book(spark, str(tmp_path)).feed, FEEDS[name]), warehouse).start()
+    try:
+        for batch in range(20):
+            feed = FEEDS[name][batch % len(FEEDS[name])]
+            rows = [random_row(chance, feed, 5 * batch + row) for row in range(5)]
+            pq.write_table(arrow_table(TABLES[feed], rows), tmp_path / "arriving")
+            (tmp_path / "arriving").rename(tmp_path / f"{feed}.parquet/{batch}.parquet")
+            stream.processAllAvailable()
+            sql.assert_returns(warehouse.read(table), statement(f"streaming/{name}"))
+    finally:
+        stream.stop()
+    assert all(len(stored.parts) <= 8 for stored in warehouse.snapshot().tables.values())
+
+
+def test_unusable_registry_records_are_kept_with_the_reason(spark, tmp_path):
+    published = {"publicationdatetime": "2024-01-01T00:00:00Z"}
+    records = [
+        {"line_no": 1, "ns1_lei": "A", **published},
+        {"line_no": 2, "ns1_lei": "", **published},
+        {"line_no": 3, **published},
+        {"line_no": 4, "ns1_lei": "A", "lastupdatedate": "soon"},
+    ]
+    queries.stream_registry_upsert(spark, write_book(tmp_path / "in", raw_entities=records), str(tmp_path / "out"))
+    assert_same_rows(
+        Warehouse(spark, str(tmp_path / "out")).read("refused_entities").select("line_no", "reason", "detail"),
+        [
+            (2, "no_key", "ns1_lei: missing"),
+            (3, "no_key", "ns1_lei: missing"),
+            (4, "invalid", "publicationdatetime: missing; lastupdatedate: malformed"),
+        ],
+    )
+
+
+def test_the_stored_statistics_cover_all_batches(spark, tmp_path):
+    blocks = Book(spark, write_book(tmp_path / "still", block_trades=[{"block_trade_id": "B", "base_product": "Spot"}]))
+    inbox = tmp_path / "trade_allocations.parquet"
+    inbox.mkdir()
+    # With an unknown fund and no settlement date, these prices score 2, 2, 4 and 8.
+    for batch, prices in enumerate([[1, 1], [1e5], [1e7]]):
+        rows = [{"block_trade_id": "B", "amount": 1, "price": price} for price in prices]
+        pq.write_table(arrow_table(TABLES["trade_allocations"], rows), inbox / f"{batch}.parquet")
+    warehouse, feed = Warehouse(spark), Book(spark, str(tmp_path)).feed("trade_allocations", batch_bytes=1)
+    catch_up(allocations.score_arrivals(feed, blocks.blocks, datetime(2024, 6, 14).date(), warehouse))
+    assert tuples(warehouse.read("risk_statistics")) == [(4, 2.0, 8.0, 4.0, pytest.approx(8**0.5))]
 
 
 def test_a_new_checkpoint_is_refused_rather_than_mistaken_for_a_replay(spark, sample_book, tmp_path):

@@ -1,19 +1,21 @@
 """Jobs on a feed of allocations: typing it, removing redeliveries, counting defects and scoring risk."""
 
+from collections.abc import Iterable, Iterator
 from datetime import date
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tradeloom.operators.copies import FINGERPRINT, count_copies, fingerprint
-from tradeloom.operators.joins import skew_join
 from tradeloom.operators.validation import rows_to_quarantine
+from tradeloom.risk.model import STANDARD_MODEL, RiskModel
 from tradeloom.risk.scoring import SCORE_COLUMNS, Scoring, rescale, score_counts, score_statistics
 from tradeloom.schemas import ALLOCATION_CELLS
 from tradeloom.session import together
 from tradeloom.sources.warehouse import Change, Snapshot, Warehouse
-from tradeloom.streaming.batches import MONTH, exactly_once, month_number, near_months_of
+from tradeloom.streaming.batches import exactly_once, keep_state_on_disk
 from tradeloom.trades.allocations import conform_allocations
 from tradeloom.trades.links import enrich_with_master
 
@@ -25,34 +27,46 @@ def ingest(raw_feed: DataFrame, master: DataFrame, warehouse: Warehouse) -> Data
         accepted = enrich_with_master(conform_allocations(raw), master, "allocation_lei")
         together(
             change.spark,
-            lambda: change.append("accepted_allocations", accepted),
-            lambda: change.append("refused_allocations", rows_to_quarantine(raw, ALLOCATION_CELLS)),
+            lambda: change.append_batch("accepted_allocations", accepted),
+            lambda: change.append_batch("refused_allocations", rows_to_quarantine(raw, ALLOCATION_CELLS)),
         )
 
     return exactly_once(raw_feed, warehouse, "ingest", apply)
 
 
-def _sharing_a_hash(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The few stored rows that may be in the batch. A small batch's hashes are broadcast, so the rest stay put."""
-    hashes = batch.select(fingerprint(batch).alias(FINGERPRINT)).distinct()
-    hashed = stored.withColumn(FINGERPRINT, fingerprint(stored))
-    return hashed.join(hashes, FINGERPRINT, "left_semi").drop(FINGERPRINT)
+def _row_digest(rows: DataFrame) -> dict[str, Column]:
+    """Two columns with a 128-bit hash of a row. It sees which values are null, but not the sign of a zero."""
+    values = [F.col(name) + 0.0 if kind == "double" else F.col(name) for name, kind in rows.dtypes]
+    parts = [part for value in values for part in (value, F.isnull(value))]
+    return {f"_digest_{half}": F.xxhash64(F.lit(half), *parts) for half in (1, 2)}
+
+
+def _without_nearby_repeats(feed: DataFrame, key: list[str]) -> DataFrame:
+    """Drop the repeats within each Arrow batch. Spark's own step has no such first pass, and would shuffle them all."""
+
+    # Nested, so that it travels to the executors whole.
+    def firsts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table({"row": np.arange(len(batch)), **{name: batch[name] for name in key}})
+            first = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(first["row_min"].to_numpy())
+
+    return feed.mapInArrow(firsts, feed.schema)
 
 
 def drop_redeliveries(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each row to `distinct_allocations` the first time it comes. Rows are the same only if all columns are.
 
-    A repeat has its original's time, so a batch is compared only with the stored months that it touches.
+    The state is the 16-byte digest of each distinct row.
     """
+    keep_state_on_disk(feed.sparkSession)
+    digest = _row_digest(feed)
+    new = _without_nearby_repeats(feed.withColumns(digest), list(digest)).dropDuplicates(list(digest)).drop(*digest)
 
     def apply(change: Change, batch: DataFrame) -> None:
-        new = count_copies(batch).select(batch.columns)
-        if "distinct_allocations" in change.tables:
-            stored = near_months_of(change.read("distinct_allocations"), batch)
-            new = skew_join(new, _sharing_a_hash(stored, batch), batch.columns, "left_anti", nulls_match=True)
-        change.append("distinct_allocations", new, partition_by=MONTH)
+        change.append_batch("distinct_allocations", batch)
 
-    return exactly_once(feed.withColumn(MONTH, month_number("allocation_tradedatetime")), warehouse, "dedupe", apply)
+    return exactly_once(new, warehouse, "dedupe", apply)
 
 
 def count_daily_defects(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -73,18 +87,22 @@ def count_daily_defects(feed: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     return exactly_once(counters, warehouse, "daily_quality", apply).outputMode("complete")
 
 
-def score_arrivals(feed: DataFrame, blocks: DataFrame, today: date, warehouse: Warehouse) -> DataStreamWriter:
+def score_arrivals(
+    feed: DataFrame, blocks: DataFrame, today: date, warehouse: Warehouse, model: RiskModel = STANDARD_MODEL
+) -> DataStreamWriter:
     """Append scores to `risk_scores` and keep `risk_statistics` current.
 
     The statistics come from `risk_score_counts`, which has a row per possible score, so no batch rereads the book.
     """
 
     def apply(change: Change, batch: DataFrame) -> None:
-        scores = Scoring(batch, blocks, today).rows("trading_desk").select(*SCORE_COLUMNS, "trading_desk", "points")
-        counts = change.append("risk_scores", scores).selectExpr("points", "1L AS n_pairs")
+        scored = Scoring(batch, blocks, today, model).rows("trading_desk")
+        scores = scored.select(*SCORE_COLUMNS, "trading_desk", "points")
+        counts = change.append_batch("risk_scores", scores).selectExpr("points", "1L AS n_pairs")
         if "risk_score_counts" in change.tables:
             counts = counts.union(change.read("risk_score_counts"))
-        change.replace("risk_statistics", score_statistics(change.replace("risk_score_counts", score_counts(counts))))
+        counts = change.replace("risk_score_counts", score_counts(counts))
+        change.replace("risk_statistics", score_statistics(counts, population=model.population))
 
     needed = feed.select("allocation_id", "block_trade_id", "amount", "price", "gmei_entered", "settlement_date")
     return exactly_once(needed, warehouse, "risk_scores", apply)

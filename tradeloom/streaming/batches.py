@@ -1,21 +1,30 @@
 """Applying a stream's micro-batches to a warehouse exactly once.
 
 The jobs promise the same result however late a row comes, so none has a watermark. What they must remember about
-single rows is kept in stored tables, partitioned by month, and not in a state store that would grow for ever.
+single rows is keyed state on disk, so a batch costs its own size however long the stream has run.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tradeloom.sources.warehouse import Change, Warehouse
 
-MONTH = "month_no"
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then uploads its own changes to the checkpoint, and not a snapshot of the store.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-# The month number of rows without a time; no real date has it.
-_NO_MONTH = 0
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Have the session's new streams keep their state in RocksDB, unless it is set up otherwise."""
+    for key, value in STATE_ON_DISK.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def exactly_once(
@@ -46,15 +55,3 @@ def exactly_once(
 def catch_up(writer: DataStreamWriter) -> None:
     """Process every file that has arrived since the job last ran, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
-
-
-def month_number(time: str) -> Column:
-    """Consecutive numbers for consecutive months."""
-    return F.expr(f"nvl(year({time}) * 12 + month({time}), {_NO_MONTH})")
-
-
-def near_months_of(table: DataFrame, batch: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
-    """Only those partitions of `table` that lie in, or so many months before or after, a month of the batch."""
-    months = {row[0] for row in batch.select(MONTH).distinct().collect()}
-    wanted = {month + offset for month in months for offset in range(-before, after + 1)}
-    return table.where(F.col(MONTH).isin(sorted(wanted)))

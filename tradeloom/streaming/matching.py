@@ -1,73 +1,61 @@
 """Matching allocations to their blocks when both arrive as feeds, in either order.
 
 A stream-to-stream outer join would need a watermark, and would then drop late rows and call an allocation
-unmatched whose block is merely slow. Here each batch is joined with the stored months within its reach.
+unmatched whose block is merely slow. Here an inner join logs each pair once, whenever its second half comes, beside
+a row for every arrival. An arrival reads as unmatched for as long as the log has no pair of it.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tradeloom.functions.dates import days
-from tradeloom.operators.joins import salted_join
-from tradeloom.session import together
-from tradeloom.sources.warehouse import Change, Snapshot, Warehouse
-from tradeloom.streaming.batches import MONTH, exactly_once, month_number, near_months_of
+from tradeloom.sources.warehouse import Change, Warehouse
+from tradeloom.streaming.batches import exactly_once, keep_state_on_disk
+
+TABLE = "allocation_matches"
 
-# An allocation matches a block traded up to this many days before it, which may be two calendar months earlier.
+# An allocation matches a block traded up to this many days before it.
 MATCH_DAYS = 31
-_MATCH_MONTHS = 2
 
 _ALLOCATION = ("allocation_id", "block_trade_id", "allocation_tradedatetime")
 _BLOCK = ("tradedatetime", "base_product", "trading_desk")
 
-
-def _join(allocations: DataFrame, blocks: DataFrame, how: str) -> DataFrame:
-    traded = F.col("tradedatetime")
-    in_time = F.col("allocation_tradedatetime").between(traded, traded + days(MATCH_DAYS))
-    return salted_join(allocations.drop(MONTH), blocks.drop(MONTH), "block_trade_id", how, in_time)
-
-
-def _apply(change: Change, batch: DataFrame) -> None:
-    earlier = change.read("seen_allocations") if "seen_allocations" in change.tables else None
-    arrived_allocations = batch.where("NOT is_block").select(*_ALLOCATION, MONTH)
-    arrived_blocks = batch.where("is_block").select("block_trade_id", *_BLOCK, MONTH)
-    allocations, blocks = together(
-        change.spark,
-        lambda: change.append("seen_allocations", arrived_allocations, partition_by=MONTH),
-        lambda: change.append("seen_blocks", arrived_blocks, partition_by=MONTH),
-    )
-
-    blocks_in_reach = near_months_of(change.read("seen_blocks"), allocations, before=_MATCH_MONTHS)
-    additions = {"matches_on_arrival": _join(allocations, blocks_in_reach, "left")}
-    if earlier is not None:
-        additions["later_matches"] = _join(near_months_of(earlier, blocks, after=_MATCH_MONTHS), blocks, "inner")
-    together(change.spark, *(partial(change.append, table, rows) for table, rows in additions.items()))
+_LOG = "allocation_match_log"
+_MERGED = """
+    SELECT * FROM {log} WHERE matched
+    UNION ALL
+    SELECT * FROM (SELECT * FROM {log} WHERE NOT matched) arrival
+    ANTI JOIN (SELECT DISTINCT allocation_id, block_trade_id, allocation_tradedatetime FROM {log} WHERE matched) pair
+      ON arrival.allocation_id <=> pair.allocation_id AND arrival.block_trade_id = pair.block_trade_id
+     AND arrival.allocation_tradedatetime = pair.allocation_tradedatetime"""
 
 
-def match_feeds(allocation_feed: DataFrame, block_feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the tables behind `current_matches` up to date. They are only ever appended to.
+def match_feeds(
+    allocation_feed: DataFrame, block_feed: DataFrame, warehouse: Warehouse, salts: int = 8
+) -> DataStreamWriter:
+    """Keep `allocation_matches` current: the pairs so far and the allocations without a block; `matched` says which.
 
-    An allocation goes to `matches_on_arrival` with its blocks so far, or with nulls. A block that comes after it adds
-    their pair to `later_matches`.
+    Any block may turn out to be hot, so the allocations of each are spread over `salts` keys of the state. That
+    number must stay the same for as long as the warehouse is used.
     """
-    allocations = allocation_feed.select(*_ALLOCATION).withColumns(
-        {"is_block": F.lit(False), MONTH: month_number("allocation_tradedatetime")}
-    )
-    blocks = block_feed.select("block_trade_id", *_BLOCK).withColumns(
-        {"is_block": F.lit(True), MONTH: month_number("tradedatetime")}
+    keep_state_on_disk(allocation_feed.sparkSession)
+    arrivals = allocation_feed.select(*_ALLOCATION)
+    salt = F.pmod(F.xxhash64(*_ALLOCATION, F.spark_partition_id()), salts).cast("int")
+    allocations = arrivals.dropna(subset=_ALLOCATION[1:]).withColumn("salt", salt)
+    blocks = block_feed.select("block_trade_id", *_BLOCK, F.expr(f"explode(sequence(0, {salts - 1:d})) AS salt"))
+    traded = F.col("tradedatetime")
+    pairs = (
+        allocations.join(blocks, ["block_trade_id", "salt"])
+        .where(F.col("allocation_tradedatetime").between(traded, traded + days(MATCH_DAYS)))
+        .select(*_ALLOCATION, F.lit(True).alias("matched"), *_BLOCK)
     )
-    return exactly_once(allocations.unionByName(blocks, allowMissingColumns=True), warehouse, "match", _apply)
+    logged = pairs.unionByName(arrivals.withColumn("matched", F.lit(False)), allowMissingColumns=True)
 
+    def apply(change: Change, batch: DataFrame) -> None:
+        if change.notes.setdefault("match salts", salts) != salts:
+            raise ValueError(f"the stream's state was built with {change.notes['match salts']} salts")
+        change.append_batch(_LOG, batch, partition_by="matched")
+        change.merge_on_read(TABLE, _LOG, _MERGED)
 
-def current_matches(snapshot: Snapshot) -> DataFrame:
-    """The pairs so far and the allocations still without a block; `matched` says which."""
-    rows, matched = snapshot.read("matches_on_arrival"), F.isnotnull("tradedatetime")
-    if "later_matches" in snapshot.tables:
-        later = snapshot.read("later_matches")
-        found = later.select("block_trade_id", "allocation_tradedatetime").distinct()
-        still_unmatched = salted_join(rows.where(~matched), found, found.columns, "left_anti")
-        rows = rows.where(matched).union(later).union(still_unmatched)
-    return rows.select(*_ALLOCATION, matched.alias("matched"), *_BLOCK)
+    return exactly_once(logged, warehouse, "match", apply)

@@ -12,7 +12,7 @@ from tradeloom.settings import DEFAULTS, Settings
 from tradeloom.sources.book import Book
 from tradeloom.sources.warehouse import Warehouse
 from tradeloom.streaming import allocations, matching, registry
-from tradeloom.streaming.batches import MONTH, catch_up
+from tradeloom.streaming.batches import catch_up
 
 
 def stream_ingest_allocations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -30,7 +30,7 @@ def stream_dedupe_allocations(spark: SparkSession, data_dir: str, output: str |
     """Pass on each allocation exactly once, although the feed delivers some of them again."""
     warehouse = Warehouse(spark, output)
     catch_up(allocations.drop_redeliveries(Book(spark, data_dir).feed("trade_allocations"), warehouse))
-    return warehouse.read("distinct_allocations").drop(MONTH)
+    return warehouse.read("distinct_allocations")
 
 
 def stream_daily_quality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -45,7 +45,8 @@ def stream_risk_scores(
 ) -> DataFrame:
     """Score allocations as they arrive and keep the book's statistics current, so the 0-20 score is always at hand."""
     book, warehouse = Book(spark, data_dir), Warehouse(spark, output)
-    catch_up(allocations.score_arrivals(book.feed("trade_allocations"), book.blocks, settings.today, warehouse))
+    feed = book.feed("trade_allocations")
+    catch_up(allocations.score_arrivals(feed, book.blocks, settings.today, warehouse, settings.risk))
     return allocations.current_scores(warehouse.snapshot())
 
 
@@ -53,11 +54,11 @@ def stream_registry_upsert(spark: SparkSession, data_dir: str, output: str | Non
     """Keep every LEI's newest registry record while records arrive out of order."""
     warehouse = Warehouse(spark, output)
     catch_up(registry.upsert_registry(Book(spark, data_dir).feed("raw_entities"), warehouse))
-    return registry.current_registry(warehouse.snapshot())
+    return warehouse.read(registry.TABLE)
 
 
 def stream_match_blocks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Match allocations to their blocks in whichever order they arrive, and report those that find none."""
     book, warehouse = Book(spark, data_dir), Warehouse(spark, output)
     catch_up(matching.match_feeds(book.feed("trade_allocations"), book.feed("block_trades"), warehouse))
-    return matching.current_matches(warehouse.snapshot())
+    return warehouse.read(matching.TABLE)

@@ -1,42 +1,42 @@
 """Keeping every LEI's newest registry record while records arrive out of order."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tradeloom.entities.registry import RECENCY, newest_records
-from tradeloom.operators.ordering import last_per_key
 from tradeloom.operators.validation import missing_key, rows_to_quarantine
 from tradeloom.schemas import ENTITY_CELLS
 from tradeloom.session import together
-from tradeloom.sources.warehouse import Change, Snapshot, Warehouse
+from tradeloom.sources.warehouse import Change, Warehouse
 from tradeloom.streaming.batches import exactly_once
 
 TABLE = "registry_records"
 
+_LOG = "registry_record_log"
+_MERGED = f"""
+    WITH grouped AS (SELECT max_by(struct(*), struct({", ".join(RECENCY)})) AS newest, sum(n_records) AS total
+                     FROM {{log}} GROUP BY lei)
+    SELECT * EXCEPT (n_records, total), total AS n_records FROM (SELECT newest.*, total FROM grouped)"""
 
-def current_registry(snapshot: Snapshot) -> DataFrame:
-    """One row per LEI: its newest record so far, and in `n_records` how many it has had."""
-    stored = snapshot.read(TABLE)
-    if len(snapshot.parts(TABLE)) == 1:
-        return stored
-    return last_per_key(stored, ["lei"], RECENCY, n_records=F.sum("n_records"))
 
+def upsert_registry(raw_feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Keep `registry_records` current: each LEI's newest record so far, and in `n_records` how many it has had.
 
-def upsert_registry(raw_feed: DataFrame, warehouse: Warehouse, fold_every: int = 16) -> DataStreamWriter:
-    """Upsert records by LEI; read the result with `current_registry`. Unusable ones go to `refused_entities`.
-
-    A batch writes only its own newest records, which reading merges with the stored ones. Once `fold_every` batches
-    have piled up they are merged for good, so the whole table is rewritten that rarely and not for every batch.
+    A batch logs only its own newest records, which reading merges with the earlier ones, so it never rewrites the
+    table. Unusable records go to `refused_entities`.
     """
 
     def apply(change: Change, raw: DataFrame) -> None:
+        unusable = rows_to_quarantine(raw, ENTITY_CELLS, missing_key("ns1_lei"))
         together(
             change.spark,
-            lambda: change.append(TABLE, newest_records(raw)),
-            lambda: change.append("refused_entities", rows_to_quarantine(raw, ENTITY_CELLS, missing_key("ns1_lei"))),
+            lambda: change.append_batch(_LOG, newest_records(raw), condense=_merge),
+            lambda: change.append_batch("refused_entities", unusable),
         )
-        if len(change.parts(TABLE)) > fold_every:
-            change.replace(TABLE, current_registry(change))
+        change.merge_on_read(TABLE, _LOG, _MERGED)
 
     return exactly_once(raw_feed, warehouse, "registry", apply)
+
+
+def _merge(log: DataFrame) -> DataFrame:
+    return log.sparkSession.sql(_MERGED, log=log)
