@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.checks import in_working_hours
 from tests.support import Sql, assert_same_rows, frame, tuples
-from tradeloom import Book
+from tradeloom import Book, Warehouse
 from tradeloom.models import queries
 from tradeloom.models.additive import fit_additive_model
 from tradeloom.models.confirmations import confirmation_delays, missing_confirmation_odds
@@ -121,8 +121,11 @@ def test_manager_segments_with_few_and_many_classes(spark, classes):
     assert_segments_beat_main_classes(blocks, manager_segments(blocks))
 
 
-def test_the_lookalike_book_is_larger_consistent_and_shaped_like_the_real_one(spark, odd_book):
-    sql = Sql(odd_book, made=queries.synthesize_lookalike_trades(spark, odd_book, growth=4))
+def test_the_lookalike_book_is_larger_consistent_and_shaped_like_the_real_one(spark, odd_book, tmp_path):
+    made = queries.synthesize_lookalike_trades(spark, odd_book, output=str(tmp_path), growth=4)
+    sql = Sql(odd_book, made=made, stored=Warehouse(spark, str(tmp_path)).read("trade_allocations"))
+    shares = "SELECT count_if(allocation_lei = '') / count(*), count_if(manual_lei) / count(*) FROM"
+    assert sql.rows(f"{shares} stored")[0] == pytest.approx(sql.rows(f"{shares} trade_allocations")[0], abs=0.01)
     blocks = "(SELECT DISTINCT ON (block_trade_id) * FROM made)"
     real_blocks = sql.value("SELECT count(DISTINCT block_trade_id) FROM block_trades")
     assert sql.value(f"SELECT count(*) FROM {blocks}") == 4 * real_blocks

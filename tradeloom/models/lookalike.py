@@ -37,7 +37,7 @@ BLOCK_NETWORK: Network = (
     (("amount_step", "n_allocations"), ("base_product",)),
 )
 ALLOCATION_NETWORK: Network = (
-    (("allocation_lei",), ("block_lei",)),
+    (("allocation_lei", "manual_lei"), ("block_lei",)),
     (("allocation_days", "confirm_days"), ("settlement_depository", "execution_type")),
 )
 
@@ -80,10 +80,14 @@ class LookalikeModel:
             "block_lei",
             "settlement_depository",
             "execution_type",
-            "if(manual_lei, '', allocation_lei) AS allocation_lei",
+            "allocation_lei",
+            "manual_lei",
             "datediff(date(allocation_tradedatetime), trade_date) AS allocation_days",
             "datediff(date(settlement_confirm_date), trade_date) AS confirm_days",
         )
+        real_allocations = materialize(real_allocations, "real-allocations")
+        # Drawn LEIs are as common as the real ones, so hot ones are looked for here and not among the draws.
+        self._managers, self._funds = real.select("block_lei"), real_allocations.select("allocation_lei")
         self.real_blocks, self._block_steps, self._allocation_steps = together(
             blocks.sparkSession,
             real.count,
@@ -106,7 +110,8 @@ class LookalikeModel:
                 "transaction_location": F.lit(SYNTHETIC_LOCATION),
             }
         )
-        linked = enrich_with_master(made.withColumn("value", F.expr("amount * price")), master, "block_lei")
+        valued = made.withColumn("value", F.expr("amount * price"))
+        linked = enrich_with_master(valued, master, "block_lei", made_from=self._managers)
         return linked.select(*BLOCKS.names, "block_no", "n_allocations")
 
     def allocations(self, blocks: DataFrame, master: DataFrame, settings: Settings) -> DataFrame:
@@ -134,7 +139,6 @@ class LookalikeModel:
                 "settlement_date": settlement_time(F.col("tradedatetime")),
                 "settlement_confirm_number": F.when(F.isnotnull("confirm_days"), confirm_number(draws)),
                 "settlement_confirm_date": time_after("confirm_days"),
-                "manual_lei": F.lit(False),
             }
         )
-        return enrich_with_master(made, master, "allocation_lei").select(ALLOCATIONS.names)
+        return enrich_with_master(made, master, "allocation_lei", made_from=self._funds).select(ALLOCATIONS.names)

@@ -11,6 +11,7 @@ from tradeloom.operators.joins import skew_join
 from tradeloom.schemas import BLOCKS
 from tradeloom.settings import DEFAULTS, Settings
 from tradeloom.sources.book import Book
+from tradeloom.sources.scratch import scratch_scope
 from tradeloom.sources.warehouse import Warehouse
 
 TRAINING_CUTOFF = date(2024, 5, 1)
@@ -39,18 +40,19 @@ def segment_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def synthesize_lookalike_trades(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, growth: float = 2.0
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None, growth: float = 2.0
 ) -> DataFrame:
     """A lookalike book `growth` times the size of the real one, stored as blocks and allocations.
 
+    They go to the warehouse `output`, or else to a temporary one that lasts until the application ends.
     Returns each block with each of its allocations; a block without any comes once, with nulls.
     """
     book = Book(spark, data_dir)
-    model = LookalikeModel(book.blocks, book.allocations)
-    with Warehouse(spark).change() as change:
+    with scratch_scope(), Warehouse(spark, output).change() as change:
+        model = LookalikeModel(book.blocks, book.allocations)
         drawn = model.blocks(round(model.real_blocks * growth), book.master, settings)
         blocks = change.replace("block_trades", drawn, BLOCKS.names)
         allocations = change.replace("trade_allocations", model.allocations(blocks, book.master, settings))
-    own_columns = allocations.drop("price", "trade_type", "settlement_depository", "block_lei", "manual_lei")
+    own_columns = allocations.drop("price", "trade_type", "settlement_depository", "block_lei")
     renamed = own_columns.withColumnsRenamed({"amount": "allocation_amount", "gmei_entered": "allocation_entered"})
     return skew_join(blocks.select(BLOCKS.names), renamed, "block_trade_id", "left")
