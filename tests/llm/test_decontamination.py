@@ -26,7 +26,9 @@ def best_window(doc, item):
 
 def test_some_mask_fits_between_any_allowed_differences():
     placements = [
-        {shift + at for at, sign in enumerate(mask) if sign == "#"} for mask in MASKS for shift in range(WINDOW - len(mask) + 1)
+        {shift + at for at, sign in enumerate(mask) if sign == "#"}
+        for mask in MASKS
+        for shift in range(WINDOW - len(mask) + 1)
     ]
     for differences in combinations(range(WINDOW), WINDOW - MATCHES):
         assert any(placement.isdisjoint(differences) for placement in placements)
@@ -38,7 +40,8 @@ def test_overlaps_are_those_of_comparing_every_window(spark, like_a_cluster, mon
     for _ in range(400):
         rate, item = chance.choice([0, 0.1, 0.2, 0.3]), chance.choice(items)[chance.choice([0, 0, 2]) :]
         copied = ["other" if chance.random() < rate else word for word in item]
-        docs.append(made_up_words(chance, chance.choice([0, 9])) + copied + made_up_words(chance, chance.choice([0, 9])))
+        before, after = (made_up_words(chance, chance.choice([0, 9])) for _ in range(2))
+        docs.append(before + copied + after)
     scored = [(a, b, best_window(doc, item)) for a, doc in enumerate(docs) for b, item in enumerate(items)]
     expected = [(a, b, best) for a, b, best in scored if best >= min(MATCHES, len(items[b])) >= 7]
     assert 100 < len(expected) < 300

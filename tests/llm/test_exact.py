@@ -31,7 +31,8 @@ def test_later_deliveries_meet_the_stored_index_and_a_replay_adds_nothing(spark,
 
     reopened, delivery = DigestIndex(spark, folder, buckets=5), corpus(spark, [(7, "OLD"), (8, "new"), (9, "New")])
     for _ in range(2):
-        assert_same_rows(reopened.add(delivery).drop("text_sha256"), [(7, 2, 1, False), (8, 9, 2, False), (9, 9, 2, True)])
+        verdicts = reopened.add(delivery).drop("text_sha256")
+        assert_same_rows(verdicts, [(7, 2, 1, False), (8, 9, 2, False), (9, 9, 2, True)])
     assert reopened.buckets == 3 and sorted(tuples(reopened.entries().select("keep_id"))) == [(2,), (9,)]
 
 

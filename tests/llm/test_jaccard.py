@@ -21,7 +21,7 @@ def by_comparing_all_pairs(rows, join):
             if groups[a] is not groups[b]:
                 for member in (merged := groups[a] | groups[b]):
                     groups[member] = merged
-    lowest = [min((rows[member][0] for member in group if rows[member][0] is not None), default=None) for group in groups]
+    lowest = [min({rows[member][0] for member in group} - {None}, default=None) for group in groups]
     return [(row[0], len(own), first, count) for row, own, first, count in zip(rows, sets, lowest, links)]
 
 

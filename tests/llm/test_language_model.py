@@ -55,7 +55,8 @@ def chain_text(chance, length):
     """Made-up words, of which each mostly follows from the two before it."""
     words = [0, 0]
     for _ in range(length):
-        words.append((3 * words[-1] + 5 * words[-2] + 1) % 23 if chance.random() < 0.7 else int(chance.paretovariate(0.6)))
+        usual = (3 * words[-1] + 5 * words[-2] + 1) % 23
+        words.append(usual if chance.random() < 0.7 else int(chance.paretovariate(0.6)))
     return " ".join(f"W{word}" for word in words[2:])
 
 

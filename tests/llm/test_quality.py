@@ -32,7 +32,8 @@ def test_marginals_likelihood_and_gradient_agree_with_listing_all_labellings():
     assert model.marginals(chains) == pytest.approx(probabilities @ labellings)
     loss, gradient = model.loss(chains, labellings[150])
     assert loss == pytest.approx(-np.log(probabilities[150]))
-    slopes = [(model_of(parameters + 1e-7 * step).loss(chains, labellings[150])[0] - loss) / 1e-7 for step in np.eye(10)]
+    nudged = [model_of(parameters + 1e-7 * step).loss(chains, labellings[150])[0] for step in np.eye(10)]
+    slopes = (np.array(nudged) - loss) / 1e-7
     assert gradient == pytest.approx(slopes, abs=1e-4)
 
 
@@ -67,12 +68,14 @@ def test_lines_are_told_apart_and_weighted_by_length(spark):
     def bad(words=20):
         return " | ".join(made_up_words(chance, words))
 
-    rows = [(n, "\n".join([good(), good(), good()] if n % 3 else chance.sample([good(), bad(), bad()], 3))) for n in range(300)]
+    lines = [[good(), good(), good()] if n % 3 else chance.sample([good(), bad(), bad()], 3) for n in range(300)]
+    rows = list(enumerate(map("\n".join, lines)))
     labels = labels_of(spark, [(n, min(n % 3, 1)) for n in range(300)] + [(None, 1), (9001, 0), (9002, None)])
     model = QualityModel.fit(corpus(spark, rows + ODD_ROWS), labels)
     mixed = [good(60), bad(10), good(30)]
     long = "\n".join([*(good() for _ in range(3000)), *(bad() for _ in range(9000))])
-    scored = {row.doc_id: row for row in model.score(corpus(spark, [(1, "\n".join(mixed)), (2, long), *ODD_ROWS])).collect()}
+    docs = corpus(spark, [(1, "\n".join(mixed)), (2, long), *ODD_ROWS])
+    scored = {row.doc_id: row for row in model.score(docs).collect()}
     assert [score > 0.5 for score in scored[1].line_scores] == [True, False, True]
     assert scored[1].score == pytest.approx(np.average(scored[1].line_scores, weights=list(map(len, mixed))))
     assert 0.1 < scored[2].score < 0.3
@@ -94,6 +97,7 @@ def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(spark):
 
 
 def test_held_out_accuracy_of_the_query(spark, sample_book):
-    judged = quality_scores(spark, sample_book).where("held_out").join(read_labels(spark, sample_book, "quality"), "doc_id")
+    labels = read_labels(spark, sample_book, "quality")
+    judged = quality_scores(spark, sample_book).where("held_out").join(labels, "doc_id")
     called_good = dict(judged.groupBy("label").avg("predicted").collect())
     assert called_good[0] < 0.1 and called_good[1] > 0.97

@@ -40,7 +40,8 @@ def example(chance, toxic):
 def model(spark):
     chance = random.Random(0)
     # One toxic text has many copies, whose other words must stay harmless.
-    rows = [(n, example(chance, n % 5 == 0)) for n in range(400)] + [(n, "that oaf from uxbridge") for n in range(400, 450)]
+    rows = [(n, example(chance, n % 5 == 0)) for n in range(400)]
+    rows += [(n, "that oaf from uxbridge") for n in range(400, 450)]
     labels = [(n, int(n % 5 == 0 or n >= 400)) for n in range(450)] + [(None, 1), (9001, 1), (9002, None), (9004, 0)]
     return ToxicityModel.fit(corpus(spark, rows + ODD_ROWS), labels_of(spark, labels))
 
@@ -76,7 +77,8 @@ def test_disguised_insults_are_caught_anywhere_and_clean_rows_stay(spark, model)
     chance = random.Random(2)
     toxic = [(1, f"{prose(chance, 20)} {text} {prose(chance, 5)}") for text in DISGUISES]
     toxic += [(2, f"{prose(chance, 200_000)} nitwit"), (None, "oaf")]
-    clean = [(3, prose(chance, 500)) for _ in range(50)] + [(4, "that man from uxbridge"), (5, "a " * 20_000), *ODD_ROWS]
+    clean = [(3, prose(chance, 500)) for _ in range(50)]
+    clean += [(4, "that man from uxbridge"), (5, "a " * 20_000), *ODD_ROWS]
     assert_same_rows(model.drop_toxic(corpus(spark, toxic + clean)), corpus(spark, clean))
     assert_same_rows(model.score(corpus(spark, ODD_ROWS)), [(doc_id, LEAK) for doc_id, _ in ODD_ROWS])
 

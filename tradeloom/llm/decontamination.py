@@ -107,8 +107,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     seed_columns = "seed bigint, position bigint, context array<bigint>"
     seeds = store(map_parts(items, _item_seeds, f"item_id bigint, needed bigint, {seed_columns}"), "item-seeds")
     bloom_filter = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items, seeds.count()))
-    hit_columns = f"doc_id bigint, text_hash bigint, {seed_columns}"
-    hits = store(map_parts(texts(docs, text_hash=text_hash()), partial(_likely_hits, bloom_filter), hit_columns), "hits")
+    identified, hit_columns = texts(docs, text_hash=text_hash()), f"doc_id bigint, text_hash bigint, {seed_columns}"
+    hits = store(map_parts(identified, partial(_likely_hits, bloom_filter), hit_columns), "hits")
     agreement = "aggregate(zip_with(context, item_context, (a, b) -> bigint(a = b)), 0L, (bits, bit) -> 2 * bits + bit)"
     windows = f"transform(sequence(0, {WINDOW - 1}), shift -> bit_count(shiftright(agreement, shift) % {2**WINDOW}))"
     overlaps = (

@@ -22,7 +22,7 @@ def text_digest(text: Column) -> Column:
 
 
 class DigestIndex:
-    """A Parquet table in `folder` with each text's `digest` and the document kept for it, bucketed and sorted by digest.
+    """A Parquet table in `folder` of the document kept for each text, bucketed and sorted by the text's `digest`.
 
     A delivery is joined with it bucket by bucket, so only the delivery's digests are shuffled, however large the
     index has grown. It takes one writer at a time. `buckets` applies when the index is made, and defaults to the
@@ -56,7 +56,7 @@ class DigestIndex:
 
     def _admit(self, docs: DataFrame) -> DataFrame:
         """Append the new digests. Returns each distinct row with its `copies`, `group_size` and whether it `stays`."""
-        hashed = texts(docs).select("doc_id", text_hash().alias("text_hash"), text_digest(F.col("text")).alias("digest"))
+        hashed = texts(docs, text_hash=text_hash()).withColumn("digest", text_digest(F.col("text"))).drop("text")
         rows = materialize(hashed.groupBy(hashed.columns).agg(F.count("*").alias("copies")), "digests")
         grouped = rows.groupBy("digest").agg(
             F.max(F.struct("doc_id", "text_hash")).alias("last"), F.sum("copies").alias("group_size")
@@ -66,7 +66,8 @@ class DigestIndex:
         new.repartition(self.buckets, "digest").write.insertInto(self.name)
         keepers = materialize(groups.drop("last").join(self.entries().hint("merge"), "digest"), "keepers")
         release(groups)
-        return salted_join(rows, keepers, "digest").selectExpr("*", "doc_id <=> keep_id AND text_hash = keep_hash AS stays")
+        stays = F.expr("doc_id <=> keep_id AND text_hash = keep_hash")
+        return salted_join(rows, keepers, "digest").withColumn("stays", stays)
 
     def add(self, docs: DataFrame) -> DataFrame:
         """Add a delivery, and return `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256` for each of its rows.

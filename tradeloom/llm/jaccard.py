@@ -99,9 +99,9 @@ class JaccardJoin:
         rarity = np.minimum(np.frexp(frequency[kept].astype(np.float64) ** 3)[1], 127).astype(np.uint64)
         tokens = (rarity << 56) | (shingle[kept] >> 8)
         tokens, lengths = tokens[np.lexsort((tokens, row[kept]))], shared * may_link
-        digests = np.zeros((len(shard), 3), np.uint64)
+        digests, starts = np.zeros((len(shard), 3), np.uint64), bounds_of(lengths)[:-1]
         digests[:, 0] = sizes
-        digests[may_link, 1:] = np.add.reduceat(mix(np.column_stack([tokens, ~tokens])), bounds_of(lengths)[:-1][may_link])
+        digests[may_link, 1:] = np.add.reduceat(mix(np.column_stack([tokens, ~tokens])), starts[may_link])
         return {
             "doc_id": shard["doc_id"],
             "text_hash": shard["text_hash"],
@@ -123,9 +123,9 @@ class JaccardJoin:
         top, bottom = self._share.as_integer_ratio()
         prefix = f"slice(shared, 1, int(length - (size * {top} + {bottom - 1}) div {bottom} + 1))"
         # From a position on, a set has enough tokens left only for a partner that is no larger than its reach.
-        postings = classes.selectExpr("node", "size", "length", f"posexplode({prefix}) AS (position, token)").selectExpr(
-            "token", "node", "size", "length", f"(length - position) * {top + bottom} div {top} - size AS reach"
-        )
+        reach = F.expr(f"(length - position) * {top + bottom} div {top} - size")
+        postings = classes.selectExpr("node", "size", "length", f"posexplode({prefix}) AS (position, token)")
+        postings = postings.withColumn("reach", reach).drop("position")
         matched = (
             postings.groupBy("token")
             .agg(*map(F.expr, ["count(*) AS n", "min(node) AS block", "min(size) AS least", "max(reach) AS most"]))
@@ -142,9 +142,10 @@ class JaccardJoin:
     ) -> DataFrame:
         stripes = f"ceil(greatest(count(*) / {self.stripe_sets}, sum(length) / {self.stripe_shingles}))"
         blocks = members.groupBy("block").agg(F.count("*").alias("n"), F.expr(stripes).alias("stripes")).where("n > 1")
-        sets = skew_join(salted_join(members, blocks, "block"), classes.select("node", "size", "copies", "shared"), "node")
+        striped = salted_join(members, blocks, "block").withColumn("stripe", F.expr("pmod(xxhash64(node), stripes)"))
         tiles = (
-            sets.selectExpr("*", "pmod(xxhash64(node), stripes) AS stripe", "explode(sequence(0, stripes - 1)) AS other")
+            skew_join(striped, classes.select("node", "size", "copies", "shared"), "node")
+            .selectExpr("*", "explode(sequence(0, stripes - 1)) AS other")
             .selectExpr("*", "least(stripe, other) AS low", "greatest(stripe, other) AS high")
             .drop("length", "n", "stripes", "other")
             # A tile's work is out of proportion to its bytes, so Spark must not merge these partitions.
@@ -201,5 +202,6 @@ class JaccardJoin:
         return (
             salted_join(described.where("may_link"), linked, "class", "left")
             .unionByName(described.where("NOT may_link"), allowMissingColumns=True)
-            .selectExpr("doc_id", "text_hash", "size", "nvl(component_first, first) AS first", "nvl(n_links, 0) AS n_links")
+            .fillna({"n_links": 0})
+            .selectExpr("doc_id", "text_hash", "size", "nvl(component_first, first) AS first", "n_links")
         )

@@ -110,7 +110,7 @@ def _padded(sequence_length: int, pad_id: int, sequences: pa.RecordBatch) -> Col
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 2048) -> DataFrame:
-    """One row per `sequence_id`: its `input_ids`, how many are real `n_tokens`, and its pieces' `doc_ids` and `offsets`.
+    """Per `sequence_id`: its `input_ids`, its `n_tokens` before padding, and its pieces' `doc_ids` and `offsets`.
 
     A short sequence is padded to `sequence_length`, unless its length is a power of two.
     """

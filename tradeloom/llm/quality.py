@@ -41,7 +41,7 @@ FEATURES = (
 )
 
 _KIND_OF_BYTE = bytes(
-    next((number for number, members in enumerate(_KINDS.values(), 1) if chr(value) in members), 0) for value in range(256)
+    next((number for number, kind in enumerate(_KINDS.values(), 1) if chr(value) in kind), 0) for value in range(256)
 )
 _LETTER = byte_class(string.ascii_letters.encode() + NON_ASCII)
 _SENTENCE_END = byte_class(b'."?')

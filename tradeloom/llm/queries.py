@@ -59,8 +59,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pieces of sequences of 2,048 tokens, with their `ids` and `ids_crc32`. The folder defaults to $TOKENIZER_DIR."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack_along_curve(docs, tokenizer_file, END_OF_DOCUMENT).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "curve_key", "ids"
+    pieces = pack_along_curve(docs, tokenizer_file, END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
+    return pieces.select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "curve_key", "ids"
     )
 
 

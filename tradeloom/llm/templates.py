@@ -30,7 +30,7 @@ _PARSED = {
 
 
 def _describe(source: str | None) -> tuple:
-    """The `_PARSED` values of a page. Each block is a line, which is empty if the markup puts it outside the article."""
+    """The `_PARSED` values of a page. Each block is a line, empty if the markup puts it outside the article."""
     page = Page(source or "")
     scope = max((block.scope for block in page.blocks if not block.is_furniture), default=UNMARKED)
     blocks = [

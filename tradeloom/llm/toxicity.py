@@ -145,11 +145,13 @@ class ToxicityModel(NamedTuple):
         """
         deobfuscator = Deobfuscator.fit(docs)
         restore = partial(_restored_examples, docs.sparkSession.sparkContext.broadcast(deobfuscator))
-        sample = map_parts(labelled_sample(docs, labels, sample_size), restore, "label boolean, sketch bigint, text string")
-        examples = store(sample.groupBy("label", "sketch").agg(F.max("text").alias("text")), "examples")
+        sample = labelled_sample(docs, labels, sample_size)
+        restored = map_parts(sample, restore, "label boolean, sketch bigint, text string")
+        examples = store(restored.groupBy("label", "sketch").agg(F.max("text").alias("text")), "examples")
         candidates = _candidate_terms(examples, most_terms)
         terms = candidates["term"].to_numpy().view(np.uint64)
-        toxic = map_parts(examples.where("label"), partial(_terms_per_text, terms), "sketch bigint, terms array<bigint>")
+        find_terms = partial(_terms_per_text, terms)
+        toxic = map_parts(examples.where("label"), find_terms, "sketch bigint, terms array<bigint>")
         chances = _fit_chances(candidates, toxic.toArrow().sort_by("sketch")["terms"])
         release(examples)
         return cls(deobfuscator, terms[chances > 0], chances[chances > 0])
@@ -165,7 +167,8 @@ class ToxicityModel(NamedTuple):
 
         @F.arrow_udf("double")
         def toxicity(column: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([[], *(model.value.score_batch(column[part]) for part in part_slices(column))]))
+            scores = [model.value.score_batch(column[part]) for part in part_slices(column)]
+            return pa.array(np.concatenate([[], *scores]))
 
         return toxicity(text.cast("string"))
 
