@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tradeloom.llm.arrays import Groups, bounds_of, changes, group_hashes, mix, owners, ranges, spread_out, window_hashes
 from tradeloom.llm.corpus import texts
 from tradeloom.llm.shards import SHARD_BYTES, Shards
-from tradeloom.llm.tasks import Columns, freeing_shuffles, store
+from tradeloom.llm.tasks import Columns, store
 from tradeloom.llm.words import join_texts, spaced_words
 from tradeloom.sources.scratch import release
 
@@ -150,8 +150,9 @@ def _learn_weights(shards: Shards, counts: Sequence[DataFrame], size: CorpusSize
     columns = ", ".join(["cell bigint, bucket bigint, events bigint", *(f"{name} double" for name in _ESTIMATES)])
     events = shards.apply(partial(_deleted_events, size), columns, counts)
     summed = events.groupBy("cell", "bucket").agg(*(F.sum(name).alias(name) for name in ["events", *_ESTIMATES]))
-    with freeing_shuffles(summed.sparkSession):
-        cells = summed.toArrow().sort_by("cell")
+    stored = store(summed, "events")
+    cells = stored.toArrow().sort_by("cell")
+    release(stored)
     estimates = np.array([cells[name].to_numpy() for name in _ESTIMATES])
     return fit_weights(cells["bucket"].to_numpy(), cells["events"].to_numpy(), estimates)
 

@@ -3,7 +3,6 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
@@ -89,18 +88,15 @@ def binary_values(column: pa.Array | pa.ChunkedArray, dtype: type | str) -> np.n
     return np.frombuffer(b"".join(column.to_pylist()), dtype)
 
 
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each action as it ends, and not at some later garbage collection."""
-    before = spark.conf.get(_CLEAN_UP_SHUFFLES)
-    spark.conf.set(_CLEAN_UP_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_CLEAN_UP_SHUFFLES, before)
-
-
 def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """`materialize` for tables that are about as large as the corpus."""
-    with freeing_shuffles(rows.sparkSession):
+    """`materialize` for steps that move about as much data as the corpus has.
+
+    The table is compressed harder, and Spark drops the step's shuffle files at once, not at a later garbage collection.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_CLEAN_UP_SHUFFLES)
+    settings.set(_CLEAN_UP_SHUFFLES, "true")
+    try:
         return materialize(rows, purpose, _WRITE_OPTIONS)
+    finally:
+        settings.set(_CLEAN_UP_SHUFFLES, before)
