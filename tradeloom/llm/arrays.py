@@ -81,7 +81,10 @@ class Groups(NamedTuple):
     keys: np.ndarray
     order: np.ndarray
     starts: np.ndarray
-    sizes: np.ndarray
+
+    @property
+    def sizes(self) -> np.ndarray:
+        return np.diff(self.starts, append=len(self.order))
 
     def unsort(self, values: np.ndarray) -> np.ndarray:
         """Values that are listed in `order`, put back at their positions."""
@@ -97,11 +100,16 @@ class Groups(NamedTuple):
 def group_hashes(hashes: np.ndarray) -> Groups:
     """Group unsigned hashes. The positions of one hash stay in ascending order."""
     # A plain sort is several times faster than an indirect one, so the positions ride in the lowest bits.
-    # The stable sort that follows has only the few hashes to move that differ in those bits alone.
     low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
-    rough = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
-    nearly_sorted = hashes[rough]
-    exact = np.argsort(nearly_sorted, kind="stable")
-    ascending = nearly_sorted[exact]
+    tagged = hashes & ~low_bits
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low_bits
+    order = tagged.view(np.int64)
+    ascending = hashes.take(order)
+    # Only hashes that differ in those bits alone can be out of order.
+    if (ascending[1:] < ascending[:-1]).any():
+        order = order[np.argsort(ascending, kind="stable")]
+        ascending = hashes[order]
     starts = np.flatnonzero(changes(ascending))
-    return Groups(ascending[starts], rough[exact], starts, np.diff(starts, append=len(hashes)))
+    return Groups(ascending.take(starts), order, starts)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.llm.arrays import Groups, bounds_of, changes, group_hashes, mix, owners, ranges, spread_out, window_hashes
+from tradeloom.llm.arrays import Groups, bounds_of, changes, group_hashes, owners, spread_out, window_hashes
 from tradeloom.llm.corpus import texts
 from tradeloom.llm.shards import SHARD_BYTES, Shards
 from tradeloom.llm.tasks import Columns, store
@@ -51,13 +51,14 @@ class _Tokens:
         self._padded, starts = spread_out(words.hashes(), words.counts, ORDER, _START)
         self._padded[starts + words.counts] = _END
         self.lengths = words.counts + 1
-        self._positions = ranges(starts, self.lengths)
+        self._is_token = self._padded != _START
         self.bounds = bounds_of(self.lengths)
         self.training = np.repeat(~shard["held_out"].to_numpy(), self.lengths)
 
     def grams(self, order: int) -> Groups:
         """The n-grams that end at each token."""
-        return group_hashes(window_hashes(self._padded, range(order))[self._positions - order + 1])
+        hashes = window_hashes(self._padded, range(order)) if order > 1 else self._padded
+        return group_hashes(hashes[self._is_token[order - 1 :]])
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, self.bounds[:-1])
@@ -102,14 +103,15 @@ def _deleted_events(size: CorpusSize, shard: pa.Table, *totals: np.ndarray) -> C
     counts = [_counts_in_other_texts(tokens.grams(order), total, text) for order, total in enumerate(totals, 1)]
     bucket, ratios = tokens.estimates(counts, size.tokens - tokens.lengths[text], size.distinct)
     ratios /= ratios.max(axis=0)
-    cell = bucket.astype(np.int64)
+    cell = bucket.astype(np.int32)
     for ratio in ratios:
-        cell = cell * 16 + 1 - np.frexp(np.maximum(ratio, 2.0**-15))[1]
-    training = np.flatnonzero(tokens.training)
-    cells = group_hashes(mix(cell[training].view(np.uint64)))
-    members = training[cells.order]
-    sums = {name: np.add.reduceat(ratio[members], cells.starts) for name, ratio in zip(_ESTIMATES, ratios)}
-    return {"cell": cells.keys.view(np.int64), "bucket": bucket[members[cells.starts]], "events": cells.sizes, **sums}
+        cell *= 16
+        cell += 1 - np.frexp(np.maximum(ratio, 2.0**-15))[1]
+    cells = pa.array(cell).dictionary_encode()
+    number, cell = cells.indices.to_numpy().astype(np.int64), cells.dictionary.to_numpy()
+    sums = {name: np.bincount(number, ratio * tokens.training) for name, ratio in zip(_ESTIMATES, ratios)}
+    events = np.bincount(number[tokens.training], minlength=len(cell))
+    return {"cell": cell, "bucket": cell // 16 ** len(ratios), "events": events, **sums}
 
 
 def fit_weights(bucket: np.ndarray, events: np.ndarray, estimates: np.ndarray, most_rounds: int = 300) -> np.ndarray:
@@ -150,7 +152,7 @@ def _learn_weights(shards: Shards, counts: Sequence[DataFrame], size: CorpusSize
     columns = ", ".join(["cell bigint, bucket bigint, events bigint", *(f"{name} double" for name in _ESTIMATES)])
     events = shards.apply(partial(_deleted_events, size), columns, counts)
     summed = events.groupBy("cell", "bucket").agg(*(F.sum(name).alias(name) for name in ["events", *_ESTIMATES]))
-    stored = store(summed, "events")
+    stored = store(summed.where("events > 0"), "events")
     cells = stored.toArrow().sort_by("cell")
     release(stored)
     estimates = np.array([cells[name].to_numpy() for name in _ESTIMATES])
