@@ -5,6 +5,8 @@ All but the last return the rows of `docs` that they keep, unchanged and with al
 as empty throughout, and an empty table gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.llm.decontamination import drop_contaminated
@@ -13,6 +15,7 @@ from tradeloom.llm.jaccard import JaccardJoin
 from tradeloom.llm.queries import pack_documents, read_labels, read_table
 from tradeloom.llm.tasks import store
 from tradeloom.llm.toxicity import ToxicityModel
+from tradeloom.session import build_session
 from tradeloom.sources.scratch import release
 
 
@@ -59,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if number:
             release(given)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
