@@ -11,19 +11,18 @@
 Shingles are compared by 56-bit hashes, and classes by 128-bit ones.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tradeloom.llm.arrays import bounds_of, changes, group_hashes, mix, owners, ranges, spread_out, window_hashes
 from tradeloom.llm.corpus import keep_listed, text_hash, texts
 from tradeloom.llm.shards import SHARD_BYTES, Shards
-from tradeloom.llm.tasks import Columns, arrow_schema, binary_column, list_column, store
+from tradeloom.llm.tasks import Columns, binary_column, list_column, map_groups, store
 from tradeloom.llm.tiles import Tile, least_overlap, lowest_reachable
 from tradeloom.llm.words import join_texts, spaced_words
 from tradeloom.operators.graphs import connected_components
@@ -137,28 +136,20 @@ class JaccardJoin:
             .agg(F.collect_list("token").alias("tokens"))
         )
 
-    def _on_tiles(
-        self, classes: DataFrame, members: DataFrame, work: Callable[[pa.Table], Columns], columns: str
-    ) -> DataFrame:
+    def _tiles(self, classes: DataFrame, members: DataFrame) -> GroupedData:
+        """The sets of each block, for every pair of a `low` and a `high` stripe of it."""
         stripes = f"ceil(greatest(count(*) / {self.stripe_sets}, sum(length) / {self.stripe_shingles}))"
         blocks = members.groupBy("block").agg(F.count("*").alias("n"), F.expr(stripes).alias("stripes")).where("n > 1")
         striped = salted_join(members, blocks, "block").withColumn("stripe", F.expr("pmod(xxhash64(node), stripes)"))
-        tiles = (
+        return (
             skew_join(striped, classes.select("node", "size", "copies", "shared"), "node")
             .selectExpr("*", "explode(sequence(0, stripes - 1)) AS other")
             .selectExpr("*", "least(stripe, other) AS low", "greatest(stripe, other) AS high")
             .drop("length", "n", "stripes", "other")
             # A tile's work is out of proportion to its bytes, so Spark must not merge these partitions.
             .repartition(shuffle_partitions(classes.sparkSession), "block", "low", "high")
+            .groupBy("block", "low", "high")
         )
-        schema = arrow_schema(columns)
-
-        def on_tile(key: tuple, rows: pa.Table) -> pa.Table:
-            _, low, high = key
-            has_both_sides = len(rows["stripe"].unique()) == len({low.as_py(), high.as_py()})
-            return pa.Table.from_pydict(work(rows), schema) if has_both_sides else schema.empty_table()
-
-        return tiles.groupBy("block", "low", "high").applyInArrow(on_tile, columns)
 
     def _tile_summary(self, rows: pa.Table) -> Columns:
         """For each linked class of a tile, the number of documents linked with it and a class that it leads to."""
@@ -176,9 +167,8 @@ class JaccardJoin:
         numbered = grouped.selectExpr("*", "bigint(size(shared)) AS length", "monotonically_increasing_id() AS node")
         classes = store(numbered, "classes")
         members = store(self._block_members(classes), "blocks")
-        found = store(
-            self._on_tiles(classes, members, self._tile_summary, "node bigint, leader bigint, links bigint"), "links"
-        )
+        columns = "node bigint, leader bigint, links bigint"
+        found = store(map_groups(self._tiles(classes, members), self._tile_summary, columns), "links")
         components = connected_components(found.selectExpr("node AS a", "leader AS b"))
         top, bottom = self._share.as_integer_ratio()
         among_themselves = f"if(length * {top + bottom} >= 2 * size * {top}, copies - 1, 0)"

@@ -2,13 +2,16 @@
 
 Exploding, grouping and joining back would shuffle a row with a document id three times for every word. Here the
 corpus is stored once in small shards. Each shard sends its distinct keys, already summed and packed into arrays,
-to hash buckets. A bucket totals them and answers in the order asked, so the answers need no keys. A hot key costs
-one entry per shard, and the number of buckets grows with the corpus.
+to hash buckets. A bucket totals them and answers in the order asked, so the answers need no keys.
+
+There are as many buckets as senders, so a bucket gets about one shard's worth of keys, and a hot key costs one entry
+per sender. Beyond `MOST_SENDERS`, shards form teams, and each bucket of a team relays its subtotals as one sender.
+That keeps a bucket's size bounded and the arrays from shrinking to single keys, and changes no total.
 """
 
 import math
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +19,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.llm.arrays import bounds_of, changes, group_hashes
-from tradeloom.llm.tasks import Columns, arrow_schema, binary_column, binary_values, map_parts, store
+from tradeloom.llm.arrays import Groups, bounds_of, changes, group_hashes
+from tradeloom.llm.tasks import Columns, binary_column, binary_values, map_cogroups, map_groups, map_parts, store
 from tradeloom.session import shuffle_partitions
 
 SHARD_BYTES = 4 * 2**20
 
-# A word and its separator take two bytes or more, so a bucket gets at most half as many keys; prose gives a sixth.
-TEXT_BYTES_PER_BUCKET = 4 * 2**20
+# The senders that a bucket hears from. One step then serves 128 GiB of text, and two serve 4 PiB.
+MOST_SENDERS = 2**15
 
-_MESSAGE_COLUMNS = "shard bigint, bucket bigint, numbers binary, width bigint"
+_MESSAGE_COLUMNS = "sender bigint, bucket bigint, numbers binary, width bigint"
+_ASK_COLUMNS = f"{_MESSAGE_COLUMNS}, keys binary"
+_ANSWER_COLUMNS = f"{_MESSAGE_COLUMNS}, grand_total bigint, keys_in_use bigint"
 
 Entries = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 
@@ -35,7 +40,7 @@ def _pack(rows: pa.RecordBatch) -> Columns:
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
         writer.write_batch(rows)
-    return {"payload": [sink.getvalue().to_pybytes()], "text_bytes": [rows["text"].nbytes]}
+    return {"payload": [sink.getvalue().to_pybytes()]}
 
 
 def _unpack(shard: pa.RecordBatch | pa.Table) -> pa.Table:
@@ -50,19 +55,79 @@ def _narrowed(values: np.ndarray, bounds: np.ndarray) -> Columns:
     return {"numbers": binary_column(narrow, bounds), "width": np.full(len(bounds) - 1, narrow.itemsize)}
 
 
-def _widened(rows: pa.Table) -> np.ndarray:
-    slices = zip(rows["numbers"].to_pylist(), rows["width"].to_pylist())
+def _widened(messages: pa.Table) -> np.ndarray:
+    slices = zip(messages["numbers"].to_pylist(), messages["width"].to_pylist())
     return np.concatenate([np.empty(0, np.int64), *(np.frombuffer(raw, f"i{width}") for raw, width in slices)])
 
 
+def _asks(sender: pa.Scalar, keys: np.ndarray, values: np.ndarray, buckets: int) -> Columns:
+    """One message per bucket. Buckets are ranges of keys, so with a multiple as many, each is merely subdivided."""
+    bucket = (((keys >> 32) * np.uint64(buckets)) >> 32).view(np.int64)
+    starts = np.flatnonzero(changes(bucket))
+    bounds = np.append(starts, len(keys))
+    return {
+        "sender": np.full(len(starts), sender.as_py()),
+        "bucket": bucket[starts],
+        "keys": binary_column(keys, bounds),
+        **_narrowed(values, bounds),
+    }
+
+
+def _combined(combine: np.ufunc, asks: pa.Table) -> tuple[Groups, np.ndarray]:
+    """The keys that a bucket was asked for, and a row of totals for each distinct one."""
+    groups = group_hashes(binary_values(asks["keys"], np.uint64))
+    values = _widened(asks).reshape(len(groups.order), -1)
+    return groups, np.column_stack([combine.reduceat(column[groups.order], groups.starts) for column in values.T])
+
+
+def _answers(asks: pa.Table, groups: Groups, totals: np.ndarray, **summary: int) -> Columns:
+    """One answer per ask. The first also carries the bucket's `summary`."""
+    bounds = bounds_of(pc.binary_length(asks["keys"]).to_numpy() // 8)
+    return {
+        "sender": asks["sender"],
+        "bucket": asks["bucket"],
+        **_narrowed(np.column_stack([groups.share_out(column) for column in totals.T]), bounds),
+        **{name: (np.arange(len(asks)) == 0) * value for name, value in summary.items()},
+    }
+
+
+def _answer_directly(combine: np.ufunc, asks: pa.Table) -> Columns:
+    groups, totals = _combined(combine, asks)
+    return _answers(asks, groups, totals, grand_total=totals[:, 0].sum(), keys_in_use=np.count_nonzero(totals[:, 0]))
+
+
+def _relay_asks(combine: np.ufunc, buckets: int, asks: pa.Table) -> Columns:
+    groups, subtotals = _combined(combine, asks)
+    return _asks(asks["team"][0], groups.keys, subtotals, buckets)
+
+
+def _relay_answers(asks: pa.Table, answers: pa.Table) -> Columns:
+    groups = group_hashes(binary_values(asks["keys"], np.uint64))
+    totals = _widened(answers.sort_by("part")).reshape(len(groups.keys), -1)
+    summary = {name: pc.sum(answers[name]).as_py() for name in ("grand_total", "keys_in_use")}
+    return _answers(asks, groups, totals, **summary)
+
+
+def _answered(asks: DataFrame, combine: np.ufunc, senders: int, buckets: int) -> DataFrame:
+    if senders <= MOST_SENDERS:
+        return map_groups(asks.groupBy("bucket"), partial(_answer_directly, combine), _ANSWER_COLUMNS)
+    teams = math.ceil(senders / MOST_SENDERS)
+    parts = min(teams, MOST_SENDERS)
+    by_team = asks.withColumn("team", F.pmod(F.xxhash64("sender"), teams)).groupBy("team", "bucket")
+    relayed = map_groups(by_team, partial(_relay_asks, combine, buckets * parts), _ASK_COLUMNS)
+    answers = _answered(relayed, combine, teams, buckets * parts).selectExpr(
+        "sender AS team", "bucket AS part", f"bucket div {parts} AS bucket", "* EXCEPT (sender, bucket)"
+    )
+    return map_cogroups(by_team, answers.groupBy("team", "bucket"), _relay_answers, _ANSWER_COLUMNS)
+
+
 class Shards:
     """Rows with a `text`, stored as shards of about `shard_bytes`. A redone task therefore sees the same shards."""
 
     def __init__(self, rows: DataFrame, shard_bytes: int = SHARD_BYTES) -> None:
-        packed = map_parts(rows, _pack, "payload binary, text_bytes bigint", limit=shard_bytes)
-        self.table = store(packed.withColumn("shard", F.monotonically_increasing_id()), "shards")
-        text_bytes = self.table.agg(F.sum("text_bytes")).first()[0] or 0
-        self.buckets = max(shuffle_partitions(rows.sparkSession), math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET))
+        packed = map_parts(rows, _pack, "payload binary", limit=shard_bytes)
+        self.table = store(packed.withColumn("sender", F.monotonically_increasing_id()), "shards")
+        self.count = self.table.count()
 
     def tally(self, entries: Entries, combine: np.ufunc = np.add) -> DataFrame:
         """Combine the `entries` of all shards by key, and store each shard's totals for `apply`.
@@ -70,48 +135,22 @@ class Shards:
         `entries` returns a shard's distinct unsigned keys, ascending, and for each a whole number or a row of them.
         The result's `grand_total` adds up to the sum of all totals, and `keys_in_use` to how many are not zero.
         """
-        buckets = self.buckets
-        answer_columns = f"{_MESSAGE_COLUMNS}, grand_total bigint, keys_in_use bigint"
-        answer_schema = arrow_schema(answer_columns)
+        buckets = min(max(self.count, shuffle_partitions(self.table.sparkSession)), MOST_SENDERS)
 
         def ask(shard: pa.RecordBatch) -> Columns:
-            keys, values = entries(_unpack(shard))
-            bucket = (((keys >> 32) * np.uint64(buckets)) >> 32).view(np.int64)
-            starts = np.flatnonzero(changes(bucket))
-            bounds = np.append(starts, len(keys))
-            return {
-                "shard": np.full(len(starts), shard["shard"][0].as_py()),
-                "bucket": bucket[starts],
-                "keys": binary_column(keys, bounds),
-                **_narrowed(values, bounds),
-            }
-
-        def answer(asked: pa.Table) -> pa.Table:
-            groups = group_hashes(binary_values(asked["keys"], np.uint64))
-            values = _widened(asked).reshape(len(groups.order), -1)
-            totals = [combine.reduceat(column[groups.order], groups.starts) for column in values.T]
-            bounds = bounds_of(pc.binary_length(asked["keys"]).to_numpy() // 8)
-            is_first = np.arange(len(asked)) == 0
-            answers = {
-                "shard": asked["shard"],
-                "bucket": asked["bucket"],
-                **_narrowed(np.column_stack([groups.share_out(column) for column in totals]), bounds),
-                "grand_total": is_first * totals[0].sum(),
-                "keys_in_use": is_first * np.count_nonzero(totals[0]),
-            }
-            return pa.Table.from_pydict(answers, answer_schema)
-
-        asks = map_parts(self.table, ask, f"{_MESSAGE_COLUMNS}, keys binary", by="payload", limit=1)
-        return store(asks.groupBy("bucket").applyInArrow(answer, answer_columns), "totals")
+            return _asks(shard["sender"][0], *entries(_unpack(shard)), buckets)
+
+        asks = map_parts(self.table, ask, _ASK_COLUMNS, by="payload", limit=1)
+        return store(_answered(asks, combine, self.count, buckets), "totals")
 
     def apply(self, work: Callable[..., Columns], columns: str, tallies: Sequence[DataFrame]) -> DataFrame:
         """Call `work(rows, *totals)` on each shard, with one flat array per tally, in the order of its keys."""
-        schema, count = arrow_schema(columns), len(tallies)
+        count = len(tallies)
 
-        def with_totals(shard: pa.Table, answers: pa.Table) -> pa.Table:
+        def with_totals(shard: pa.Table, answers: pa.Table) -> Columns:
             of_tally = [answers.filter(pc.equal(answers["tally"], number)).sort_by("bucket") for number in range(count)]
-            return pa.Table.from_pydict(work(_unpack(shard), *map(_widened, of_tally)), schema)
+            return work(_unpack(shard), *map(_widened, of_tally))
 
         numbered = (tally.withColumn("tally", F.lit(number)) for number, tally in enumerate(tallies))
-        answers = reduce(DataFrame.union, numbered).groupBy("shard")
-        return self.table.groupBy("shard").cogroup(answers).applyInArrow(with_totals, columns)
+        answers = reduce(DataFrame.union, numbered).groupBy("sender")
+        return map_cogroups(self.table.groupBy("sender"), answers, with_totals, columns)

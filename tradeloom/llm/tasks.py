@@ -10,7 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
@@ -45,7 +45,7 @@ def ship_package(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(f"{folder}/tradeloom.zip")
 
 
-def arrow_schema(columns: str) -> pa.Schema:
+def _arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(DataType.fromDDL(columns))
 
 
@@ -61,7 +61,7 @@ def map_parts(
 ) -> DataFrame:
     """Apply `work` to parts of the rows with about `limit` bytes in the column `by`. It returns the `columns`."""
     ship_package(rows.sparkSession)
-    schema = arrow_schema(columns)
+    schema = _arrow_schema(columns)
 
     def each_part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,6 +71,30 @@ def map_parts(
     return rows.mapInArrow(each_part, columns)
 
 
+def map_groups(groups: GroupedData, work: Callable[[pa.Table], Columns], columns: str) -> DataFrame:
+    """Apply `work` to each group, which must be of bounded size. It returns the `columns`."""
+    ship_package(groups.session)
+    schema = _arrow_schema(columns)
+
+    def each_group(rows: pa.Table) -> pa.Table:
+        return pa.Table.from_pydict(work(rows), schema)
+
+    return groups.applyInArrow(each_group, columns)
+
+
+def map_cogroups(
+    left: GroupedData, right: GroupedData, work: Callable[[pa.Table, pa.Table], Columns], columns: str
+) -> DataFrame:
+    """Like `map_groups`, for the rows that two tables have under one key."""
+    ship_package(left.session)
+    schema = _arrow_schema(columns)
+
+    def each_pair(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
+        return pa.Table.from_pydict(work(left_rows, right_rows), schema)
+
+    return left.cogroup(right).applyInArrow(each_pair, columns)
+
+
 def list_column(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
     """An Arrow column of lists from their elements, laid end to end."""
     return pa.ListArray.from_arrays(pa.array(bounds_of(lengths), pa.int32()), values)

@@ -36,7 +36,7 @@ def _bit_sets(members: int, member: np.ndarray, token: np.ndarray) -> tuple[np.n
 
 
 class Tile:
-    """The sets of two stripes of a block, or of one stripe that is compared with itself.
+    """The sets of a block's stripes `low` and `high`, which may be one stripe that is compared with itself.
 
     A row has the set's `size`, its `shared` tokens in ascending order, its `stripe`, and the `tokens` of its
     prefix that belong to this block. Tokens that no other set has are only counted, in `size`.
@@ -44,7 +44,8 @@ class Tile:
 
     def __init__(self, rows: pa.Table, threshold: Fraction) -> None:
         self.threshold = threshold
-        self.sizes, self.stripes = rows["size"].to_numpy(), rows["stripe"].to_numpy()
+        self.sizes = rows["size"].to_numpy()
+        self.sides = [np.flatnonzero(rows["stripe"].to_numpy() == rows[side].to_numpy()) for side in ("low", "high")]
         self.lengths = pc.list_value_length(rows["shared"]).to_numpy()
         self.bounds, self.member = bounds_of(self.lengths), owners(self.lengths)
         vocabulary, self.token = np.unique(pc.list_flatten(rows["shared"]).to_numpy(), return_inverse=True)
@@ -60,9 +61,8 @@ class Tile:
         """The pairs whose rarest common prefix token is in this block, with that token. No other tile has them."""
         prefixes = ranges(self.bounds[:-1], self.lengths - least_overlap(self.sizes, self.threshold) + 1)
         bits, tokens = _bit_sets(len(self.sizes), self.member[prefixes], self.token[prefixes])
-        left = np.flatnonzero(self.stripes == self.stripes.min())
-        right = np.flatnonzero(self.stripes == self.stripes.max())
-        met = np.tri(len(left), dtype=bool) if left[0] == right[0] else np.zeros((len(left), len(right)), bool)
+        left, right = self.sides
+        met = np.tri(len(left), dtype=bool) if np.array_equal(left, right) else np.zeros((len(left), len(right)), bool)
         for number, word in enumerate(bits.T):
             rows, columns = np.flatnonzero(word[left]), np.flatnonzero(word[right])
             common = word[left[rows], None] & word[right[columns]]
