@@ -77,7 +77,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages that an earlier one has, and what was removed."""
-    return remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cleaned.withColumn("changed", F.col("removed_bytes") > 0)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
