@@ -50,9 +50,11 @@ def edited_families(chance):
     ],
     ids=["one tile per block", "small tiles and shards", "low threshold"],
 )
-def test_every_link_is_found_exactly_once(spark, join):
+def test_components_are_exact_and_every_link_is_counted_once(spark, join):
     rows = edited_families(random.Random(join.shingle_words)) + ODD_ROWS
-    assert_same_rows(join.components(corpus(spark, rows)), by_comparing_all_pairs(rows, join))
+    docs, expected = corpus(spark, rows), by_comparing_all_pairs(rows, join)
+    assert_same_rows(join.components(docs, count_links=True), expected)
+    assert_same_rows(join.components(docs), [row[:3] for row in expected])
 
 
 def test_the_threshold_itself_links_and_alike_documents_need_not_link_with_each_other(spark):
@@ -65,16 +67,34 @@ def test_the_threshold_itself_links_and_alike_documents_need_not_link_with_each_
         (5, " ".join([*common, "k", "l", "m", "n"])),
     ]
     expected = [(1, 20, 1, 1), (2, 20, 1, 1), (3, 17, 1, 2), (4, 21, 4, 0), (5, 21, 5, 0)]
-    assert_same_rows(JaccardJoin(1, 0.85).components(corpus(spark, rows)), expected)
+    assert_same_rows(JaccardJoin(1, 0.85).components(corpus(spark, rows), count_links=True), expected)
 
 
 def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark, like_a_cluster):
     text = prose(random.Random(2), 30)
     docs = spark.range(40_000).selectExpr("id AS doc_id", f"concat('{text} ', id) AS text")
-    summary = JaccardJoin().components(docs).groupBy("component_id", "n_links").count()
+    summary = JaccardJoin().components(docs, count_links=True).groupBy("component_id", "n_links").count()
     assert_same_rows(summary, [(0, 39_999, 40_000)])
 
 
+def test_a_crowd_of_differently_edited_copies_is_connected_with_linear_work(spark):
+    chance, sets_in_tiles = random.Random(4), spark.sparkContext.accumulator(0)
+
+    class CountingJoin(JaccardJoin):
+        def _tile_summary(self, rows):
+            sets_in_tiles.add(len(rows))
+            return super()._tile_summary(rows)
+
+    original, rows = made_up_words(chance, 300), []
+    for number in range(4000):
+        edited = set(chance.sample(range(300), 2))
+        rows.append((number, " ".join(str(number) if at in edited else word for at, word in enumerate(original))))
+    components = CountingJoin(stripe_sets=50).components(corpus(spark, rows))
+    assert_same_rows(components.groupBy("component_id").count(), [(0, 4000)])
+    # Comparing every stripe with every other would send each set to about 75 tiles of a block.
+    assert sets_in_tiles.value < 8 * 4000
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     long = prose(random.Random(3), 200_000)
     docs = corpus(spark, [(2, long), (1, f"changed {long}"), (None, long), *ODD_ROWS])
@@ -86,7 +106,7 @@ def test_one_whole_row_of_each_group_stays(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_a_corpus_without_words(spark, rows):
-    assert_same_rows(JaccardJoin().components(corpus(spark, rows)), [(doc_id, 0, doc_id, 0) for doc_id, _ in rows])
+    assert_same_rows(JaccardJoin().components(corpus(spark, rows)), [(doc_id, 0, doc_id) for doc_id, _ in rows])
 
 
 def test_the_query_matches_its_statement(spark, sample_book):

@@ -7,6 +7,8 @@
    travels once per block and not once per shingle. Crowded blocks are cut into tiles of bounded size.
 4. A pair is filtered and verified in one tile only: that of its rarest common shingle. A tile returns a count and
    one spanning link per class, never its pairs.
+5. Unless links are to be counted, a crowded block is first compared with one stripe of its own members. That joins
+   most of them into one component, and pairs within that component need no look.
 
 Shingles are compared by 56-bit hashes, and classes by 128-bit ones.
 """
@@ -16,7 +18,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.llm.arrays import bounds_of, changes, group_hashes, mix, owners, ranges, spread_out, window_hashes
@@ -33,6 +35,10 @@ from tradeloom.sources.scratch import release
 _DOCUMENT_COLUMNS = "doc_id bigint, text_hash bigint, size bigint, may_link boolean, class binary, shared array<bigint>"
 
 
+def _components(found: DataFrame) -> DataFrame:
+    return connected_components(found.selectExpr("node AS a", "leader AS b"))
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links documents whose sets of `shingle_words`-word shingles have a Jaccard similarity of `threshold` or more.
@@ -54,19 +60,20 @@ class JaccardJoin:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
             raise ValueError("a shingle needs a word or more, and the threshold must be above 0 and at most 1")
 
-    def components(self, docs: DataFrame) -> DataFrame:
-        """For each row: `doc_id`, `n_shingles`, `component_id` and `n_links`, the number of rows linked with it.
+    def components(self, docs: DataFrame, count_links: bool = False) -> DataFrame:
+        """For each row: `doc_id`, `n_shingles` and `component_id`.
 
         `component_id` is the smallest id that links lead to, its own included. It is null only if all of them are.
+        `count_links` adds `n_links`, the number of rows linked with it. For that, all pairs in a crowd of differing
+        near copies have to be verified.
         """
-        return self._linked_documents(docs).selectExpr(
-            "doc_id", "size AS n_shingles", "first.doc_id AS component_id", "n_links"
-        )
+        columns = ["doc_id", "size AS n_shingles", "first.doc_id AS component_id", *["n_links"] * count_links]
+        return self._linked_documents(docs, count_links).selectExpr(*columns)
 
     def drop_near_duplicates(self, docs: DataFrame) -> DataFrame:
         """The whole rows of `docs` that are first in their component. A repeated row stays once."""
         is_first = "doc_id <=> first.doc_id AND text_hash = first.text_hash"
-        return keep_listed(docs, self._linked_documents(docs).where(is_first))
+        return keep_listed(docs, self._linked_documents(docs, count_links=False).where(is_first))
 
     @property
     def _share(self) -> Fraction:
@@ -136,20 +143,46 @@ class JaccardJoin:
             .agg(F.collect_list("token").alias("tokens"))
         )
 
-    def _tiles(self, classes: DataFrame, members: DataFrame) -> GroupedData:
-        """The sets of each block, for every pair of a `low` and a `high` stripe of it."""
-        stripes = f"ceil(greatest(count(*) / {self.stripe_sets}, sum(length) / {self.stripe_shingles}))"
-        blocks = members.groupBy("block").agg(F.count("*").alias("n"), F.expr(stripes).alias("stripes")).where("n > 1")
-        striped = salted_join(members, blocks, "block").withColumn("stripe", F.expr("pmod(xxhash64(node), stripes)"))
-        return (
+    def _stripes(self, members: str) -> Column:
+        """How many stripes those members of a block need that meet a SQL condition."""
+        by_sets, by_shingles = F.expr(f"count_if({members})"), F.expr(f"sum(if({members}, length, 0))")
+        return F.ceil(F.greatest(by_sets / self.stripe_sets, by_shingles / self.stripe_shingles))
+
+    def _compare(self, classes: DataFrame, members: DataFrame) -> DataFrame:
+        """The `_tile_summary` rows of comparing each block's members, except two that are both `passive`."""
+        blocks = members.groupBy("block").agg(
+            F.count("*").alias("n"),
+            self._stripes("NOT passive").alias("active"),
+            self._stripes("passive").alias("idle"),
+        )
+        striped = salted_join(members, blocks.where("n > 1 AND active > 0"), "block").withColumn(
+            "stripe", F.expr("if(passive, active + pmod(xxhash64(node), idle), pmod(xxhash64(node), active))")
+        )
+        tiles = (
             skew_join(striped, classes.select("node", "size", "copies", "shared"), "node")
-            .selectExpr("*", "explode(sequence(0, stripes - 1)) AS other")
+            .selectExpr("*", "explode(sequence(0, active + if(passive, 0, idle) - 1)) AS other")
             .selectExpr("*", "least(stripe, other) AS low", "greatest(stripe, other) AS high")
-            .drop("length", "n", "stripes", "other")
+            .select("block", "low", "high", "stripe", "node", "size", "copies", "tokens", "shared")
             # A tile's work is out of proportion to its bytes, so Spark must not merge these partitions.
             .repartition(shuffle_partitions(classes.sparkSession), "block", "low", "high")
             .groupBy("block", "low", "high")
         )
+        return store(map_groups(tiles, self._tile_summary, "node bigint, leader bigint, links bigint"), "links")
+
+    def _compare_until_connected(self, classes: DataFrame, members: DataFrame) -> DataFrame:
+        """Like `_compare`, leaving out the pairs of a crowded block that other links are known to connect."""
+        sized = salted_join(members, members.groupBy("block").agg(self._stripes("true").alias("stripes")), "block")
+        sampled = sized.withColumn("passive", F.expr("pmod(hash(node), stripes) > 0")).drop("stripes")
+        sampled = store(sampled, "sampled")
+        found, others = self._compare(classes, sampled), sampled.where("passive")
+        if others.isEmpty():
+            return found
+        labelled = store(skew_join(others, _components(found), "node", "left"), "labelled")
+        sizes = labelled.where("component IS NOT NULL").groupBy("block", "component").count()
+        largest = sizes.groupBy("block").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
+        in_largest = F.expr("nvl(component = largest, false)")
+        remaining = salted_join(labelled, largest, "block", "left").withColumn("passive", in_largest)
+        return found.union(self._compare(classes, store(remaining, "remaining")))
 
     def _tile_summary(self, rows: pa.Table) -> Columns:
         """For each linked class of a tile, the number of documents linked with it and a class that it leads to."""
@@ -159,35 +192,36 @@ class JaccardJoin:
         leaders, linked = nodes[lowest_reachable(len(rows), a, b)], links > 0
         return {"node": nodes[linked], "leader": leaders[linked], "links": links[linked]}
 
-    def _linked_classes(self, documents: DataFrame) -> DataFrame:
-        """Each `class` whose documents have links: how many, and the `first` document of their component."""
+    def _linked_classes(self, documents: DataFrame, count_links: bool) -> DataFrame:
+        """Each `class` whose documents have links: how many were found, and the `component_first` document."""
         grouped = documents.groupBy("class", "size").agg(
             F.count("*").alias("copies"), F.min("first").alias("first"), F.first("shared").alias("shared")
         )
         numbered = grouped.selectExpr("*", "bigint(size(shared)) AS length", "monotonically_increasing_id() AS node")
         classes = store(numbered, "classes")
         members = store(self._block_members(classes), "blocks")
-        columns = "node bigint, leader bigint, links bigint"
-        found = store(map_groups(self._tiles(classes, members), self._tile_summary, columns), "links")
-        components = connected_components(found.selectExpr("node AS a", "leader AS b"))
+        if count_links:
+            found = self._compare(classes, members.withColumn("passive", F.lit(False)))
+        else:
+            found = self._compare_until_connected(classes, members)
         top, bottom = self._share.as_integer_ratio()
         among_themselves = f"if(length * {top + bottom} >= 2 * size * {top}, copies - 1, 0)"
         linked = (
             classes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-            .join(components, "node", "left")
+            .join(_components(found), "node", "left")
             .selectExpr(
                 "class", "first", "nvl(component, node) AS component", f"nvl(links, 0) + {among_themselves} AS n_links"
             )
         )
         linked = store(linked.where("n_links > 0"), "linked")
-        release(classes, members, found)
-        firsts = linked.groupBy("component").agg(F.min("first").alias("first"))
+        release(classes, members)
+        firsts = linked.groupBy("component").agg(F.min("first").alias("component_first"))
         return salted_join(linked.drop("first"), firsts, "component").drop("component")
 
-    def _linked_documents(self, docs: DataFrame) -> DataFrame:
+    def _linked_documents(self, docs: DataFrame, count_links: bool) -> DataFrame:
         itself = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_hash")
         documents = self._documents(docs).withColumn("first", itself)
-        linked = self._linked_classes(documents.where("may_link")).withColumnRenamed("first", "component_first")
+        linked = self._linked_classes(documents.where("may_link"), count_links)
         described = documents.drop("shared")
         return (
             salted_join(described.where("may_link"), linked, "class", "left")

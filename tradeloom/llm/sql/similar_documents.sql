@@ -9,6 +9,5 @@ links AS (
 reached (doc_id, other) AS (
     SELECT doc_id, doc_id FROM shingled
     UNION SELECT r.doc_id, l.other FROM reached r JOIN links l ON l.doc_id = r.other)
-SELECT doc_id, len(shingles) AS n_shingles, component_id, coalesce(n_links, 0) AS n_links
+SELECT doc_id, len(shingles) AS n_shingles, component_id
 FROM shingled JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
-LEFT JOIN (SELECT doc_id, count(*) AS n_links FROM links GROUP BY doc_id) USING (doc_id)
