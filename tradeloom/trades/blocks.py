@@ -10,7 +10,7 @@ from tradeloom.operators.joins import flag_matches, salted_join
 from tradeloom.operators.validation import parse_cells, valid_rows
 from tradeloom.schemas import BLOCK_CELLS, BLOCKS
 from tradeloom.sources.scratch import materialize
-from tradeloom.trades.links import enrich_with_master, refresh_entry_times
+from tradeloom.trades.links import enrich_with_master
 
 
 def conform_blocks(raw: DataFrame, seed: int) -> DataFrame:
@@ -29,9 +29,20 @@ def build_blocks(raw: DataFrame, master: DataFrame, revised_master: DataFrame, s
 
     A block whose entity lost its LEI in the revision keeps the entry time that it got at load, but is not `known`.
     """
-    loaded = enrich_with_master(conform_blocks(raw, seed), master, "block_lei", made_from=raw)
-    refreshed = refresh_entry_times(loaded, revised_master, "block_lei", made_from=raw)
-    return refreshed.selectExpr(*BLOCKS.names, "trade_date", "old_entered AS entered_at_load", "known")
+    entry = ["lei AS block_lei", "bank_entered_datetime AS entered"]
+    times = (
+        master.selectExpr(*entry, "false AS revised")
+        .union(revised_master.selectExpr(*entry, "true"))
+        .groupBy("block_lei")
+        .agg(
+            F.expr("min(entered) FILTER (WHERE NOT revised) AS entered_at_load"),
+            F.expr("if(bool_or(revised), min(entered) FILTER (WHERE revised), min(entered)) AS gmei_entered"),
+            F.expr("bool_or(revised AND entered IS NOT NULL) AS known"),
+        )
+    )
+    typed = conform_blocks(raw, seed).drop("gmei_entered")
+    linked = salted_join(typed, times, "block_lei", "left", keys_from=raw, spread_by=["block_trade_id"])
+    return linked.selectExpr(*BLOCKS.names, "trade_date", "entered_at_load", "nvl(known, false) AS known")
 
 
 def merge_amendments(blocks: DataFrame, raw: DataFrame, master: DataFrame, seed: int) -> DataFrame:
