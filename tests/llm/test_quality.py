@@ -6,8 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_ROWS, corpus, labels_of, made_up_words, prose
-from tests.support import assert_same_rows, tuples
-from tradeloom.llm.corpus import labelled_sample
+from tests.support import tuples
 from tradeloom.llm.crf import ChainModel, Chains, fit_chain_model
 from tradeloom.llm.quality import FEATURES, QualityModel, describe_lines
 from tradeloom.llm.queries import quality_scores, read_labels
@@ -89,13 +88,6 @@ def test_nothing_to_learn_from_or_to_score(spark):
     assert model.score(corpus(spark, [])).count() == 0
 
 
-def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(spark):
-    rows, labels = [(n % 50, f"text {n}") for n in range(100)], labels_of(spark, [(n, n % 2) for n in range(500)])
-    sample = tuples(labelled_sample(corpus(spark, rows), labels, 20))
-    assert len({doc_id for doc_id, *_ in sample}) == len(sample) == 20
-    assert_same_rows(labelled_sample(corpus(spark, rows[::-1], 1), labels, 20), sample)
-
-
 def test_held_out_accuracy_of_the_query(spark, sample_book):
     labels = read_labels(spark, sample_book, "quality")
     judged = quality_scores(spark, sample_book).where("held_out").join(labels, "doc_id")

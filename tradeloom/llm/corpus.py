@@ -1,6 +1,7 @@
 """What the operators assume about a corpus: any DataFrame with an integer `doc_id` and a `text`.
 
 Either may be null, ids may repeat, and any other columns may be there. Operators read only these two.
+Bytes that are not valid UTF-8 are read as the replacement character.
 """
 
 import string
@@ -9,11 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def readable(text: Column) -> Column:
+    """The text as valid UTF-8, with null as empty."""
+    return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
+
+
 def texts(docs: DataFrame, **extra: Column) -> DataFrame:
-    """`doc_id` as a bigint, `text` with null as empty, and any `extra` columns computed from `docs`."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """`doc_id` as a bigint, the `readable` `text`, and any `extra` columns computed from `docs`."""
     named = [column.alias(name) for name, column in extra.items()]
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"), *named)
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), readable(F.col("text")).alias("text"), *named)
 
 
 def ascii_lower(text: Column) -> Column:

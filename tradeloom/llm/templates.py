@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.llm.corpus import readable
 from tradeloom.llm.markup import UNMARKED, Page, digest_of
 from tradeloom.llm.tasks import Columns, map_parts, store
 from tradeloom.llm.urls import url_host
@@ -108,7 +109,9 @@ class TemplateRemover:
         line breaks in page order. The text is empty if the html is null or has no article. A page whose url has no
         host belongs to no site, and is judged by its markup alone.
         """
-        typed = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", "string(html) AS html")
+        typed = pages.select(
+            F.col("page_id").cast("bigint"), F.col("url").cast("string"), readable(F.col("html")).alias("html")
+        )
         columns = ", ".join(["page_id bigint, url string, host string", *map(" ".join, _PARSED.items())])
         parsed = store(map_parts(typed.withColumn("host", url_host(F.col("url"))), _parse, columns, by="html"), "pages")
         with_template = salted_join(parsed, self._templates(parsed), "host", "left", spread_by=["page_id"])

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.llm.arrays import bounds_of, changes, group_hashes, owners, ranges, spread_out, window_hashes
-from tradeloom.llm.corpus import labelled_sample, texts
+from tradeloom.llm.corpus import labelled_sample, readable, texts
 from tradeloom.llm.deobfuscation import Deobfuscator
 from tradeloom.llm.tasks import Columns, list_column, map_parts, part_slices, ship_package, store
 from tradeloom.llm.words import Words, bare_words, hash_spans
@@ -170,11 +170,11 @@ class ToxicityModel(NamedTuple):
             scores = [model.value.score_batch(column[part]) for part in part_slices(column)]
             return pa.array(np.concatenate([[], *scores]))
 
-        return toxicity(text.cast("string"))
+        return toxicity(readable(text))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row: `doc_id` and the `score` of its whole text, from 0 to 1."""
-        return texts(docs).select("doc_id", self.score_of(docs.sparkSession, F.col("text")).alias("score"))
+        return docs.select("doc_id", self.score_of(docs.sparkSession, F.col("text")).alias("score"))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The whole rows of `docs` that score below `threshold`. Nothing is shuffled."""
