@@ -86,6 +86,12 @@ class Groups(NamedTuple):
     def sizes(self) -> np.ndarray:
         return np.diff(self.starts, append=len(self.order))
 
+    def firsts_by(self, owner: np.ndarray) -> np.ndarray:
+        """Whether each position, in `order`, is the first with its key in its sequence. See `owners`."""
+        is_first = changes(owner[self.order])
+        is_first[self.starts] = True
+        return is_first
+
     def unsort(self, values: np.ndarray) -> np.ndarray:
         """Values that are listed in `order`, put back at their positions."""
         unsorted = np.empty_like(values)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.llm.arrays import Groups, bounds_of, changes, group_hashes, owners, spread_out, window_hashes
+from tradeloom.llm.arrays import Groups, bounds_of, group_hashes, owners, spread_out, window_hashes
 from tradeloom.llm.corpus import texts
 from tradeloom.llm.shards import SHARD_BYTES, Shards
 from tradeloom.llm.tasks import Columns, store
@@ -86,9 +86,7 @@ def _training_counts(order: int, shard: pa.Table) -> tuple[np.ndarray, np.ndarra
 
 
 def _counts_in_other_texts(grams: Groups, totals: np.ndarray, text: np.ndarray) -> np.ndarray:
-    new_run = changes(text[grams.order])
-    new_run[grams.starts] = True
-    own = np.diff(np.flatnonzero(new_run), append=len(text))
+    own = np.diff(np.flatnonzero(grams.firsts_by(text)), append=len(text))
     return grams.unsort(np.repeat(totals, grams.sizes) - np.repeat(own, own))
 
 

@@ -26,6 +26,9 @@ LONGEST_CHUNK = 8
 # At most this many words of a passage lie outside the chunks that it has wherever it stands.
 EDGE_WORDS = GEAR_BYTES // 2 + 2 * LONGEST_CHUNK - 1
 
+# The results carry the texts back, so the shards are half the usual size.
+_SHARD_BYTES = SHARD_BYTES // 2
+
 _GEAR = (random_table(256) >> 32).astype(np.uint32)
 _ONE_SPACE = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE))
 _COLUMNS = (
@@ -125,9 +128,8 @@ def _without_repeats(min_words: int, shard: pa.Table, id_ranges: np.ndarray) ->
     firsts, ends, digests = chunks.passages(min_words)
     groups = group_hashes(digests)
     lowest, highest = groups.share_out(id_ranges[::2]), ~groups.share_out(id_ranges[1::2])
-    first_in_text = changes(chunks.text[firsts[groups.order]])
-    first_in_text[groups.starts] = True
-    is_later = (_ranks(shard)[chunks.text[firsts]] > lowest) | ~groups.unsort(first_in_text)
+    text = chunks.text[firsts]
+    is_later = (_ranks(shard)[text] > lowest) | ~groups.unsort(groups.firsts_by(text))
     is_repeated = is_later | (lowest < highest)
     removed = chunks.covered(firsts[is_later], ends[is_later])
     repeated = chunks.covered(firsts[is_repeated], ends[is_repeated])
@@ -143,7 +145,7 @@ def _without_repeats(min_words: int, shard: pa.Table, id_ranges: np.ndarray) ->
     }
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = 32, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, min_words: int = 32, shard_bytes: int = _SHARD_BYTES) -> DataFrame:
     """Cut out the passages that also stand in a document with a lower id, or earlier in the same text.
 
     Passages match regardless of the case of A-Z and the kind of white space. Nothing shorter than `min_words` goes.
