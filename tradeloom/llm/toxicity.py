@@ -15,17 +15,17 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.llm.arrays import bounds_of, changes, group_hashes, owners, ranges, spread_out, window_hashes
-from tradeloom.llm.corpus import labelled_sample, readable, texts
+from tradeloom.llm.arrays import bounds_of, group_hashes, owners, ranges, spread_out, window_hashes
+from tradeloom.llm.corpus import labelled_sample, readable
 from tradeloom.llm.deobfuscation import Deobfuscator
 from tradeloom.llm.tasks import Columns, list_column, map_parts, part_slices, ship_package, store
 from tradeloom.llm.words import Words, bare_words, hash_spans
 from tradeloom.sources.scratch import release
 
 # The lengths, in bytes, of the word beginnings that are terms too. They carry what is learnt over to other endings.
-STEM_BYTES = (4, 5, 6)
+STEM_BYTES = range(4, 9)
 
-# A term is established if chance would put it in so many toxic texts with a probability below e to the minus this.
+# A term is established if chance would make toxic texts use it so often with a probability below e to the minus this.
 _ESTABLISHED = 11.0
 _ROUNDS = 50
 
@@ -38,7 +38,7 @@ def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     row = owners(words.counts)
     yield words.hashes(), row
     for length in STEM_BYTES:
-        long = np.flatnonzero(words.ends - words.starts >= length)
+        long = np.flatnonzero(words.ends - words.starts > length)
         yield ~hash_spans(words.raw, words.starts[long], words.starts[long] + length), row[long]
 
 
@@ -65,25 +65,29 @@ def _restored_examples(deobfuscator: Broadcast, docs: pa.RecordBatch) -> Columns
 
 
 def _term_counts(examples: pa.RecordBatch) -> Columns:
-    terms, row = map(np.concatenate, zip(*_terms(bare_words(examples["text"]))))
+    """Per term: its `texts`, and its `uses`, which count each different word of a text; both also for toxic texts."""
+    words = bare_words(examples["text"])
+    same_word, row = group_hashes(words.hashes()), owners(words.counts)
+    distinct = same_word.unsort(same_word.firsts_by(row))
+    words = Words(words.raw, words.starts[distinct], words.ends[distinct], np.bincount(row[distinct]))
+    terms, row = map(np.concatenate, zip(*_terms(words)))
     groups = group_hashes(terms)
-    row = row[groups.order]
-    is_new = changes(row)
-    is_new[groups.starts] = True
-    is_toxic = is_new & examples["label"].to_numpy(zero_copy_only=False)[row]
-    counts = {"texts": is_new, "toxic": is_toxic}
-    sums = {name: np.add.reduceat(marks, groups.starts, dtype=np.int64) for name, marks in counts.items()}
-    return {"term": groups.keys.view(np.int64), **sums}
+    is_first, is_toxic = groups.firsts_by(row), examples["label"].to_numpy(zero_copy_only=False)[row[groups.order]]
+    counted = {"texts": is_first, "toxic": is_first & is_toxic, "toxic_uses": is_toxic}
+    sums = {name: np.add.reduceat(marks, groups.starts, dtype=np.int64) for name, marks in counted.items()}
+    return {"term": groups.keys.view(np.int64), "uses": groups.sizes, **sums}
 
 
 def _candidate_terms(examples: DataFrame, most_terms: int) -> pa.Table:
-    """The terms that mostly occur in toxic texts, with the `surprise` of that: a log likelihood ratio."""
-    counts = map_parts(examples, _term_counts, "term bigint, texts bigint, toxic bigint")
-    counts = store(counts.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")), "terms")
-    chance = counts.selectExpr("(nvl(sum(toxic), 0) + 1) / (nvl(sum(texts), 0) + 2)").first()[0]
-    clean, toxic, share = F.col("texts") - F.col("toxic"), F.col("toxic"), F.col("toxic") / F.col("texts")
+    """The terms that are mostly used in toxic texts, with the `surprise` of that: a log likelihood ratio."""
+    names = ("texts", "toxic", "uses", "toxic_uses")
+    counts = map_parts(examples, _term_counts, ", ".join(f"{name} bigint" for name in ("term", *names)))
+    counts = store(counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in names)), "terms")
+    chance = counts.selectExpr("(nvl(sum(toxic_uses), 0) + 1) / (nvl(sum(uses), 0) + 2)").first()[0]
+    toxic = F.col("toxic_uses")
+    clean, share = F.col("uses") - toxic, toxic / F.col("uses")
     surprise = toxic * F.log(share / chance) + F.coalesce(clean * F.log((1 - share) / (1 - chance)), F.lit(0))
-    candidates = counts.where((toxic > 1) & (share > (1 + chance) / 2)).withColumn("surprise", surprise)
+    candidates = counts.where((F.col("toxic") > 1) & (share > (1 + chance) / 2)).withColumn("surprise", surprise)
     chosen = candidates.orderBy(F.desc("surprise"), "term").limit(most_terms).toArrow()
     release(counts)
     return chosen.take(np.argsort(chosen["term"].to_numpy().view(np.uint64)))
