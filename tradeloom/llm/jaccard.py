@@ -52,7 +52,7 @@ class JaccardJoin:
 
     shingle_words: int = 5
     threshold: float = 0.8
-    stripe_sets: int = 750
+    stripe_sets: int = 100
     stripe_shingles: int = 400_000
     shard_bytes: int = SHARD_BYTES
 
@@ -171,9 +171,11 @@ class JaccardJoin:
 
     def _compare_until_connected(self, classes: DataFrame, members: DataFrame) -> DataFrame:
         """Like `_compare`, leaving out the pairs of a crowded block that other links are known to connect."""
-        sized = salted_join(members, members.groupBy("block").agg(self._stripes("true").alias("stripes")), "block")
-        sampled = sized.withColumn("passive", F.expr("pmod(hash(node), stripes) > 0")).drop("stripes")
-        sampled = store(sampled, "sampled")
+        # A member with few shingles of its own has the most prefix tokens here, and links with the most others.
+        central = F.expr("max_by(node, struct(size(tokens), node)) AS central")
+        blocks = members.groupBy("block").agg(self._stripes("true").alias("stripes"), central)
+        passive = F.expr("node <> central AND pmod(hash(node), stripes) > 0 AS passive")
+        sampled = store(salted_join(members, blocks, "block").select(*members.columns, passive), "sampled")
         found, others = self._compare(classes, sampled), sampled.where("passive")
         if others.isEmpty():
             return found
