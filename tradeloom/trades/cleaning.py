@@ -9,9 +9,12 @@ from tradeloom.operators.joins import salted_join
 from tradeloom.sources.scratch import materialize
 
 
-def _judge_versions(trades: DataFrame, trade_id: str, time: str) -> tuple[DataFrame, DataFrame]:
-    """The distinct rows with their `n_copies` as stored, and the same with the `status` that their id gives them."""
-    distinct = materialize(count_copies(trades).withColumnRenamed(COPIES, "n_copies"), "distinct")
+def _distinct_rows(trades: DataFrame) -> DataFrame:
+    return materialize(count_copies(trades).withColumnRenamed(COPIES, "n_copies"), "distinct")
+
+
+def _judge_versions(distinct: DataFrame, trade_id: str, time: str) -> DataFrame:
+    """Add the `status` that the other rows of its id give each distinct row."""
     latest = (
         distinct.where(is_filled(trade_id))
         .groupBy(trade_id, F.col(time).alias("time"))
@@ -28,7 +31,7 @@ def _judge_versions(trades: DataFrame, trade_id: str, time: str) -> tuple[DataFr
         .otherwise("kept")
     )
     compared = salted_join(distinct, latest.drop("versions"), trade_id, "left")
-    return distinct, compared.withColumn("status", status).drop("latest")
+    return compared.withColumn("status", status).drop("latest")
 
 
 def judge_blocks(blocks: DataFrame) -> DataFrame:
@@ -37,12 +40,13 @@ def judge_blocks(blocks: DataFrame) -> DataFrame:
     That is 'no_id' without an id, 'superseded' if the id has a later row, 'conflict' if a different row has the same
     id and time, and else 'kept'. A null time counts as the earliest.
     """
-    return materialize(_judge_versions(blocks, "block_trade_id", "tradedatetime")[1], "judged")
+    return materialize(_judge_versions(_distinct_rows(blocks), "block_trade_id", "tradedatetime"), "judged")
 
 
 def judge_allocations(allocations: DataFrame, kept_blocks: DataFrame) -> DataFrame:
     """Like `judge_blocks`. An allocation that would be kept is an 'orphan' if none of `kept_blocks` is its own."""
-    distinct, judged = _judge_versions(allocations, "allocation_id", "allocation_tradedatetime")
+    distinct = _distinct_rows(allocations)
+    judged = _judge_versions(distinct, "allocation_id", "allocation_tradedatetime")
     parents = kept_blocks.selectExpr("block_trade_id", "true AS has_block")
     linked = salted_join(judged, parents, "block_trade_id", "left", keys_from=distinct, spread_by=["allocation_id"])
     status = F.expr("if(status = 'kept' AND has_block IS NULL, 'orphan', status)")
