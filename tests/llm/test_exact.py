@@ -18,7 +18,7 @@ def test_odd_rows_keep_exactly_one_row_per_text(spark):
     docs, index = corpus(spark, ODD_ROWS), DigestIndex(spark)
     assert_same_rows(index.add(docs), expected)
     kept = index.deduplicate(docs)
-    assert kept.dtypes == docs.dtypes
+    assert kept.dtypes == docs.dtypes and not spark.catalog.tableExists(index.name)
     assert_same_rows(kept.select("doc_id"), [(ids[0],) for ids in groups.values()])
 
 

@@ -6,6 +6,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeloom.functions.text import literal
 from tradeloom.llm.corpus import ascii_lower, keep_listed, text_hash, texts
 from tradeloom.operators.copies import repeat_rows
 from tradeloom.operators.joins import salted_join
@@ -40,13 +41,14 @@ class DigestIndex:
             home.add_text(_LAYOUT, json.dumps({"buckets": buckets or shuffle_partitions(spark)}))
         self.buckets = json.loads(home.read_text(_LAYOUT))["buckets"]
         self.name = f"digest_index_{hashlib.sha256(home.uri.encode()).hexdigest()[:16]}"
-        location = home.uri.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} (digest binary, keep_id bigint, keep_hash bigint) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{location}'"
-        )
+        self._location, self._is_temporary = home.uri, folder is None
 
     def entries(self) -> DataFrame:
+        """The index. Spark learns of its buckets only from the catalog, where it is declared as an external table."""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} (digest binary, keep_id bigint, keep_hash bigint) USING parquet "
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION {literal(self._location)}"
+        )
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
@@ -66,6 +68,8 @@ class DigestIndex:
         new.repartition(self.buckets, "digest").write.insertInto(self.name)
         keepers = materialize(groups.drop("last").join(self.entries().hint("merge"), "digest"), "keepers")
         release(groups)
+        if self._is_temporary:
+            self.spark.sql(f"DROP TABLE {self.name}")
         stays = F.expr("doc_id <=> keep_id AND text_hash = keep_hash")
         return salted_join(rows, keepers, "digest").withColumn("stays", stays)
 
