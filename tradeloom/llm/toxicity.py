@@ -1,7 +1,8 @@
 """Scoring documents for toxicity after their disguised words have been restored.
 
-The score is a noisy-OR: each learnt term, a word or the start of one, has its own chance of making a text toxic.
-One insult therefore counts as much in a long text as in a short one, and harmless words count for nothing.
+The score is a noisy-OR: each use of a learnt term, a word or the start of one, has the term's own chance of making a
+text toxic. One insult therefore counts as much in a long text as in a short one, and harmless words count for nothing.
+A text uses a term once for each different word that has it.
 """
 
 from collections.abc import Iterator
@@ -27,6 +28,8 @@ STEM_BYTES = range(4, 9)
 
 # A term is established if chance would make toxic texts use it so often with a probability below e to the minus this.
 _ESTABLISHED = 11.0
+# Any other term needs so many uses in toxic texts that are still unexplained, beyond its uses in clean ones.
+_LEAST_GAIN = 3
 _ROUNDS = 50
 
 # The score of a text without any learnt term.
@@ -34,24 +37,30 @@ LEAK = 0.01
 
 
 def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The hashes of the whole words, then of the stems of each length, each with the row of its text."""
-    row = owners(words.counts)
-    yield words.hashes(), row
+    """The hashes of the whole words, then of the stems of each length, each with the number of its word."""
+    yield words.hashes(), np.arange(len(words.starts))
     for length in STEM_BYTES:
         long = np.flatnonzero(words.ends - words.starts > length)
-        yield ~hash_spans(words.raw, words.starts[long], words.starts[long] + length), row[long]
+        yield ~hash_spans(words.raw, words.starts[long], words.starts[long] + length), long
+
+
+def _uses(words: Words, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+    """The terms of the `chosen` words and the rows of their texts, counting a text's repeated words once."""
+    starts, ends, row = words.starts[chosen], words.ends[chosen], owners(words.counts)[chosen]
+    same_word = group_hashes(hash_spans(words.raw, starts, ends))
+    distinct = same_word.unsort(same_word.firsts_by(row))
+    terms, word = map(np.concatenate, zip(*_terms(words._replace(starts=starts[distinct], ends=ends[distinct]))))
+    return terms, row[distinct][word]
 
 
 def _find_terms(column: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's row and the number of a term in it, of the ascending `known` terms."""
-    may_be_known = np.zeros(2**18, bool)
+    """For each use of one of the ascending `known` terms, the row of its text and the number of the term."""
+    words, may_be_known = bare_words(column), np.zeros(2**18, bool)
     may_be_known[known >> 46] = True
-    found = []
-    for terms, row in _terms(bare_words(column)):
-        likely = np.flatnonzero(may_be_known[(terms >> 46).view(np.int64)])
-        number = np.minimum(np.searchsorted(known, terms[likely]), len(known) - 1)
-        found.append((row[likely] * len(known) + number)[known[number] == terms[likely]])
-    return np.divmod(np.unique(np.concatenate(found)), max(len(known), 1))
+    likely = [word[may_be_known[(terms >> 46).view(np.int64)]] for terms, word in _terms(words)]
+    terms, row = _uses(words, np.unique(np.concatenate(likely)))
+    is_known = np.isin(terms, known)
+    return row[is_known], np.searchsorted(known, terms[is_known])
 
 
 def _restored_examples(deobfuscator: Broadcast, docs: pa.RecordBatch) -> Columns:
@@ -65,29 +74,25 @@ def _restored_examples(deobfuscator: Broadcast, docs: pa.RecordBatch) -> Columns
 
 
 def _term_counts(examples: pa.RecordBatch) -> Columns:
-    """Per term: its `texts`, and its `uses`, which count each different word of a text; both also for toxic texts."""
-    words = bare_words(examples["text"])
-    same_word, row = group_hashes(words.hashes()), owners(words.counts)
-    distinct = same_word.unsort(same_word.firsts_by(row))
-    words = Words(words.raw, words.starts[distinct], words.ends[distinct], np.bincount(row[distinct]))
-    terms, row = map(np.concatenate, zip(*_terms(words)))
+    """Per term: its `uses`, those in toxic texts, and the number of such texts."""
+    terms, row = _uses(bare_words(examples["text"]), slice(None))
     groups = group_hashes(terms)
-    is_first, is_toxic = groups.firsts_by(row), examples["label"].to_numpy(zero_copy_only=False)[row[groups.order]]
-    counted = {"texts": is_first, "toxic": is_first & is_toxic, "toxic_uses": is_toxic}
+    is_toxic = examples["label"].to_numpy(zero_copy_only=False)[row[groups.order]]
+    counted = {"toxic_uses": is_toxic, "toxic_texts": is_toxic & groups.firsts_by(row)}
     sums = {name: np.add.reduceat(marks, groups.starts, dtype=np.int64) for name, marks in counted.items()}
     return {"term": groups.keys.view(np.int64), "uses": groups.sizes, **sums}
 
 
 def _candidate_terms(examples: DataFrame, most_terms: int) -> pa.Table:
     """The terms that are mostly used in toxic texts, with the `surprise` of that: a log likelihood ratio."""
-    names = ("texts", "toxic", "uses", "toxic_uses")
+    names = ("uses", "toxic_uses", "toxic_texts")
     counts = map_parts(examples, _term_counts, ", ".join(f"{name} bigint" for name in ("term", *names)))
     counts = store(counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in names)), "terms")
     chance = counts.selectExpr("(nvl(sum(toxic_uses), 0) + 1) / (nvl(sum(uses), 0) + 2)").first()[0]
     toxic = F.col("toxic_uses")
     clean, share = F.col("uses") - toxic, toxic / F.col("uses")
     surprise = toxic * F.log(share / chance) + F.coalesce(clean * F.log((1 - share) / (1 - chance)), F.lit(0))
-    candidates = counts.where((F.col("toxic") > 1) & (share > (1 + chance) / 2)).withColumn("surprise", surprise)
+    candidates = counts.where((F.col("toxic_texts") > 1) & (share > (1 + chance) / 2)).withColumn("surprise", surprise)
     chosen = candidates.orderBy(F.desc("surprise"), "term").limit(most_terms).toArrow()
     release(counts)
     return chosen.take(np.argsort(chosen["term"].to_numpy().view(np.uint64)))
@@ -99,14 +104,14 @@ def _terms_per_text(known: np.ndarray, examples: pa.RecordBatch) -> Columns:
 
 
 def _select_terms(candidates: pa.Table, row: np.ndarray, term: np.ndarray) -> np.ndarray:
-    """Whether each term is established, or is picked greedily because it explains two more toxic texts at least."""
+    """Whether each term is established, or is picked greedily to explain the toxic texts that have no other."""
     surprise = candidates["surprise"].to_numpy()
-    merit = surprise / (10 * _ESTABLISHED) - (candidates["texts"].to_numpy() - candidates["toxic"].to_numpy())
+    merit = surprise / (10 * _ESTABLISHED) - (candidates["uses"].to_numpy() - candidates["toxic_uses"].to_numpy())
     selected = surprise >= _ESTABLISHED
     while (unexplained := ~np.isin(row, row[selected[term]])).any():
         row, term = row[unexplained], term[unexplained]
         gain = np.where(selected, 0, np.bincount(term, minlength=len(merit)) + merit)
-        if gain.max() < 2:
+        if gain.max() < _LEAST_GAIN:
             break
         selected[gain.argmax()] = True
     return selected
@@ -118,8 +123,8 @@ def _fit_chances(candidates: pa.Table, toxic_texts: pa.ChunkedArray) -> np.ndarr
     A harmless word that often stood near insults fades away, as those explain its texts.
     """
     term, row = pc.list_flatten(toxic_texts).to_numpy(), owners(pc.list_value_length(toxic_texts).to_numpy())
-    occurrences = candidates["texts"].to_numpy()
-    highest = candidates["toxic"].to_numpy() / (occurrences + 0.5)
+    occurrences = candidates["uses"].to_numpy()
+    highest = candidates["toxic_uses"].to_numpy() / (occurrences + 0.5)
     chances = highest * _select_terms(candidates, row, term)
     for _ in range(_ROUNDS):
         credit = chances * np.bincount(term, 1 / _noisy_or(chances[term], row, len(toxic_texts))[row], len(chances))
