@@ -1,7 +1,7 @@
 import zlib
 
 from tests.llm.support import corpus, labels_of
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, physical_plan, tuples
 from tradeloom.llm.corpus import in_fold, keep_listed, labelled_sample, text_hash, texts
 
 
@@ -25,6 +25,12 @@ def test_of_rows_that_differ_only_in_other_columns_always_the_same_one_stays(spa
         assert tuples(keep_listed(docs, listed)) == [(1, "same", "a")]
 
 
+def test_keeping_rows_shuffles_their_texts_once(spark, sample_book, like_a_cluster):
+    docs = spark.read.parquet(f"{sample_book}/documents.parquet")
+    plan = physical_plan(keep_listed(docs, docs.selectExpr("doc_id", "n_chars AS text_hash")))
+    assert plan.partition("FileScan")[0].count("Exchange") == 1
+
+
 def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(spark):
     rows, labels = [(n % 50, f"text {n}") for n in range(100)], labels_of(spark, [(n, n % 2) for n in range(500)])
     sample = tuples(labelled_sample(corpus(spark, rows), labels, 20))

@@ -31,10 +31,15 @@ def text_hash() -> Column:
     return F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
+def document_key(hashed_text: Column) -> Column:
+    """`doc_id` and a `text_hash` as one column, `document`, in which null ids equal each other."""
+    # With one type on both sides of a join, Spark adds no cast, which would hide how the rows are partitioned.
+    return F.struct("doc_id", hashed_text).cast("struct<doc_id: bigint, text_hash: bigint>").alias("document")
+
+
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """Each whole `row` as a struct, where its names clash with nothing, and the `document` key of id and text hash."""
-    document = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash().alias("text_hash"))
-    return docs.select(document.alias("document"), F.struct("*").alias("row"))
+    return docs.select(document_key(text_hash()), F.struct("*").alias("row"))
 
 
 def keep_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:
@@ -42,7 +47,7 @@ def keep_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:
     # Spark cuts the repeats of a row short before the shuffle, and the join reuses that shuffle.
     repeat = F.row_number().over(Window.partitionBy("document").orderBy(F.to_json(F.col("row").dropFields("text"))))
     single = keyed_rows(docs).withColumn("repeat", repeat).where("repeat = 1")
-    wanted = listed.select(F.struct("doc_id", "text_hash").alias("document")).distinct()
+    wanted = listed.select(document_key(F.col("text_hash"))).distinct()
     return single.join(wanted, "document", "semi").select("row.*")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.llm.arrays import mix, ranges, spread_out, window_hashes
-from tradeloom.llm.corpus import keyed_rows, text_hash, texts
+from tradeloom.llm.corpus import document_key, keyed_rows, text_hash, texts
 from tradeloom.llm.tasks import Columns, list_column, map_parts, store
 from tradeloom.llm.words import bare_words
 from tradeloom.operators.joins import salted_join
@@ -129,7 +129,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def _findings(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """A summary of the overlaps of each contaminated `document`. It is stored, so that Spark knows its size."""
-    per_document = find_overlaps(docs, benchmark).groupBy(F.struct("doc_id", "text_hash").alias("document"))
+    per_document = find_overlaps(docs, benchmark).groupBy(document_key(F.col("text_hash")))
     best = F.expr("min(struct(-matched_words AS rank, item_id)) AS best")
     return store(per_document.agg(F.count("*").alias("n_items"), best), "findings")
 
