@@ -53,7 +53,8 @@ def prose(chance: random.Random, count: int) -> str:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.select("*", *(F.lit("extra").alias(name) for name in CLASHING_NAMES))
+    unhashable = F.expr("map('key', 'value') AS metadata")
+    return rows.select("*", unhashable, *(F.lit("extra").alias(name) for name in CLASHING_NAMES))
 
 
 def corpus(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:

@@ -52,7 +52,7 @@ def test_overlaps_are_those_of_comparing_every_window(spark, like_a_cluster, mon
         assert_same_rows(find_overlaps(texts, benchmark).select("doc_id", "item_id", "matched_words"), expected)
 
 
-def test_odd_rows_and_a_passage_at_the_end_of_a_very_long_text(spark):
+def test_odd_rows_and_a_passage_at_the_end_of_a_very_long_text(spark, like_a_cluster):
     chance = random.Random(1)
     item = prose(chance, 20)
     leaks = [(1, f"{prose(chance, 200_000)} {item}"), (None, item), (9004, item), (9004, item)]

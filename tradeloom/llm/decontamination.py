@@ -19,7 +19,7 @@ from tradeloom.llm.arrays import mix, ranges, spread_out, window_hashes
 from tradeloom.llm.corpus import document_key, keyed_rows, text_hash, texts
 from tradeloom.llm.tasks import Columns, list_column, map_parts, store
 from tradeloom.llm.words import bare_words
-from tradeloom.operators.joins import salted_join
+from tradeloom.operators.joins import salted_join, skew_join
 from tradeloom.sources.scratch import release
 
 WINDOW = 16
@@ -150,4 +150,4 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The whole rows of `docs` that overlap no item. See `find_overlaps`."""
-    return salted_join(keyed_rows(docs), _findings(docs, benchmark), "document", "anti").select("row.*")
+    return skew_join(keyed_rows(docs), _findings(docs, benchmark), "document", "anti").select("row.*")
