@@ -138,6 +138,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """For each row: `doc_id`, `contaminated`, `n_items` that it overlaps, the best `item_id` and its `matched_words`.
 
     See `find_overlaps`. Of equally good items, the lowest id is named.
+    Texts of any length are searched whole, repeated rows each time, and other columns are ignored. With an empty
+    benchmark nothing is contaminated, and no documents give no rows.
     """
     return salted_join(keyed_rows(docs).drop("row"), _findings(docs, benchmark), "document", "left").selectExpr(
         "document.doc_id",

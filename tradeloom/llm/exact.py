@@ -32,6 +32,7 @@ class DigestIndex:
     Texts are equal if they are the same with A-Z in lower case, and null equals empty. A text that the index has
     keeps its document. Of the rows with a new text, the one with the largest id stays, null counting as the least.
     Adding a delivery again, as after a failure, gives the same answer and adds nothing.
+    Texts of any length are hashed whole. Other columns play no part, and an empty delivery gives no rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, buckets: int | None = None) -> None:

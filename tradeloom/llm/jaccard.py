@@ -45,6 +45,7 @@ class JaccardJoin:
 
     Words stand between ASCII white space, and A-Z count as a-z. A text with fewer words is one shingle. A null,
     empty or blank text has none and is linked with nothing. Every row is a document of its own, whatever its id.
+    Texts of any length are compared whole. Other columns play no part, and no rows give no rows.
 
     A stripe holds about `stripe_sets` sets or `stripe_shingles` shingles, and a tile two stripes. These sizes and
     `shard_bytes` bound a task's memory, and change no result.

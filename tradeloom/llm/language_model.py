@@ -165,6 +165,7 @@ def score_texts(docs: DataFrame, held_out: Column, shard_bytes: int = SHARD_BYTE
     `doc_id`, `held_out`, `n_tokens`, `n_known` (tokens seen in training), `train_tokens` (the size of the training
     data), `score` (the text's log10 probability), `perplexity`, and for comparison `base_score`, the log10
     probability under a unigram model with 0.1 added to every count. Without training rows both scores are 0.
+    Texts of any length are counted and scored whole. Other columns are ignored, and no rows give no rows.
     """
     shards = Shards(texts(docs, held_out=held_out.eqNullSafe(True)), shard_bytes)
     counts = [shards.tally(partial(_training_counts, order)) for order in range(1, ORDER + 1)]

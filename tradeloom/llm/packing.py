@@ -81,6 +81,7 @@ def pack_along_curve(docs: DataFrame, tokenizer_file: str, end_id: int, sequence
     `sequence_id`, its `offset` there, and its `ids` as little-endian unsigned 32-bit numbers. Every id lies in
     exactly one piece. A null or empty text is `end_id` alone, and a repeated row is packed each time. Documents with
     the same key are ordered by id. Only the application needs to be able to read `tokenizer_file`.
+    A long text spans as many sequences as it needs. Other columns are ignored, and no rows give no pieces.
     """
     if sequence_length < 1:
         raise ValueError("a sequence holds a token or more")

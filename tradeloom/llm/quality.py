@@ -138,5 +138,6 @@ class QualityModel(NamedTuple):
         """For each row: `doc_id`, its `score` from 0 to 1, and the `line_scores` of its lines that are not blank.
 
         The score depends on the text alone. It is 0 for a null, empty or blank text.
+        Texts of any length are scored whole, repeated rows each time. Other columns are ignored; no rows give none.
         """
         return map_parts(texts(docs), self._scores, "doc_id bigint, score double, line_scores array<double>")

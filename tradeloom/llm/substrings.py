@@ -155,6 +155,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 32, shard_bytes:
     `removed_spans` (UTF-8 offsets in the original), and `repeated_bytes`, which also counts the first occurrences
     that stay although another document has them. A null text comes back empty. A null id counts as the highest,
     and rows with the same id take nothing from each other.
+    Texts of any length are searched whole. Other columns are ignored, and no rows give no rows.
     """
     if min_words < 1:
         raise ValueError("a passage has a word or more")

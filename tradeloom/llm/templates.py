@@ -108,6 +108,7 @@ class TemplateRemover:
         Character references are decoded, white space within a block becomes one space, and blocks are joined by
         line breaks in page order. The text is empty if the html is null or has no article. A page whose url has no
         host belongs to no site, and is judged by its markup alone.
+        Pages of any length are read whole, repeated rows each time. Other columns are ignored; no pages give no rows.
         """
         typed = pages.select(
             F.col("page_id").cast("bigint"), F.col("url").cast("string"), readable(F.col("html")).alias("html")

@@ -106,6 +106,7 @@ def _terms_per_text(known: np.ndarray, examples: pa.RecordBatch) -> Columns:
 def _select_terms(candidates: pa.Table, row: np.ndarray, term: np.ndarray) -> np.ndarray:
     """Whether each term is established, or is picked greedily to explain the toxic texts that have no other."""
     surprise = candidates["surprise"].to_numpy()
+    # Surprise only breaks ties here.
     merit = surprise / (10 * _ESTABLISHED) - (candidates["uses"].to_numpy() - candidates["toxic_uses"].to_numpy())
     selected = surprise >= _ESTABLISHED
     while (unexplained := ~np.isin(row, row[selected[term]])).any():
@@ -182,7 +183,10 @@ class ToxicityModel(NamedTuple):
         return toxicity(readable(text))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """For each row: `doc_id` and the `score` of its whole text, from 0 to 1."""
+        """For each row: `doc_id` and the `score` of its whole text, however long, from 0 to 1.
+
+        A null or empty text scores `LEAK`, and repeated rows score alike. Other columns are ignored; no rows give none.
+        """
         return docs.select("doc_id", self.score_of(docs.sparkSession, F.col("text")).alias("score"))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:

@@ -86,6 +86,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefi
     URL's path starts with the rule's, which begins at the root. The longest rule wins, then one that blocks, then
     the one with the longer host. Rules without a host or verdict are ignored. A URL that no rule fits, as one that
     is null or lacks `://`, gets a null rule and the `default` verdict. The join uses `prefix_digits` hex digits.
+    URLs of any length are judged whole, repeated rows each time. Other columns are ignored; no pages give no rows.
     """
     listed = materialize(_with_digest(_distinct_rules(rules), "rule", "rule_digest", prefix_digits), "url-rules")
     url = F.col("url").cast("string")
