@@ -2,7 +2,7 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` holds the tables `documents`, `labels` and `benchmark`.
 All but the last return the rows of `docs` that they keep, unchanged and with all their columns. A null text counts
-as empty throughout, and an empty table gives an empty result.
+as empty throughout, texts of any length are judged whole, and an empty table gives an empty result.
 """
 
 import argparse
@@ -20,28 +20,31 @@ from tradeloom.sources.scratch import release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labelled documents rejects."""
+    """Drop the documents that a model of the folder's labelled documents rejects. Empty texts stay."""
     model = ToxicityModel.fit(read_table(spark, sf_dir, "documents"), read_labels(spark, sf_dir, "toxic"))
     return model.drop_toxic(docs)
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of the rows with the same text, keep the one with the largest id."""
+    """Of the rows with the same text, keep one with the largest id. That goes for empty texts and repeated rows too."""
     return DigestIndex(spark).deduplicate(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group that is linked by sharing 80% of five-word shingles, keep the document with the smallest id."""
+    """Of each group that is linked by sharing 80% of five-word shingles, keep the document with the smallest id.
+
+    A repeated row stays once, and a text without words is a group of its own.
+    """
     return JaccardJoin(shingle_words=5, threshold=0.8).drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark. Empty texts and clean repeats stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into pieces of sequences of 2,048 tokens, with their token ids."""
+    """Cut the documents into pieces of sequences of 2,048 tokens, with their ids. An empty text is one token."""
     return pack_documents(docs)
 
 
