@@ -17,6 +17,8 @@ STATE_ON_DISK = {
     ),
     # A batch then uploads its own changes to the checkpoint, and not a snapshot of the store.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A join has four stores per partition, and each would reserve megabytes of disk however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
