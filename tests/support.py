@@ -68,6 +68,20 @@ def physical_plan(rows: DataFrame) -> str:
     return plan.getvalue()
 
 
+def shuffles(rows: DataFrame) -> list[tuple[set[str], int]]:
+    """The columns and the number of rows of each shuffle that computing `rows` takes."""
+    rows.collect()
+    found, pending = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            found.append((set(node.schema().fieldNames()), node.metrics().apply("shuffleRecordsWritten").value()))
+        if node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        pending.extend(node.children().apply(position) for position in range(node.children().size()))
+    return found
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = repr([value for value in row if not isinstance(value, float)])
     return exact, [float(f"{value:.7g}") for value in row if isinstance(value, float)]

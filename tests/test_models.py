@@ -1,18 +1,21 @@
 import math
 from collections import Counter
+from datetime import datetime
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.checks import in_working_hours
-from tests.support import Sql, assert_same_rows, frame, tuples
-from tradeloom import Book, Warehouse
+from tests.support import Sql, assert_same_rows, frame, shuffles, tuples, write_book
+from tradeloom import Book, Settings, Warehouse
 from tradeloom.models import queries
 from tradeloom.models.additive import fit_additive_model
 from tradeloom.models.confirmations import confirmation_delays, missing_confirmation_odds
 from tradeloom.models.counterparties import manager_segments
+from tradeloom.models.lookalike import LookalikeModel
 from tradeloom.models.queries import TRAINING_CUTOFF
+from tradeloom.sources.scratch import materialize
 
 
 def test_the_additive_model_recovers_planted_effects(spark):
@@ -147,3 +150,37 @@ def test_the_lookalike_book_is_larger_consistent_and_shaped_like_the_real_one(sp
     assert distance(f"{confirmed} trade_allocations", f"{confirmed} made WHERE allocation_id IS NOT NULL") < 0.1
     copied = f"SELECT count(*) FROM {blocks} SEMI JOIN block_trades USING (block_lei, base_product, amount, price)"
     assert sql.value(copied) == 0
+
+
+def test_lookalike_trades_get_funds_and_entry_times_without_being_shuffled_whole(spark, tmp_path, like_a_cluster):
+    entered = {"manager": datetime(2020, 1, 2), "fund": datetime(2021, 3, 4)}
+    funds = {"manager": ["fund", "stranger"], "unlisted": ["", None, "fund"], None: ["manager"]}
+    folder = write_book(
+        tmp_path,
+        entity_master=[
+            {"lei": lei, "bank_entered_datetime": time}
+            for lei, time in [*entered.items(), ("fund", datetime(2022, 1, 1)), (None, datetime(2019, 1, 1))]
+        ],
+        block_trades=[{"block_trade_id": str(lei), "block_lei": lei, "amount": 100} for lei in funds],
+        trade_allocations=[
+            {"block_trade_id": str(lei), "allocation_lei": fund} for lei in funds for fund in funds[lei]
+        ],
+    )
+    book = Book(spark, folder)
+    model = LookalikeModel(book.blocks, book.allocations)
+    drawn = model.blocks(200, book.master, Settings())
+    blocks = materialize(drawn, "blocks")
+    allocations = model.allocations(blocks, book.master, Settings())
+
+    assert set(tuples(blocks.select("block_lei", "gmei_entered"))) == {(lei, entered.get(lei)) for lei in funds}
+    made = allocations.collect()
+    assert {(row.block_lei, row.allocation_lei, row.gmei_entered) for row in made} == {
+        (lei, fund, entered.get(fund)) for lei in funds for fund in funds[lei]
+    }
+    assert Counter(row.block_trade_id for row in made) == dict(tuples(blocks.select("block_trade_id", "n_allocations")))
+    assert not any("block_trade_id" in columns for columns, _ in shuffles(drawn))
+    per_allocation = [columns for columns, count in shuffles(allocations) if count == len(made)]
+    assert not any("allocation_id" in columns for columns in per_allocation)
+    assert [columns for columns in per_allocation if "allocation_lei" not in columns] == [
+        {"block_lei", "block_no", "part", "_drawn", "_cell"}
+    ]

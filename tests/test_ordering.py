@@ -93,3 +93,10 @@ def test_top_rows_per_group(spark, limit):
 def test_the_last_row_of_a_key_is_taken_whole(spark):
     rows = frame(spark, "k int, time int, line int, text string", [(1, None, 9, "a"), (1, 5, 1, "b"), (1, 5, 2, None)])
     assert tuples(ordering.last_per_key(rows, ["k"], ["time", "line"], n=F.count("*"))) == [(1, 5, 2, None, 3)]
+
+
+def test_the_last_row_by_all_its_values_keeps_its_columns_in_place(spark):
+    rows = frame(spark, "a int, k int, b int", [(9, 1, None), (1, 1, 2), (None, 1, 2), (1, 1, 2), (None, None, None)])
+    last = ordering.last_per_key(rows, ["k"], ["b", "k", "a"], n=F.count("*"))
+    assert last.columns == ["k", "a", "b", "n"]
+    assert_same_rows(last, [(1, 1, 2, 4), (None, None, None, 1)])

@@ -16,6 +16,7 @@ from tradeloom.functions.draws import ROW_KEY, Draws
 from tradeloom.functions.identifiers import compact_uuid
 from tradeloom.operators.copies import repeat_rows
 from tradeloom.operators.frequencies import Frequencies
+from tradeloom.operators.joins import skew_join
 from tradeloom.operators.ordering import last_per_key
 from tradeloom.schemas import ALLOCATIONS, BLOCKS, SYNTHETIC_LOCATION
 from tradeloom.session import together
@@ -44,6 +45,9 @@ ALLOCATION_NETWORK: Network = (
 # Amounts and prices are learnt in this many steps per factor of ten, and drawn smoothly within a step.
 STEPS_PER_DECADE = 8
 
+# Much of these tables is ids of random hex digits, which Spark's default codec cannot shrink.
+WRITE_OPTIONS = {"compression": "zstd"}
+
 
 def _step(column: str) -> Column:
     return F.floor(F.log10(F.nullif(F.abs(F.col(column).cast("double")), F.lit(0.0))) * STEPS_PER_DECADE)
@@ -57,12 +61,41 @@ def _learn(rows: DataFrame, network: Network) -> list[Frequencies]:
     return together(rows.sparkSession, *(partial(Frequencies, rows, columns, given) for columns, given in network))
 
 
+def _bits(draws: Draws, step: Frequencies) -> Column:
+    return draws.bits(" ".join(step.columns))
+
+
 def _draw(rows: DataFrame, steps: Sequence[Frequencies], draws: Draws) -> DataFrame:
     for step in steps:
-        rows = step.draw(rows, draws.bits(" ".join(step.columns)))
+        rows = step.draw(rows, _bits(draws, step))
     return rows
 
 
+def _with_entry_times(steps: Sequence[Frequencies], master: DataFrame, lei: str) -> list[Frequencies]:
+    """The steps, of which the one that draws `lei` brings its `gmei_entered` along."""
+    link = partial(enrich_with_master, master=master, lei=lei)
+    return [step.with_details(link) if lei in step.columns else step for step in steps]
+
+
+def _keyed(parts: DataFrame) -> DataFrame:
+    return parts.withColumn(ROW_KEY, F.xxhash64("block_no", "part"))
+
+
+def _parts_with_funds(blocks: DataFrame, funds: Frequencies, draws: Draws) -> DataFrame:
+    """Each block once per `part`, with a fund drawn for it.
+
+    The managers' funds grow with the book, so only the parts' keys travel to them and back to the blocks.
+    """
+    key = ["block_lei", "block_no"]
+    drawn = funds.draw(
+        blocks.select(*key, "n_allocations"),
+        _bits(draws, funds),
+        expand=lambda rows: _keyed(repeat_rows(rows, "n_allocations", "part")),
+    )
+    # A merge join leaves the rows in order of manager and block, in which their repeated values compress well.
+    return _keyed(skew_join(drawn.drop(ROW_KEY, "n_allocations"), blocks.hint("merge"), key, nulls_match=True))
+
+
 class LookalikeModel:
     """What was learnt from one row per real block id, and the allocations of those blocks."""
 
@@ -71,23 +104,24 @@ class LookalikeModel:
         sizes = allocations.groupBy("block_trade_id").agg(F.count("*").alias("n_allocations"))
         described = distinct.join(sizes, "block_trade_id", "left").fillna({"n_allocations": 0})
         steps = {"amount_step": _step("amount"), "price_step": _step("price")}
-        real = materialize(described.withColumns(steps), "real")
+        learnt = [column for columns, _ in BLOCK_NETWORK for column in columns]
+        real = described.withColumns(steps).selectExpr("block_trade_id", "date(tradedatetime) AS trade_date", *learnt)
+        real = materialize(real, "real", WRITE_OPTIONS)
+        days = {name: F.to_date(name) for name in ("allocation_tradedatetime", "settlement_confirm_date")}
         real_allocations = attach_block(
-            allocations.drop("block_lei", "settlement_depository"),
+            allocations.drop("block_lei", "settlement_depository").withColumns(days),
             real,
-            ["block_lei", "settlement_depository", "execution_type", "date(tradedatetime) AS trade_date"],
+            ["block_lei", "settlement_depository", "execution_type", "trade_date"],
         ).selectExpr(
             "block_lei",
             "settlement_depository",
             "execution_type",
             "allocation_lei",
             "manual_lei",
-            "datediff(date(allocation_tradedatetime), trade_date) AS allocation_days",
-            "datediff(date(settlement_confirm_date), trade_date) AS confirm_days",
+            "datediff(allocation_tradedatetime, trade_date) AS allocation_days",
+            "datediff(settlement_confirm_date, trade_date) AS confirm_days",
         )
-        real_allocations = materialize(real_allocations, "real-allocations")
-        # Drawn LEIs are as common as the real ones, so hot ones are looked for here and not among the draws.
-        self._managers, self._funds = real.select("block_lei"), real_allocations.select("allocation_lei")
+        real_allocations = materialize(real_allocations, "real-allocations", WRITE_OPTIONS)
         self.real_blocks, self._block_steps, self._allocation_steps = together(
             blocks.sparkSession,
             real.count,
@@ -98,7 +132,8 @@ class LookalikeModel:
     def blocks(self, count: int, master: DataFrame, settings: Settings) -> DataFrame:
         """`count` blocks on the horizon's business days, with a `block_no` and their `n_allocations` to be."""
         draws = Draws(settings.seed, "lookalike block", "block_no")
-        drawn = _draw(serial_numbers(master.sparkSession, count).toDF("block_no"), self._block_steps, draws)
+        steps = _with_entry_times(self._block_steps, master, "block_lei")
+        drawn = _draw(serial_numbers(master.sparkSession, count).toDF("block_no"), steps, draws)
         day = random_business_day(draws, "traded", settings.horizon)
         made = drawn.withColumns(
             {
@@ -110,16 +145,14 @@ class LookalikeModel:
                 "transaction_location": F.lit(SYNTHETIC_LOCATION),
             }
         )
-        valued = made.withColumn("value", F.expr("amount * price"))
-        linked = enrich_with_master(valued, master, "block_lei", made_from=self._managers)
-        return linked.select(*BLOCKS.names, "block_no", "n_allocations")
+        return made.withColumn("value", F.expr("amount * price")).select(*BLOCKS.names, "block_no", "n_allocations")
 
     def allocations(self, blocks: DataFrame, master: DataFrame, settings: Settings) -> DataFrame:
         """The allocations of the model's own `blocks`. Their amounts add up to their block's."""
         draws = Draws(settings.seed, "lookalike allocation")
-        parts = repeat_rows(blocks, "n_allocations", "part").withColumns(
-            {ROW_KEY: F.xxhash64("block_no", "part"), "previous_part": F.col("part") - 1}
-        )
+        funds, *later_steps = _with_entry_times(self._allocation_steps, master, "allocation_lei")
+        parts = _parts_with_funds(blocks.drop("gmei_entered"), funds, draws)
+        parts = parts.withColumn("previous_part", F.col("part") - 1)
 
         def cents_up_to(part: str) -> Column:
             """Where a part ends: its even share of the amount, moved by up to half a part either way."""
@@ -130,7 +163,7 @@ class LookalikeModel:
         def time_after(days: str) -> Column:
             return random_working_time(draws, days, F.date_add(F.to_date("tradedatetime"), days))
 
-        made = _draw(parts, self._allocation_steps, draws).withColumns(
+        made = _draw(parts, later_steps, draws).withColumns(
             {
                 "allocation_id": F.concat_ws("-", "block_trade_id", "part"),
                 "allocation_tradedatetime": time_after("allocation_days"),
@@ -141,4 +174,4 @@ class LookalikeModel:
                 "settlement_confirm_date": time_after("confirm_days"),
             }
         )
-        return enrich_with_master(made, master, "allocation_lei", made_from=self._funds).select(ALLOCATIONS.names)
+        return made.select(ALLOCATIONS.names)

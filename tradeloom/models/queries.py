@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.models.confirmations import confirmation_delays, missing_confirmation_odds
 from tradeloom.models.counterparties import likely_funds, manager_segments
-from tradeloom.models.lookalike import LookalikeModel
+from tradeloom.models.lookalike import WRITE_OPTIONS, LookalikeModel
 from tradeloom.operators.joins import skew_join
 from tradeloom.schemas import BLOCKS
 from tradeloom.settings import DEFAULTS, Settings
@@ -51,8 +51,9 @@ def synthesize_lookalike_trades(
     with scratch_scope(), Warehouse(spark, output).change() as change:
         model = LookalikeModel(book.blocks, book.allocations)
         drawn = model.blocks(round(model.real_blocks * growth), book.master, settings)
-        blocks = change.replace("block_trades", drawn, BLOCKS.names)
-        allocations = change.replace("trade_allocations", model.allocations(blocks, book.master, settings))
+        blocks = change.replace("block_trades", drawn, BLOCKS.names, **WRITE_OPTIONS)
+        allocated = model.allocations(blocks, book.master, settings)
+        allocations = change.replace("trade_allocations", allocated, **WRITE_OPTIONS)
     own_columns = allocations.drop("price", "trade_type", "settlement_depository", "block_lei")
     renamed = own_columns.withColumnsRenamed({"amount": "allocation_amount", "gmei_entered": "allocation_entered"})
     return skew_join(blocks.select(BLOCKS.names), renamed, "block_trade_id", "left")

@@ -1,6 +1,7 @@
 """Drawing values as often as they occur in a table."""
 
-from collections.abc import Sequence
+import copy
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,10 +39,23 @@ class Frequencies:
         cells = repeat_rows(ranges, "_cells", "_step").select(*given, *columns, "_first", "_last", cell)
         self._cells = materialize(cells, "cells")
 
-    def draw(self, rows: DataFrame, bits: Column) -> DataFrame:
-        """Add `columns`, drawn as often as they occur with the row's given values; null if those never occur."""
+    def with_details(self, look_up: Callable[[DataFrame], DataFrame]) -> "Frequencies":
+        """The same draws, which also bring the columns that `look_up` adds to each row of a table with `columns`.
+
+        The lookup is made for the combinations, so the drawn rows need no further join for it.
+        """
+        detailed = copy.copy(self)
+        detailed._cells = look_up(self._cells)
+        return detailed
+
+    def draw(self, rows: DataFrame, bits: Column, expand: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Add `columns`, drawn as often as they occur with the row's given values; null if those never occur.
+
+        `expand` turns each row into several that draw separately. It is applied as late as possible.
+        """
+        totalled = self._with_totals(rows)
         drawn = (
-            self._with_totals(rows)
+            (expand(totalled) if expand else totalled)
             .withColumn("_drawn", F.pmod(bits, "_total"))
             .withColumn("_cell", F.expr("_drawn div _width"))
         )

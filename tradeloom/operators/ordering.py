@@ -124,6 +124,8 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **ag
     It is an aggregation, so a key's rows are reduced before the shuffle.
     """
     values = [column for column in rows.columns if column not in key and column not in aggregates]
-    last = F.max_by(F.struct(*values), F.struct(*order)).alias("_last")
+    # If the order names every value, it is the row itself, and need not be shuffled beside a copy of it.
+    last = F.max(F.struct(*order)) if set(values) <= set(order) else F.max_by(F.struct(*values), F.struct(*order))
     extras = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return rows.groupBy(*key).agg(last, *extras).select(*key, "_last.*", *aggregates)
+    unpacked = [F.col("_last")[value].alias(value) for value in values]
+    return rows.groupBy(*key).agg(last.alias("_last"), *extras).select(*key, *unpacked, *aggregates)

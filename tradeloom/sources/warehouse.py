@@ -105,12 +105,12 @@ class Change(Snapshot):
     Several threads may write through one change, also to the same table.
     """
 
-    def replace(self, name: str, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """Make `rows` the whole table, and return them as stored.
+    def replace(self, name: str, rows: DataFrame, columns: Sequence[str] | None = None, **options: str) -> DataFrame:
+        """Make `rows` the whole table, written with any further Parquet `options`, and return them as stored.
 
         If `columns` are given, only they belong to the table; the others stay in its files as an audit trail.
         """
-        self.tables[name] = self._write(name, rows, columns, None)
+        self.tables[name] = self._write(name, rows, columns, None, **options)
         return self._scan(name, self.tables[name])
 
     def append(
@@ -220,10 +220,12 @@ class Change(Snapshot):
         log.info("%s", ", ".join(f"{name}={count}" for name, count in counts.items()))
         self.notes.setdefault("counts", {}).update(counts)
 
-    def _write(self, name: str, rows: DataFrame, columns: Sequence[str] | None, partition_by: str | None) -> Table:
+    def _write(
+        self, name: str, rows: DataFrame, columns: Sequence[str] | None, partition_by: str | None, **options: str
+    ) -> Table:
         part = f"{self.folder}/tables/{name}/part=p{uuid.uuid4().hex}"
         writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
-        writer.options(**_dictionary_options(rows.schema)).parquet(part)
+        writer.options(**_dictionary_options(rows.schema), **options).parquet(part)
         return Table(rows.schema.jsonValue(), list(columns or rows.columns), partition_by, [part])
 
 
