@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, executed_plan, frame
 from tradeloom import Book
 from tradeloom.functions.draws import ROW_KEY
-from tradeloom.operators.joins import attach_summary, flag_matches, null_where_key_in, salted_join, skew_join
+from tradeloom.operators.joins import (
+    attach_summary,
+    common_keys,
+    flag_matches,
+    flag_possible_matches,
+    null_where_key_in,
+    salted_join,
+    skew_join,
+)
 from tradeloom.quality import rules
 from tradeloom.sources.scratch import materialize
 from tradeloom.trades.links import attach_block, attach_block_time
@@ -119,3 +127,19 @@ def test_a_crowd_of_equal_bookings_is_paired_by_many_tasks(spark):
     assert rules.suspected_duplicates(blocks).selectExpr("count(*)", "max(gap_seconds)").first() == (1_124_250, 374.75)
     pairs = rules.nearby_bookings(blocks, 600)
     assert max(count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()) < 3 * 1_124_250 / 8
+
+
+def test_common_keys_are_distinct_and_never_null(spark):
+    rows, other = (frame(spark, "key int", zip(keys)) for keys in ([1, 1, 2, None], [1, 1, 3, None]))
+    assert_same_rows(common_keys(rows, other, "key"), [(1,)])
+
+
+@pytest.mark.parametrize(("words", "most_flagged"), [(1, 5000), (64, 500), (2**19, 202)])
+def test_possible_matches_include_every_match_however_full_the_filter(spark, monkeypatch, words, most_flagged):
+    monkeypatch.setattr("tradeloom.operators.joins.FILTER_WORDS", words)
+    rows = spark.range(5000).selectExpr("id", "nullif(id, 0) AS key", "if(id % 2 = 0, NULL, 'odd') AS kind")
+    flagged = flag_possible_matches(rows, rows.where("id < 200").select("key", "kind"), "found")
+    assert flagged.columns == [*rows.columns, "found"] and flagged.where("found IS NOT NULL").count() == 5000
+    found = {row.id for row in flagged.where("found").collect()}
+    assert found >= set(range(200)) and len(found) <= most_flagged
+    assert flag_possible_matches(rows, rows.select("key").limit(0), "found").where("NOT found").count() == 5000

@@ -3,12 +3,12 @@ from datetime import datetime
 import pytest
 
 from tests.checks import dated_from_block, in_working_hours, ramp
-from tests.support import Sql, assert_plausible, assert_same_rows, assert_uniform, exported, frame, tuples
+from tests.support import Sql, assert_plausible, assert_same_rows, assert_uniform, exported, frame, shuffles, tuples
 from tradeloom import Book, Warehouse, schemas
 from tradeloom.plans import queries as jobs
 from tradeloom.statements import statement
 from tradeloom.trades import queries
-from tradeloom.trades.allocations import fill_blank_leis
+from tradeloom.trades.allocations import fill_blank_leis, restate_allocations
 
 VALID_BLOCKS = f"({statement('trades/valid_blocks')})"
 ENTRY_TIMES = f"({statement('trades/entry_times')})"
@@ -152,3 +152,25 @@ def test_a_refresh_touches_only_the_entry_time_and_only_once(spark, odd_book, tm
     for table in ("block_trades", "trade_allocations"):
         stored = Warehouse(spark, str(tmp_path)).read(table)
         assert_same_rows(stored.drop("gmei_entered"), Book(spark, odd_book).read(table).drop("gmei_entered"))
+
+
+def test_restating_allocations_shuffles_only_the_stored_rows_that_may_change(spark, like_a_cluster):
+    old, now = datetime(2020, 1, 1), datetime(2021, 1, 1)
+    entries = [("fund", now), ("undated", None), (None, now)]
+    master = frame(spark, "lei string, bank_entered_datetime timestamp_ntz", entries)
+    columns = ("allocation_id", "block_trade_id", "allocation_lei", "gmei_entered")
+    unchanged = [(f"a{number}", f"b{number % 10}", "fund", now) for number in range(1000)]
+    unchanged += [("unknown", "b0", "stranger", old), ("unnamed", None, None, old)]
+    outdated = [("stale", "b0", "fund", old)] * 2 + [("blank", None, "fund", None), ("lost", "b1", "undated", old)]
+    rows = [*unchanged, *outdated, ("gone", "restated", "fund", now), ("gone", "restated", "fund", old)]
+    stored = frame(spark, schemas.ALLOCATIONS, [dict(zip(columns, row)) for row in rows])
+    delivered = [("again", "restated", "fund", now), ("first", "new", "fund", now)]
+    incoming = frame(spark, schemas.ALLOCATIONS, [dict(zip(columns, row)) for row in delivered])
+
+    merged = restate_allocations(stored, incoming.selectExpr("*", "allocation_lei AS raw_lei"), master)
+    kept = [*unchanged, *((*row[:3], dict(entries)[row[2]]) for row in outdated)]
+    assert_same_rows(
+        merged.select("action", *columns),
+        [("replaced", *delivered[0]), ("inserted", *delivered[1]), *(("kept", *row) for row in kept)],
+    )
+    assert max(count for _, count in shuffles(merged)) < 100

@@ -11,6 +11,7 @@ from tradeloom.functions.draws import ROW_KEY
 from tradeloom.functions.text import quoted
 from tradeloom.operators.copies import COPIES, COPY, count_copies, repeat_rows
 from tradeloom.session import shuffle_partitions
+from tradeloom.sources.scratch import materialize
 
 # Hot keys are looked for in this share of the rows. A key with fewer sampled pairs than this is too small to matter,
 # and so is any after the thousand commonest, as it holds under 0.1% of the rows. No result depends on these values.
@@ -18,6 +19,9 @@ SAMPLED_SHARE = 0.002
 FEWEST_SIGHTINGS = 20
 MOST_HOT_KEYS = 1000
 
+# The most 64-bit words in a Bloom filter, whatever the number of keys. No result of a join depends on it either.
+FILTER_WORDS = 2**19
+
 SALT = "_salt"
 
 
@@ -167,10 +171,32 @@ def salted_join(
     return skew_join(hot.with_salt(rows), hot.for_each_salt(other), [*keys, SALT], how, where).drop(SALT)
 
 
-def flag_matches(rows: DataFrame, keys: DataFrame, on: str, flag: str) -> DataFrame:
+def common_keys(rows: DataFrame, other: DataFrame, on: str) -> DataFrame:
+    """The distinct keys that occur in both tables, found by shuffling the keys alone.
+
+    They are stored, so Spark knows if they are few, and then joins either table to them without shuffling it.
+    """
+    return materialize(skew_join(rows.select(on).distinct(), other.select(on).distinct(), on, "left_semi"), "common")
+
+
+def flag_matches(rows: DataFrame, keys: DataFrame, on: str, flag: str, keys_from: DataFrame | None = None) -> DataFrame:
     """Add the boolean `flag`: whether the row's key occurs in `keys`. Repeated keys add no rows."""
     marks = keys.select(on).distinct().withColumn(flag, F.lit(True))
-    return salted_join(rows, marks, on, "left").withColumn(flag, F.isnotnull(flag))
+    return salted_join(rows, marks, on, "left", keys_from=keys_from).withColumn(flag, F.isnotnull(flag))
+
+
+def flag_possible_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Add a boolean `flag` that holds for every row equal to one of `keys` in all their columns, nulls included.
+
+    It holds for some other rows too, since it comes from a Bloom filter. The rows are not shuffled, so an exact join
+    needs to move only the flagged ones. The columns must have the same types in both tables.
+    """
+    hashed = f"xxhash64({', '.join(map(quoted, keys.columns))})"
+    word = F.expr(f"pmod({hashed}, {FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 46, 52)))
+    words = materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")), "filter")
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    return probed.withColumn(flag, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)).drop("_word", "_bits")
 
 
 def null_where_key_in(

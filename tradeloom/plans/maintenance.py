@@ -19,7 +19,7 @@ from tradeloom.schemas import ALLOCATIONS, BLOCK_CELLS, ENTITY_CELLS, MASTER
 from tradeloom.session import together
 from tradeloom.settings import Settings
 from tradeloom.sources.book import TABLES, Source
-from tradeloom.sources.scratch import materialize, scratch_scope
+from tradeloom.sources.scratch import scratch_scope
 from tradeloom.sources.tsv import read_tsv
 from tradeloom.sources.warehouse import Change, Warehouse
 from tradeloom.synthetic.defects import drop_leis, withdraw_confirmations
@@ -28,6 +28,7 @@ from tradeloom.trades.allocations import (
     pair_with_blocks,
     prepare_allocations,
     restate_allocations,
+    usable_pairs,
 )
 from tradeloom.trades.blocks import merge_amendments
 from tradeloom.trades.cleaning import judge_allocations, judge_blocks, kept_rows, rows_set_aside
@@ -72,8 +73,8 @@ def _merge_blocks(change: Change, raw: DataFrame, settings: Settings) -> DataFra
 
 def _merge_allocations(change: Change, raw: DataFrame, settings: Settings) -> DataFrame:
     master, paired = change.read("entity_master"), pair_with_blocks(raw, change.read("block_trades"))
-    incoming = materialize(prepare_allocations(paired, master, settings.seed), "incoming")
-    merge = partial(restate_allocations, change.read("trade_allocations"), incoming, master)
+    incoming = prepare_allocations(paired, master, settings.seed)
+    merge = partial(restate_allocations, change.read("trade_allocations"), incoming, master, usable_pairs(paired))
     return _store_merge(change, "trade_allocations", merge, "quarantined_allocations", allocations_left_out(paired))
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from tradeloom.functions.dates import passes_monthly_ramp, random_time_after, settlement_time
 from tradeloom.functions.draws import Draws
 from tradeloom.operators.copies import with_row_key
-from tradeloom.operators.joins import flag_matches, salted_join, skew_join
+from tradeloom.operators.joins import common_keys, flag_matches, flag_possible_matches, salted_join, skew_join
 from tradeloom.operators.ordering import NUMBER, number_by_key
 from tradeloom.operators.validation import Refusal, is_invalid, parse_cells, rows_to_quarantine, valid_rows
 from tradeloom.schemas import ALLOCATION_CELLS, ALLOCATIONS, RAW_ALLOCATIONS
 from tradeloom.sources.scratch import materialize
-from tradeloom.trades.links import attach_block_time, enrich_with_master, refresh_entry_times
+from tradeloom.trades.links import attach_block_time, enrich_with_master, outdated_entry_times, refresh_entry_times
 
 # The fewest and most days from a trade to its allocation and to its confirmation, and the highest confirmation number.
 ALLOCATION_DAYS = (1, 30)
@@ -84,13 +84,18 @@ def pair_with_blocks(raw: DataFrame, blocks: DataFrame) -> DataFrame:
     return materialize(paired.withColumn("kind", F.expr(kind)).drop("valid"), "pairs", partition_by="kind")
 
 
+def usable_pairs(paired: DataFrame) -> DataFrame:
+    """The rows of `pair_with_blocks` that become allocations."""
+    return paired.where("kind <> 'unusable'")
+
+
 def prepare_allocations(paired: DataFrame, master: DataFrame, seed: int) -> DataFrame:
     """Type the usable rows of `pair_with_blocks`, invent dates and confirmations, and fill blank LEIs.
 
     `raw_lei`, `block_time` and `trade_date` record what each row was made from.
     """
     draws = Draws(seed, "allocation")
-    pairs = parse_cells(paired.where("kind <> 'unusable'"), ALLOCATION_CELLS)
+    pairs = parse_cells(usable_pairs(paired), ALLOCATION_CELLS)
     dated = pairs.withColumns(
         {
             **lifecycle_times(draws, ALLOCATION_DAYS),
@@ -109,16 +114,28 @@ def allocations_left_out(paired: DataFrame) -> DataFrame:
     return rows_to_quarantine(paired.where("kind = 'unusable'").select(RAW_ALLOCATIONS.names), ALLOCATION_CELLS, orphan)
 
 
-def restate_allocations(stored: DataFrame, incoming: DataFrame, master: DataFrame) -> DataFrame:
-    """The stored allocations with those of `prepare_allocations` merged in. `incoming` should be a stored table.
+def restate_allocations(
+    stored: DataFrame, incoming: DataFrame, master: DataFrame, made_from: DataFrame | None = None
+) -> DataFrame:
+    """The stored allocations with those of `prepare_allocations` merged in.
 
     A block's allocations are restated together: the incoming ones replace all that it had. The others are 'kept'
     and refreshed from the master. `action` says which, and `given_lei` is the fund before any was filled in.
+    Stored rows that are certain to stay as they are pass through without being shuffled.
+
+    If `incoming` is not a stored table, `made_from` names one with exactly the same block ids.
     """
-    restated = incoming.select("block_trade_id").distinct()
-    others = salted_join(stored, restated, "block_trade_id", "left_anti", spread_by=["allocation_id"])
-    kept = refresh_entry_times(others, master, "allocation_lei", made_from=stored)
-    added = flag_matches(incoming, stored, "block_trade_id", "_stored").selectExpr(
+    replaced = common_keys(incoming if made_from is None else made_from, stored, "block_trade_id")
+    flagged = flag_possible_matches(stored, replaced, "_replaced")
+    flagged = flag_possible_matches(flagged, outdated_entry_times(stored, master, "allocation_lei"), "_outdated")
+    may_change = F.expr("_replaced OR _outdated")
+    touched, untouched = (flagged.where(side).select(ALLOCATIONS.names) for side in (may_change, ~may_change))
+    others = salted_join(
+        touched, replaced, "block_trade_id", "left_anti", keys_from=stored, spread_by=["allocation_id"]
+    )
+    refreshed = refresh_entry_times(others, master, "allocation_lei", made_from=stored)
+    kept = untouched.union(refreshed.select(ALLOCATIONS.names))
+    added = flag_matches(incoming, replaced, "block_trade_id", "_stored", keys_from=made_from).selectExpr(
         "if(_stored, 'replaced', 'inserted') AS action", "raw_lei AS given_lei", *ALLOCATIONS.names
     )
     return added.union(kept.selectExpr("'kept'", "allocation_lei", *ALLOCATIONS.names))

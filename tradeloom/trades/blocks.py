@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tradeloom.functions.dates import random_working_time
 from tradeloom.functions.draws import ROW_KEY, Draws
 from tradeloom.operators.copies import fingerprint, with_row_key
-from tradeloom.operators.joins import flag_matches, salted_join
+from tradeloom.operators.joins import common_keys, flag_matches, salted_join
 from tradeloom.operators.validation import parse_cells, valid_rows
 from tradeloom.schemas import BLOCK_CELLS, BLOCKS
 from tradeloom.sources.scratch import materialize
@@ -53,8 +53,9 @@ def merge_amendments(blocks: DataFrame, raw: DataFrame, master: DataFrame, seed:
     """
     restated = raw.where("block_trade_id <> ''").distinct().withColumn(ROW_KEY, fingerprint(raw))
     incoming = materialize(conform_blocks(restated, seed), "incoming")
-    kept = salted_join(blocks, incoming.select("block_trade_id").distinct(), "block_trade_id", "left_anti")
-    flagged = flag_matches(incoming, blocks, "block_trade_id", "_stored")
+    replaced = common_keys(incoming, blocks, "block_trade_id")
+    kept = salted_join(blocks, replaced, "block_trade_id", "left_anti")
+    flagged = flag_matches(incoming, replaced, "block_trade_id", "_stored")
     added = enrich_with_master(flagged, master, "block_lei", made_from=incoming).selectExpr(
         "if(_stored, 'replaced', 'inserted') AS action", *BLOCKS.names
     )

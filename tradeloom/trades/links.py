@@ -51,6 +51,12 @@ def refresh_entry_times(
     return compared.withColumns(refreshed).drop("_current")
 
 
+def outdated_entry_times(trades: DataFrame, master: DataFrame, lei: str) -> DataFrame:
+    """The distinct pairs of `lei` and `gmei_entered` whose trades `refresh_entry_times` would change."""
+    copied, differs = trades.select(lei, "gmei_entered").distinct(), F.expr("NOT (gmei_entered <=> _current)")
+    return skew_join(copied, entry_times(master, lei, "_current"), lei, "left_semi", differs)
+
+
 def unknown_to_master(trades: DataFrame, master: DataFrame, lei: str) -> DataFrame:
     """The rows whose LEI, in column `lei`, is not that of a master row with an entry time."""
     entered = master.where("bank_entered_datetime IS NOT NULL").select(F.col("lei").alias(lei)).distinct()
